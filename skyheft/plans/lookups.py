@@ -1,0 +1,25 @@
+"""Jobs that produce tables for a data folder: the stacked flight list and the aircraft clusters."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from skyheft.modelling.aircraft_types import cluster_types, profile_types
+from skyheft.sources.files import Folder
+from skyheft.sources.flight_lists import parse_flight_lines
+from skyheft.sources.outputs import Output
+from skyheft.sources.scratch import checkpoint
+
+_CLUSTER_COLUMNS = ("aircraft_type", "aircraft_type_cluster", "median_tow", "median_flown_distance", "flight_count")
+
+
+def store_flight_list(lines: DataFrame, output: Folder) -> DataFrame:
+    """Store the lines of labelled and unlabelled CSV flight lists as one typed table."""
+    return Output(output).replace(parse_flight_lines(lines))
+
+
+def store_type_clusters(flights: DataFrame, output: Folder, clusters: int = 5) -> DataFrame:
+    """Cluster the aircraft types and store the lookup as CSV, ordered by cluster."""
+    lookup = checkpoint(cluster_types(profile_types(flights), clusters).select(*_CLUSTER_COLUMNS))
+    Output(output).replace_with_csv(lookup.orderBy("aircraft_type_cluster", "aircraft_type"))
+    return lookup
