@@ -1,7 +1,7 @@
 """What the queries return, stated in plain DuckDB SQL over the input tables.
 
 The files in ``sql/`` are written for clarity rather than scale, and the tests compare each query
-with its file. A first line ``-- uses: a, b`` makes the files ``a.sql`` and ``b.sql`` available as
+with its file. A line ``-- uses: a, b`` makes the files ``a.sql`` and ``b.sql`` available as
 tables; ``a as b`` provides ``a.sql`` under the name ``b``, also for the files used after it.
 """
 
@@ -22,7 +22,7 @@ def sql_for(name: str) -> str:
     """The named statement together with all that it uses, ready to run."""
     tables: dict[str, str] = {}
     _collect(name, name, tables)
-    definitions = ",\n".join(f"{table} AS (\n{body})" for table, body in tables.items())
+    definitions = ",\n".join(f"{table} AS MATERIALIZED (\n{body})" for table, body in tables.items())
     return f"WITH {definitions}\nSELECT * FROM {name}"
 
 
@@ -30,7 +30,7 @@ def _collect(name: str, table: str, tables: dict[str, str]) -> None:
     if table in tables:
         return
     body = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
-    if uses := re.match(r"-- uses: (.*)", body):
-        for used, alias in re.findall(r"(\w+)(?: as (\w+))?", uses.group(1)):
+    for uses in re.findall(r"-- uses: (.*)", body):
+        for used, alias in re.findall(r"(\w+)(?: as (\w+))?", uses):
             _collect(used, alias or used, tables)
     tables[table] = body
