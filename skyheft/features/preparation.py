@@ -97,32 +97,34 @@ class Preparation:
 
     def apply(self, flights: DataFrame, tables: SideTables) -> DataFrame:
         """Prepare any flights, in a batch or a stream, without learning from them."""
-        return self.finish(_join_measures(flights, tables, self.lines, self.repairs), tables)
-
-    def finish(self, joined: DataFrame, tables: SideTables) -> DataFrame:
-        """The steps that follow the join with the summaries."""
-        filled = fill_gaps(joined, self.fill_values)
-        clustered = enrichment.with_aircraft_cluster(filled, tables.aircraft_clusters)
-        routed = enrichment.with_route_geometry(enrichment.with_airports(clustered, tables.airports))
-        return collapse_rare(routed, self.common_values, RARITIES, RARE).selectExpr(*PREPARED_COLUMNS)
+        return _complete(_join_all(flights, tables, self.lines, self.common_values, self.repairs), self.fill_values)
 
 
 def prepare_flights(flights: DataFrame, tables: SideTables, labels_from: str = "true") -> tuple[DataFrame, Preparation]:
-    """The prepared flights and what was learned from them.
+    """The prepared flights, cheap to read again, and what was learned from them.
 
     All flights count, labelled or not, but only those that meet ``labels_from`` lend their weight to
     the per-type lines.
     """
     lines = as_lookup(fit_weight_lines_on_complete_flights(flights.where(labels_from), tables.aircraft_specs))
+    common_values = as_lookup(fit_common_values(flights, RARITIES))
     repairs = SummaryRepairs.fit(tables.summaries)
-    joined = checkpoint(_join_measures(flights, tables, lines, repairs))
-    common = as_lookup(fit_common_values(flights, RARITIES))
-    preparation = Preparation(lines, repairs, fit_fill_values(joined, FILLED_COLUMNS), common)
-    return preparation.finish(joined, tables), preparation
+    joined = checkpoint(_join_all(flights, tables, lines, common_values, repairs))
+    fill_values = fit_fill_values(joined, FILLED_COLUMNS)
+    return _complete(joined, fill_values), Preparation(lines, repairs, fill_values, common_values)
+
+
+def _join_all(
+    flights: DataFrame, tables: SideTables, lines: DataFrame, common_values: DataFrame, repairs: SummaryRepairs
+) -> DataFrame:
+    """The lookups see the original codes and unfilled distances. The wide summaries are joined last."""
+    flights = with_line_estimate(enrichment.with_aircraft_specs(flights, tables.aircraft_specs), lines)
+    flights = enrichment.with_aircraft_cluster(flights, tables.aircraft_clusters)
+    flights = collapse_rare(enrichment.with_airports(flights, tables.airports), common_values, RARITIES, RARE)
+    measures = repairs.apply(best_summaries(tables.summaries).selectExpr("flight_id", *FEATURE_MEASURES))
+    return flights.join(measures, "flight_id", "left")
 
 
-def _join_measures(flights: DataFrame, tables: SideTables, lines: DataFrame, repairs: SummaryRepairs) -> DataFrame:
-    """The flights with all columns that are filled afterwards."""
-    estimated = with_line_estimate(enrichment.with_aircraft_specs(flights, tables.aircraft_specs), lines)
-    measures = repairs.apply(best_summaries(tables.summaries).selectExpr("flight_id", *FEATURE_MEASURES))
-    return estimated.join(measures, "flight_id", "left")
+def _complete(joined: DataFrame, fill_values: Replacements) -> DataFrame:
+    """The route falls back on the filled and repaired track distance, and is not itself filled."""
+    return enrichment.with_route_geometry(fill_gaps(joined, fill_values)).selectExpr(*PREPARED_COLUMNS)

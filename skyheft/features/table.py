@@ -13,7 +13,6 @@ from skyheft.features.interactions import INTERACTIONS, PRODUCTS, with_interacti
 from skyheft.features.preparation import PREPARED_COLUMNS, Preparation, SideTables, prepare_flights
 from skyheft.features.summaries import FEATURE_MEASURES
 from skyheft.sources.files import Folder
-from skyheft.sources.scratch import checkpoint
 
 # Columns of the feature table that the model does not see.
 NOT_MODEL_INPUTS = {
@@ -83,6 +82,5 @@ class FeatureTable:
 def build_features(flights: DataFrame, tables: SideTables, labels_from: str = "true") -> FeatureTable:
     """Prepare the flights and derive their features. Only flights that meet ``labels_from`` lend their label."""
     prepared, preparation = prepare_flights(flights, tables, labels_from)
-    prepared = checkpoint(prepared)
     fitted = derived.DERIVED_FEATURES.fit(prepared)
     return FeatureTable(with_interactions(fitted.add_to(prepared), PRODUCTS), FeatureStatistics(preparation, fitted))

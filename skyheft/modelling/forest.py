@@ -27,15 +27,16 @@ _MIN_PARTITIONS = 4
 class ForestSettings:
     """How the forest is grown. Each split looks at the square root of the number of inputs.
 
-    ``max_depth`` bounds the model's size however many flights it learns from. That matters because
-    every executor that scores holds the whole model.
+    ``max_depth`` bounds the model's size however many flights it learns from, which matters because
+    every executor that scores holds the whole model. Training time roughly doubles with two more
+    levels or with twice the ``split_candidates``; both are worth raising for a large flight list.
     """
 
     trees: int = 500
     sample_share: float = 0.7
     min_node_size: int = 5
-    max_depth: int = 10
-    split_candidates: int = 32
+    max_depth: int = 8
+    split_candidates: int = 16
     seed: int = 23
     inputs: Sequence[str] = MODEL_INPUTS
 

@@ -53,8 +53,10 @@ class Inputs:
             computed = summarize_trajectories(self.points(), FLIGHT_PER_FILE)
         return stack_summaries(computed, SummaryArchive(self.summary_lines()).table(MEASURE_NAMES))
 
-    def side_tables(self, summaries: DataFrame | None = None) -> SideTables:
-        """What flights are joined with. Pass stored ``daily_summaries`` to spare reading the reports."""
-        if summaries is None:
-            summaries = checkpoint(self.daily_summaries())
-        return SideTables(summaries, *map(self.table, ("aircraft_specs", "aircraft_clusters", "airports")))
+    def lookups(self) -> list[DataFrame]:
+        """The aircraft specifications, the aircraft clusters and the airports."""
+        return [self.table(name) for name in ("aircraft_specs", "aircraft_clusters", "airports")]
+
+    def side_tables(self, computed: DataFrame | None = None) -> SideTables:
+        """What flights are joined with. Pass the stored daily summaries to spare reading the reports."""
+        return SideTables(checkpoint(self.daily_summaries(computed)), *self.lookups())

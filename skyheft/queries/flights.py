@@ -133,8 +133,7 @@ def prepare_flight_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def input_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the flights that each join fails to match."""
     inputs = Inputs(spark, data_dir)
-    lookups = map(inputs.table, ("aircraft_specs", "aircraft_clusters", "airports"))
-    return input_coverage(inputs.table("flights"), inputs.points(), inputs.summary_lines(), *lookups)
+    return input_coverage(inputs.table("flights"), inputs.points(), inputs.summary_lines(), *inputs.lookups())
 
 
 def aircraft_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,10 @@ WITH middle AS (
 ), medians AS (
     SELECT name, (min(value) + max(value)) / 2 AS median FROM middle GROUP BY name
 ), bounded AS (
-    SELECT cells.* REPLACE (CASE WHEN isfinite(value) THEN value WHEN isinf(value) AND isfinite(median) THEN median END AS value)
+    SELECT cells.* REPLACE (
+        CASE WHEN isfinite(value) OR name IN ('count_trajectory_observations', 'median_track') THEN value
+             WHEN isinf(value) AND isfinite(median) THEN median END AS value
+    )
     FROM cells
     LEFT JOIN medians USING (name)
 )

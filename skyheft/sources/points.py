@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyheft.operators.columns import null_non_finite, project
-from skyheft.sources.files import Folder
+from skyheft.sources.files import DAY_GLOB, Folder
 from skyheft.sources.schemas import DELIVERED_NAMES, TRAJECTORY_POINTS, ddl
 from skyheft.sources.tables import file_stream, stream_table
 
-_DAILY_FILE = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9].parquet"
+_DAILY_FILE = f"{DAY_GLOB}.parquet"
 _DAILY_FILE_COLUMNS = {**TRAJECTORY_POINTS, DELIVERED_NAMES["point_time"]: "timestamp"}
 _DAY_IN_PATH = "date(regexp_extract(_metadata.file_path, '.*/([0-9-]{10})[.]parquet', 1))"
 

@@ -7,6 +7,7 @@ up. The files are therefore taken as lines, each with its file's header, and mat
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,19 +16,25 @@ from skyheft.functions.sql import array_of
 from skyheft.functions.text import parse_measure
 from skyheft.operators.columns import aggregate, derive, project
 from skyheft.operators.joins import as_lookup
-from skyheft.sources.files import Folder
+from skyheft.sources.files import DAY_GLOB, Folder
 
 KEYS = ("source_date", "flight_id")
 
+_DAILY_FILE = f"{DAY_GLOB}.csv"
 _NAMES = "split(header_text, ',')"
 
 
+def archived_days(folder: Folder) -> list[date]:
+    """The days that have a summary file in the folder."""
+    return [date.fromisoformat(name.removesuffix(".csv")) for name in folder.find(_DAILY_FILE)]
+
+
 def read_summary_lines(folder: Folder) -> DataFrame:
     """The files ``YYYY-MM-DD.csv`` of a folder as (flight_id, source_date, header_text, line_text).
 
     Each file starts with a header whose first name is flight_id. The two texts leave that cell out.
     """
-    lines = folder.spark.read.text(folder.path, pathGlobFilter="????-??-??.csv")
+    lines = folder.spark.read.text(folder.path, pathGlobFilter=_DAILY_FILE)
     cells = project(
         lines.where("value != ''"),
         [],

@@ -1,0 +1,55 @@
+"""Properties of the physical plans that matter on a large cluster."""
+
+from __future__ import annotations
+
+import re
+
+import pytest
+
+from skyheft.plans.inputs import Inputs
+from skyheft.queries import errors, features, trajectories
+from skyheft.sources.points import read_points, write_daily_points
+from skyheft.trajectories.summary import summarize_trajectories
+from tests.odd_data import DAYS
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explain(table) -> str:
+        capsys.readouterr()
+        table.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
+
+
+def operators(plan: str) -> list[str]:
+    return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+
+
+def test_a_measure_reads_only_its_columns(spark, odd_dir, plan_of):
+    [schema] = re.findall(r"ReadSchema: struct<(.*)>", plan_of(trajectories.stage_profile(spark, odd_dir)))
+    assert set(re.findall(r"(\w+):", schema)) == {"flight_id", "point_time", "point_seq", "vertical_rate"}
+
+
+def test_chosen_days_prune_partitions(spark, odd_dir, folder, plan_of):
+    write_daily_points(Inputs(spark, odd_dir).points(), folder)
+    assert re.search(r"PartitionFilters: \[.*source_date", plan_of(read_points(folder, DAYS[:2])))
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_the_full_summary_has_one_window_and_its_joins_add_no_shuffle(spark, odd_dir, plan_of):
+    steps = operators(plan_of(summarize_trajectories(Inputs(spark, odd_dir).points())))
+    assert (steps.count("Window"), steps.count("Exchange"), steps.count("SortMergeJoin")) == (1, 3, 2)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [trajectories.shape_moments, trajectories.endpoint_distance, features.relative_distance_features, errors.error_by_category],
+)
+def test_mergeable_statistics_never_gather_a_group(spark, odd_dir, plan_of, query):
+    assert {"Window", "CartesianProduct", "BroadcastNestedLoopJoin"}.isdisjoint(operators(plan_of(query(spark, odd_dir))))
+
+
+def test_top_rows_are_limited_before_the_shuffle(spark, odd_dir, plan_of):
+    assert re.search(r"row_number\(\), 10, Partial", plan_of(errors.worst_residuals(spark, odd_dir)))
