@@ -14,7 +14,6 @@ from skyheft.functions.text import parse_date
 from skyheft.sources.files import Folder
 from skyheft.sources.outputs import DailyOutput, Output
 from skyheft.sources.points import distinct_days, list_days, read_points
-from skyheft.sources.schemas import ddl
 from skyheft.sources.summary_files import SummaryArchive
 from skyheft.trajectories.summary import FLIGHT_PER_FILE, MEASURE_NAMES, MEASURE_TYPES, summarize_trajectories
 
@@ -24,7 +23,7 @@ DAYS_PER_BATCH = 32
 
 def daily_output(folder: Folder) -> DailyOutput:
     """The stored daily summaries in a folder."""
-    return DailyOutput(folder, ddl({"source_date": "date", "flight_id": "bigint", **MEASURE_TYPES}))
+    return DailyOutput(folder, {"source_date": "date", "flight_id": "bigint", **MEASURE_TYPES})
 
 
 def summarize_days(points: Folder, output: Folder, days: Collection[date] | None = None) -> None:

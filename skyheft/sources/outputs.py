@@ -9,7 +9,7 @@ writer at a time. Superseded revisions are left to the storage's retention rules
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyheft.sources.files import Folder
+from skyheft.sources.schemas import ddl
 
 COMPLETE = "_COMPLETE"
 
@@ -102,9 +103,9 @@ class Output:
 class DailyOutput:
     """An output that is replaced day by day, in folders ``source_date=YYYY-MM-DD/revision=N``."""
 
-    def __init__(self, folder: Folder, schema: str) -> None:
+    def __init__(self, folder: Folder, columns: Mapping[str, str]) -> None:
         self.folder = folder
-        self.schema = schema
+        self.columns = columns
 
     def _day_folder(self, day: date, revision: int) -> Folder:
         return self.folder / f"source_date={day}/revision={revision}"
@@ -130,5 +131,5 @@ class DailyOutput:
         """The current rows of the given finished days, or of all."""
         finished = self.finished_days()
         paths = [self._day_folder(day, finished[day]).path for day in set(finished if days is None else days)]
-        reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths).drop("revision") if paths else self.folder.spark.createDataFrame([], self.schema)
+        options = {"basePath": self.folder.path} if paths else {}
+        return self.folder.spark.read.schema(ddl(self.columns)).options(**options).parquet(*paths).selectExpr(*self.columns)

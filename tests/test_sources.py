@@ -90,7 +90,7 @@ def test_csv_outputs_keep_every_value(spark, folder):
 
 def test_replacing_a_day_leaves_the_others_and_may_empty_it(spark, folder):
     schema = "source_date date, value int"
-    output = DailyOutput(folder, schema)
+    output = DailyOutput(folder, {"source_date": "date", "value": "int"})
     assert output.read().isEmpty()
     output.replace_days(spark.createDataFrame([(day, 1) for day in DAYS[:3]], schema), DAYS[:3])
     output.replace_days(spark.createDataFrame([(DAYS[1], 2)], schema), DAYS[1:3])
