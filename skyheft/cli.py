@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyheft.features.preparation import SideTables
 from skyheft.features.table import build_features
 from skyheft.modelling.forest import ForestSettings
-from skyheft.plans import daily_summaries, feature_tables, flight_summaries, lookups, training
+from skyheft.plans import daily_summaries, feature_tables, flight_summaries, input_tables, training
 from skyheft.plans.diagnosis import diagnose_model
 from skyheft.plans.end_to_end import estimate_weights_end_to_end
 from skyheft.plans.inputs import Inputs
@@ -20,7 +20,7 @@ from skyheft.plans.scoring import EstimatesFile, score_flights
 from skyheft.queries.catalog import all_queries
 from skyheft.session import create_session
 from skyheft.sources.files import Folder
-from skyheft.sources.flight_lists import read_flight_lines
+from skyheft.sources.flight_lists import read_flight_lines, usable_flights
 from skyheft.sources.outputs import Output
 from skyheft.sources.points import read_points
 from skyheft.sources.summary_files import archived_days, read_summary_lines
@@ -62,18 +62,21 @@ def summarize_flights(spark: SparkSession, args: Namespace) -> None:
 
 def combine(spark: SparkSession, args: Namespace) -> None:
     """Combine daily summary CSV files with differing headers into one numeric CSV table."""
-    daily_summaries.combine_summaries(read_summary_lines(Folder(spark, args.archive)), Folder(spark, args.output))
+    lines = read_summary_lines(Folder(spark, args.archive))
+    daily_summaries.combine_summaries(lines, Folder(spark, args.output), _stored_summaries(spark, args))
 
 
 def load_flights(spark: SparkSession, args: Namespace) -> DataFrame:
     """Type and stack CSV flight lists, and count the good and bad lines of each."""
-    stored = lookups.store_flight_list(read_flight_lines(spark, *args.lists), Folder(spark, args.output))
+    stored = input_tables.store_flight_list(read_flight_lines(spark, *args.lists), Folder(spark, args.output))
+    if args.usable:
+        Output(Folder(spark, args.usable)).replace(usable_flights(stored))
     return stored.groupBy("file_name", "status").count().orderBy("file_name", "status")
 
 
 def cluster(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the lookup of aircraft type clusters."""
-    return lookups.store_type_clusters(Inputs(spark, args.data).table("flights"), Folder(spark, args.output))
+    return input_tables.store_type_clusters(Inputs(spark, args.data).table("flights"), Folder(spark, args.output))
 
 
 def prepare(spark: SparkSession, args: Namespace) -> None:
@@ -138,9 +141,12 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
     return Output(Folder(spark, args.save)).replace(result) if args.save else result
 
 
+def _stored_summaries(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    return daily_summaries.daily_output(Folder(spark, args.summaries)).read() if args.summaries else None
+
+
 def _side_tables(spark: SparkSession, args: Namespace) -> SideTables:
-    stored = daily_summaries.daily_output(Folder(spark, args.summaries)).read() if args.summaries else None
-    return Inputs(spark, args.data).side_tables(stored)
+    return Inputs(spark, args.data).side_tables(_stored_summaries(spark, args))
 
 
 def _flights_and_tables(spark: SparkSession, args: Namespace) -> tuple[DataFrame, SideTables]:
@@ -173,7 +179,8 @@ _ARGUMENTS = {
     "query": {"choices": sorted(all_queries()), "metavar": "query", "help": "one of: %(choices)s"},
     "--days": {"nargs": "+", "type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "default: all days"},
     "--skip-archived": {"metavar": "FOLDER", "help": "also count days with a YYYY-MM-DD.csv here as done"},
-    "--summaries": {"metavar": "FOLDER", "help": "output of summarize-days, used instead of the position reports"},
+    "--summaries": {"metavar": "FOLDER", "help": "use these stored daily summaries for the position reports"},
+    "--usable": {"metavar": "FOLDER", "help": "also store one row per flight here, e.g. DATA/flights.parquet"},
     "--trees": {"type": int, "default": ForestSettings.trees},
     "--max-depth": {"type": int, "default": ForestSettings.max_depth},
     "--split-candidates": {"type": int, "default": ForestSettings.split_candidates},
@@ -190,8 +197,8 @@ _COMMANDS = {
     summarize_days: "points output --days",
     catch_up: "points output --skip-archived",
     summarize_flights: "points output --days",
-    combine: "archive output",
-    load_flights: "lists output",
+    combine: "archive output --summaries",
+    load_flights: "lists output --usable",
     cluster: "data output",
     prepare: "data output --summaries",
     features: "data output --summaries",

@@ -23,11 +23,9 @@ from skyheft.functions.binning import equal_width_bin
 from skyheft.functions.categories import cross_code, listed_rank
 from skyheft.functions.numeric import finite
 from skyheft.functions.sql import literal
-from skyheft.operators.categories import count_levels, fit_levels, with_level_codes
+from skyheft.operators.categories import Levels
 from skyheft.operators.columns import aggregate, derive, lengthen
-from skyheft.operators.joins import as_lookup, broadcast_if_small
 from skyheft.sources.files import Folder
-from skyheft.sources.outputs import read_parquet, write_parquet
 
 LEARNED_CATEGORIES = (*RARITIES, "aircraft_family")
 LISTED_CATEGORIES = {
@@ -50,26 +48,24 @@ _GRID_STEPS = 100_000
 class Encoder:
     """Category levels, and the (lowest, highest, mean) value of each numeric input."""
 
-    levels: DataFrame
-    level_counts: Mapping[str, int]
+    levels: Levels
     numbers: Mapping[str, Sequence[float]]
 
     @classmethod
     def fit(cls, features: DataFrame) -> Encoder:
         """Learn the encoding from the given rows of a feature table."""
-        levels = as_lookup(fit_levels(features, LEARNED_CATEGORIES))
         values = lengthen(features, [], {name: f"double({name})" for name in NUMERIC_INPUTS}, "name", "value")
         # Single precision hides the last digits of the mean, which depend on the order of summing.
         mean = f"coalesce({finite('float(avg(value))')}, 0)"
         summary = aggregate(values, ["name"], {"low": "min(value)", "high": "max(value)", "mean": mean})
         found = {name: row for name, *row in summary.collect()}
         numbers = {name: found.get(name, [0.0, 0.0, 0.0]) for name in NUMERIC_INPUTS}
-        return cls(levels, count_levels(levels, LEARNED_CATEGORIES), numbers)
+        return cls(Levels.fit(features, LEARNED_CATEGORIES), numbers)
 
     def with_vector(self, features: DataFrame, inputs: Sequence[str], name: str) -> DataFrame:
         """Add the inputs as a vector column. Unknown categories are 0 and missing numbers their mean."""
         operands = dict.fromkeys(operand for cross in inputs for operand in CROSSES.get(cross, ()))
-        coded = with_level_codes(features, self.levels, LEARNED_CATEGORIES)
+        coded = self.levels.with_codes(features)
         ranked = derive(coded, {f"{operand}_rank": self._rank(operand) for operand in operands})
         items = ", ".join(f"double({self._number(column)})" for column in inputs)
         helpers = set(ranked.columns) - set(features.columns)
@@ -92,14 +88,16 @@ class Encoder:
         return equal_width_bin(f"double({column})", literal(low), literal(high), _GRID_STEPS)
 
     def _level_count(self, column: str) -> int:
-        return len(LISTED_CATEGORIES[column]) if column in LISTED_CATEGORIES else self.level_counts.get(column, _GRID_STEPS)
+        if column in LISTED_CATEGORIES:
+            return len(LISTED_CATEGORIES[column])
+        return self.levels.counts.get(column, _GRID_STEPS)
 
     def save(self, folder: Folder) -> None:
         """Store the encoding in a new folder."""
-        write_parquet(self.levels, folder / "levels")
-        folder.write_json("encoding.json", {"level_counts": self.level_counts, "numbers": self.numbers})
+        self.levels.save(folder)
+        folder.write_json("numbers.json", self.numbers)
 
     @classmethod
     def load(cls, folder: Folder) -> Encoder:
         """What ``save`` stored."""
-        return cls(broadcast_if_small(read_parquet(folder / "levels")), **folder.read_json("encoding.json"))
+        return cls(Levels.load(folder), folder.read_json("numbers.json"))

@@ -130,7 +130,7 @@ def worst_residuals(residuals: DataFrame, key: str = "aircraft_type", count: int
 
 def residual_histogram(residuals: DataFrame, bins: int = 50) -> DataFrame:
     """Flights per equal-width bin of the residual."""
-    return histograms(residuals, {"residual": "residual"}, bins).drop("name").withColumnRenamed("row_count", "flight_count")
+    return histograms(residuals, {"residual": "residual"}, "flight_count", bins).drop("name")
 
 
 def residuals_by_fitted(residuals: DataFrame, bins: int = 10) -> DataFrame:

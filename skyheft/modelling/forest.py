@@ -8,7 +8,7 @@ from dataclasses import asdict, dataclass
 
 import pyarrow as pa
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from skyheft.features.encoding import Encoder
 from skyheft.features.table import MODEL_INPUTS
@@ -94,13 +94,13 @@ class WeightForest:
         bounded = f"least(greatest(prediction, {literal(self.labels.lowest)}), {literal(self.labels.highest)})"
         return derive(scored, {"prediction": bounded}).drop(_VECTOR)
 
-    def importances(self) -> DataFrame:
+    def importances(self, spark: SparkSession) -> DataFrame:
         """Each input's share of the reduction in squared error, ranked from the largest."""
         shares = zip(self.settings.inputs, self.trees.featureImportances.toArray().tolist(), strict=True)
         names, importances = zip(*sorted(shares, key=lambda share: (-share[1], share[0])), strict=True)
         ranks = pa.array(range(1, len(names) + 1), pa.int32())
         ranking = pa.table({"feature_name": names, "importance": importances, "importance_rank": ranks})
-        return self.encoder.levels.sparkSession.createDataFrame(ranking)
+        return spark.createDataFrame(ranking)
 
     def save(self, folder: Folder) -> None:
         """Store the forest in a new folder."""

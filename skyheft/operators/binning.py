@@ -83,10 +83,10 @@ def fit_edges(table: DataFrame, binnings: Mapping[str, Bins]) -> dict[str, Edges
     return edges
 
 
-def histograms(table: DataFrame, formulas: Mapping[str, str], bins: int) -> DataFrame:
+def histograms(table: DataFrame, formulas: Mapping[str, str], count_name: str, bins: int = 30) -> DataFrame:
     """Equal-width histograms of several formulas, empty bins included, as one long table.
 
-    Columns: name, bin_number, lower_edge, upper_edge, row_count. A formula without values has no rows.
+    Columns: name, bin_number, lower_edge, upper_edge and the count. A formula without values has no rows.
     """
     values = lengthen(table, [], {name: f"double({formula})" for name, formula in formulas.items()}, "name", "value")
     # Both broadcasts are bounded by the arguments: one row per formula, and one per formula and bin.
@@ -102,6 +102,6 @@ def histograms(table: DataFrame, formulas: Mapping[str, str], bins: int) -> Data
         {
             "lower_edge": f"low + (bin_number - 1) * (high - low) / {bins}",
             "upper_edge": f"low + bin_number * (high - low) / {bins}",
-            "row_count": "coalesce(row_count, 0)",
+            count_name: "coalesce(row_count, 0)",
         },
     )

@@ -6,15 +6,20 @@ levels. All columns are counted in one pre-aggregated pass.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyheft.functions.categories import cross_code
 from skyheft.functions.sql import case, literal, quoted
 from skyheft.operators.columns import aggregate, lengthen, project
+from skyheft.operators.joins import broadcast_if_small
 from skyheft.operators.ranking import number_rows
+from skyheft.sources.files import Folder
+from skyheft.sources.outputs import read_parquet, write_parquet
+from skyheft.sources.scratch import checkpoint
 
 
 @dataclass(frozen=True)
@@ -25,21 +30,10 @@ class Rarity:
     share: float = 0.0
 
 
-def _column_values(table: DataFrame, columns: Iterable[str]) -> DataFrame:
-    return lengthen(table, [], {name: quoted(name) for name in columns}, "column_name", "value")
-
-
-def _join_per_column(table: DataFrame, learned: DataFrame, columns: Iterable[str], payload: str) -> DataFrame:
-    """Add ``_found_<column>``: the payload learned for the row's value, or null."""
-    for name in columns:
-        own = learned.where(f"column_name = {literal(name)}")
-        table = table.join(project(own, [], {name: "value", f"_found_{name}": payload}), name, "left")
-    return table
-
-
 def fit_common_values(table: DataFrame, rarities: Mapping[str, Rarity]) -> DataFrame:
     """The values of text columns that are not rare, as (column_name, value)."""
-    counts = aggregate(_column_values(table, rarities), ["column_name", "value"], {"rows": "count(*)"})
+    values = lengthen(table, [], {name: quoted(name) for name in rarities}, "column_name", "value")
+    counts = aggregate(values, ["column_name", "value"], {"rows": "count(*)"})
     totals = aggregate(counts, ["column_name"], {"total": "sum(rows)"})
     is_common = {
         f"column_name = {literal(name)}": f"rows > {rarity.count} AND rows / total > {literal(rarity.share)}"
@@ -51,26 +45,70 @@ def fit_common_values(table: DataFrame, rarities: Mapping[str, Rarity]) -> DataF
 
 def collapse_rare(table: DataFrame, common: DataFrame, columns: Iterable[str], label: str = "Other") -> DataFrame:
     """Replace every value that is not among the common ones by the label. Null stays null."""
-    collapsed = {
-        name: f"if({quoted(name)} IS NULL OR {quoted(f'_found_{name}')}, {quoted(name)}, {literal(label)})"
-        for name in columns
-    }
-    return project(_join_per_column(table, common, collapsed, "true"), table.columns, collapsed)
-
-
-def fit_levels(table: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """The distinct values of columns of one type, in ascending order, as (column_name, value, rank)."""
-    return number_rows(_column_values(table, columns).distinct(), ["value"], "rank", ["column_name"])
-
-
-def count_levels(levels: DataFrame, columns: Iterable[str]) -> dict[str, int]:
-    """The number of levels of each column."""
-    counts = dict(aggregate(levels, ["column_name"], {"levels": "count(*)"}).collect())
-    return {name: counts.get(name, 0) for name in columns}
+    joined, collapsed = table, {}
+    for name in columns:
+        joined = _look_up(joined, common, name, "value", {f"_common_{name}": "true"})
+        stays = f"{quoted(name)} IS NULL OR {quoted(f'_common_{name}')}"
+        collapsed[name] = f"if({stays}, {quoted(name)}, {literal(label)})"
+    return project(joined, table.columns, collapsed)
 
 
-def with_level_codes(table: DataFrame, levels: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Add ``<column>_code``: the value's rank among the levels, or 0 if it is null or unseen."""
-    columns = list(columns)
-    codes = {f"{name}_code": f"coalesce({quoted(f'_found_{name}')}, 0)" for name in columns}
-    return project(_join_per_column(table, levels, columns, "rank"), table.columns, codes)
+@dataclass(frozen=True)
+class Levels:
+    """The distinct values of some columns, ranked from 1: text by code point and numbers by value.
+
+    Attributes:
+        table: One row (column_name, text, number, rank) per level.
+        counts: The number of levels of each column.
+    """
+
+    table: DataFrame
+    counts: Mapping[str, int]
+
+    @classmethod
+    def fit(cls, table: DataFrame, columns: Iterable[str]) -> Levels:
+        """Learn the levels from the table's non-null values."""
+        names, texts = sorted(columns), _text_columns(table)
+        cells = ", ".join(
+            f"{literal(name)}, {quoted(name)}, double(NULL)"
+            if name in texts
+            else f"{literal(name)}, string(NULL), double({quoted(name)})"
+            for name in names
+        )
+        values = table.selectExpr(f"stack({len(names)}, {cells}) AS (column_name, text, number)")
+        distinct = values.where("text IS NOT NULL OR number IS NOT NULL").distinct()
+        levels = checkpoint(number_rows(distinct, ["text", "number"], "rank", ["column_name"]))
+        counts = dict(levels.groupBy("column_name").count().collect())
+        return cls(broadcast_if_small(levels), {name: counts.get(name, 0) for name in names})
+
+    def with_codes(self, table: DataFrame) -> DataFrame:
+        """Add ``<column>_code``: the value's rank, or 0 if it is null or was not seen."""
+        joined, texts = table, _text_columns(table)
+        for name in self.counts:
+            joined = _look_up(joined, self.table, name, "text" if name in texts else "number", {f"{name}_code": "rank"})
+        codes = {f"{name}_code": f"coalesce({quoted(f'{name}_code')}, 0)" for name in self.counts}
+        return project(joined, table.columns, codes)
+
+    def cross_code(self, columns: Sequence[str]) -> str:
+        """A formula, over ``with_codes``, for the code of the columns' cross."""
+        return cross_code([quoted(f"{name}_code") for name in columns], [self.counts[name] for name in columns])
+
+    def save(self, folder: Folder) -> None:
+        """Store the levels in a folder."""
+        write_parquet(self.table, folder / "levels")
+        folder.write_json("level_counts.json", self.counts)
+
+    @classmethod
+    def load(cls, folder: Folder) -> Levels:
+        """What ``save`` stored."""
+        return cls(broadcast_if_small(read_parquet(folder / "levels")), folder.read_json("level_counts.json"))
+
+
+def _text_columns(table: DataFrame) -> set[str]:
+    return {name for name, data_type in table.dtypes if data_type == "string"}
+
+
+def _look_up(table: DataFrame, learned: DataFrame, column: str, value: str, added: Mapping[str, str]) -> DataFrame:
+    """Add what was learned for a column's values; null for a value that is not listed."""
+    own = learned.where(f"column_name = {literal(column)}")
+    return table.join(project(own, [], {column: value, **added}), column, "left")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -85,3 +85,15 @@ def correlation_matrix(table: DataFrame, values: str, names: Sequence[str]) -> C
         found = Correlation.corr(rows.select(scaled.alias("scaled")), "scaled").first()[0]
         matrix[np.ix_(varying, varying)] = found.toArray().clip(-1, 1)
     return CorrelationMatrix(names, matrix, row_count)
+
+
+def pruning_report(spark: SparkSession, names: Sequence[str], dropped: Mapping[str, str]) -> DataFrame:
+    """One row per measure: whether it is kept and, if not, when and for which partner it was dropped."""
+    turns = {name: turn for turn, name in enumerate(dropped, start=1)}
+    columns = {
+        "measure_name": pa.array(names, pa.string()),
+        "kept": pa.array([name not in dropped for name in names], pa.bool_()),
+        "drop_round": pa.array(map(turns.get, names), pa.int32()),
+        "dropped_for": pa.array(map(dropped.get, names), pa.string()),
+    }
+    return spark.createDataFrame(pa.table(columns))

@@ -82,7 +82,7 @@ def _by_sorting(table: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Q
     """Quantiles, in one pass, of groups that are known to fit one task."""
     series = _name_series(quantiles)
     lists = {name: f"sort_array(collect_list(double({value})))" for value, name in series.items()}
-    picked = _pick(quantiles, count="bigint(size({series}))", value_at="get({series}, int({rank}))")
+    picked = _pick(quantiles, count="size({series})", value_at="get({series}, int({rank}))")
     return project(aggregate(table, keys, lists), keys, picked)
 
 
@@ -111,15 +111,11 @@ def _name_series(quantiles: Mapping[str, Quantile]) -> dict[str, str]:
 def _position(probability: float, count: str) -> tuple[str, str, str]:
     """The ranks, from 0, on either side of a quantile, and how far it lies towards the upper one.
 
-    The arithmetic is in integers, so that a position which is a whole number comes out as one.
+    The probability is applied as a fraction, so that a position which is a whole number comes out as one.
     """
     numerator, denominator = Fraction(probability).limit_denominator().as_integer_ratio()
-    scaled = f"({numerator} * ({count} - 1))"
-    return (
-        f"({scaled} DIV {denominator})",
-        f"(({scaled} + {denominator - 1}) DIV {denominator})",
-        f"({scaled} % {denominator} / {denominator})",
-    )
+    position = f"({numerator}D * ({count} - 1D) / {denominator}D)"
+    return f"floor({position})", f"ceil({position})", f"({position} - floor({position}))"
 
 
 def _pick(quantiles: Mapping[str, Quantile], count: str, value_at: str) -> dict[str, str]:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from skyheft.functions.sql import literal
 from skyheft.functions.text import parse_date
+from skyheft.operators.columns import stack
 from skyheft.sources.files import Folder
 from skyheft.sources.outputs import DailyOutput, Output
 from skyheft.sources.points import distinct_days, list_days, read_points
@@ -64,8 +65,12 @@ def catch_up_report(points: Folder, output: Folder, processed: Sequence[date]) -
     )
 
 
-def combine_summaries(lines: DataFrame, output: Folder) -> DataFrame:
-    """Store archived summary lines as one numeric CSV table: the standard measures, then any others seen."""
+def combine_summaries(lines: DataFrame, output: Folder, computed: DataFrame | None = None) -> DataFrame:
+    """Store archived summary lines, and computed daily summaries if given, as one numeric CSV table.
+
+    It has the standard measures and then any others that a file held.
+    """
     archive = SummaryArchive(lines)
     others = [name for name in archive.names() if name not in MEASURE_NAMES]
-    return Output(output).replace_with_csv(archive.table([*MEASURE_NAMES, *others]))
+    archived = archive.table([*MEASURE_NAMES, *others])
+    return Output(output).replace_with_csv(archived if computed is None else stack([archived, computed]))

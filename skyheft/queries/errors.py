@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from skyheft.features import derived
 from skyheft.features.enrichment import with_aircraft_cluster
 from skyheft.features.interactions import with_interactions
+from skyheft.features.preparation import FLIGHT_NUMBERS
+from skyheft.features.routes import with_direct_routes
 from skyheft.modelling import baselines, evaluation
 from skyheft.plans.inputs import Inputs
-from skyheft.queries.flights import direct_routes
 from skyheft.sources.scratch import checkpoint
 from skyheft.sources.tables import read_table
 
@@ -41,7 +42,9 @@ def error_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_by_flight_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors by buckets of flown distance, direct route length, duration and velocity."""
-    routes = checkpoint(direct_routes(Inputs(spark, data_dir), "aircraft_type", "flight_duration", "taxiout_time", "tow"))
+    inputs = Inputs(spark, data_dir)
+    flights = inputs.table("flights").select("flight_id", "adep", "ades", "aircraft_type", *FLIGHT_NUMBERS, "tow")
+    routes = checkpoint(with_direct_routes(flights, inputs.table("airports"), inputs.points()))
     bucketed = (derived.NUMERIC | derived.LENGTH_BUCKETS | derived.ROUTE).add_to(routes)
     return evaluation.error_by_slice(baselines.line_residuals(bucketed), evaluation.LENGTH_SLICES)
 

@@ -6,25 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyheft.features import derived, enrichment
 from skyheft.features.coverage import estimate_cross_levels
+from skyheft.features.encoding import NUMERIC_INPUTS
 from skyheft.features.feature_set import FeatureSet
 from skyheft.features.interactions import CROSSES, INTERACTIONS, PRODUCTS, with_interactions
 from skyheft.features.preparation import FLIGHT_NUMBERS
 from skyheft.features.table import build_features
+from skyheft.features.tracks import trajectory_features
 from skyheft.features.weight_lines import LINE_COLUMNS, fit_weight_lines_on_complete_flights, with_line_estimate
-from skyheft.functions.categories import cross_code
 from skyheft.operators.binning import histograms
-from skyheft.operators.categories import count_levels, fit_levels, with_level_codes
+from skyheft.operators.categories import Levels
 from skyheft.operators.columns import project
-from skyheft.operators.joins import as_lookup, broadcast_if_small
+from skyheft.operators.joins import as_lookup
 from skyheft.operators.quantiles import approximate_quantiles
 from skyheft.plans.feature_tables import store_feature_table
 from skyheft.plans.inputs import Inputs
-from skyheft.queries.flights import HISTOGRAM_BINS
-from skyheft.sources.outputs import write_parquet
 from skyheft.sources.scratch import checkpoint, scratch_folder
 from skyheft.sources.tables import read_table
-from skyheft.trajectories import measures
-from skyheft.trajectories.summary import MIN_POINTS, measure_flights
 
 
 def time_and_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,14 +69,7 @@ def predicted_weight_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 def trajectory_derived_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranges, powers, time shares and buckets from the trajectory of each flight that has one."""
     inputs = Inputs(spark, data_dir)
-    quartiles = [f"{point}_{name}" for name in measures.PROFILED_COLUMNS for point in ("p25", "median", "p75")]
-    needed = [*quartiles, "total_time_ascent", "total_time_descent", *measures.weather_means().measures]
-    profile = measures.distribution_profile() | measures.ascent_profile() | measures.descent_profile()
-    tracks = measure_flights(
-        inputs.points(), profile | measures.weather_means() | measures.MeasureSet({"reports": "count(*)"})
-    )
-    tracked = inputs.table("flights").join(tracks.where(f"reports >= {MIN_POINTS}"), "flight_id")
-    return _features_of(checkpoint(tracked.select("flight_id", "flight_duration", *needed)), derived.TRAJECTORY)
+    return trajectory_features(inputs.table("flights"), inputs.points())
 
 
 def category_crosses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,19 +94,14 @@ def category_crosses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered level codes of categories and their crosses, from stored levels of the labelled flights."""
+    categories = [["aircraft_type"], ["airline"], ["adep"], ["ades"]]
+    crosses = [["aircraft_type", "airline"], ["adep", "ades"], ["adep", "ades", "airline"]]
+    encoded = [*categories, *crosses, ["taxiout_time", "flown_distance"]]
     flights, output = read_table(spark, data_dir, "flights"), scratch_folder(spark, "levels")
-    categories = ["aircraft_type", "airline", "adep", "ades"]
-    numbers = ["taxiout_time", "flown_distance"]
-    coded, level_counts = flights, {}
-    for kind, columns in {"categories": categories, "numbers": numbers}.items():
-        levels = write_parquet(fit_levels(flights.where("tow IS NOT NULL"), columns), output / kind)
-        coded = with_level_codes(coded, broadcast_if_small(levels), columns)
-        level_counts |= count_levels(levels, columns)
-    crosses = {
-        f"{'_'.join(cross)}_code": cross_code([f"{name}_code" for name in cross], [level_counts[name] for name in cross])
-        for cross in (["aircraft_type", "airline"], ["adep", "ades"], ["adep", "ades", "airline"], numbers)
-    }
-    return project(coded, ["flight_id", *(f"{name}_code" for name in categories)], crosses)
+    levels = Levels.fit(flights.where("tow IS NOT NULL"), {name for columns in encoded for name in columns})
+    levels.save(output)
+    codes = {f"{'_'.join(columns)}_code": levels.cross_code(columns) for columns in encoded}
+    return project(levels.with_codes(flights), ["flight_id"], codes)
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,8 +147,15 @@ def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     flights = enrichment.with_aircraft_specs(inputs.table("flights"), inputs.table("aircraft_specs"))
     columns = {name: name for name in (*FLIGHT_NUMBERS, *enrichment.SPEC_COLUMNS)}
     formulas = {**columns, "flown_velocity": derived.VELOCITY, **derived.AIRCRAFT.features}
-    bins = histograms(flights, formulas, HISTOGRAM_BINS)
-    return bins.withColumnsRenamed({"name": "feature_name", "row_count": "flight_count"})
+    return histograms(flights, formulas, "flight_count").withColumnRenamed("name", "feature_name")
+
+
+def model_input_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histograms of every numeric model input, as the model sees it after repairing and filling."""
+    inputs = Inputs(spark, data_dir)
+    numbers = checkpoint(build_features(inputs.table("flights"), inputs.side_tables()).rows.selectExpr(*NUMERIC_INPUTS))
+    bins = histograms(numbers, {name: name for name in NUMERIC_INPUTS}, "flight_count")
+    return bins.withColumnRenamed("name", "feature_name")
 
 
 def approx_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,29 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from skyheft.features import derived, enrichment, preparation
+from skyheft.features import derived, enrichment, preparation, routes
 from skyheft.features.coverage import input_coverage
+from skyheft.features.tracks import filled_flight_numbers
 from skyheft.features.weight_lines import fit_weight_lines_on_complete_flights
-from skyheft.functions.geo import nautical_miles
 from skyheft.modelling import aircraft_types
 from skyheft.operators.binning import histograms
 from skyheft.operators.categories import collapse_rare, fit_common_values
-from skyheft.operators.columns import derive
 from skyheft.operators.joins import as_lookup
-from skyheft.operators.quantiles import median
-from skyheft.operators.ranking import top_rows
 from skyheft.plans.feature_tables import store_prepared_flights
+from skyheft.plans.input_tables import store_flight_list, store_type_clusters
 from skyheft.plans.inputs import Inputs
-from skyheft.plans.lookups import store_flight_list, store_type_clusters
 from skyheft.sources.scratch import checkpoint, scratch_folder
 from skyheft.sources.tables import read_table
-from skyheft.trajectories import measures
-from skyheft.trajectories.summary import MIN_POINTS, measure_flights
-
-HISTOGRAM_BINS = 30
-DETOURS_SHOWN = 10
 
 
 def load_flight_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,50 +38,35 @@ def enrich_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight with the position and elevation of both its airports."""
     fields = ("latitude", "longitude", "elevation_ft")
     added = [f"{field}_{role}" for role in enrichment.AIRPORT_ROLES for field in fields]
-    return _located_flights(Inputs(spark, data_dir)).select("flight_id", *enrichment.AIRPORT_ROLES, *added)
+    located = enrichment.with_airports(read_table(spark, data_dir, "flights"), read_table(spark, data_dir, "airports"))
+    return located.select("flight_id", *enrichment.AIRPORT_ROLES, *added)
 
 
 def route_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight's direct route length, detour ratio and elevation difference."""
-    routes = checkpoint(direct_routes(Inputs(spark, data_dir)))
-    return derived.ROUTE.add_to(routes).drop("flown_distance")
-
-
-def direct_routes(inputs: Inputs, *keep: str) -> DataFrame:
-    """Each flight's flown distance, direct route length and elevation difference, and the ``keep`` columns."""
-    tracks = measure_flights(inputs.points(), measures.endpoint_distance())
-    flights = enrichment.repair_track_distance(_located_flights(inputs).join(tracks, "flight_id", "left"))
-    return enrichment.with_route_geometry(flights).select(
-        "flight_id", "flown_distance", "great_circle_distance_adep_ades", "adep_ades_elevation_ft_diff", *keep
-    )
+    inputs = Inputs(spark, data_dir)
+    flights = inputs.table("flights").select("flight_id", "adep", "ades", "flown_distance")
+    routed = routes.with_direct_routes(flights, inputs.table("airports"), inputs.points()).drop("adep", "ades")
+    return derived.ROUTE.add_to(checkpoint(routed)).drop("flown_distance")
 
 
 def top_detours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten flights that flew farthest relative to the direct line between their airports."""
-    detours = _detours(Inputs(spark, data_dir))
-    order = [F.desc("flown_distance_over_great_circle"), "flight_id"]
-    return top_rows(detours, order, DETOURS_SHOWN, "detour_rank").select("detour_rank", *detours.columns)
+    inputs = Inputs(spark, data_dir)
+    return routes.longest_detours(inputs.table("flights"), inputs.table("airports"))
 
 
 def detour_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of flown distance over the direct line between the airports."""
-    bins = histograms(_detours(Inputs(spark, data_dir)), {"detour": "flown_distance_over_great_circle"}, HISTOGRAM_BINS)
-    return bins.drop("name").withColumnRenamed("row_count", "flight_count")
+    inputs = Inputs(spark, data_dir)
+    detours = routes.detours(inputs.table("flights"), inputs.table("airports"))
+    return histograms(detours, {"detour": "flown_distance_over_great_circle"}, "flight_count").drop("name")
 
 
 def impute_flight_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main numbers of each flight, with gaps filled and short track distances repaired."""
     inputs = Inputs(spark, data_dir)
-    medians = measures.MeasureSet({f"median_{name}": median(name) for name in measures.PROFILED_COLUMNS})
-    tracks = measure_flights(inputs.points(), medians | measures.weather_means() | measures.endpoint_distance())
-    flights = enrichment.with_aircraft_specs(inputs.table("flights"), inputs.table("aircraft_specs"))
-    joined = flights.join(tracks.where(f"count_trajectory_observations >= {MIN_POINTS}"), "flight_id", "left")
-
-    tracked = (*medians.measures, "avg_humidity", "avg_headwind_tailwind", "great_circle_distance")
-    numbers = checkpoint(
-        joined.select("flight_id", *preparation.FLIGHT_NUMBERS, "tow", *enrichment.SPEC_COLUMNS, *tracked)
-    )
-    return preparation.fill_gaps(numbers, preparation.fit_fill_values(numbers, numbers.drop("flight_id", "tow").columns))
+    return filled_flight_numbers(inputs.table("flights"), inputs.table("aircraft_specs"), inputs.points())
 
 
 def collapse_rare_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,19 +142,3 @@ def type_weight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One straight line of take-off weight on flown distance per aircraft type."""
     inputs = Inputs(spark, data_dir)
     return fit_weight_lines_on_complete_flights(inputs.table("flights"), inputs.table("aircraft_specs"))
-
-
-def _located_flights(inputs: Inputs) -> DataFrame:
-    return enrichment.with_airports(inputs.table("flights"), inputs.table("airports"))
-
-
-def _detours(inputs: Inputs) -> DataFrame:
-    """The flights between two different known positions, with their direct distance and detour ratio."""
-    direct = derive(_located_flights(inputs), {"great_circle_distance_adep_ades": nautical_miles(enrichment.AIRPORT_KM)})
-    return direct.selectExpr(
-        "flight_id",
-        *enrichment.AIRPORT_ROLES,
-        "flown_distance",
-        "great_circle_distance_adep_ades",
-        f"{derived.DETOUR_RATIO} AS flown_distance_over_great_circle",
-    ).where("flown_distance_over_great_circle IS NOT NULL")

@@ -8,6 +8,7 @@ SELECT flight_id, d AS departure_traffic, a AS arrival_traffic, d * d AS departu
         10 * (a - min(a) OVER ()) / nullif(max(a) OVER () - min(a) OVER (), 0)
     ))) END::INT AS arrival_traffic_bucket
 FROM (
-    SELECT flight_id, count(*) OVER (PARTITION BY adep, flight_date) AS d, count(*) OVER (PARTITION BY ades, flight_date) AS a
+    SELECT flight_id, count(*) OVER (PARTITION BY adep, flight_date) AS d,
+        count(*) OVER (PARTITION BY ades, flight_date) AS a
     FROM listed
 )

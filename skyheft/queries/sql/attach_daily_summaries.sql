@@ -3,4 +3,5 @@ SELECT flight_id, aircraft_type, tow, count(source_date) OVER (PARTITION BY flig
     summary.* EXCLUDE (flight_id, p25_altitude, p75_altitude, power_ratio_descent)
 FROM flights
 LEFT JOIN combine_daily_summaries summary USING (flight_id)
-QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY count_trajectory_observations DESC NULLS LAST, source_date) = 1
+QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY count_trajectory_observations DESC NULLS LAST,
+    source_date) = 1

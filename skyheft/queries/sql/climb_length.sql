@@ -1,6 +1,7 @@
 -- uses: ordered_points
 WITH legs AS (
-    SELECT flight_id, t, latitude, longitude, lead(latitude) OVER w AS to_latitude, lead(longitude) OVER w AS to_longitude
+    SELECT flight_id, t, latitude, longitude, lead(latitude) OVER w AS to_latitude,
+        lead(longitude) OVER w AS to_longitude
     FROM ordered_points
     WHERE phase = 'climb'
     WINDOW w AS (PARTITION BY flight_id ORDER BY n)

@@ -3,7 +3,8 @@ FROM (
     SELECT flight_id,
         CASE WHEN airline IS NOT NULL AND 400 * count(*) OVER (PARTITION BY airline) <= count(airline) OVER ()
              THEN 'Rare' ELSE airline END AS airline,
-        CASE WHEN aircraft_type IS NOT NULL AND 400 * count(*) OVER (PARTITION BY aircraft_type) <= count(aircraft_type) OVER ()
+        CASE WHEN aircraft_type IS NOT NULL
+            AND 400 * count(*) OVER (PARTITION BY aircraft_type) <= count(aircraft_type) OVER ()
              THEN 'Rare' ELSE aircraft_type END AS aircraft_type,
         CASE WHEN adep IS NOT NULL AND count(*) OVER (PARTITION BY adep) <= 3
              THEN 'Rare' ELSE adep END AS adep,

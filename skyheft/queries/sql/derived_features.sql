@@ -12,7 +12,8 @@ JOIN relative_distance_features USING (flight_id)
 JOIN equal_width_buckets USING (flight_id)
 JOIN airport_traffic_features USING (flight_id)
 JOIN trajectory_derived_features USING (flight_id)
-JOIN (SELECT * EXCLUDE (great_circle_distance_adep_ades, adep_ades_elevation_ft_diff) FROM route_geometry) USING (flight_id)
+JOIN (SELECT * EXCLUDE (great_circle_distance_adep_ades, adep_ades_elevation_ft_diff) FROM route_geometry)
+    USING (flight_id)
 JOIN (SELECT flight_id, is_domestic, aircraft_family FROM collapse_rare_categories) USING (flight_id)
 JOIN (SELECT flight_id, mtow_oew_diff, flown_distance_pct_range FROM enrich_aircraft) USING (flight_id)
 JOIN (SELECT flight_id, predicted_tow_category FROM predicted_weight_deciles) USING (flight_id)

@@ -3,17 +3,21 @@ WITH labelled AS (
     SELECT * FROM clean_flights WHERE tow IS NOT NULL
 ), ranked AS (
     SELECT flight_id,
-        (SELECT place FROM (SELECT DISTINCT aircraft_type AS level, dense_rank() OVER (ORDER BY aircraft_type) AS place FROM labelled)
+        (SELECT place FROM (SELECT DISTINCT aircraft_type AS level,
+            dense_rank() OVER (ORDER BY aircraft_type) AS place FROM labelled)
          WHERE level = flight.aircraft_type) AS aircraft_type,
-        (SELECT place FROM (SELECT DISTINCT airline AS level, dense_rank() OVER (ORDER BY airline) AS place FROM labelled)
+        (SELECT place FROM (SELECT DISTINCT airline AS level,
+            dense_rank() OVER (ORDER BY airline) AS place FROM labelled)
          WHERE level = flight.airline) AS airline,
         (SELECT place FROM (SELECT DISTINCT adep AS level, dense_rank() OVER (ORDER BY adep) AS place FROM labelled)
          WHERE level = flight.adep) AS adep,
         (SELECT place FROM (SELECT DISTINCT ades AS level, dense_rank() OVER (ORDER BY ades) AS place FROM labelled)
          WHERE level = flight.ades) AS ades,
-        (SELECT place FROM (SELECT DISTINCT taxiout_time AS level, dense_rank() OVER (ORDER BY taxiout_time) AS place FROM labelled)
+        (SELECT place FROM (SELECT DISTINCT taxiout_time AS level,
+            dense_rank() OVER (ORDER BY taxiout_time) AS place FROM labelled)
          WHERE level = flight.taxiout_time) AS taxiout_time,
-        (SELECT place FROM (SELECT DISTINCT flown_distance AS level, dense_rank() OVER (ORDER BY flown_distance) AS place FROM labelled)
+        (SELECT place FROM (SELECT DISTINCT flown_distance AS level,
+            dense_rank() OVER (ORDER BY flown_distance) AS place FROM labelled)
          WHERE level = flight.flown_distance) AS flown_distance,
         (SELECT count(DISTINCT aircraft_type) FROM labelled) AS types,
         (SELECT count(DISTINCT adep) FROM labelled) AS origins,

@@ -22,10 +22,12 @@ WITH split AS (
         CASE WHEN regexp_full_match(cells[2], '\d{4}-\d\d-\d\d') THEN try_cast(cells[2] AS DATE) END AS flight_date,
         cells[3] AS callsign, cells[4] AS adep, cells[5] AS name_adep, cells[6] AS country_code_adep,
         cells[7] AS ades, cells[8] AS name_ades, cells[9] AS country_code_ades,
-        CASE WHEN regexp_full_match(cells[10], instant) THEN try_cast(cells[10] AS TIMESTAMPTZ) END AS actual_offblock_time,
+        CASE WHEN regexp_full_match(cells[10], instant)
+            THEN try_cast(cells[10] AS TIMESTAMPTZ) END AS actual_offblock_time,
         CASE WHEN regexp_full_match(cells[11], instant) THEN try_cast(cells[11] AS TIMESTAMPTZ) END AS arrival_time,
         cells[12] AS aircraft_type, cells[13] AS wtc, cells[14] AS airline,
-        [CASE WHEN regexp_full_match(cell, number) AND isfinite(try_cast(cell AS DOUBLE)) THEN try_cast(cell AS DOUBLE) END
+        [CASE WHEN regexp_full_match(cell, number) AND isfinite(try_cast(cell AS DOUBLE))
+            THEN try_cast(cell AS DOUBLE) END
          FOR cell IN cells[15:18]] AS numbers,
         numbers[1] AS flight_duration, numbers[2] AS taxiout_time, numbers[3] AS flown_distance, numbers[4] AS tow
     FROM unquoted

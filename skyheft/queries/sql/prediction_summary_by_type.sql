@@ -12,6 +12,7 @@ WITH lines AS (
     WHERE tow IS NULL
 )
 SELECT aircraft_type, count(*) AS flight_count, count(estimate) AS estimated_count, avg(estimate) AS avg_tow,
-    avg(flown_distance) AS avg_dist, row_number() OVER (ORDER BY count(*) DESC, aircraft_type NULLS LAST)::INT AS size_rank
+    avg(flown_distance) AS avg_dist,
+        row_number() OVER (ORDER BY count(*) DESC, aircraft_type NULLS LAST)::INT AS size_rank
 FROM estimated
 GROUP BY aircraft_type

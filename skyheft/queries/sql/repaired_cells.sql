@@ -1,7 +1,8 @@
 -- uses: archived_cells as cells
 -- Summary cells with infinities, and then negative altitudes, replaced by their measure's median.
 WITH middle AS (
-    SELECT name, value, row_number() OVER (PARTITION BY name ORDER BY value) AS place, count(*) OVER (PARTITION BY name) AS n
+    SELECT name, value, row_number() OVER (PARTITION BY name ORDER BY value) AS place,
+        count(*) OVER (PARTITION BY name) AS n
     FROM cells
     WHERE value IS NOT NULL
     QUALIFY place IN ((n + 1) // 2, n // 2 + 1)

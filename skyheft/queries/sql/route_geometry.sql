@@ -6,4 +6,5 @@ SELECT flight_id, great_circle_distance_adep_ades, adep_ades_elevation_ft_diff,
     CASE WHEN g >= 0 THEN sqrt(g) END AS great_circle_distance_sqrt,
     CASE WHEN g BETWEEN 0 AND 500 * buckets THEN least(floor(g / 500) + 1, buckets) ELSE 0 END::BIGINT
         AS great_circle_distance_bucket
-FROM (SELECT *, great_circle_distance_adep_ades AS g, floor(quantile_cont(g, 0.999) OVER () / 500) + 1 AS buckets FROM routes)
+FROM (SELECT *, great_circle_distance_adep_ades AS g,
+    floor(quantile_cont(g, 0.999) OVER () / 500) + 1 AS buckets FROM routes)

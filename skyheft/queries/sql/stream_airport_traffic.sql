@@ -1,4 +1,5 @@
-SELECT airport_code, flight_date, count(*) FILTER (departs) AS departure_traffic, count(*) FILTER (NOT departs) AS arrival_traffic
+SELECT airport_code, flight_date, count(*) FILTER (departs) AS departure_traffic,
+    count(*) FILTER (NOT departs) AS arrival_traffic
 FROM (
     SELECT adep AS airport_code, flight_date, true AS departs FROM flights
     UNION ALL

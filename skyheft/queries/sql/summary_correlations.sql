@@ -6,7 +6,8 @@ WITH measures AS (
     QUALIFY bool_and(coalesce(isfinite(value), false)) OVER (PARTITION BY source_date, flight_id)
 ), found AS (
     SELECT a.name AS measure_a, b.name AS measure_b, count(*) AS row_count,
-        CASE WHEN min(a.value) < max(a.value) AND min(b.value) < max(b.value) THEN corr(a.value, b.value) END AS correlation
+        CASE WHEN min(a.value) < max(a.value) AND min(b.value) < max(b.value)
+            THEN corr(a.value, b.value) END AS correlation
     FROM complete a
     JOIN complete b ON a.source_date = b.source_date AND a.flight_id = b.flight_id AND a.name < b.name
     GROUP BY a.name, b.name

@@ -5,7 +5,8 @@ SELECT flight_id,
     CASE WHEN median_groundspeed > -1 THEN ln(1 + median_groundspeed) END AS log_median_groundspeed,
     heights AS altitude_range, speeds AS groundspeed_range,
     up ^ 2 AS total_time_ascent_squared, down ^ 2 AS total_time_descent_squared,
-    up / nullif(flight_duration, 0) AS pct_total_time_ascent, down / nullif(flight_duration, 0) AS pct_total_time_descent,
+    up / nullif(flight_duration, 0) AS pct_total_time_ascent,
+        down / nullif(flight_duration, 0) AS pct_total_time_descent,
     damp AS avg_humidity_sqrt,
     CASE WHEN heights IS NOT NULL THEN least(10, greatest(1, ceil(
         10 * (heights - min(heights) OVER ()) / nullif(max(heights) OVER () - min(heights) OVER (), 0)

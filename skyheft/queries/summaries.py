@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from skyheft.features.summaries import FEATURE_MEASURES, SummaryRepairs, attach_summaries
-from skyheft.operators.correlation import CorrelationMatrix, correlation_matrix
+from skyheft.operators.correlation import CorrelationMatrix, correlation_matrix, pruning_report
 from skyheft.plans import daily_summaries, flight_summaries
 from skyheft.plans.inputs import Inputs
 from skyheft.sources.outputs import Output
@@ -177,14 +176,7 @@ def prune_correlated_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     dropped = matrix.redundant()
     kept = [name for name in archive.names() if name not in dropped]
     Output(scratch_folder(spark, "pruned-summaries")).replace(archive.table(kept))
-    turns = {name: turn for turn, name in enumerate(dropped, start=1)}
-    decisions = {
-        "measure_name": pa.array(matrix.names, pa.string()),
-        "kept": pa.array([name not in dropped for name in matrix.names], pa.bool_()),
-        "drop_round": pa.array(map(turns.get, matrix.names), pa.int32()),
-        "dropped_for": pa.array(map(dropped.get, matrix.names), pa.string()),
-    }
-    return spark.createDataFrame(pa.table(decisions))
+    return pruning_report(spark, matrix.names, dropped)
 
 
 def _archive(spark: SparkSession, data_dir: str) -> SummaryArchive:

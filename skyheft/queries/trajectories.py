@@ -7,14 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from skyheft.operators import fourier
 from skyheft.operators.skew import Groups
 from skyheft.plans.inputs import Inputs
-from skyheft.trajectories import measures, points, shape
-from skyheft.trajectories.summary import FLIGHT_PER_FILE, measure_flights
+from skyheft.trajectories import measures, points, shape, stages
+from skyheft.trajectories.summary import FLIGHT_PER_FILE, measure_flights, measure_trajectories
 
 
 def stage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time, and share of time, that each flight spends in the seven vertical-rate stages."""
-    stages = measures.stage_profile() | measures.MeasureSet({"gaps": f"count({points.GAP_US})"})
-    return measure_flights(Inputs(spark, data_dir).points(), stages).where("gaps > 0").drop("gaps")
+    return measure_trajectories(Inputs(spark, data_dir).points(), measures.stage_profile())
+
+
+def time_in_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same times as a long table, with one row per flight and stage that it was in."""
+    return stages.time_in_stage(Inputs(spark, data_dir).points())
 
 
 def endpoint_distance(spark: SparkSession, data_dir: str) -> DataFrame:

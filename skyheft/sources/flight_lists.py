@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyheft.functions import text
 from skyheft.functions.sql import case, literal, only_if
 from skyheft.operators.columns import derive, project
+from skyheft.operators.ranking import top_rows
 from skyheft.sources.schemas import FLIGHTS
 
 # One field and the comma after it. Only a quote at the very start opens a quoted field.
@@ -53,3 +55,9 @@ def parse_flight_lines(lines: DataFrame) -> DataFrame:
     problems = {"cells IS NULL": "'bad_shape'", "flight_id IS NULL": "'no_id'", " OR ".join(failures): "'bad_value'"}
     marked = derive(derive(celled, values), {"status": case(problems, "'ok'"), "labelled": "tow IS NOT NULL"})
     return marked.select(*source, "status", "labelled", *FLIGHTS)
+
+
+def usable_flights(parsed: DataFrame) -> DataFrame:
+    """One flight per id from parsed lines: a labelled line before an unlabelled one, then the first."""
+    identified = parsed.where("flight_id IS NOT NULL")
+    return top_rows(identified, [F.desc("labelled"), "line_id"], 1, "choice", ["flight_id"]).select(*FLIGHTS)

@@ -10,7 +10,7 @@ from skyheft.functions.sql import aliased, quoted
 from skyheft.operators.columns import null_non_finite
 from skyheft.sources import schemas
 from skyheft.sources.files import Folder
-from skyheft.sources.outputs import CSV_OPTIONS
+from skyheft.sources.outputs import CSV_OPTIONS, Output
 
 
 def read_csv_table(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
@@ -24,11 +24,18 @@ def read_csv_table(spark: SparkSession, path: str, columns: Mapping[str, str]) -
 
 
 def read_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet`` of a data folder, or else ``<name>.csv``, with its declared schema."""
+    """The table ``<name>.parquet`` of a data folder, or else ``<name>.csv``, with its declared schema.
+
+    Either may be a file, a folder of files, or the output of a job.
+    """
     folder, columns = Folder(spark, data_dir), schemas.TABLES[name]
     if not folder.holds(f"{name}.parquet") and folder.holds(f"{name}.csv"):
-        return read_csv_table(spark, f"{folder.path}/{name}.csv", columns)
-    return spark.read.schema(schemas.ddl(columns)).parquet(f"{folder.path}/{name}.parquet")
+        return read_csv_table(spark, _current_path(folder / f"{name}.csv"), columns)
+    return spark.read.schema(schemas.ddl(columns)).parquet(_current_path(folder / f"{name}.parquet"))
+
+
+def _current_path(table: Folder) -> str:
+    return [table, *Output(table).revisions()][-1].path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -9,37 +9,35 @@ has collected reports for months.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from skyheft.functions.calendar import MICROS_PER_DAY, seconds
-from skyheft.operators.columns import aggregate, derive, project
+from skyheft.functions.calendar import MICROS_PER_DAY
+from skyheft.operators.columns import derive
 from skyheft.operators.joins import as_lookup
 from skyheft.sources.files import Folder
 from skyheft.sources.keyed_table import KeyedTable
 from skyheft.sources.points import distinct_days, read_points
 from skyheft.streaming.runner import CATCH_UP, Pace, for_arriving_days
 from skyheft.trajectories.measures import MeasureSet
-from skyheft.trajectories.points import GAP_US, NEXT_TIME, STAGES
+from skyheft.trajectories.points import GAP_US, NEXT_TIME
+from skyheft.trajectories.stages import STAGE_CODE, STAGE_CODES, total_stage_times
 from skyheft.trajectories.summary import measure_flights
 
 _SCHEMA = "flight_id bigint, climb_stage int, total_time double, percentage_time double"
 _PIECE_KEYS = ["flight_id", "point_day"]
 
-# Stage 0 stands for a report without a vertical rate.
-_STAGE = "coalesce(climb_stage, 0)"
-_STAGES = (0, *STAGES)
-
 _PIECE = MeasureSet(
     {
         "first_file": "min(source_date)",
         "last_file": "max(source_date)",
         "first_us": "min(time_us)",
         "last_us": "max(time_us)",
-        "last_stage": f"max({_STAGE}) FILTER (WHERE next_time_us IS NULL)",
-        **{f"stage_{stage}_us": f"sum({GAP_US}) FILTER (WHERE {_STAGE} = {stage})" for stage in _STAGES},
+        "last_stage": f"max({STAGE_CODE}) FILTER (WHERE next_time_us IS NULL)",
+        **{f"stage_{stage}_us": f"sum({GAP_US}) FILTER (WHERE {STAGE_CODE} = {stage})" for stage in STAGE_CODES},
     },
     NEXT_TIME,
 )
@@ -54,6 +52,7 @@ def watch_stage_times(points: Folder, output: Folder, pace: Pace = CATCH_UP) ->
 
 
 def _revise(points: Folder, pieces: KeyedTable, times: KeyedTable, days: list[date]) -> None:
+    """Recompute the pieces that these days' files touch, reading only the earlier files that share them."""
     reports = _read_with_day(points, days)
     if pieces.exists():
         extended = pieces.read(reports.select(*_PIECE_KEYS).distinct())
@@ -65,17 +64,13 @@ def _revise(points: Folder, pieces: KeyedTable, times: KeyedTable, days: list[da
     times.upsert(_join_pieces(pieces.read(changed.select("flight_id"))))
 
 
-def _read_with_day(points: Folder, days: set[date] | list[date]) -> DataFrame:
+def _read_with_day(points: Folder, days: Collection[date]) -> DataFrame:
     return derive(read_points(points, days), {"point_day": f"unix_micros(point_time) DIV {MICROS_PER_DAY}"})
 
 
 def _join_pieces(pieces: DataFrame) -> DataFrame:
     """Add up each flight's pieces and the gaps between them. A flight has at most one piece per day."""
     bridge = "lead(first_us) OVER (PARTITION BY flight_id ORDER BY point_day) - last_us"
-    credits = ["last_stage, bridge_us", *(f"{stage}, stage_{stage}_us" for stage in _STAGES)]
-    credited = derive(pieces, {"bridge_us": bridge}).selectExpr(
-        "flight_id", f"stack({len(credits)}, {', '.join(credits)}) AS (climb_stage, time_us)"
-    )
-    stages = aggregate(credited.where("time_us IS NOT NULL"), ["flight_id", "climb_stage"], {"time_us": "sum(time_us)"})
-    share = "100 * try_divide(time_us, sum(time_us) OVER (PARTITION BY flight_id))"
-    return project(stages, ["flight_id", "climb_stage"], {"total_time": seconds("time_us"), "percentage_time": share})
+    credits = ["last_stage, bridge_us", *(f"{stage}, stage_{stage}_us" for stage in STAGE_CODES)]
+    rows = f"stack({len(credits)}, {', '.join(credits)}) AS (climb_stage, credit_us)"
+    return total_stage_times(derive(pieces, {"bridge_us": bridge}).selectExpr("flight_id", rows))

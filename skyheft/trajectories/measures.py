@@ -61,6 +61,11 @@ class MeasureSet:
             {**self.measures, **other.measures}, {**self.windows, **other.windows}, {**self.if_empty, **other.if_empty}
         )
 
+    def only(self, names: Sequence[str]) -> MeasureSet:
+        """Just the named measures."""
+        if_empty = {name: formula for name, formula in self.if_empty.items() if name in names}
+        return MeasureSet({name: self.measures[name] for name in names}, self.windows, if_empty)
+
     @property
     def aggregates(self) -> dict[str, str]:
         """The measures that Spark can merge from partial results."""
@@ -120,8 +125,12 @@ def endpoint_distance(numbered: bool = False) -> MeasureSet:
 
     On its own this needs no sort. Beside measures that sort anyway, ``numbered`` is the faster way.
     """
-    rank = "points_before" if numbered else f"struct({column_list(POINT_ORDER)})"
-    ends = [f"{end}({axis}, {rank})" for end in ("min_by", "max_by") for axis in ("latitude", "longitude")]
+    point = f"struct({column_list(POINT_ORDER)}, latitude, longitude)"
+    ends = [
+        f"{end}_by({axis}, points_before)" if numbered else f"{end}({point}).{axis}"
+        for end in ("min", "max")
+        for axis in ("latitude", "longitude")
+    ]
     return MeasureSet(
         {"count_trajectory_observations": "count(*)", "great_circle_distance": haversine_km(*ends)},
         {"points_before": rows_before()} if numbered else {},

@@ -71,6 +71,12 @@ def measure_flights(points: DataFrame, *measure_sets: MeasureSet, keys: Sequence
     return project(flights, keys, results)
 
 
+def measure_trajectories(points: DataFrame, measure_set: MeasureSet) -> DataFrame:
+    """The measures for every whole flight of at least two points."""
+    counted = measure_flights(points, measure_set | MeasureSet({"reports": "count(*)"}))
+    return counted.where(f"reports >= {MIN_POINTS}").drop("reports")
+
+
 def summarize_trajectories(points: DataFrame, keys: Sequence[str] = WHOLE_FLIGHT) -> DataFrame:
     """All 99 measures for every group of at least two points."""
     summaries = measure_flights(points, *SUMMARY_MEASURES, keys=keys)

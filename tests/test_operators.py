@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skyheft.operators.categories import Rarity, collapse_rare, fit_common_values, fit_levels, with_level_codes
+from skyheft.operators.categories import Levels, Rarity, collapse_rare, fit_common_values
 from skyheft.operators.correlation import CorrelationMatrix, correlation_matrix
 from skyheft.operators.joins import broadcast_if_small
 from skyheft.operators.ranking import number_rows
@@ -49,9 +49,9 @@ def test_values_at_the_limit_are_rare_and_so_are_unseen_ones(spark):
 
 def test_levels_follow_code_points_and_unseen_values_get_zero(spark):
     known = ["", "B", "a", "￮", "\U0001f6eb"]
-    levels = fit_levels(spark.createDataFrame([(value,) for value in [*known[::-1], None, "a"]], "name string"), ["name"])
+    seen = spark.createDataFrame([(value,) for value in [*known[::-1], None, "a"]], "name string")
     later = spark.createDataFrame([(value,) for value in [*known, "new", None]], "name string")
-    codes = dict(with_level_codes(later, levels, ["name"]).collect())
+    codes = dict(Levels.fit(seen, ["name"]).with_codes(later).collect())
     assert codes == {**{value: rank for rank, value in enumerate(known, start=1)}, "new": 0, None: 0}
 
 
