@@ -78,7 +78,9 @@ def cluster_types(profile: DataFrame, clusters: int = 5, seed: int = 123) -> Dat
     """
     profile = checkpoint(profile.where("aircraft_type IS NOT NULL"))
     complete = profile.dropna(subset=list(CLUSTER_MEASURES))
-    scales = {name: f"array(avg({name}), if(min({name}) < max({name}), stddev({name}), 0))" for name in CLUSTER_MEASURES}
+    scales = {
+        name: f"array(avg({name}), if(min({name}) < max({name}), stddev({name}), 0))" for name in CLUSTER_MEASURES
+    }
     measures = f"array({', '.join(CLUSTER_MEASURES)})"
     totals = aggregate(complete, [], {"types": "count(*)", "profiles": f"count(DISTINCT {measures})", **scales}).first()
 
@@ -105,8 +107,9 @@ def cluster_types(profile: DataFrame, clusters: int = 5, seed: int = 123) -> Dat
 
 def _k_means(points: DataFrame, clusters: int, seed: int) -> DataFrame:
     """Run to convergence. Spark may end with an empty cluster; such a run is started afresh."""
+    learner = KMeans(k=clusters, tol=0.0, maxIter=_MAX_ITERATIONS, predictionCol="group")
     for start in range(_MAX_STARTS):
-        model = KMeans(k=clusters, seed=seed + start, tol=0.0, maxIter=_MAX_ITERATIONS, predictionCol="group").fit(points)
+        model = learner.setSeed(seed + start).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return model.transform(points)
     raise RuntimeError(f"k-means found no {clusters} non-empty clusters in {_MAX_STARTS} starts.")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,25 @@ _ROWS_PER_PARTITION = 50_000
 _MIN_PARTITIONS = 4
 
 
+class _Model(RandomForestRegressionModel):
+    """PySpark evaluates cached properties when it lists a model's parameters, and so builds a Python
+    object for every tree, which takes seconds for each fit and load. It skips a plain property.
+    """
+
+    trees = property(RandomForestRegressionModel.trees.func)
+
+    @classmethod
+    def load(cls, path: str) -> _Model:
+        model = cls(RandomForestRegressionModel.read()._jread.load(path))
+        model._transfer_params_from_java()
+        return model
+
+
+class _Regressor(RandomForestRegressor):
+    def _create_model(self, java_model: JavaObject) -> _Model:
+        return _Model(java_model)
+
+
 @dataclass(frozen=True)
 class ForestSettings:
     """How the forest is grown. Each split looks at the square root of the number of inputs.
@@ -74,7 +94,7 @@ class WeightForest:
             .repartition(max(_MIN_PARTITIONS, math.ceil(labels.count / _ROWS_PER_PARTITION)), "flight_id")
             .sortWithinPartitions("flight_id")
         )
-        learner = RandomForestRegressor(
+        learner = _Regressor(
             featuresCol=_VECTOR,
             labelCol="tow",
             numTrees=settings.trees,
@@ -112,5 +132,5 @@ class WeightForest:
     def load(cls, folder: Folder) -> WeightForest:
         """What ``save`` stored."""
         stored = folder.read_json("forest.json")
-        trees = RandomForestRegressionModel.load((folder / "trees").path)
+        trees = _Model.load((folder / "trees").path)
         return cls(ForestSettings(**stored["settings"]), LabelSummary(**stored["labels"]), Encoder.load(folder), trees)

@@ -133,7 +133,8 @@ def _spectrum(samples: DataFrame, series: DataFrame, keys: Sequence[str]) -> Dat
         ("_row", _convolve_row, cell),
         ("_column", _restore_column, f"{schema}, _cycles bigint, _magnitude double"),
     ):
-        table = table.repartition(tasks, *grid, line).groupBy(*grid, line).applyInPandas(_keyed(step, grid), step_schema)
+        lines = table.repartition(tasks, *grid, line).groupBy(*grid, line)
+        table = lines.applyInPandas(_keyed(step, grid), step_schema)
     return table
 
 

@@ -5,7 +5,8 @@ SELECT source_date, flight_id, name,
 FROM (
     SELECT source_date, flight_id, unnest(names) AS name, trim(unnest(cells), ' ') AS cell,
         generate_subscripts(names, 1) AS place
-    FROM (SELECT *, string_split(header_text, ',') AS names, string_split(line_text, ',') AS cells FROM summary_csv_lines)
+    FROM (SELECT *, string_split(header_text, ',') AS names,
+        string_split(line_text, ',') AS cells FROM summary_csv_lines)
 )
 WHERE name IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY source_date, flight_id, name ORDER BY place) = 1

@@ -1,5 +1,6 @@
 -- uses: flights_with_aircraft, endpoint_distance, distribution_profile, weather_means
-SELECT * REPLACE (CASE WHEN great_circle_distance < 30 THEN flown_distance ELSE great_circle_distance END AS great_circle_distance)
+SELECT * REPLACE (CASE WHEN great_circle_distance < 30
+    THEN flown_distance ELSE great_circle_distance END AS great_circle_distance)
 FROM (
     SELECT flight_id,
         coalesce(flight_duration, median(flight_duration) OVER ()) AS flight_duration,

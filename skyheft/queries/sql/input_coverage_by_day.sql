@@ -1,7 +1,8 @@
 WITH files AS (
     SELECT flight_id, source_date FROM trajectory_points UNION SELECT flight_id, source_date FROM summary_csv_lines
 ), summarised AS (
-    SELECT flight_id FROM trajectory_points GROUP BY ALL HAVING count(*) >= 2 UNION SELECT flight_id FROM summary_csv_lines
+    SELECT flight_id FROM trajectory_points GROUP BY ALL HAVING count(*) >= 2 UNION SELECT flight_id
+        FROM summary_csv_lines
 ), codes AS (
     SELECT ident FROM airports UNION SELECT gps_code FROM airports
 )

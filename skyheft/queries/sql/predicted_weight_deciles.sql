@@ -2,7 +2,8 @@
 WITH sorted AS (
     SELECT list(lm_predicted_tow ORDER BY lm_predicted_tow) AS items FROM estimated WHERE lm_predicted_tow IS NOT NULL
 ), edges AS (
-    SELECT DISTINCT items[tenths // 10 + 1] + tenths % 10 / 10 * (items[(tenths + 9) // 10 + 1] - items[tenths // 10 + 1]) AS edge
+    SELECT DISTINCT items[tenths // 10 + 1]
+        + tenths % 10 / 10 * (items[(tenths + 9) // 10 + 1] - items[tenths // 10 + 1]) AS edge
     FROM (SELECT items, unnest(generate_series(0, 10)) * (len(items) - 1) AS tenths FROM sorted)
 )
 SELECT flight_id, lm_predicted_tow,

@@ -37,7 +37,8 @@ WITH summaries AS (
         coalesce(max_acceleration, median(max_acceleration) OVER ()) AS max_acceleration,
         coalesce(climb_distance, median(climb_distance) OVER ()) AS climb_distance
     FROM flights_with_aircraft
-    JOIN (SELECT flight_id, lm_predicted_tow, lm_predicted_tow_r_squared FROM flights_with_line_estimate) USING (flight_id)
+    JOIN (SELECT flight_id, lm_predicted_tow, lm_predicted_tow_r_squared FROM flights_with_line_estimate)
+        USING (flight_id)
     LEFT JOIN best USING (flight_id)
 ), repaired AS (
     SELECT * REPLACE (

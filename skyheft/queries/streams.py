@@ -53,7 +53,8 @@ def stream_score_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = inputs.side_tables()
     table = training.build_training_table(inputs.table("flights"), tables)
     model = training.fit_model(table, scratch_folder(spark, "models"), VERSION)
-    return watch_unlabelled_flights(inputs.folder / "flights.parquet", tables, model, scratch_folder(spark, "estimates"))
+    output = scratch_folder(spark, "estimates")
+    return watch_unlabelled_flights(inputs.folder / "flights.parquet", tables, model, output)
 
 
 def _daily_files(spark: SparkSession, data_dir: str) -> Folder:

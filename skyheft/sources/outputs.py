@@ -132,4 +132,5 @@ class DailyOutput:
         finished = self.finished_days()
         paths = [self._day_folder(day, finished[day]).path for day in set(finished if days is None else days)]
         options = {"basePath": self.folder.path} if paths else {}
-        return self.folder.spark.read.schema(ddl(self.columns)).options(**options).parquet(*paths).selectExpr(*self.columns)
+        reader = self.folder.spark.read.schema(ddl(self.columns)).options(**options)
+        return reader.parquet(*paths).selectExpr(*self.columns)

@@ -9,6 +9,7 @@ from math import inf, nan
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from skyheft.sources.schemas import FLIGHTS, TABLES
@@ -30,7 +31,8 @@ _ARROW_TYPES = {
 
 def table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows as one of the input tables. Columns that a row leaves out are null."""
-    return pa.Table.from_pylist(list(rows), pa.schema({column: _ARROW_TYPES[kind] for column, kind in TABLES[name].items()}))
+    schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in TABLES[name].items()})
+    return pa.Table.from_pylist(list(rows), schema)
 
 
 def write_tables(folder: Path, tables: Mapping[str, pa.Table]) -> str:
@@ -42,8 +44,8 @@ def write_tables(folder: Path, tables: Mapping[str, pa.Table]) -> str:
 
 def deliver_days(folder: Path, days: Iterable[date]) -> None:
     """Write the reports of some days as daily files."""
-    reports = points().to_pylist()
-    files = {str(day): table("trajectory_points", (row for row in reports if row["source_date"] == day)) for day in days}
+    reports = points()
+    files = {str(day): reports.filter(pc.field("source_date") == day) for day in days}
     write_tables(folder, {name: rows.drop_columns("source_date") for name, rows in files.items()})
 
 
@@ -144,7 +146,10 @@ def summary_lines() -> pa.Table:
 
 def csv_line(**changes: str) -> str:
     """A well-formed flight line with some fields replaced."""
-    good = "7,2022-01-05,TST7,AAAA,Upper,XA,BBBB,Lower,XB,2022-01-05T10:00:00Z,2022-01-05T12:00:00Z,T10,M,alpha,90,8,551,72000"
+    good = (
+        "7,2022-01-05,TST7,AAAA,Upper,XA,BBBB,Lower,XB,"
+        "2022-01-05T10:00:00Z,2022-01-05T12:00:00Z,T10,M,alpha,90,8,551,72000"
+    )
     return ",".join((dict(zip(FLIGHTS, good.split(","), strict=True)) | changes).values())
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from skyheft.cli import main
 from skyheft.sources.schemas import FLIGHTS
+from skyheft.sources.tables import read_table
 from tests.odd_data import DAYS, csv_line, deliver_days
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -30,10 +31,11 @@ def test_combine_keeps_every_column_of_any_file(tmp_path):
     assert combined.to_numpy().tolist() == [["100.0", "NA", "2.0"], ["200.0", "0.5", "NA"]]
 
 
-def test_load_flights_counts_lines_by_status(tmp_path, capsys):
-    (tmp_path / "list.csv").write_text("\n".join([",".join(FLIGHTS), csv_line(), "cut,short"]))
-    main(["load-flights", str(tmp_path / "list.csv"), str(tmp_path / "flights")])
+def test_loaded_lists_become_the_flight_table_of_a_data_folder(spark, tmp_path, capsys):
+    (tmp_path / "list.csv").write_text("\n".join([",".join(FLIGHTS), csv_line(tow="NA"), csv_line(), "cut,short"]))
+    main(["load-flights", f"{tmp_path}/list.csv", f"{tmp_path}/lines", "--usable", f"{tmp_path}/flights.parquet"])
     assert "|list.csv |bad_shape|1" in capsys.readouterr().out
+    assert [(row.flight_id, row.tow) for row in read_table(spark, str(tmp_path), "flights").collect()] == [(7, 72000)]
 
 
 def test_a_query_can_be_saved(odd_dir, tmp_path):

@@ -9,13 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from skyheft.plans import daily_summaries, flight_summaries
+from skyheft.sources.files import Folder
 from skyheft.sources.outputs import COMPLETE
 from skyheft.sources.points import read_points
 from skyheft.streaming.flights import watch_airport_traffic
 from skyheft.streaming.runner import Pace
 from skyheft.streaming.stage_times import watch_stage_times
 from skyheft.streaming.trajectories import watch_daily_summaries, watch_flight_totals
-from skyheft.sources.files import Folder
 from tests import odd_data
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_data import DAYS, deliver_days
@@ -65,7 +65,8 @@ def test_applying_a_delivery_twice_changes_nothing(folder, tmp_path, odd_dir):
     points, output = folder / "points", folder / "summaries"
     flight_summaries.store_flight_summaries(read_points(points, DAYS[:-2]), output)
     first, second = (
-        dict(flight_summaries.refresh_flight_summaries(read_points(points), output, DAYS[-2:]).collect()) for _ in range(2)
+        dict(flight_summaries.refresh_flight_summaries(read_points(points), output, DAYS[-2:]).collect())
+        for _ in range(2)
     )
     stored = flight_summaries.summary_table(output).read()
     assert set(first.values()) == {"inserted", "updated"}

@@ -37,7 +37,7 @@ def test_values_at_the_limit_are_rare_and_so_are_unseen_ones(spark):
     values = ["common"] * 13 + ["four"] * 4 + ["three"] * 3 + [None] * 30
     table = spark.createDataFrame([(value, value) for value in values], "by_count string, by_share string")
     common = fit_common_values(table, {"by_count": Rarity(count=3), "by_share": Rarity(share=0.2)})
-    later = spark.createDataFrame([(value,) * 3 for value in ("common", "four", "three", "new", None)], ["was", *table.columns])
+    later = spark.createDataFrame([(value,) * 3 for value in {*values, "new"}], ["was", *table.columns])
     assert {was: tuple(now) for was, *now in collapse_rare(later, common, table.columns).collect()} == {
         "common": ("common", "common"),
         "four": ("four", "Other"),
@@ -48,7 +48,7 @@ def test_values_at_the_limit_are_rare_and_so_are_unseen_ones(spark):
 
 
 def test_levels_follow_code_points_and_unseen_values_get_zero(spark):
-    known = ["", "B", "a", "￮", "\U0001f6eb"]
+    known = ["", "B", "a", "\uffee", "\U0001f6eb"]
     seen = spark.createDataFrame([(value,) for value in [*known[::-1], None, "a"]], "name string")
     later = spark.createDataFrame([(value,) for value in [*known, "new", None]], "name string")
     codes = dict(Levels.fit(seen, ["name"]).with_codes(later).collect())
@@ -74,10 +74,11 @@ def test_only_tables_within_the_byte_limit_are_marked_for_broadcast(spark, confi
 
 def test_correlations_use_complete_rows_at_any_scale(spark):
     rng = np.random.default_rng(6)
-    base = rng.normal(size=50)
-    values = np.column_stack([base, 1e-9 * (base + rng.normal(size=50)), 1e9 - base + rng.normal(size=50), np.full(50, 0.1)])
+    base, noise, more_noise = rng.normal(size=(3, 50))
+    values = np.column_stack([base, 1e-9 * (base + noise), 1e9 - base + more_noise, np.full(50, 0.1)])
     rows = [*values.tolist(), [1.0, None, 1.0, 5.0], [inf, 1.0, 1.0, 5.0]]
-    found = correlation_matrix(spark.createDataFrame([(row,) for row in rows], "row array<double>"), "row", list("abcd"))
+    table = spark.createDataFrame([(row,) for row in rows], "row array<double>")
+    found = correlation_matrix(table, "row", list("abcd"))
     assert found.row_count == 50
     np.testing.assert_allclose(found.values[:3, :3], np.corrcoef(values[:, :3].T), atol=1e-10)
     assert np.isnan(found.values[3]).all()

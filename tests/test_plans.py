@@ -45,10 +45,16 @@ def test_the_full_summary_has_one_window_and_its_joins_add_no_shuffle(spark, odd
 
 @pytest.mark.parametrize(
     "query",
-    [trajectories.shape_moments, trajectories.endpoint_distance, features.relative_distance_features, errors.error_by_category],
+    [
+        trajectories.shape_moments,
+        trajectories.endpoint_distance,
+        features.relative_distance_features,
+        errors.error_by_category,
+    ],
 )
 def test_mergeable_statistics_never_gather_a_group(spark, odd_dir, plan_of, query):
-    assert {"Window", "CartesianProduct", "BroadcastNestedLoopJoin"}.isdisjoint(operators(plan_of(query(spark, odd_dir))))
+    steps = operators(plan_of(query(spark, odd_dir)))
+    assert {"Window", "CartesianProduct", "BroadcastNestedLoopJoin"}.isdisjoint(steps)
 
 
 def test_top_rows_are_limited_before_the_shuffle(spark, odd_dir, plan_of):

@@ -74,6 +74,15 @@ def test_approximate_cross_levels(spark, data_dir):
         assert row.level_count == pytest.approx(len(complete.drop_duplicates()), rel=0.05)
 
 
+def test_model_input_histograms_count_every_known_value(spark, odd_dir):
+    bins = features.model_input_histograms(spark, odd_dir).toPandas().groupby("feature_name")
+    assert set(bins.size()) == {30}
+    for name, values in run_sql("derived_features", odd_dir).to_pandas().select_dtypes("number").iloc[:, 1:].items():
+        own = bins.get_group(name)
+        assert own.flight_count.sum() == values.count()
+        assert (own.lower_edge.min(), own.upper_edge.max()) == pytest.approx((values.min(), values.max()))
+
+
 def test_residual_normal_quantiles(spark, data_dir):
     residuals = run_sql("line_residuals", data_dir)["residual"].to_numpy()
     found = errors.residual_normal_quantiles(spark, data_dir).toPandas().set_index("percent_point").sort_index()
@@ -97,9 +106,15 @@ def test_pruning_follows_the_strongest_pairs(spark, data_dir):
     assert {name: tuple(fate) for name, *fate in found} == expected
 
 
+def cluster_by_type(clustered) -> dict[str, int | None]:
+    return dict(clustered.select("aircraft_type", "aircraft_type_cluster").collect())
+
+
 def test_clusters_are_a_converged_and_repeatable_k_means_solution(spark, data_dir):
-    clusters = dict(flights.cluster_aircraft_types(spark, data_dir).select("aircraft_type", "aircraft_type_cluster").collect())
-    profile = run_sql("aircraft_type_profile", data_dir).to_pandas().dropna(subset="aircraft_type").set_index("aircraft_type")
+    clusters = cluster_by_type(flights.cluster_aircraft_types(spark, data_dir))
+    assert cluster_by_type(flights.cluster_aircraft_types(spark, data_dir)) == clusters
+    profile = run_sql("aircraft_type_profile", data_dir).to_pandas()
+    profile = profile.dropna(subset="aircraft_type").set_index("aircraft_type")
     complete = profile[list(CLUSTER_MEASURES)].dropna().sort_index()
     assert clusters.keys() == set(profile.index)
     assert {name for name, cluster in clusters.items() if cluster} == set(complete.index)
@@ -113,6 +128,6 @@ def test_clusters_are_a_converged_and_repeatable_k_means_solution(spark, data_di
 
 
 def test_fewer_distinct_profiles_give_fewer_clusters(spark):
-    rows = [("a", 9, 1, 1.0, 1.0, 1.0), ("b", 2, 1, 1.0, 1.0, 1.0), ("c", 9, 1, 1.0, 1.0, 1.0), ("d", 1, 1, 1.0, 1.0, None)]
+    rows = [(name, count, 1, 1.0, 1.0, 1.0) for name, count in {"a": 9, "b": 2, "c": 9, "d": None}.items()]
     clustered = cluster_types(spark.createDataFrame(rows, ["aircraft_type", *CLUSTER_MEASURES]))
-    assert dict(clustered.select("aircraft_type", "aircraft_type_cluster").collect()) == {"a": 1, "b": 2, "c": 1, "d": None}
+    assert cluster_by_type(clustered) == {"a": 1, "b": 2, "c": 1, "d": None}
