@@ -24,7 +24,7 @@ from skyheft.functions.categories import cross_code, listed_rank
 from skyheft.functions.numeric import finite
 from skyheft.functions.sql import literal
 from skyheft.operators.categories import Levels
-from skyheft.operators.columns import aggregate, derive, lengthen
+from skyheft.operators.columns import aggregate, derive, numbered_values
 from skyheft.sources.files import Folder
 
 LEARNED_CATEGORIES = (*RARITIES, "aircraft_family")
@@ -49,17 +49,16 @@ class Encoder:
     """Category levels, and the (lowest, highest, mean) value of each numeric input."""
 
     levels: Levels
-    numbers: Mapping[str, Sequence[float]]
+    numbers: Mapping[str, Sequence[float | None]]
 
     @classmethod
     def fit(cls, features: DataFrame) -> Encoder:
         """Learn the encoding from the given rows of a feature table."""
-        values = lengthen(features, [], {name: f"double({name})" for name in NUMERIC_INPUTS}, "name", "value")
         # Single precision hides the last digits of the mean, which depend on the order of summing.
-        mean = f"coalesce({finite('float(avg(value))')}, 0)"
-        summary = aggregate(values, ["name"], {"low": "min(value)", "high": "max(value)", "mean": mean})
-        found = {name: row for name, *row in summary.collect()}
-        numbers = {name: found.get(name, [0.0, 0.0, 0.0]) for name in NUMERIC_INPUTS}
+        mean = f"coalesce({finite('float(avg(_value))')}, 0)"
+        summary = {"summary": f"array(min(_value), max(_value), {mean})"}
+        found = dict(aggregate(numbered_values(features, [], NUMERIC_INPUTS), ["_series"], summary).collect())
+        numbers = {name: found.get(index, [None, None, 0.0]) for index, name in enumerate(NUMERIC_INPUTS)}
         return cls(Levels.fit(features, LEARNED_CATEGORIES), numbers)
 
     def with_vector(self, features: DataFrame, inputs: Sequence[str], name: str) -> DataFrame:

@@ -42,6 +42,13 @@ def lengthen(
     return project(long, keep, {name_column: names, value_column: quoted(value_column)})
 
 
+def numbered_values(table: DataFrame, keep: Sequence[str], formulas: Iterable[str]) -> DataFrame:
+    """A fast ``lengthen`` for many numbers: ``_series`` is the formula's index, and null values are kept."""
+    items = project(table, keep, {"_items": f"array({', '.join(f'double({formula})' for formula in formulas)})"})
+    # The outer variant keeps Spark from building the array a second time to see if it is empty.
+    return items.selectExpr(*map(quoted, keep), "posexplode_outer(_items) AS (_series, _value)").fillna(0, ["_series"])
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name. A column that a table lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame
 
 from skyheft.functions.numeric import finite
 from skyheft.functions.sql import array_of, column_list, literal
-from skyheft.operators.columns import aggregate, derive, lengthen, project
+from skyheft.operators.columns import aggregate, derive, numbered_values, project, stack
 from skyheft.operators.joins import broadcast_if_small, join_groups
 from skyheft.operators.skew import Groups
 from skyheft.session import max_group_rows
 from skyheft.sources.scratch import checkpoint
 
-# Each pass narrows the range that holds a wanted rank by about this factor.
+# The first counting pass tells values apart by this many leading bits. Each later pass narrows the
+# range that holds a wanted rank by about the given factor.
+_LEADING_BITS = 7
 _PARTS_PER_PASS = 4096
 
 _RANGE_STATISTICS = {
@@ -57,81 +59,78 @@ def interquartile_range(value: str) -> Quantile:
     return Quantile(value, 0.75, minus=0.25)
 
 
-def group_quantiles(groups: Groups, quantiles: Mapping[str, Quantile]) -> DataFrame:
-    """One row per group with the quantiles; null where the group has no value."""
-    ordinary, oversized = groups.by_size
-    found = _by_sorting(ordinary, groups.keys, quantiles)
-    return found if oversized is None else found.unionByName(_by_narrowing(oversized, groups.keys, quantiles))
-
-
-def table_quantiles(
-    table: DataFrame, formulas: Mapping[str, str], probabilities: Sequence[float]
-) -> dict[str, list[float | None]]:
-    """Each formula's quantiles over the whole table; all ``None`` if it has no value."""
-    values = lengthen(table, [], {name: f"double({value})" for name, value in formulas.items()}, "name", "value")
-    quantiles = {f"quantile_{index}": Quantile("value", share) for index, share in enumerate(probabilities)}
-    if table.count() <= max_group_rows(table.sparkSession):
-        found = _by_sorting(values.repartition("name"), ["name"], quantiles)
-    else:
-        found = _by_narrowing(values, ["name"], quantiles)
-    by_name = {name: row for name, *row in found.collect()}
-    return {name: by_name.get(name, [None] * len(probabilities)) for name in formulas}
-
+@dataclass(frozen=True)
+class _Digest:
+    """A bounded list from which quantiles can be read: its aggregate, and templates for reading it."""
 
-def _by_sorting(table: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile]) -> DataFrame:
-    """Quantiles, in one pass, of groups that are known to fit one task."""
-    series = _name_series(quantiles)
-    lists = {name: f"sort_array(collect_list(double({value})))" for value, name in series.items()}
-    picked = _pick(quantiles, count="size({series})", value_at="get({series}, int({rank}))")
-    return project(aggregate(table, keys, lists), keys, picked)
+    aggregate: str
+    count: str
+    value_at: str
 
+    def quantile(self, digest: str, numerator: str, denominator: str) -> str:
+        """The probability comes as a fraction, so that a position which is a whole number is exact."""
+        position = f"({numerator} * ({self.count.format(digest=digest)} - 1D) / {denominator})"
+        lower, upper = (self.value_at.format(digest=digest, rank=f"{side}({position})") for side in ("floor", "ceil"))
+        # The difference is NaN next to an infinite value, where the sum is the answer.
+        return f"nanvl({lower} + ({position} - floor({position})) * ({upper} - {lower}), {lower} + {upper})"
 
-def _by_narrowing(table: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile]) -> DataFrame:
-    """Quantiles, in a few pre-aggregated passes, of groups whose values stay spread over the cluster."""
-    series = _name_series(quantiles)
-    items = ", ".join(f"double({value})" for value in series)
-    values = table.selectExpr(*keys, f"posexplode(array({items})) AS (_series, _value)")
-    probabilities = sorted({probability for quantile in quantiles.values() for probability in quantile.probabilities})
-    ranges = _narrow_to_ranks(values, [*keys, "_series"], probabilities)
-    # At most two ranges per quantile are left. A rank lies in the last that starts at or before it.
-    lists = {
-        name: f"collect_list(struct(_below, _low, _total)) FILTER (WHERE _series = {index})"
-        for index, name in enumerate(series.values())
-    }
-    value_at = "array_max(filter({series}, found -> found._below <= {rank}))._low"
-    return project(aggregate(ranges, keys, lists), keys, _pick(quantiles, "{series}[0]._total", value_at))
 
+# All values of a group that fits one task.
+_SORTED_VALUES = _Digest("sort_array(collect_list({value}))", "size({digest})", "get({digest}, int({rank}))")
 
-def _name_series(quantiles: Mapping[str, Quantile]) -> dict[str, str]:
-    """A column name for each distinct formula, so that its quantiles share their work."""
-    values = dict.fromkeys(quantile.value for quantile in quantiles.values())
-    return {value: f"_series_{index}" for index, value in enumerate(values)}
+# The few ranges that narrowing leaves. A rank lies in the last one that starts at or before it.
+_RANGES = _Digest(
+    "collect_list(struct(_below, _low, _total))",
+    "{digest}[0]._total",
+    "array_max(filter({digest}, found -> found._below <= {rank}))._low",
+)
 
 
-def _position(probability: float, count: str) -> tuple[str, str, str]:
-    """The ranks, from 0, on either side of a quantile, and how far it lies towards the upper one.
+def group_quantiles(groups: Groups, quantiles: Mapping[str, Quantile]) -> DataFrame:
+    """One row per group with the quantiles; null where the group has no value.
 
-    The probability is applied as a fraction, so that a position which is a whole number comes out as one.
+    Groups that fit one task are sorted in one pass. The others take a few counting passes.
     """
-    numerator, denominator = Fraction(probability).limit_denominator().as_integer_ratio()
-    position = f"({numerator}D * ({count} - 1D) / {denominator}D)"
-    return f"floor({position})", f"ceil({position})", f"({position} - floor({position}))"
+    (ordinary, oversized), keys = groups.by_size, groups.keys
+    series = list(dict.fromkeys(quantile.value for quantile in quantiles.values()))
+
+    def read(table: DataFrame, digest: _Digest, aggregates: Sequence[str]) -> DataFrame:
+        formulas = {}
+        for name, quantile in quantiles.items():
+            own = f"_digest_{series.index(quantile.value)}"
+            formulas[name] = " - ".join(digest.quantile(own, *_fraction(share)) for share in quantile.probabilities)
+        digests = {f"_digest_{index}": formula for index, formula in enumerate(aggregates)}
+        return project(aggregate(table, keys, digests), keys, formulas)
+
+    lists = [_SORTED_VALUES.aggregate.format(value=f"double({value})") for value in series]
+    found = read(ordinary, _SORTED_VALUES, lists)
+    if oversized is None:
+        return found
+    probabilities = sorted({share for quantile in quantiles.values() for share in quantile.probabilities})
+    ranges = _narrow_to_ranks(numbered_values(oversized, keys, series), [*keys, "_series"], probabilities)
+    lists = [f"{_RANGES.aggregate} FILTER (WHERE _series = {index})" for index in range(len(series))]
+    return found.unionByName(read(ranges, _RANGES, lists))
 
 
-def _pick(quantiles: Mapping[str, Quantile], count: str, value_at: str) -> dict[str, str]:
-    """Formulas for the quantiles, from templates for a series' count and for its value at a rank."""
-    series = _name_series(quantiles)
+def table_quantiles(
+    table: DataFrame, formulas: Mapping[str, str], probabilities: Sequence[float]
+) -> dict[str, list[float | None]]:
+    """Each formula's quantiles over the whole table; all ``None`` if it has no value."""
+    values = numbered_values(table, [], formulas.values())
+    if table.count() <= max_group_rows(table.sparkSession):
+        rows, digest = values.repartition("_series"), _SORTED_VALUES
+    else:
+        rows, digest = _narrow_to_ranks(values, ["_series"], probabilities), _RANGES
+    digests = aggregate(rows, ["_series"], {"_digest": digest.aggregate.format(value="_value")})
+    shares = ", ".join(f"array({', '.join(_fraction(share))})" for share in probabilities)
+    quantiles = f"transform(array({shares}), share -> {digest.quantile('_digest', 'share[0]', 'share[1]')})"
+    found = dict(digests.selectExpr("_series", f"{quantiles} AS quantiles").collect())
+    return {name: found.get(index, [None] * len(probabilities)) for index, name in enumerate(formulas)}
 
-    def interpolate(column: str, probability: float) -> str:
-        *ranks, weight = _position(probability, count.format(series=column))
-        lower, upper = (value_at.format(series=column, rank=rank) for rank in ranks)
-        # The difference is NaN next to an infinite value, where the sum is the answer.
-        return f"nanvl({lower} + {weight} * ({upper} - {lower}), {lower} + {upper})"
 
-    return {
-        name: " - ".join(interpolate(series[quantile.value], probability) for probability in quantile.probabilities)
-        for name, quantile in quantiles.items()
-    }
+def _fraction(probability: float) -> tuple[str, str]:
+    numerator, denominator = Fraction(probability).limit_denominator().as_integer_ratio()
+    return f"{numerator}D", f"{denominator}D"
 
 
 def _narrow_to_ranks(values: DataFrame, keys: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
@@ -142,24 +141,36 @@ def _narrow_to_ranks(values: DataFrame, keys: Sequence[str], probabilities: Sequ
     keeps the parts that hold a wanted rank. A range that fits one task is divided into its distinct
     values, which ends the search.
     """
+    partition = f"PARTITION BY {column_list(keys)}"
+    below = f"_below + sum(_size) OVER ({partition}, _below ORDER BY _low) - _size"
+    near_position = "share * (_total - 1) >= _below - 1 AND share * (_total - 1) <= _below + _size"
+    wanted = f"exists({array_of(map(float, probabilities))}, share -> {near_position})"
     # Halving first keeps the differences finite. Infinite values form parts of their own.
-    share = "try_divide(_value / 2 - _finite_low / 2, _finite_high / 2 - _finite_low / 2)"
+    place = "try_divide(_value / 2 - _finite_low / 2, _finite_high / 2 - _finite_low / 2)"
     large = f"_size > {max_group_rows(values.sparkSession)}"
-    part = f"coalesce(if({large}, rint({share} * {_PARTS_PER_PASS}), NULL), _value)"
-    below = f"_below + sum(_size) OVER (PARTITION BY {column_list(keys)}, _below ORDER BY _low) - _size"
-    ranks = ", ".join(rank for probability in probabilities for rank in _position(probability, "_total")[:2])
-    wanted = f"exists(array({ranks}), rank -> rank >= _below AND rank < _below + _size)"
+    part = f"coalesce(if({large}, rint({place} * {_PARTS_PER_PASS}), NULL), _value)"
 
-    ranges = aggregate(values, keys, {"_total": "count(_value)", "_below": "0L", **_RANGE_STATISTICS})
+    parts = aggregate(derive(values, {"_part": _leading_bits("_value")}), [*keys, "_part"], _RANGE_STATISTICS)
+    parts = derive(parts, {"_total": f"sum(_size) OVER ({partition})", "_below": "0L"})
+    settled = []
     while True:
-        ranges = checkpoint(ranges)
+        ranges = checkpoint(derive(parts, {"_below": below}).where(wanted).drop("_part"))
+        settled.append(ranges.where("_low <=> _high"))
         unsettled = ranges.where("_low < _high")
         if unsettled.isEmpty():
-            return ranges
+            return stack(settled)
         inside = join_groups(values, broadcast_if_small(unsettled), keys, "inner", "_value BETWEEN _low AND _high")
         parts = aggregate(derive(inside, {"_part": part}), [*keys, "_total", "_below", "_part"], _RANGE_STATISTICS)
-        narrowed = derive(parts, {"_below": below}).where(wanted).drop("_part")
-        ranges = ranges.where("_low <=> _high").unionByName(narrowed)
+
+
+def _leading_bits(value: str) -> str:
+    """The nearest number with few significant bits, by Veltkamp's splitting.
+
+    These parts suit values of any size, so the first pass needs no extremes and is not thrown by outliers.
+    """
+    bounded = f"if(abs({value}) > 1e290D, signum({value}) * 1e290D, {value})"
+    spread = f"({bounded} * {2 ** (53 - _LEADING_BITS) + 1}D)"
+    return f"({spread} - ({spread} - {bounded}))"
 
 
 def approximate_quantiles(

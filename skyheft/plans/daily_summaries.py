@@ -6,12 +6,13 @@ from collections.abc import Collection, Sequence
 from datetime import date
 from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyheft.functions.sql import literal
 from skyheft.functions.text import parse_date
-from skyheft.operators.columns import stack
+from skyheft.operators.columns import aggregate, stack
 from skyheft.sources.files import Folder
 from skyheft.sources.outputs import DailyOutput, Output
 from skyheft.sources.points import distinct_days, list_days, read_points
@@ -54,15 +55,14 @@ def listed_days(listing: DataFrame, folder_name: str = "summaries") -> list[date
 
 def catch_up_report(points: Folder, output: Folder, processed: Sequence[date]) -> DataFrame:
     """Per input day: 'skipped', or 'processed' with the reports read and the summaries stored."""
-    read = read_points(points).groupBy("source_date").agg(F.count("*").alias("reports"))
-    written = daily_output(output).read(processed).groupBy("source_date").agg(F.count("*").alias("flights"))
+    report = points.spark.createDataFrame(pa.table({"source_date": pa.array(list_days(points), pa.date32())}))
     is_processed = F.col("source_date").isin(list(processed))
-    return read.join(written, "source_date", "left").select(
-        "source_date",
-        F.when(is_processed, "processed").otherwise("skipped").alias("status"),
-        F.when(is_processed, F.col("reports")).alias("points_read"),
-        F.when(is_processed, F.expr("coalesce(flights, 0)")).alias("flights_written"),
-    )
+    report = report.withColumn("status", F.when(is_processed, "processed").otherwise("skipped"))
+    counted = {"points_read": read_points(points, processed), "flights_written": daily_output(output).read(processed)}
+    for name, table in counted.items():
+        report = report.join(aggregate(table, ["source_date"], {name: "count(*)"}), "source_date", "left")
+        report = report.withColumn(name, F.when(is_processed, F.coalesce(name, F.lit(0))))
+    return report
 
 
 def combine_summaries(lines: DataFrame, output: Folder, computed: DataFrame | None = None) -> DataFrame:

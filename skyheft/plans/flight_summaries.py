@@ -8,11 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyheft.operators.joins import as_lookup
+from skyheft.operators.joins import broadcast_if_small
 from skyheft.sources.files import Folder
 from skyheft.sources.keyed_table import KeyedTable
+from skyheft.sources.points import distinct_days
 from skyheft.sources.scratch import checkpoint
-from skyheft.trajectories.summary import WHOLE_FLIGHT, summarize_trajectories
+from skyheft.trajectories.summary import MIN_POINTS, WHOLE_FLIGHT, summarize_trajectories
 
 
 def summary_table(folder: Folder) -> KeyedTable:
@@ -29,17 +30,20 @@ def refresh_flight_summaries(points: DataFrame, output: Folder, new_days: Collec
     """Summarise again the flights that have reports in the new days' files, and upsert them.
 
     ``points`` holds all reports so far. Quantiles of parts cannot be merged, so a touched flight is
-    recomputed from all of its reports. Returns the changed flights with ``change_kind``, which is
-    'inserted' or 'updated'.
+    recomputed from all of its reports. Returns the changed flights with ``change_kind``: 'updated'
+    if the earlier files alone gave the flight a summary, and otherwise 'inserted'.
     """
     is_new = F.col("source_date").isin(list(new_days))
-    delivery = points.where(is_new)
-    touched = as_lookup(delivery.select("flight_id").distinct())
-    # The long history is scanned once; the summary's passes then read only the reports picked from it.
-    earlier = checkpoint(points.where(~is_new).join(touched, "flight_id", "left_semi"))
-
-    table = summary_table(output)
-    known = table.read(touched).select("flight_id") if table.exists() else touched.limit(0)
-    changed = table.upsert(summarize_trajectories(delivery.unionByName(earlier)))
-    updated = known.withColumn("change_kind", F.lit("updated"))
-    return changed.select("flight_id").join(updated, "flight_id", "left").fillna("inserted", ["change_kind"])
+    delivery, history = points.where(is_new), points.where(~is_new)
+
+    # Few flights of a delivery have earlier reports. Finding them from the keys alone gives a small
+    # lookup, with which their reports are picked out of the history where they lie.
+    sightings = history.groupBy("flight_id", "source_date").count()
+    continued = checkpoint(sightings.join(delivery.select("flight_id").distinct(), "flight_id", "left_semi"))
+    files = history.where(F.col("source_date").isin(distinct_days(continued)))
+    earlier = checkpoint(files.join(broadcast_if_small(continued), ["flight_id", "source_date"], "left_semi"))
+
+    changed = summary_table(output).upsert(summarize_trajectories(delivery.unionByName(earlier)))
+    before = continued.groupBy("flight_id").agg(F.sum("count").alias("reports"))
+    kind = f"if(reports >= {MIN_POINTS}, 'updated', 'inserted') AS change_kind"
+    return changed.join(before, "flight_id", "left").selectExpr("flight_id", kind)

@@ -14,6 +14,8 @@ from skyheft.sources.outputs import CSV_OPTIONS, Output
 
 logger = logging.getLogger(__name__)
 
+ESTIMATES_SCHEMA = "flight_id bigint, tow double"
+
 
 @dataclass(frozen=True)
 class EstimatesFile:
@@ -37,7 +39,7 @@ class EstimatesFile:
 
     def read(self) -> DataFrame:
         """The stored estimates."""
-        reader = self.folder.spark.read.schema("flight_id bigint, tow double").options(**CSV_OPTIONS)
+        reader = self.folder.spark.read.schema(ESTIMATES_SCHEMA).options(**CSV_OPTIONS)
         return reader.csv(self.output.current().path)
 
 

@@ -40,11 +40,6 @@ class KeyedTable:
         """Whether anything has been stored."""
         return bool(Output(self.folder).revisions())
 
-    def create_if_absent(self, schema: StructType | str) -> None:
-        """Store an empty table unless there is one, so that it can be read before any row has come."""
-        if not self.exists():
-            self.upsert(self.folder.spark.createDataFrame([], schema).limit(0))
-
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match a row of ``matching`` in its (key) columns."""
         paths = [revision.path for revision in self._live_revisions()]
@@ -57,6 +52,10 @@ class KeyedTable:
             rows = top_rows(rows, [F.desc("revision")], 1, "_age", self.keys)
         return rows.drop("revision", "_age")
 
+    def read_or_empty(self, schema: StructType | str) -> DataFrame:
+        """The current rows; none if nothing has been stored yet."""
+        return self.read() if self.exists() else self.folder.spark.createDataFrame([], schema)
+
     def upsert(self, changes: DataFrame) -> DataFrame:
         """Insert rows with distinct keys, replacing stored ones with the same key. Returns them as computed."""
         with Output(self.folder).new_revision() as revision:

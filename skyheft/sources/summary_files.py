@@ -23,6 +23,9 @@ KEYS = ("source_date", "flight_id")
 _DAILY_FILE = f"{DAY_GLOB}.csv"
 _NAMES = "split(header_text, ',')"
 
+# Older files spell the missing stage NA, and hold the phase winds twice with the endings .x and .y.
+_CURRENT_NAMES = "regexp_replace(replace(line_text, '_climb_NA', '_climb_na'), '[.][xy](?=,|$)', '')"
+
 
 def archived_days(folder: Folder) -> list[date]:
     """The days that have a summary file in the folder."""
@@ -45,7 +48,7 @@ def read_summary_lines(folder: Folder) -> DataFrame:
         },
     )
     is_header = F.col("first_cell") == "flight_id"
-    headers = aggregate(cells.where(is_header), ["source_date"], {"header_text": "min(line_text)"})
+    headers = aggregate(cells.where(is_header), ["source_date"], {"header_text": f"min({_CURRENT_NAMES})"})
     data = cells.where(~is_header).join(as_lookup(headers), "source_date", "left")
     # Going through decimal also reads ids that were written with an exponent.
     flight_id = "try_cast(try_cast(first_cell AS decimal(19, 0)) AS bigint) AS flight_id"

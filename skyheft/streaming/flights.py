@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from skyheft.features.preparation import SideTables
 from skyheft.operators.columns import aggregate
-from skyheft.plans.scoring import estimate_weights
+from skyheft.operators.joins import as_lookup
+from skyheft.plans.scoring import ESTIMATES_SCHEMA, estimate_weights
 from skyheft.plans.training import SavedModel
 from skyheft.sources.files import Folder
 from skyheft.sources.keyed_table import KeyedTable
@@ -28,12 +31,18 @@ def watch_airport_traffic(flights: Folder, output: Folder, pace: Pace = CATCH_UP
 def watch_unlabelled_flights(
     flights: Folder, tables: SideTables, model: SavedModel, output: Folder, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append the saved model's estimate for every arriving flight without a weight; return all estimates.
+    """Store the saved model's estimate for every arriving flight without a weight; return all estimates.
 
-    Nothing is refitted, so a flight gets the same estimate as in a batch. Spark's file sink commits
-    each batch exactly once.
+    Nothing is refitted, so a flight gets the same estimate as in a batch.
     """
-    estimates = estimate_weights(model, stream_table(flights, FLIGHTS, pace.files_per_batch), tables)
-    table = output / "estimates"
-    run_stream(estimates.writeStream.format("parquet").option("path", table.path), output, pace)
-    return output.spark.read.schema(estimates.schema).parquet(table.path)
+    estimates = KeyedTable(output, ["flight_id"])
+
+    def score(batch: DataFrame, _batch_id: int) -> None:
+        # Picking the batch's summaries first spares a shuffle of all summaries for every batch.
+        arrived = as_lookup(batch.select("flight_id"))
+        own = replace(tables, summaries=tables.summaries.join(arrived, "flight_id", "left_semi"))
+        estimates.upsert(estimate_weights(model, batch, own))
+
+    unlabelled = stream_table(flights, FLIGHTS, pace.files_per_batch).where("tow IS NULL")
+    run_stream(unlabelled.writeStream.foreachBatch(score), output, pace)
+    return estimates.read_or_empty(ESTIMATES_SCHEMA)

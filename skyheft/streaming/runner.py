@@ -43,10 +43,9 @@ def run_stream(writer: DataStreamWriter, output: Folder, pace: Pace) -> None:
 
 def upsert_changes(aggregated: DataFrame, table: KeyedTable, pace: Pace) -> DataFrame:
     """Keep the table equal to a streaming aggregate by upserting the rows that each batch changes."""
-    table.create_if_absent(aggregated.schema)
     writer = aggregated.writeStream.outputMode("update").foreachBatch(lambda changes, _: table.upsert(changes))
     run_stream(writer, table.folder, pace)
-    return table.read()
+    return table.read_or_empty(aggregated.schema)
 
 
 def for_arriving_days(points: Folder, output: Folder, pace: Pace, handle: Callable[[list[date]], None]) -> None:

@@ -46,9 +46,8 @@ _PIECE = MeasureSet(
 def watch_stage_times(points: Folder, output: Folder, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep seconds and percentage per flight and climb stage, and return the stored table."""
     times = KeyedTable(output / "stage_times", ["flight_id", "climb_stage"])
-    times.create_if_absent(_SCHEMA)
     for_arriving_days(points, output, pace, partial(_revise, points, KeyedTable(output / "pieces", _PIECE_KEYS), times))
-    return times.read()
+    return times.read_or_empty(_SCHEMA)
 
 
 def _revise(points: Folder, pieces: KeyedTable, times: KeyedTable, days: list[date]) -> None:

@@ -70,7 +70,7 @@ def test_applying_a_delivery_twice_changes_nothing(folder, tmp_path, odd_dir):
     )
     stored = flight_summaries.summary_table(output).read()
     assert set(first.values()) == {"inserted", "updated"}
-    assert second == dict.fromkeys(first, "updated")
+    assert second == first
     assert len(first) < stored.count()
     assert_matches(stored, "all_measures", odd_dir)
 

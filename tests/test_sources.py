@@ -38,7 +38,7 @@ def test_flight_lists_are_stacked_and_bad_lines_marked(spark, tmp_path):
 
 def test_summary_files_are_matched_by_header_name(folder, tmp_path):
     (tmp_path / f"{DAYS[0]}.csv").write_text("flight_id,a,b\n1,1.5,Inf\n2,NA\n")
-    (tmp_path / f"{DAYS[1]}.csv").write_text("flight_id,c,b,a,a\n1e+05, 3 ,junk,-2e1,8,9\n")
+    (tmp_path / f"{DAYS[1]}.csv").write_text("flight_id,c,b,a.x,a.y\n1e+05, 3 ,junk,-2e1,8,9\n")
     (tmp_path / f"{DAYS[2]}.csv.tmp").write_text("flight_id,a\n3,3\n")
     archive = SummaryArchive(read_summary_lines(folder))
 

@@ -9,7 +9,9 @@ from skyheft.features.table import build_features
 from skyheft.plans.inputs import Inputs
 from skyheft.queries.catalog import all_queries
 from skyheft.queries.definitions import has_sql
+from skyheft.sources.schemas import TABLES
 from skyheft.trajectories.summary import summarize_trajectories
+from tests import odd_data
 from tests.comparison import assert_same_rows, run_sql
 
 QUERIES = all_queries()
@@ -30,6 +32,24 @@ def test_on_sample_data(spark, sample_dir, name):
     check(spark, name, sample_dir)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "process_pending_days",
+        "summary_correlations",
+        "route_geometry",
+        "equal_width_buckets",
+        "predicted_weight_deciles",
+        "encode_categories",
+        "holdout_metrics",
+        "residual_histogram",
+        "stream_stage_times",
+    ],
+)
+def test_when_there_is_nothing_to_learn_from(spark, tmp_path, name):
+    check(spark, name, odd_data.write_tables(tmp_path, {table: odd_data.table(table, []) for table in TABLES}))
+
+
 @pytest.mark.usefixtures("small_tasks")
 @pytest.mark.parametrize("name", ["annotate_points", "aircraft_type_profile", "clean_summary_values"])
 def test_with_oversized_groups(spark, odd_dir, name):
