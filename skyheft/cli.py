@@ -22,7 +22,7 @@ from skyheft.session import create_session
 from skyheft.sources.files import Folder
 from skyheft.sources.flight_lists import read_flight_lines, usable_flights
 from skyheft.sources.outputs import Output
-from skyheft.sources.points import read_points
+from skyheft.sources.points import list_days, read_points
 from skyheft.sources.summary_files import archived_days, read_summary_lines
 from skyheft.streaming.flights import watch_airport_traffic, watch_unlabelled_flights
 from skyheft.streaming.runner import Pace
@@ -41,7 +41,10 @@ _WATCHED_TABLES = {
 
 def summarize_days(spark: SparkSession, args: Namespace) -> None:
     """Summarise daily files of position reports, replacing those days' outputs."""
-    daily_summaries.summarize_days(Folder(spark, args.points), Folder(spark, args.output), args.days)
+    points = Folder(spark, args.points)
+    if args.days and (absent := sorted(set(args.days) - set(list_days(points)))):
+        raise SystemExit(f"There are no position reports for {', '.join(map(str, absent))}.")
+    daily_summaries.summarize_days(points, Folder(spark, args.output), args.days)
 
 
 def catch_up(spark: SparkSession, args: Namespace) -> DataFrame:

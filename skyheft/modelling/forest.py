@@ -19,14 +19,18 @@ from skyheft.sources.files import Folder
 
 _VECTOR = "model_inputs"
 
-# A training row takes about 3 KB once it is binned and has its count for every tree.
-_ROWS_PER_PARTITION = 50_000
-_MIN_PARTITIONS = 4
+# Every partition sends its own split statistics for every node, so partitions should be few and large.
+# A training row takes about 3 KB of memory once it is binned and has its count for every tree.
+_MAX_PARTITION_ROWS = 200_000
+_MIN_PARTITION_ROWS = 200
+_PREFERRED_PARTITIONS = 8
 
 
 class _Model(RandomForestRegressionModel):
-    """PySpark evaluates cached properties when it lists a model's parameters, and so builds a Python
-    object for every tree, which takes seconds for each fit and load. It skips a plain property.
+    """A forest model that does not build a Python object for every tree.
+
+    PySpark does so, for seconds on each fit and load, because it evaluates cached properties when it
+    lists a model's parameters. It skips a plain property.
     """
 
     trees = property(RandomForestRegressionModel.trees.func)
@@ -91,7 +95,7 @@ class WeightForest:
         examples = (
             encoder.with_vector(train, settings.inputs, _VECTOR)
             .select("flight_id", "tow", _VECTOR)
-            .repartition(max(_MIN_PARTITIONS, math.ceil(labels.count / _ROWS_PER_PARTITION)), "flight_id")
+            .repartition(_partition_count(labels.count), "flight_id")
             .sortWithinPartitions("flight_id")
         )
         learner = _Regressor(
@@ -134,3 +138,8 @@ class WeightForest:
         stored = folder.read_json("forest.json")
         trees = _Model.load((folder / "trees").path)
         return cls(ForestSettings(**stored["settings"]), LabelSummary(**stored["labels"]), Encoder.load(folder), trees)
+
+
+def _partition_count(rows: int) -> int:
+    """It depends on the rows alone, so that the forest is the same on any cluster."""
+    return max(math.ceil(rows / _MAX_PARTITION_ROWS), min(_PREFERRED_PARTITIONS, math.ceil(rows / _MIN_PARTITION_ROWS)))

@@ -8,7 +8,7 @@ by rows, with a shuffle in between, so that no task holds more than about the ro
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -138,12 +138,12 @@ def _spectrum(samples: DataFrame, series: DataFrame, keys: Sequence[str]) -> Dat
     return table
 
 
-def _keyed(step, grid: Sequence[str]):
+def _keyed(step: Callable[[pd.DataFrame, int, int], dict], grid: Sequence[str]) -> Callable:
     """Adapt a step over one grid line, so that its result carries the grid's key columns."""
 
     def apply(key, cells):
         identity = dict(zip(grid, key[:-1], strict=True))
-        return pd.DataFrame(step(cells, key[-1], identity["_side"], identity["_length"])).assign(**identity)
+        return pd.DataFrame(step(cells, key[-1], identity["_side"])).assign(**identity)
 
     return apply
 
@@ -158,7 +158,8 @@ def _twiddle(index: int, side: int) -> np.ndarray:
     return np.exp(-2j * np.pi * (index / side) * (np.arange(side) / side))
 
 
-def _transform_column(cells: pd.DataFrame, column: int, side: int, length: int) -> dict:
+def _transform_column(cells: pd.DataFrame, column: int, side: int) -> dict:
+    """Transform one grid column of the signal and of the chirp."""
     chirp = np.exp(1j * cells["_angle"])
     signal, kernel = (
         np.fft.fft(_line(cells["_row"], values, side)) * _twiddle(column, side)
@@ -168,15 +169,17 @@ def _transform_column(cells: pd.DataFrame, column: int, side: int, length: int)
     return {"_row": np.arange(side), "_column": column, **parts}
 
 
-def _convolve_row(cells: pd.DataFrame, row: int, side: int, length: int) -> dict:
+def _convolve_row(cells: pd.DataFrame, row: int, side: int) -> dict:
+    """Finish both transforms along one grid row, multiply them and start the way back."""
     signal = np.fft.fft(_line(cells["_column"], cells["_real"] + 1j * cells["_imag"], side))
     kernel = np.fft.fft(_line(cells["_column"], cells["_chirp_real"] + 1j * cells["_chirp_imag"], side))
     product = np.fft.ifft(signal * kernel) / _twiddle(row, side)
     return {"_row": row, "_column": np.arange(side), "_real": product.real, "_imag": product.imag}
 
 
-def _restore_column(cells: pd.DataFrame, column: int, side: int, length: int) -> dict:
+def _restore_column(cells: pd.DataFrame, column: int, side: int) -> dict:
+    """Finish the way back for one grid column, and keep the magnitudes that are not padding."""
     magnitudes = np.abs(np.fft.ifft(_line(cells["_row"], cells["_real"] + 1j * cells["_imag"], side)))
     cycles = np.arange(side) * side + column
-    wanted = (cycles >= 1) & (cycles <= length // 2)
+    wanted = (cycles >= 1) & (cycles <= cells["_length"].iloc[0] // 2)
     return {"_cycles": cycles[wanted], "_magnitude": magnitudes[wanted]}

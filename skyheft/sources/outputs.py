@@ -117,7 +117,10 @@ class DailyOutput:
 
     def replace_days(self, table: DataFrame, days: Iterable[date]) -> None:
         """Make the table the current output of these days. A day without rows becomes empty."""
-        revision = _next_revision(self.folder.find("source_date=*/revision=*"))
+        # The number is claimed first. Spark may publish what a killed run left behind along with this
+        # run's files, and those leftovers must not share its revision.
+        revision = _next_revision(self.folder.find("_claimed/revision=*"))
+        self.folder.write_text(f"_claimed/revision={revision}", "")
         (
             table.hint("rebalance", "source_date")
             .withColumn("revision", F.lit(revision))

@@ -20,16 +20,20 @@ from skyheft.sources.tables import file_stream, stream_table
 
 _DAILY_FILE = f"{DAY_GLOB}.parquet"
 _DAILY_FILE_COLUMNS = {**TRAJECTORY_POINTS, DELIVERED_NAMES["point_time"]: "timestamp"}
-_DAY_IN_PATH = "date(regexp_extract(_metadata.file_path, '.*/([0-9-]{10})[.]parquet', 1))"
+
+# The day is in the file's own name or, if the day was written in several parts, in that of its folder.
+_DAY_IN_PATH = (
+    "coalesce(try_cast(left(_metadata.file_name, 10) AS date),"
+    " date(left(substring_index(_metadata.file_path, '/', -2), 10)))"
+)
 
 
 def read_points(folder: Folder, days: Collection[date] | None = None) -> DataFrame:
     """The reports of the given days, or of all, with NaN and infinite numbers as null."""
     if files := folder.find(_DAILY_FILE):
         paths = [(folder / name).path for name in files if days is None or _day_of(name) in days]
-        points = _from_daily_files(folder.spark.read.schema(ddl(_DAILY_FILE_COLUMNS)).parquet(*paths))
-    else:
-        points = folder.spark.read.schema(ddl(TRAJECTORY_POINTS)).parquet(folder.path)
+        return _from_daily_files(folder.spark.read.schema(ddl(_DAILY_FILE_COLUMNS)).parquet(*paths))
+    points = folder.spark.read.schema(ddl(TRAJECTORY_POINTS)).parquet(folder.path)
     return null_non_finite(points if days is None else points.where(F.col("source_date").isin(list(days))))
 
 
@@ -37,7 +41,7 @@ def stream_points(folder: Folder, files_per_batch: int) -> DataFrame:
     """The reports as a stream of arriving files. An empty folder is taken to await daily files."""
     if folder.find(_DAILY_FILE) or folder.is_empty():
         files = file_stream(folder.spark, f"{folder.glob}/{_DAILY_FILE}", _DAILY_FILE_COLUMNS, files_per_batch)
-        return null_non_finite(_from_daily_files(files))
+        return _from_daily_files(files)
     return stream_table(folder, TRAJECTORY_POINTS, files_per_batch)
 
 
@@ -57,8 +61,8 @@ def distinct_days(points: DataFrame) -> list[date]:
 
 
 def write_daily_points(points: DataFrame, folder: Folder) -> Folder:
-    """Add the reports to a folder partitioned by day. A large day is written by several tasks."""
-    points.hint("rebalance", "source_date").write.partitionBy("source_date").parquet(folder.path, mode="append")
+    """Write the reports to a new folder, partitioned by day. A large day is written by several tasks."""
+    points.hint("rebalance", "source_date").write.partitionBy("source_date").parquet(folder.path)
     return folder
 
 
@@ -77,4 +81,4 @@ def _from_daily_files(rows: DataFrame) -> DataFrame:
         "point_seq": f"coalesce(point_seq, {file_order})",
         "point_time": f"coalesce(point_time, `{DELIVERED_NAMES['point_time']}`)",
     }
-    return project(rows, list(TRAJECTORY_POINTS), completed)
+    return null_non_finite(project(rows, list(TRAJECTORY_POINTS), completed))

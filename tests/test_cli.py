@@ -21,6 +21,13 @@ def test_catch_up_skips_days_with_an_archived_summary(tmp_path, capsys):
     assert [path.name for path in tmp_path.glob("output/source_date=*")] == [f"source_date={DAYS[1]}"]
 
 
+def test_a_day_without_input_is_refused_instead_of_marked_done(tmp_path):
+    deliver_days(tmp_path / "points", DAYS[:1])
+    with pytest.raises(SystemExit, match=str(DAYS[1])):
+        main(["summarize-days", str(tmp_path / "points"), str(tmp_path / "output"), "--days", str(DAYS[1])])
+    assert not (tmp_path / "output").exists()
+
+
 def test_combine_keeps_every_column_of_any_file(tmp_path):
     (tmp_path / "archive").mkdir()
     (tmp_path / f"archive/{DAYS[0]}.csv").write_text("flight_id,max_altitude,curvature\n1,100,2\n")

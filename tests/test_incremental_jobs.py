@@ -37,7 +37,8 @@ def crash_after_storing(monkeypatch):
 
     def write_then_fail(self: Folder, name: str, text: str) -> None:
         write_text(self, name, text)
-        raise InterruptedError("stopped by the test")
+        if name == COMPLETE:
+            raise InterruptedError("stopped by the test")
 
     def run(job, *arguments) -> None:
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):

@@ -33,8 +33,8 @@ def test_a_measure_reads_only_its_columns(spark, odd_dir, plan_of):
 
 
 def test_chosen_days_prune_partitions(spark, odd_dir, folder, plan_of):
-    write_daily_points(Inputs(spark, odd_dir).points(), folder)
-    assert re.search(r"PartitionFilters: \[.*source_date", plan_of(read_points(folder, DAYS[:2])))
+    by_day = write_daily_points(Inputs(spark, odd_dir).points(), folder / "points")
+    assert re.search(r"PartitionFilters: \[.*source_date", plan_of(read_points(by_day, DAYS[:2])))
 
 
 @pytest.mark.usefixtures("no_broadcast")

@@ -10,6 +10,7 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from skyheft.sources.flight_lists import parse_flight_lines, read_flight_lines
 from skyheft.sources.keyed_table import KeyedTable
@@ -19,7 +20,7 @@ from skyheft.sources.schemas import FLIGHTS
 from skyheft.sources.scratch import shared_folder
 from skyheft.sources.summary_files import SummaryArchive, archived_days, read_summary_lines
 from skyheft.sources.tables import read_table
-from tests.odd_data import CSV_LINES, DAYS, START, csv_line
+from tests.odd_data import CSV_LINES, DAYS, START, csv_line, write_tables
 
 
 def test_flight_lists_are_stacked_and_bad_lines_marked(spark, tmp_path):
@@ -52,9 +53,10 @@ def test_summary_files_are_matched_by_header_name(folder, tmp_path):
 
 
 def test_raw_daily_files_get_their_day_and_order_from_the_files(folder, tmp_path):
-    for day in DAYS[:2]:
-        raw = {"flight_id": [1, 1, 1], "timestamp": [START + timedelta(hours=1)] * 3, "altitude": [30.0, nan, 10.0]}
-        pq.write_table(pa.table(raw), tmp_path / f"{day}.parquet")
+    raw = pa.table({"flight_id": [1] * 3, "timestamp": [START + timedelta(hours=1)] * 3, "altitude": [30.0, nan, 10.0]})
+    (tmp_path / f"{DAYS[0]}.parquet").mkdir()
+    for name in (f"{DAYS[0]}.parquet/part-0.parquet", f"{DAYS[1]}.parquet"):
+        pq.write_table(raw, tmp_path / name)
 
     assert list_days(folder) == DAYS[:2]
     assert read_points(folder).select("point_seq").distinct().count() == 6
@@ -99,6 +101,18 @@ def test_replacing_a_day_leaves_the_others_and_may_empty_it(spark, folder):
     assert output.read([DAYS[2]]).isEmpty()
 
 
+def test_leftovers_of_a_killed_daily_write_never_become_current(spark, folder, tmp_path):
+    output = DailyOutput(folder, {"source_date": "date", "value": "bigint"})
+    rows = spark.range(1).selectExpr(f"date('{DAYS[0]}') AS source_date", "id AS value")
+    with pytest.raises(PySparkException, match="stopped by the test"):
+        output.replace_days(rows.where("raise_error('stopped by the test') IS NULL"), DAYS[:1])
+    leftover = tmp_path / f"_temporary/0/task_1_0001_m_000000/source_date={DAYS[0]}/revision=1"
+    write_tables(leftover, {"part-0": pa.table({"value": [99]})})
+
+    output.replace_days(rows, DAYS[:1])
+    assert [row.value for row in output.read().collect()] == [0]
+
+
 def test_upserts_keep_the_newest_row_per_key_across_snapshots(spark, folder):
     table, expected = KeyedTable(folder, ["key"], max_revisions=2), {}
     for changes in ({"a": 1, None: 1}, {"b": 2, None: 2}, {"a": None}, {"a": None}, {None: 5, "c": 5}):
