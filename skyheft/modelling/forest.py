@@ -15,6 +15,7 @@ from skyheft.features.encoding import Encoder
 from skyheft.features.table import MODEL_INPUTS
 from skyheft.functions.sql import literal
 from skyheft.operators.columns import derive
+from skyheft.session import shuffle_partitions
 from skyheft.sources.files import Folder
 
 _VECTOR = "model_inputs"
@@ -114,7 +115,10 @@ class WeightForest:
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Add ``prediction``, in kg. It is never null and stays within the range of the labels."""
-        scored = self.trees.transform(self.encoder.with_vector(features, self.settings.inputs, _VECTOR))
+        # Walking the trees costs far more than a shuffle. Similar flights in a row take the same paths.
+        spread = features.repartition(shuffle_partitions(features.sparkSession), "flight_id")
+        arranged = spread.sortWithinPartitions("aircraft_type", "flown_distance")
+        scored = self.trees.transform(self.encoder.with_vector(arranged, self.settings.inputs, _VECTOR))
         bounded = f"least(greatest(prediction, {literal(self.labels.lowest)}), {literal(self.labels.highest)})"
         return derive(scored, {"prediction": bounded}).drop(_VECTOR)
 

@@ -21,6 +21,7 @@ from skyheft.operators.columns import aggregate, derive, lengthen, project
 from skyheft.operators.joins import as_lookup, join_groups
 from skyheft.operators.skew import Groups
 from skyheft.operators.windows import rows_before, window_in_slices
+from skyheft.session import shuffle_partitions
 from skyheft.sources.scratch import checkpoint
 
 # The task functions travel with the job, so executors need NumPy and pandas but not this package.
@@ -114,7 +115,7 @@ def _spectrum(samples: DataFrame, series: DataFrame, keys: Sequence[str]) -> Dat
     Bailey (1990): down the grid's columns, along its rows and back, and back up the columns.
     """
     grid = [*keys, "_length", "_side"]
-    tasks = int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(samples.sparkSession)
     angle = "pi() * double(CAST(_position AS decimal(18, 0)) * _position % (2 * _length)) / _length"
     centred = derive(
         join_groups(samples, series, keys, "inner"), {"_value": "_value - _sum / _length", "_angle": angle}

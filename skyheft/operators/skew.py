@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skyheft.functions.sql import column_list, only_if, quoted
 from skyheft.operators.columns import aggregate, derive, project
 from skyheft.operators.joins import as_lookup, broadcast_if_small, join_groups
-from skyheft.session import max_group_rows
+from skyheft.session import max_group_rows, shuffle_partitions
 from skyheft.sources.scratch import checkpoint
 
 # Up to this many oversized groups are named in a filter, which reaches the scan. More are joined.
@@ -97,8 +97,7 @@ def _spread_copies(table: DataFrame, piles: DataFrame, slice_keys: Sequence[str]
     """Divide slices that consist of copies of one row: count the copies, then repeat them part by part."""
     counted = aggregate(join_groups(table, piles, slice_keys, "left_semi"), table.columns, {"_copies": "count(*)"})
     parts = derive(counted, {part: f"explode(sequence(0L, (_copies - 1) DIV {limit}))"})
-    # The partition count is explicit because adaptive execution would merge these few rows into one task.
-    tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(table.sparkSession)
     repeats = f"explode(sequence(1L, least(_copies - {part} * {limit}, {limit})))"
     copies = derive(parts.repartition(tasks, *slice_keys, part), {"_copy": repeats}).drop("_copies", "_copy")
     return derive(join_groups(table, piles, slice_keys, "left_anti"), {part: "0L"}).unionByName(copies)

@@ -37,3 +37,8 @@ def max_group_rows(spark: SparkSession) -> int:
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """The size above which a lookup table is joined by shuffle instead of broadcast."""
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 * 1024 * 1024)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks for work that is heavy per row, which adaptive execution would merge by size."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
