@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from skyheft.functions.sql import quoted
 from skyheft.session import max_broadcast_bytes
@@ -14,16 +15,36 @@ from skyheft.sources.scratch import checkpoint
 _BYTES_PER_FIELD = 8
 
 
+def row_bytes(table: DataFrame) -> str:
+    """SQL for the size of one of the table's rows in memory."""
+    fields = [_value_bytes(quoted(field.name), field.dataType) for field in table.schema]
+    return " + ".join([f"{_BYTES_PER_FIELD}L", *fields])
+
+
+def _value_bytes(value: str, kind: DataType) -> str:
+    parts = [f"{_BYTES_PER_FIELD}L"]
+    if isinstance(kind, StringType | BinaryType):
+        parts.append(f"coalesce(octet_length({value}), 0)")
+    elif isinstance(kind, StructType):
+        parts += [_value_bytes(f"{value}.{quoted(field.name)}", field.dataType) for field in kind]
+    elif isinstance(kind, ArrayType):
+        each = _value_bytes("element", kind.elementType)
+        parts.append(f"coalesce(aggregate({value}, 0L, (total, element) -> total + {each}), 0)")
+    return " + ".join(parts)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Measure a stored table of scalar columns, and mark it for broadcast if it is within the limit.
+    """Measure a stored table, and mark it for broadcast if it is within the limit.
 
     A larger table is returned unmarked. Spark then joins it by shuffle, and adaptive execution
     splits the partitions of hot keys.
     """
-    widths = [f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in table.dtypes if kind == "string"]
-    widths.append(f"{_BYTES_PER_FIELD * (len(table.columns) + 1)}L")
-    size = table.selectExpr(f"sum({' + '.join(widths)})").first()[0] or 0
-    return F.broadcast(table) if size <= max_broadcast_bytes(table.sparkSession) else table
+    return broadcast_within_limit(table, table.selectExpr(f"sum({row_bytes(table)})").first()[0] or 0)
+
+
+def broadcast_within_limit(table: DataFrame, measured_bytes: int) -> DataFrame:
+    """Mark a table whose size is already known for broadcast, if it is within the limit."""
+    return F.broadcast(table) if measured_bytes <= max_broadcast_bytes(table.sparkSession) else table
 
 
 def as_lookup(table: DataFrame) -> DataFrame:

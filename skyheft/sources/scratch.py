@@ -37,3 +37,10 @@ def checkpoint(table: DataFrame) -> DataFrame:
     """Compute the table once into the shared folder and continue from there."""
     shared_folder(table.sparkSession)
     return table.checkpoint()
+
+
+def store(table: DataFrame, purpose: str = "table") -> DataFrame:
+    """Compute the table once into the shared folder, as Parquet, so that later passes read only what they need."""
+    path = scratch_folder(table.sparkSession, purpose).path
+    table.write.option("compression", "zstd").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
