@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyheft.llm.expressions import whole_text
-from skyheft.llm.tasks import limit_batch_bytes, list_array, share, utf8_texts
+from skyheft.llm.tasks import limit_batch_bytes, list_array, share
 
 # The pieces that are encoded separately: English endings, then runs of letters, digits, other signs or spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -76,16 +76,13 @@ class Tokenizer:
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens`` for each whole text, without a shuffle.
-
-    A null or empty text has no tokens. Bytes that are not valid UTF-8 are encoded as U+FFFD.
-    """
+    """Add ``token_ids`` and ``n_tokens`` for each row's whole text, without a shuffle. Null and empty have none."""
     limit_batch_bytes(docs.sparkSession)
     shared = share(docs.sparkSession, tokenizer)
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        return list_array([shared.value.encode(text.decode(errors="replace")) for text in utf8_texts(texts)], np.int32)
+        return list_array([shared.value.encode(text) for text in texts.to_pylist()], np.int32)
 
     encoded = docs.withColumn("token_ids", token_ids(whole_text()))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))

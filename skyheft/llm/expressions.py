@@ -12,8 +12,8 @@ _KEY_BYTES = 16
 
 
 def whole_text(name: str = "text") -> Column:
-    """A text column, with null as the empty text."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+    """A text column, with null as the empty text and U+FFFD for bytes that are not valid UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
 def ascii_lower(text: Column) -> Column:
@@ -53,11 +53,11 @@ def with_lookup(table: DataFrame, key: Column, lookup: DataFrame, lookup_key: st
     """Add ``values`` from the lookup's one row for each key, or nulls, whatever the table's columns are called."""
     key_name, found = unused_name(table, "_key"), unused_name(table, "_found")
     packed = lookup.select(F.col(lookup_key).alias(key_name), F.struct(*values).alias(found))
-    joined = table.join(packed, key == F.col(key_name), "left")
+    joined = table.withColumn(key_name, key).join(packed, key_name, "left")
     return joined.withColumns({name: F.col(found)[name] for name in values}).drop(key_name, found)
 
 
 def filter_by_key(table: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
     """The rows whose key is (``left_semi``) or is not (``left_anti``) in a table of one column."""
     name = unused_name(table, "_key")
-    return table.join(keys.toDF(name), key == F.col(name), how)
+    return table.withColumn(name, key).join(keys.toDF(name), name, how).drop(name)

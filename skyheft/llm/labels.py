@@ -1,13 +1,31 @@
-"""Attaching labels to documents."""
+"""Choosing the documents and labels that a model may learn from."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyheft.llm.expressions import whole_text
 
 
+@dataclass(frozen=True)
+class Holdout:
+    """The rows whose ``doc_id``, as text, has a CRC-32 that leaves the remainder ``fold``. Null ids are not in it."""
+
+    folds: int
+    fold: int
+
+    def contains_row(self) -> Column:
+        """Whether a row is held out."""
+        return (F.crc32(F.col("doc_id").cast("string")) % self.folds).eqNullSafe(self.fold)
+
+    def remove_from(self, table: DataFrame) -> DataFrame:
+        """The rows that may be learned from."""
+        return table.where(~self.contains_row())
+
+
 def agreed_labels(labels: DataFrame, key: str = "doc_id") -> DataFrame:
     """One row of ``key`` and ``label`` per id.
 

@@ -3,15 +3,33 @@
 from __future__ import annotations
 
 import hashlib
+from importlib.resources import files
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyheft.llm import byte_pairs, host_reputation, quality_rules, simhash, tables
+from skyheft.llm import (
+    byte_pairs,
+    capture_index,
+    decontamination,
+    host_reputation,
+    language_model,
+    quality_rules,
+    repeated_text,
+    simhash,
+    subword_classifier,
+    tables,
+    toxicity,
+    warc,
+)
 from skyheft.llm.host_reputation import Rule
-from skyheft.sources.scratch import store
+from skyheft.llm.labels import Holdout
+from skyheft.sources.scratch import scratch_folder, store
 
+QUALITY_HOLDOUT, QUALITY_THRESHOLD = Holdout(folds=5, fold=0), 0.3
+TOXICITY_HOLDOUT, TOXICITY_THRESHOLD = Holdout(folds=3, fold=1), 0.7
+LANGUAGE_HOLDOUT = Holdout(folds=7, fold=2)
 URL_RULES = (
     Rule("allow", "org", "/"),
     Rule("block", "example.org", "/es/"),
@@ -20,6 +38,9 @@ URL_RULES = (
     Rule("block", "com", "/de/"),
 )
 
+# What benchmark_contamination returns, in plain DuckDB SQL.
+BENCHMARK_CONTAMINATION_SQL = (files(__package__) / "sql" / "benchmark_contamination.sql").read_text(encoding="utf-8")
+
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of tokens, and SHA-256 digests of the 32-bit ids and of the bytes decoded from them."""
@@ -56,6 +77,78 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("reasons"))
 
 
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: its WARC record as it is read back and indexed, and its place in the history of its URL."""
+    folder = scratch_folder(spark, "archives")
+    warc.write_archives(tables.pages(spark, data_dir), folder)
+    index = capture_index.merge_runs(capture_index.sorted_runs(warc.read_archives(folder)))
+    return capture_index.capture_histories(index).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "rank", "capture_number"
+    )
+
+
+def _predictions(holdout: Holdout, threshold: float) -> list[Column | str]:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return ["doc_id", holdout.contains_row().alias("held_out"), "score", predicted.alias("predicted")]
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the subword classifier's probability that it is good. A fifth of the labels is held out."""
+    docs = tables.documents(spark, data_dir)
+    model = subword_classifier.train(docs, QUALITY_HOLDOUT.remove_from(tables.labels(spark, data_dir, "quality")))
+    return subword_classifier.score(docs, model).select(*_predictions(QUALITY_HOLDOUT, QUALITY_THRESHOLD))
+
+
+def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many of its bytes lie in repeated 200-byte strings, and a digest of the others."""
+    spans = F.col("removed_spans")
+    n_removed = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return repeated_text.mark_repeats(tables.documents(spark, data_dir)).select(
+        "doc_id",
+        (F.length("kept_bytes") + n_removed).alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size(spans).cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its SimHash fingerprint and the smallest id among its near duplicates."""
     return simhash.near_duplicates(tables.documents(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its log10 probability by unigrams and by context mixing. A seventh is held out from learning."""
+    docs = tables.documents(spark, data_dir).select("doc_id", "text")
+    model = language_model.fit(LANGUAGE_HOLDOUT.remove_from(docs))
+    return language_model.score(docs, model).select(
+        "doc_id",
+        LANGUAGE_HOLDOUT.contains_row().alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the probability that it is toxic, and its three nearest examples. A third is held out."""
+    docs = tables.documents(spark, data_dir)
+    model = toxicity.fit(docs, TOXICITY_HOLDOUT.remove_from(tables.labels(spark, data_dir, "toxic")))
+    evidence = F.to_json(F.slice("evidence", 1, 3)).alias("evidence")
+    return toxicity.score(docs, model).select(*_predictions(TOXICITY_HOLDOUT, TOXICITY_THRESHOLD), evidence)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many of its words lie in 13-word windows of benchmark items, and of which items."""
+    judged = decontamination.contamination(tables.documents(spark, data_dir), tables.benchmark(spark, data_dir))
+    return judged.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
