@@ -34,7 +34,8 @@ _LOG_ODDS_UNIT = 0.1
 _PSEUDO_COUNT = 0.4
 _START_WEIGHTS = (0.05, 0.15, 0.45, 0.4)
 _MAP_BUCKETS = 16
-_LANES = 256
+_LANES = 64
+_FLAG_ROWS = np.array([[0] * 8, [1] * 8], np.float32)
 # How far to shift the history to keep the word so far and the space before it, by which of its bytes are spaces.
 _WORD_SHIFTS = np.array([8 * max(spaces.bit_length() - 1, 0) for spaces in range(256)], np.uint64)
 
@@ -48,7 +49,7 @@ class MixingSettings:
     """
 
     slot_bits: int = 19
-    step_bytes: int = 16
+    step_bytes: int = 64
     segment_bytes: int = 4096
     mixer_rate: float = 0.003
     map_rate: float = 0.01
@@ -118,7 +119,8 @@ class MixingModel:
         settings, n_predictors = self.settings, len(_START_WEIGHTS)
         # The gate is the bit's place in its byte, and whether the byte starts a word and so adds the second set.
         weights = np.zeros((2, n_predictors, 8 * len(starts)), np.float32)
-        weights[0] = np.array(_START_WEIGHTS)[:, None]
+        weights[0] = _LOG_ODDS_UNIT * np.array(_START_WEIGHTS)[:, None]
+        mixer_rate = _LOG_ODDS_UNIT**2 * settings.mixer_rate
         corrections = np.zeros(_MAP_BUCKETS * len(starts), np.float32)
         first_bucket = _MAP_BUCKETS * np.repeat(np.arange(len(starts)), 8)
         bits = np.zeros(8 * len(starts))
@@ -128,27 +130,27 @@ class MixingModel:
             columns, offsets = 8 * lanes, done + np.arange(settings.step_bytes)[:, None]
             places = starts[:lanes] + np.minimum(offsets, lengths[:lanes] - 1)
             packed = self.table.take(buffer.cells(places, settings.slot_bits))
-            inputs = packed.view(np.int8).reshape(n_predictors, -1, columns) * np.float32(_LOG_ODDS_UNIT)
+            inputs = packed.view(np.int8).reshape(n_predictors, -1, columns).astype(np.float32)
             starts_word = _per_bit(buffer.values[places - 1] <= ord(" "))
 
             always, at_word_start = weights[:, :, :columns]
             mixed = np.einsum("psc,pc->sc", inputs, always)
             mixed += starts_word * np.einsum("psc,pc->sc", inputs, at_word_start)
-            buckets = np.minimum(np.abs(mixed), _MAP_BUCKETS - 1).astype(np.int64) + first_bucket[:columns]
+            buckets = np.abs(mixed).clip(0, _MAP_BUCKETS - 1).astype(np.int32) + first_bucket[:columns]
             sides = np.clip(mixed, -1, 1)
             surprise = 1 + np.exp(-np.clip(mixed + sides * corrections.take(buckets), -20, 20))
             bits[:columns] += np.einsum("sc,sc->c", np.log2(surprise), _per_bit(offsets < lengths[:lanes]))
 
             errors = 1 - 1 / surprise
-            always += settings.mixer_rate * np.einsum("psc,sc->pc", inputs, errors)
-            at_word_start += settings.mixer_rate * np.einsum("psc,sc->pc", inputs, errors * starts_word)
-            corrections += settings.map_rate * np.bincount(buckets.ravel(), (errors * sides).ravel(), len(corrections))
+            always += mixer_rate * np.einsum("psc,sc->pc", inputs, errors)
+            at_word_start += mixer_rate * np.einsum("psc,sc->pc", inputs, errors * starts_word)
+            np.add.at(corrections, buckets.ravel(), (settings.map_rate * errors * sides).ravel())
         return bits.reshape(-1, 8).sum(axis=1)
 
 
 def _per_bit(flags: np.ndarray) -> np.ndarray:
     """Each byte's flag as eight numbers in a row."""
-    return (flags * np.uint64(0x0101010101010101)).view(np.uint8).astype(np.float32)
+    return _FLAG_ROWS.take(flags.view(np.uint8), axis=0).reshape(len(flags), -1)
 
 
 def fit_mixing_model(docs: DataFrame, settings: MixingSettings = MixingSettings()) -> MixingModel:

@@ -56,7 +56,7 @@ def test_unseen_prose_costs_far_less_than_its_shuffled_letters(mixing):
     assert natural < 1.8 and scrambled > 2 * natural
 
 
-@pytest.mark.parametrize("n_bytes", [0, 5, 16, 41, 100])
+@pytest.mark.parametrize("n_bytes", [0, 5, 64, 141, 200])
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(mixing, n_bytes):
     prefix = corpus.prose(7, 50).encode()[:n_bytes]
     buffer = TextBuffer([prefix + bytes([value]) for value in range(256)])
