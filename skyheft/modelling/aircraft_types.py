@@ -49,7 +49,8 @@ def profile_types(flights: DataFrame) -> DataFrame:
         "p25_tow": Quantile("tow", 0.25),
     }
     keys = ["aircraft_type"]
-    profile = join_groups(aggregate(flights, keys, totals), group_quantiles(Groups(flights, keys), quantiles), keys)
+    types = Groups(flights, keys).narrowed_to(quantile.value for quantile in quantiles.values())
+    profile = join_groups(aggregate(flights, keys, totals), group_quantiles(types, quantiles), keys)
     return derive(profile, {"median_flown_velocity": ratio("median_flight_duration", "median_flown_distance")})
 
 

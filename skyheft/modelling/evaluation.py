@@ -173,7 +173,7 @@ def residual_box_stats(residuals: DataFrame, key: str = "aircraft_type") -> Data
     """Per group, the quartiles, whiskers and number of outliers of a box plot."""
     shares = {"p25_residual": 0.25, "median_residual": 0.5, "p75_residual": 0.75}
     quartiles = {name: Quantile("residual", share) for name, share in shares.items()}
-    boxes = as_lookup(group_quantiles(Groups(residuals, [key]), quartiles))
+    boxes = as_lookup(group_quantiles(Groups(residuals, [key]).narrowed_to(["residual"]), quartiles))
     reach = f"{literal(WHISKER_REACH)} * (p75_residual - p25_residual)"
     within = f"residual >= p25_residual - {reach} AND residual <= p75_residual + {reach}"
     return aggregate(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -27,6 +28,12 @@ def aggregate(table: DataFrame, keys: Sequence[str], formulas: Mapping[str, str]
     return table.groupBy(*keys).agg(*map(F.expr, aliased(formulas)))
 
 
+def columns_used(table: DataFrame, formulas: Iterable[str]) -> list[str]:
+    """The table's columns whose names occur in any of the formulas."""
+    text = " ".join(formulas)
+    return [name for name in table.columns if re.search(rf"(?<!\w){re.escape(name)}(?!\w)", text, re.IGNORECASE)]
+
+
 def null_non_finite(table: DataFrame) -> DataFrame:
     """Turn NaN and infinities into null in every double column."""
     return derive(table, {name: finite(quoted(name)) for name, data_type in table.dtypes if data_type == "double"})

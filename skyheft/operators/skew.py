@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
-from dataclasses import dataclass
+import uuid
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from skyheft.functions.sql import column_list, only_if, quoted
-from skyheft.operators.columns import aggregate, derive, project
+from skyheft.operators.columns import aggregate, columns_used, derive, project
 from skyheft.operators.joins import as_lookup, broadcast_if_small, join_groups
 from skyheft.session import max_group_rows, shuffle_partitions
-from skyheft.sources.scratch import checkpoint
+from skyheft.sources.scratch import checkpoint, store
 
 # Up to this many oversized groups are named in a filter, which reaches the scan. More are joined.
 _MAX_NAMED_GROUPS = 32
@@ -25,19 +26,45 @@ _SPARE_PARTS = 4
 
 @dataclass(frozen=True)
 class Groups:
-    """A table and the keys that group it, for operators that need a group's rows together."""
+    """A table and the keys that group it, for operators that need a group's rows together.
+
+    Attributes:
+        counts: The table's ``count`` of rows by these keys or finer ones, if known. It spares a pass.
+        shared: Whether several operators will read the groups. They are then fed from one shuffle.
+    """
 
     table: DataFrame
     keys: Sequence[str]
+    counts: DataFrame | None = None
+    shared: bool = False
+
+    def narrowed_to(self, formulas: Iterable[str]) -> Groups:
+        """The groups with only the columns that the formulas need, so that no others are stored or moved."""
+        return replace(self, table=self.table.select(*map(quoted, columns_used(self.table, [*self.keys, *formulas]))))
 
     @cached_property
     def by_size(self) -> tuple[DataFrame, DataFrame | None]:
         """The rows of groups that fit one task, and the rows of all other groups if there are any.
 
-        The check is one pre-aggregated pass over the key columns, made when first needed.
+        The check is one pre-aggregated pass over the key columns, made when first needed. Oversized groups
+        take several passes, so their rows are copied once to the shared folder and read from there.
         """
+        ordinary, oversized = self._split()
+        if self.shared:
+            ordinary = _shuffled_once(ordinary, self.keys)
+        return ordinary, None if oversized is None else store(oversized, "oversized-groups")
+
+    def rows(self) -> DataFrame:
+        """All rows, for an aggregate that copes with groups of any size."""
+        if not self.shared:
+            return self.table
+        ordinary, oversized = self.by_size
+        return ordinary if oversized is None else ordinary.unionByName(oversized)
+
+    def _split(self) -> tuple[DataFrame, DataFrame | None]:
         table, keys = self.table, self.keys
-        sizes = aggregate(table, keys, {"_rows": "count(*)"})
+        counted, rows = (table, "count(*)") if self.counts is None else (self.counts, "sum(count)")
+        sizes = aggregate(counted, keys, {"_rows": rows})
         oversized = sizes.where(f"_rows > {max_group_rows(table.sparkSession)}").drop("_rows")
         named = oversized.take(_MAX_NAMED_GROUPS + 1)
         if not named:
@@ -49,6 +76,16 @@ class Groups:
         return join_groups(table, oversized, keys, "left_anti"), join_groups(table, oversized, keys, "left_semi")
 
 
+def _shuffled_once(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The table partitioned by the keys, in such a way that all its readers in one plan share the shuffle.
+
+    Spark reuses a shuffle only among readers of the same columns. Observing every column keeps it from
+    pruning them differently for each reader, which would scan the source once per reader.
+    """
+    filled = (F.count(quoted(name)).alias(name) for name in table.columns)
+    return table.repartition(*keys).observe(f"filled-values-{uuid.uuid4().hex}", *filled)
+
+
 def _in_group(group: Row) -> Column:
     return reduce(operator.and_, (F.col(key).eqNullSafe(value) for key, value in group.asDict().items()))
 

@@ -74,7 +74,7 @@ def group_max(value: str) -> WindowValue:
 def with_window_values(groups: Groups, order: Sequence[str], values: Mapping[str, WindowValue]) -> DataFrame:
     """Add window values over groups of any size. ``cut_into_slices`` states what ``order`` must be."""
     if not values:
-        return groups.table
+        return groups.rows()
     ordinary, oversized = groups.by_size
     rows = _window_whole_groups(ordinary, groups.keys, order, values)
     return rows if oversized is None else rows.unionByName(window_in_slices(oversized, groups.keys, order, values))

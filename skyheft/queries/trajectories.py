@@ -119,4 +119,5 @@ def altitude_profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 def dominant_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strongest frequency in each flight's altitude and ground speed, per daily file."""
     flights = Groups(points.classify_points(Inputs(spark, data_dir).points()), FLIGHT_PER_FILE)
-    return fourier.dominant_frequencies(flights, points.POINT_ORDER, measures.PROFILED_COLUMNS)
+    series = flights.narrowed_to([*points.POINT_ORDER, *measures.PROFILED_COLUMNS])
+    return fourier.dominant_frequencies(series, points.POINT_ORDER, measures.PROFILED_COLUMNS)

@@ -76,6 +76,12 @@ class MeasureSet:
         """The measures that need ranking."""
         return {name: measure for name, measure in self.measures.items() if isinstance(measure, Quantile)}
 
+    @property
+    def formulas(self) -> list[str]:
+        """Everything that is read from the points."""
+        values = [item.value for item in (*self.quantiles.values(), *self.windows.values())]
+        return [*self.aggregates.values(), *self.if_empty.values(), *values, *(POINT_ORDER if self.windows else ())]
+
 
 def _where(aggregate: str, condition: str) -> str:
     return f"{aggregate} FILTER (WHERE {condition})"

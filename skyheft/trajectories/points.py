@@ -85,8 +85,9 @@ def annotate_points(points: DataFrame) -> DataFrame:
         "previous_phase_code": latest_before("phase_code"),
     }
     segments = {condition: f"'{segment}'" for segment, condition in segment_conditions().items()}
+    needed = [*POINT_ORDER, "groundspeed", "climb_stage", "phase_code"]
     return project(
-        with_window_values(Groups(classify_points(points), ["flight_id"]), POINT_ORDER, windows),
+        with_window_values(Groups(classify_points(points), ["flight_id"]).narrowed_to(needed), POINT_ORDER, windows),
         ["flight_id"],
         {
             "point_number": "points_before + 1",

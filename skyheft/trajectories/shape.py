@@ -51,7 +51,8 @@ def altitude_profile_shape(
     """
     time = only_if("altitude IS NOT NULL", "time_us")
     extremes = {"first_us": group_min(time), "last_us": group_max(time)}
-    spans = with_window_values(Groups(classify_points(points), ["flight_id"]), POINT_ORDER, extremes)
+    altitudes = Groups(classify_points(points), ["flight_id"]).narrowed_to([*POINT_ORDER, "altitude"])
+    spans = with_window_values(altitudes, POINT_ORDER, extremes)
     place = f"({knots - 1} * try_divide({time} - first_us, last_us - first_us))"
     knot = f"int(least(floor({place}), {knots - 2}))"
     placed = project(spans, ["flight_id", "altitude"], {"knot": knot, "share": f"{place} - {knot}"})

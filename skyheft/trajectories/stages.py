@@ -17,7 +17,8 @@ STAGE_CODES = (0, *STAGES)
 
 def time_in_stage(points: DataFrame) -> DataFrame:
     """Seconds and percentage per flight and stage. A gap counts for the stage in which it starts."""
-    gaps = with_window_values(Groups(classify_points(points), ["flight_id"]), POINT_ORDER, NEXT_TIME)
+    flights = Groups(classify_points(points), ["flight_id"]).narrowed_to([*POINT_ORDER, STAGE_CODE])
+    gaps = with_window_values(flights, POINT_ORDER, NEXT_TIME)
     return total_stage_times(project(gaps, ["flight_id"], {"climb_stage": STAGE_CODE, "credit_us": GAP_US}))
 
 

@@ -25,7 +25,7 @@ MIN_POINTS = 2
 
 # The stored summary, as two aggregates. Spark generates whole-stage code only for aggregates of up
 # to 100 buffer fields, and one aggregate of everything runs several times slower. The first set
-# needs the points in order; the second is reduced where the points are read, without moving them.
+# needs the points in order and the second does not.
 SUMMARY_MEASURES = (
     measures.stage_profile()
     | measures.endpoint_distance(numbered=True)
@@ -50,14 +50,18 @@ _COUNTS = {"count_trajectory_observations", "total_phase_transitions", *measures
 MEASURE_TYPES = {name: "bigint" if name in _COUNTS else "double" for name in MEASURE_NAMES}
 
 
-def measure_flights(points: DataFrame, *measure_sets: MeasureSet, keys: Sequence[str] = WHOLE_FLIGHT) -> DataFrame:
+def measure_flights(
+    points: DataFrame, *measure_sets: MeasureSet, keys: Sequence[str] = WHOLE_FLIGHT, counts: DataFrame | None = None
+) -> DataFrame:
     """The measures for every group of points. Keys must not be null; no result is NaN or infinite.
 
-    Each set becomes one aggregate and all quantiles one more. They are partitioned by the same
-    keys, so joining them moves no rows.
+    Each set becomes one aggregate and all quantiles one more. They read one shuffle of the points, so
+    joining them moves no rows. Besides that, the points are read once to count them, unless ``counts`` (see
+    ``Groups``) are given, and once more if a group is too large for one task.
     """
-    groups = Groups(classify_points(points), keys)
     combined = reduce(operator.or_, measure_sets)
+    shared = len(measure_sets) > 1 or bool(combined.quantiles)
+    groups = Groups(classify_points(points), keys, counts, shared).narrowed_to(combined.formulas)
     parts = [group_quantiles(groups, combined.quantiles)] if combined.quantiles else []
     for measure_set in measure_sets:
         stand_ins = {f"{name}_if_empty": formula for name, formula in measure_set.if_empty.items()}
@@ -77,7 +81,9 @@ def measure_trajectories(points: DataFrame, measure_set: MeasureSet) -> DataFram
     return counted.where(f"reports >= {MIN_POINTS}").drop("reports")
 
 
-def summarize_trajectories(points: DataFrame, keys: Sequence[str] = WHOLE_FLIGHT) -> DataFrame:
+def summarize_trajectories(
+    points: DataFrame, keys: Sequence[str] = WHOLE_FLIGHT, counts: DataFrame | None = None
+) -> DataFrame:
     """All 99 measures for every group of at least two points."""
-    summaries = measure_flights(points, *SUMMARY_MEASURES, keys=keys)
+    summaries = measure_flights(points, *SUMMARY_MEASURES, keys=keys, counts=counts)
     return summaries.where(f"count_trajectory_observations >= {MIN_POINTS}")

@@ -1,4 +1,4 @@
-"""Running the SQL definitions in DuckDB and comparing tables."""
+"""Running the SQL definitions in DuckDB, comparing tables and counting the rows that a job reads."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
+from pyspark.sql import DataFrame
 
 from skyheft.queries.definitions import sql_for
 from skyheft.sources.schemas import TABLES
@@ -47,3 +49,15 @@ def _canonical(table: pa.Table) -> pa.Table:
     }
     order = sorted(columns, key=lambda name: pa.types.is_floating(columns[name].type))
     return pa.table(columns).sort_by([(name, "ascending") for name in order])
+
+
+def counting_reads(table: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The table, and a counter of the rows that any job takes from it."""
+    rows_read = table.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    return table.mapInArrow(count, table.schema), rows_read

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
 import pytest
 
 from skyheft.plans.inputs import Inputs
 from skyheft.queries import errors, features, trajectories
+from skyheft.session import MAX_GROUP_ROWS
 from skyheft.sources.points import read_points, write_daily_points
-from skyheft.trajectories.summary import summarize_trajectories
+from skyheft.trajectories import measures
+from skyheft.trajectories.summary import measure_trajectories, summarize_trajectories
+from tests.comparison import counting_reads
 from tests.odd_data import DAYS
 
 
@@ -59,3 +63,21 @@ def test_mergeable_statistics_never_gather_a_group(spark, odd_dir, plan_of, quer
 
 def test_top_rows_are_limited_before_the_shuffle(spark, odd_dir, plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(errors.worst_residuals(spark, odd_dir)))
+
+
+@pytest.mark.parametrize(
+    ("job", "ordinary", "with_a_hot_flight"),
+    [
+        (summarize_trajectories, 2, 3),
+        (partial(measure_trajectories, measure_set=measures.stage_profile()), 2, 3),
+        (partial(measure_trajectories, measure_set=measures.distribution_profile()), 2, 3),
+        (partial(measure_trajectories, measure_set=measures.shape_moments()), 1, 1),
+    ],
+)
+def test_how_often_the_points_are_read(spark, odd_dir, configure, job, ordinary, with_a_hot_flight):
+    points = Inputs(spark, odd_dir).points()
+    for group_rows, scans in ((10**6, ordinary), (100, with_a_hot_flight)):
+        configure(MAX_GROUP_ROWS, group_rows)
+        counted, rows_read = counting_reads(points)
+        job(counted).collect()
+        assert rows_read.value == scans * points.count()
