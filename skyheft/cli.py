@@ -15,6 +15,7 @@ from skyheft.modelling.forest import ForestSettings
 from skyheft.plans import daily_summaries, feature_tables, flight_summaries, input_tables, training
 from skyheft.plans.diagnosis import diagnose_model
 from skyheft.plans.end_to_end import estimate_weights_end_to_end
+from skyheft.plans.exports import export_output
 from skyheft.plans.inputs import Inputs
 from skyheft.plans.scoring import EstimatesFile, score_flights
 from skyheft.queries.catalog import all_queries
@@ -117,7 +118,7 @@ def diagnose(spark: SparkSession, args: Namespace) -> None:
 def score(spark: SparkSession, args: Namespace) -> None:
     """Write a saved model's estimates for the unlabelled flights."""
     models, target = Folder(spark, args.models), _estimates_file(spark, args)
-    score_flights(*_flights_and_tables(spark, args), models, target, args.single_part)
+    score_flights(*_flights_and_tables(spark, args), models, target, args.single_part, args.count_new_traffic)
 
 
 def run_all(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -144,6 +145,11 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
     return Output(Folder(spark, args.save)).replace(result) if args.save else result
 
 
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Copy the current rows of an output to a new, plain Parquet or CSV folder that any tool can read."""
+    export_output(Folder(spark, args.stored), Folder(spark, args.target), args.part)
+
+
 def _stored_summaries(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return daily_summaries.daily_output(Folder(spark, args.summaries)).read() if args.summaries else None
 
@@ -157,7 +163,8 @@ def _flights_and_tables(spark: SparkSession, args: Namespace) -> tuple[DataFrame
 
 
 def _forest(args: Namespace) -> ForestSettings:
-    return ForestSettings(trees=args.trees, max_depth=args.max_depth, split_candidates=args.split_candidates)
+    sizes = {name: getattr(args, name) for name in ("trees", "max_depth", "split_candidates", "max_train_rows")}
+    return ForestSettings(**sizes)
 
 
 def _estimates_file(spark: SparkSession, args: Namespace) -> EstimatesFile:
@@ -180,6 +187,9 @@ _ARGUMENTS = {
     "table": {"choices": list(_WATCHED_TABLES)},
     "source": {"help": "folder in which the Parquet files arrive"},
     "query": {"choices": sorted(all_queries()), "metavar": "query", "help": "one of: %(choices)s"},
+    "stored": {"help": "folder that another command wrote"},
+    "target": {"help": "new folder; CSV if its name ends in .csv"},
+    "--part": {"help": "which table, if the output has several, e.g. features"},
     "--days": {"nargs": "+", "type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "default: all days"},
     "--skip-archived": {"metavar": "FOLDER", "help": "also count days with a YYYY-MM-DD.csv here as done"},
     "--summaries": {"metavar": "FOLDER", "help": "use these stored daily summaries for the position reports"},
@@ -187,6 +197,8 @@ _ARGUMENTS = {
     "--trees": {"type": int, "default": ForestSettings.trees},
     "--max-depth": {"type": int, "default": ForestSettings.max_depth},
     "--split-candidates": {"type": int, "default": ForestSettings.split_candidates},
+    "--max-train-rows": {"type": int, "default": ForestSettings.max_train_rows, "help": "bounds the model's size"},
+    "--count-new-traffic": {"action": "store_true", "help": "count airport traffic on days the model has not seen"},
     "--name": {"default": "estimates", "help": "first part of the estimates file's name"},
     "--run-id": {"required": True, "help": "last part of the estimates file's name"},
     "--single-part": {"action": "store_true", "help": "write the estimates as one part file"},
@@ -195,7 +207,7 @@ _ARGUMENTS = {
     "--save": {"metavar": "FOLDER", "help": "store the whole result as Parquet"},
 }
 
-_FOREST_OPTIONS = "--trees --max-depth --split-candidates"
+_FOREST_OPTIONS = "--trees --max-depth --split-candidates --max-train-rows"
 _COMMANDS = {
     summarize_days: "points output --days",
     catch_up: "points output --skip-archived",
@@ -209,11 +221,12 @@ _COMMANDS = {
     compare: f"data models version --summaries {_FOREST_OPTIONS}",
     importances: "models",
     diagnose: "models version output",
-    score: "data models version output --name --run-id --single-part --summaries",
+    score: "data models version output --name --run-id --single-part --summaries --count-new-traffic",
     run_all: f"data work version output --name --run-id {_FOREST_OPTIONS}",
     watch: "table source output --files-per-batch --interval",
     watch_estimates: "source data models version output --summaries --files-per-batch --interval",
     query: "query data --save",
+    export: "stored target --part",
 }
 
 

@@ -1,15 +1,18 @@
 """Turning features of every type into the finite numbers that a forest splits on.
 
 Categories become their rank among ordered levels, so a column may have any number of levels. A
-cross becomes the mixed-radix number of its operands' ranks. A numeric operand is ranked on a fine
-grid over its range, which keeps its order and gives a value first seen in scoring a proper place.
+cross becomes the mixed-radix number of its operands' ranks. A numeric operand is ranked among its
+fitted quantiles. That keeps its order, gives a value first seen in scoring a proper place, and
+leaves an absurd value no way to squeeze the others together.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +22,13 @@ from skyheft.features.interactions import CROSSES
 from skyheft.features.preparation import RARITIES
 from skyheft.features.table import MODEL_INPUTS
 from skyheft.functions import calendar
-from skyheft.functions.binning import equal_width_bin
 from skyheft.functions.categories import cross_code, listed_rank
 from skyheft.functions.numeric import finite
 from skyheft.functions.sql import literal
 from skyheft.operators.categories import Levels
 from skyheft.operators.columns import aggregate, derive, numbered_values
+from skyheft.operators.quantiles import table_quantiles
+from skyheft.session import concurrently
 from skyheft.sources.files import Folder
 
 LEARNED_CATEGORIES = (*RARITIES, "aircraft_family")
@@ -39,43 +43,62 @@ LISTED_CATEGORIES = {
     "r_squared_category": FIT_LABELS,
 }
 NUMERIC_INPUTS = tuple(name for name in MODEL_INPUTS if name not in {*LEARNED_CATEGORIES, *LISTED_CATEGORIES, *CROSSES})
+NUMERIC_OPERANDS = tuple(name for name in NUMERIC_INPUTS if any(name in operands for operands in CROSSES.values()))
 
-# Three operands of this many steps still give a code that a double holds exactly.
-_GRID_STEPS = 100_000
+_QUANTILE_STEPS = 1000
 
 
 @dataclass(frozen=True)
 class Encoder:
-    """Category levels, and the (lowest, highest, mean) value of each numeric input."""
+    """Category levels, the mean of each numeric input, and the distinct quantiles of each numeric operand."""
 
     levels: Levels
-    numbers: Mapping[str, Sequence[float | None]]
+    means: Mapping[str, float]
+    quantiles: Mapping[str, Sequence[float]]
 
     @classmethod
     def fit(cls, features: DataFrame) -> Encoder:
         """Learn the encoding from the given rows of a feature table."""
-        # Single precision hides the last digits of the mean, which depend on the order of summing.
-        mean = f"coalesce({finite('float(avg(_value))')}, 0)"
-        summary = {"summary": f"array(min(_value), max(_value), {mean})"}
-        found = dict(aggregate(numbered_values(features, [], NUMERIC_INPUTS), ["_series"], summary).collect())
-        numbers = {name: found.get(index, [None, None, 0.0]) for index, name in enumerate(NUMERIC_INPUTS)}
-        return cls(Levels.fit(features, LEARNED_CATEGORIES), numbers)
+        # Single precision hides the last digits of a number, which may depend on the order of summing.
+        mean = {"mean": f"coalesce({finite('float(avg(_value))')}, 0)"}
+        operands = {name: f"float({name})" for name in NUMERIC_OPERANDS}
+        levels, means, quantiles = concurrently(
+            features.sparkSession,
+            lambda: Levels.fit(features, LEARNED_CATEGORIES),
+            lambda: dict(aggregate(numbered_values(features, [], NUMERIC_INPUTS), ["_series"], mean).collect()),
+            lambda: table_quantiles(features, operands, [n / _QUANTILE_STEPS for n in range(_QUANTILE_STEPS + 1)]),
+        )
+        return cls(
+            levels,
+            {name: means.get(index, 0.0) for index, name in enumerate(NUMERIC_INPUTS)},
+            {name: _distinct_edges(found) for name, found in quantiles.items()},
+        )
 
     def with_vector(self, features: DataFrame, inputs: Sequence[str], name: str) -> DataFrame:
         """Add the inputs as a vector column. Unknown categories are 0 and missing numbers their mean."""
         operands = dict.fromkeys(operand for cross in inputs for operand in CROSSES.get(cross, ()))
-        coded = self.levels.with_codes(features)
+        coded = self._with_steps(self.levels.with_codes(features))
         ranked = derive(coded, {f"{operand}_rank": self._rank(operand) for operand in operands})
         items = ", ".join(f"double({self._number(column)})" for column in inputs)
         helpers = set(ranked.columns) - set(features.columns)
         return ranked.withColumn(name, array_to_vector(F.expr(f"array({items})"))).drop(*helpers)
 
+    def _with_steps(self, features: DataFrame) -> DataFrame:
+        """Add ``<operand>_step``: how many of its quantiles are not above a value, found by binary search."""
+        search = Bucketizer(
+            splitsArray=[[-math.inf, *edges, math.inf] for edges in self.quantiles.values()],
+            inputCols=[f"{name}_value" for name in self.quantiles],
+            outputCols=[f"{name}_step" for name in self.quantiles],
+            handleInvalid="keep",
+        )
+        return search.transform(derive(features, {f"{name}_value": f"float({name})" for name in self.quantiles}))
+
     def _number(self, column: str) -> str:
         if column in CROSSES:
             ranks = [f"{operand}_rank" for operand in CROSSES[column]]
             return cross_code(ranks, [self._level_count(operand) for operand in CROSSES[column]], "double")
-        if column in self.numbers:
-            return f"coalesce(double({column}), {literal(self.numbers[column][2])})"
+        if column in self.means:
+            return f"coalesce(double({column}), {literal(self.means[column])})"
         return self._rank(column)
 
     def _rank(self, column: str) -> str:
@@ -83,20 +106,23 @@ class Encoder:
             return f"{column}_code"
         if column in LISTED_CATEGORIES:
             return listed_rank(column, LISTED_CATEGORIES[column])
-        low, high, _ = self.numbers[column]
-        return equal_width_bin(f"double({column})", literal(low), literal(high), _GRID_STEPS)
+        return f"{column}_step + 1"
 
     def _level_count(self, column: str) -> int:
         if column in LISTED_CATEGORIES:
             return len(LISTED_CATEGORIES[column])
-        return self.levels.counts.get(column, _GRID_STEPS)
+        return self.levels.counts[column] if column in LEARNED_CATEGORIES else len(self.quantiles[column]) + 1
 
     def save(self, folder: Folder) -> None:
         """Store the encoding in a new folder."""
         self.levels.save(folder)
-        folder.write_json("numbers.json", self.numbers)
+        folder.write_json("numbers.json", {"means": self.means, "quantiles": self.quantiles})
 
     @classmethod
     def load(cls, folder: Folder) -> Encoder:
         """What ``save`` stored."""
-        return cls(Levels.load(folder), folder.read_json("numbers.json"))
+        return cls(Levels.load(folder), **folder.read_json("numbers.json"))
+
+
+def _distinct_edges(quantiles: Sequence[float | None]) -> list[float]:
+    return sorted({edge + 0.0 for edge in quantiles if edge is not None and math.isfinite(edge)}) or [0.0]

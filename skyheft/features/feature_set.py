@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyheft.functions.sql import aliased, literal
 from skyheft.operators.binning import Bins, Edges, fit_edges
-from skyheft.operators.columns import derive, project
-from skyheft.operators.joins import as_lookup, broadcast_if_small, join_groups
+from skyheft.operators.columns import derive, project, stack
+from skyheft.operators.joins import Lookups, join_groups
 from skyheft.sources.files import Folder
 from skyheft.sources.outputs import read_parquet, write_parquet
 
@@ -41,9 +42,12 @@ class FeatureSet:
 
     def fit(self, table: DataFrame) -> FittedFeatures:
         """Learn the group statistics, and then the bin edges, from the table."""
-        groups = as_lookup(_group_statistics(table, self.statistics)) if self.statistics else None
+        groups = _as_lookups(_group_statistics(table, self.statistics), self.statistics) if self.statistics else None
         binnings = {name: bins for name, bins in self.features.items() if not isinstance(bins, str)}
-        edges = fit_edges(_with_statistics(table, groups, self.statistics), binnings) if binnings else {}
+        binned = {name: item for name, item in self.statistics.items() if _binning(name, binnings)}
+        of_statistics = {name: bins for statistic in binned for name, bins in _binning(statistic, binnings).items()}
+        edges = fit_edges(table, {name: bins for name, bins in binnings.items() if name not in of_statistics})
+        edges |= fit_edges(_join_statistics(table, groups, binned), of_statistics)
         return FittedFeatures(self, groups, edges)
 
     def add_to(self, table: DataFrame) -> DataFrame:
@@ -56,11 +60,11 @@ class FittedFeatures:
     """A feature set with what it has learned."""
 
     feature_set: FeatureSet
-    groups: DataFrame | None
+    groups: Lookups | None
     edges: Mapping[str, Edges]
 
     def add_to(self, table: DataFrame) -> DataFrame:
-        """The table, or stream, with the features. An unseen group has null statistics."""
+        """The table, which has one row per flight, with the features. An unseen group has null statistics."""
         statistics = self.feature_set.statistics
         formulas = {
             name: feature if isinstance(feature, str) else feature.formula(self.edges[name])
@@ -68,16 +72,26 @@ class FittedFeatures:
         }
         return derive(_with_statistics(table, self.groups, statistics), formulas).drop(*statistics)
 
+    def extended(self, table: DataFrame, statistics: Mapping[str, GroupStatistic]) -> FittedFeatures:
+        """The same, with some statistics also for the table's unseen groups. Known groups and all edges stay."""
+        found = _as_lookups(_group_statistics(table, statistics), statistics)
+        unseen = [
+            join_groups(found[grouping], self.groups[grouping].select(*keys), keys, "left_anti")
+            for grouping, keys in _groupings(statistics).items()
+        ]
+        return replace(self, groups=_as_lookups(stack([self.groups.table, *unseen]), self.feature_set.statistics))
+
     def save(self, folder: Folder) -> None:
         """Store the group statistics and bin edges."""
         if self.groups is not None:
-            write_parquet(self.groups, folder / "group_statistics")
+            write_parquet(self.groups.table, folder / "group_statistics")
         folder.write_json("bin_edges.json", self.edges)
 
     @classmethod
     def load(cls, feature_set: FeatureSet, folder: Folder) -> FittedFeatures:
         """What ``save`` stored for this feature set."""
-        groups = broadcast_if_small(read_parquet(folder / "group_statistics")) if feature_set.statistics else None
+        stored = folder / "group_statistics"
+        groups = Lookups.measure(read_parquet(stored), "grouped_by") if feature_set.statistics else None
         return cls(feature_set, groups, folder.read_json("bin_edges.json"))
 
 
@@ -90,8 +104,30 @@ def _group_statistics(table: DataFrame, statistics: Mapping[str, GroupStatistic]
     return table.groupingSets(groupings, *keys).agg(*map(F.expr, aliased(formulas)))
 
 
-def _with_statistics(table: DataFrame, groups: DataFrame | None, statistics: Mapping[str, GroupStatistic]) -> DataFrame:
-    for grouping, keys in {statistic.grouping: statistic.keys for statistic in statistics.values()}.items():
+def _groupings(statistics: Mapping[str, GroupStatistic]) -> dict[str, Sequence[str]]:
+    return {statistic.grouping: statistic.keys for statistic in statistics.values()}
+
+
+def _as_lookups(groups: DataFrame, statistics: Mapping[str, GroupStatistic]) -> Lookups:
+    return Lookups.compute(groups, "grouped_by", list(_groupings(statistics)))
+
+
+def _binning(statistic: str, binnings: Mapping[str, Bins]) -> dict[str, Bins]:
+    """The binnings whose value depends on a statistic."""
+    return {name: bins for name, bins in binnings.items() if statistic in re.findall(r"\w+", bins.value)}
+
+
+def _with_statistics(table: DataFrame, groups: Lookups | None, statistics: Mapping[str, GroupStatistic]) -> DataFrame:
+    """Small lookups are broadcast. The large ones meet only the flights' keys, so wide rows move once at most."""
+    large = {name: item for name, item in statistics.items() if not groups.is_small(item.grouping)}
+    if large:
+        keys = sorted({key for item in large.values() for key in item.keys})
+        table = table.join(_join_statistics(table.select("flight_id", *keys), groups, large).drop(*keys), "flight_id")
+    return _join_statistics(table, groups, {name: item for name, item in statistics.items() if name not in large})
+
+
+def _join_statistics(table: DataFrame, groups: Lookups | None, statistics: Mapping[str, GroupStatistic]) -> DataFrame:
+    for grouping, keys in _groupings(statistics).items():
         own = {name: name for name, statistic in statistics.items() if statistic.grouping == grouping}
-        table = join_groups(table, project(groups.where(f"grouped_by = {literal(grouping)}"), keys, own), keys)
+        table = join_groups(table, project(groups[grouping], keys, own), keys)
     return table

@@ -15,11 +15,12 @@ from skyheft.features.summaries import FEATURE_MEASURES, SummaryRepairs, best_su
 from skyheft.features.weight_lines import LINE_COLUMNS, fit_weight_lines_on_complete_flights, with_line_estimate
 from skyheft.operators.categories import Rarity, collapse_rare, fit_common_values
 from skyheft.operators.cleaning import Replacements, column_medians, fill_missing
-from skyheft.operators.joins import as_lookup, broadcast_if_small
+from skyheft.operators.joins import Lookups, as_lookup, broadcast_if_small
+from skyheft.session import concurrently
 from skyheft.sources.files import Folder
 from skyheft.sources.outputs import read_parquet, write_parquet
 from skyheft.sources.schemas import FLIGHTS
-from skyheft.sources.scratch import checkpoint
+from skyheft.sources.scratch import store
 
 # When a code is too thinly populated for the model, and what it is then called.
 RARE = "Rare"
@@ -80,19 +81,20 @@ class Preparation:
     lines: DataFrame
     repairs: SummaryRepairs
     fill_values: Replacements
-    common_values: DataFrame
+    common_values: Lookups
 
     def save(self, folder: Folder) -> None:
         """Store the lines, medians and kept categories."""
         write_parquet(self.lines, folder / "weight_lines")
-        write_parquet(self.common_values, folder / "common_values")
+        write_parquet(self.common_values.table, folder / "common_values")
         folder.write_json("medians.json", {"repairs": asdict(self.repairs), "fill_values": self.fill_values})
 
     @classmethod
     def load(cls, folder: Folder) -> Preparation:
         """What ``save`` stored."""
         medians = folder.read_json("medians.json")
-        lines, common = (broadcast_if_small(read_parquet(folder / name)) for name in ("weight_lines", "common_values"))
+        lines = broadcast_if_small(read_parquet(folder / "weight_lines"))
+        common = Lookups.measure(read_parquet(folder / "common_values"), "column_name")
         return cls(lines, SummaryRepairs(**medians["repairs"]), medians["fill_values"], common)
 
     def apply(self, flights: DataFrame, tables: SideTables) -> DataFrame:
@@ -106,16 +108,19 @@ def prepare_flights(flights: DataFrame, tables: SideTables, labels_from: str = "
     All flights count, labelled or not, but only those that meet ``labels_from`` lend their weight to
     the per-type lines.
     """
-    lines = as_lookup(fit_weight_lines_on_complete_flights(flights.where(labels_from), tables.aircraft_specs))
-    common_values = as_lookup(fit_common_values(flights, RARITIES))
-    repairs = SummaryRepairs.fit(tables.summaries)
-    joined = checkpoint(_join_all(flights, tables, lines, common_values, repairs))
+    lines, common_values, repairs = concurrently(
+        flights.sparkSession,
+        lambda: as_lookup(fit_weight_lines_on_complete_flights(flights.where(labels_from), tables.aircraft_specs)),
+        lambda: fit_common_values(flights, RARITIES),
+        lambda: SummaryRepairs.fit(tables.summaries),
+    )
+    joined = store(_join_all(flights, tables, lines, common_values, repairs), "joined-flights")
     fill_values = fit_fill_values(joined, FILLED_COLUMNS)
     return _complete(joined, fill_values), Preparation(lines, repairs, fill_values, common_values)
 
 
 def _join_all(
-    flights: DataFrame, tables: SideTables, lines: DataFrame, common_values: DataFrame, repairs: SummaryRepairs
+    flights: DataFrame, tables: SideTables, lines: DataFrame, common_values: Lookups, repairs: SummaryRepairs
 ) -> DataFrame:
     """The lookups see the original codes and unfilled distances. The wide summaries are joined last."""
     flights = with_line_estimate(enrichment.with_aircraft_specs(flights, tables.aircraft_specs), lines)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -10,8 +10,9 @@ from skyheft.features import derived
 from skyheft.features.enrichment import COORDINATES
 from skyheft.features.feature_set import FittedFeatures
 from skyheft.features.interactions import INTERACTIONS, PRODUCTS, with_interactions
-from skyheft.features.preparation import PREPARED_COLUMNS, Preparation, SideTables, prepare_flights
+from skyheft.features.preparation import PREPARED_COLUMNS, RARE, Preparation, SideTables, prepare_flights
 from skyheft.features.summaries import FEATURE_MEASURES
+from skyheft.operators.categories import collapse_rare
 from skyheft.sources.files import Folder
 
 # Columns of the feature table that the model does not see.
@@ -56,6 +57,12 @@ class FeatureStatistics:
         """The features of any flights, in a batch or a stream. A flight's features do not depend on the others."""
         return with_interactions(self.features.add_to(self.preparation.apply(flights, tables)), PRODUCTS)
 
+    def with_traffic_of(self, flights: DataFrame) -> FeatureStatistics:
+        """The same, with the traffic of unseen airports and days counted over these flights, labelled or not."""
+        movements = flights.select("adep", "ades", "flight_date")
+        collapsed = collapse_rare(movements, self.preparation.common_values, ["adep", "ades"], RARE)
+        return replace(self, features=self.features.extended(collapsed, derived.AIRPORT_TRAFFIC.statistics))
+
     def save(self, folder: Folder) -> None:
         """Store the statistics in a new folder."""
         self.preparation.save(folder)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from skyheft.features.derived import TRAJECTORY
 from skyheft.features.enrichment import SPEC_COLUMNS, with_aircraft_specs
 from skyheft.features.preparation import FLIGHT_NUMBERS, fill_gaps, fit_fill_values
-from skyheft.sources.scratch import checkpoint
+from skyheft.sources.scratch import store
 from skyheft.trajectories import measures
 from skyheft.trajectories.summary import measure_trajectories
 
@@ -18,7 +18,7 @@ def filled_flight_numbers(flights: DataFrame, specs: DataFrame, points: DataFram
     available = measures.distribution_profile() | measures.weather_means() | measures.endpoint_distance()
     tracks = measure_trajectories(points, available.only(wanted))
     joined = with_aircraft_specs(flights, specs).join(tracks, "flight_id", "left")
-    numbers = checkpoint(joined.select("flight_id", *FLIGHT_NUMBERS, "tow", *SPEC_COLUMNS, *wanted))
+    numbers = store(joined.select("flight_id", *FLIGHT_NUMBERS, "tow", *SPEC_COLUMNS, *wanted))
     return fill_gaps(numbers, fit_fill_values(numbers, [*FLIGHT_NUMBERS, *SPEC_COLUMNS, *wanted]))
 
 
@@ -28,4 +28,4 @@ def trajectory_features(flights: DataFrame, points: DataFrame) -> DataFrame:
     ordered = (measures.ascent_profile() | measures.descent_profile()).only(["total_time_ascent", "total_time_descent"])
     needed = measures.distribution_profile().only(quartiles) | ordered | measures.weather_means()
     tracked = flights.select("flight_id", "flight_duration").join(measure_trajectories(points, needed), "flight_id")
-    return TRAJECTORY.add_to(checkpoint(tracked)).select("flight_id", *TRAJECTORY.features)
+    return TRAJECTORY.add_to(store(tracked)).select("flight_id", *TRAJECTORY.features)

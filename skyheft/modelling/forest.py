@@ -1,11 +1,18 @@
-"""The random forest that estimates take-off weight from a feature table."""
+"""The random forest that estimates take-off weight from a feature table.
+
+Deep trees have many small nodes, and MLlib's work per node grows with the number of partitions. So the
+trees are grown as several groves side by side, each on few partitions, and the forest averages the groves.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from fractions import Fraction
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -15,16 +22,19 @@ from skyheft.features.encoding import Encoder
 from skyheft.features.table import MODEL_INPUTS
 from skyheft.functions.sql import literal
 from skyheft.operators.columns import derive
-from skyheft.session import shuffle_partitions
+from skyheft.operators.sampling import train_condition
+from skyheft.session import concurrently, shuffle_partitions
 from skyheft.sources.files import Folder
+from skyheft.sources.scratch import store
 
 _VECTOR = "model_inputs"
 
-# Every partition sends its own split statistics for every node, so partitions should be few and large.
-# A training row takes about 3 KB of memory once it is binned and has its count for every tree.
-_MAX_PARTITION_ROWS = 200_000
-_MIN_PARTITION_ROWS = 200
-_PREFERRED_PARTITIONS = 8
+# Training takes one task per grove and partition. Neither depends on the cluster, so the forest does not.
+_TREES_PER_GROVE = 64
+_ROWS_PER_PARTITION = 10_000
+
+# The memory in which a task gathers split statistics. It decides how many nodes are split per pass.
+_STATISTICS_MB = 32
 
 
 class _Model(RandomForestRegressionModel):
@@ -52,16 +62,17 @@ class _Regressor(RandomForestRegressor):
 class ForestSettings:
     """How the forest is grown. Each split looks at the square root of the number of inputs.
 
-    ``max_depth`` bounds the model's size however many flights it learns from, which matters because
-    every executor that scores holds the whole model. Training time roughly doubles with two more
-    levels or with twice the ``split_candidates``; both are worth raising for a large flight list.
+    Trees grow until ``min_node_size`` stops them; ``max_depth`` is merely MLlib's limit. The forest then has
+    about a hundred nodes per training flight, and the session and every executor that scores hold all of them.
+    So it is fitted on a random sample of at most ``max_train_rows`` flights, for which it needs about 5 GB.
     """
 
     trees: int = 500
     sample_share: float = 0.7
     min_node_size: int = 5
-    max_depth: int = 8
-    split_candidates: int = 16
+    max_depth: int = 30
+    split_candidates: int = 64
+    max_train_rows: int = 200_000
     seed: int = 23
     inputs: Sequence[str] = MODEL_INPUTS
 
@@ -83,7 +94,7 @@ class WeightForest:
     settings: ForestSettings
     labels: LabelSummary
     encoder: Encoder
-    trees: RandomForestRegressionModel
+    groves: Sequence[RandomForestRegressionModel]
 
     @classmethod
     def fit(cls, train: DataFrame, settings: ForestSettings) -> WeightForest:
@@ -91,40 +102,45 @@ class WeightForest:
         labels = LabelSummary(*train.selectExpr("count(tow)", "avg(tow)", "min(tow)", "max(tow)").first())
         if not labels.count:
             raise ValueError("There are no labelled flights to train on.")
+        share = Fraction(min(settings.max_train_rows, labels.count), labels.count)
+        if share < 1:
+            train = train.where(train_condition(train, "flight_id", share, settings.seed + 1))
         encoder = Encoder.fit(train)
+        vectors = encoder.with_vector(train, settings.inputs, _VECTOR).select("flight_id", "tow", _VECTOR)
         # Spark draws the samples by row position, so the positions are made a function of the ids.
-        examples = (
-            encoder.with_vector(train, settings.inputs, _VECTOR)
-            .select("flight_id", "tow", _VECTOR)
-            .repartition(_partition_count(labels.count), "flight_id")
-            .sortWithinPartitions("flight_id")
-        )
-        learner = _Regressor(
-            featuresCol=_VECTOR,
-            labelCol="tow",
-            numTrees=settings.trees,
-            bootstrap=True,
-            subsamplingRate=settings.sample_share,
-            minInstancesPerNode=settings.min_node_size,
-            featureSubsetStrategy="sqrt",
-            maxDepth=settings.max_depth,
-            maxBins=settings.split_candidates,
-            seed=settings.seed,
-        )
-        return cls(settings, labels, encoder, learner.fit(examples))
-
-    def predict(self, features: DataFrame) -> DataFrame:
-        """Add ``prediction``, in kg. It is never null and stays within the range of the labels."""
-        # Walking the trees costs far more than a shuffle. Similar flights in a row take the same paths.
-        spread = features.repartition(shuffle_partitions(features.sparkSession), "flight_id")
-        arranged = spread.sortWithinPartitions("aircraft_type", "flown_distance")
-        scored = self.trees.transform(self.encoder.with_vector(arranged, self.settings.inputs, _VECTOR))
-        bounded = f"least(greatest(prediction, {literal(self.labels.lowest)}), {literal(self.labels.highest)})"
-        return derive(scored, {"prediction": bounded}).drop(_VECTOR)
+        dealt = store(vectors, "examples").repartition(partition_count(int(share * labels.count)), "flight_id")
+        examples = dealt.sortWithinPartitions("flight_id")
+
+        sizes = map(len, np.array_split(range(settings.trees), math.ceil(settings.trees / _TREES_PER_GROVE)))
+        seeds = np.random.SeedSequence(settings.seed).generate_state(settings.trees).tolist()
+        growers = [partial(_grow_grove, examples, settings, size, seed) for size, seed in zip(sizes, seeds)]
+        return cls(settings, labels, encoder, concurrently(train.sparkSession, *growers))
+
+    @property
+    def _grove_shares(self) -> list[float]:
+        return [grove.getNumTrees / self.settings.trees for grove in self.groves]
+
+    def predict(self, features: DataFrame, spread: bool = True) -> DataFrame:
+        """Add ``prediction``, in kg. It is never null and stays within the range of the labels.
+
+        Walking the trees costs far more than a shuffle, so the rows are first spread over all tasks, with similar
+        flights in a row, which take the same paths. Turn ``spread`` off for a small batch.
+        """
+        if spread:
+            dealt = features.repartition(shuffle_partitions(features.sparkSession), "flight_id")
+            features = dealt.sortWithinPartitions("aircraft_type", "flown_distance")
+        scored = self.encoder.with_vector(features, self.settings.inputs, _VECTOR)
+        votes = [f"_grove_{number}" for number in range(len(self.groves))]
+        for grove, vote in zip(self.groves, votes, strict=True):
+            scored = grove.transform(scored).withColumnRenamed("prediction", vote)
+        mean = " + ".join(f"{literal(share)} * {vote}" for share, vote in zip(self._grove_shares, votes, strict=True))
+        bounded = f"least(greatest({mean}, {literal(self.labels.lowest)}), {literal(self.labels.highest)})"
+        return derive(scored, {"prediction": bounded}).drop(_VECTOR, *votes)
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each input's share of the reduction in squared error, ranked from the largest."""
-        shares = zip(self.settings.inputs, self.trees.featureImportances.toArray().tolist(), strict=True)
+        by_grove = np.array([grove.featureImportances.toArray() for grove in self.groves])
+        shares = zip(self.settings.inputs, (self._grove_shares @ by_grove).tolist(), strict=True)
         names, importances = zip(*sorted(shares, key=lambda share: (-share[1], share[0])), strict=True)
         ranks = pa.array(range(1, len(names) + 1), pa.int32())
         ranking = pa.table({"feature_name": names, "importance": importances, "importance_rank": ranks})
@@ -132,7 +148,8 @@ class WeightForest:
 
     def save(self, folder: Folder) -> None:
         """Store the forest in a new folder."""
-        self.trees.save((folder / "trees").path)
+        saves = (partial(grove.save, (folder / f"grove-{number:04}").path) for number, grove in enumerate(self.groves))
+        concurrently(folder.spark, *saves)
         self.encoder.save(folder)
         folder.write_json("forest.json", {"settings": asdict(self.settings), "labels": asdict(self.labels)})
 
@@ -140,10 +157,28 @@ class WeightForest:
     def load(cls, folder: Folder) -> WeightForest:
         """What ``save`` stored."""
         stored = folder.read_json("forest.json")
-        trees = _Model.load((folder / "trees").path)
-        return cls(ForestSettings(**stored["settings"]), LabelSummary(**stored["labels"]), Encoder.load(folder), trees)
-
-
-def _partition_count(rows: int) -> int:
-    """It depends on the rows alone, so that the forest is the same on any cluster."""
-    return max(math.ceil(rows / _MAX_PARTITION_ROWS), min(_PREFERRED_PARTITIONS, math.ceil(rows / _MIN_PARTITION_ROWS)))
+        loads = (partial(_Model.load, (folder / name).path) for name in folder.find("grove-*"))
+        groves = concurrently(folder.spark, *loads)
+        return cls(ForestSettings(**stored["settings"]), LabelSummary(**stored["labels"]), Encoder.load(folder), groves)
+
+
+def partition_count(rows: int) -> int:
+    """The number of partitions on which each grove is grown."""
+    return math.ceil(rows / _ROWS_PER_PARTITION)
+
+
+def _grow_grove(examples: DataFrame, settings: ForestSettings, trees: int, seed: int) -> RandomForestRegressionModel:
+    learner = _Regressor(
+        featuresCol=_VECTOR,
+        labelCol="tow",
+        numTrees=trees,
+        bootstrap=True,
+        subsamplingRate=settings.sample_share,
+        minInstancesPerNode=settings.min_node_size,
+        featureSubsetStrategy="sqrt",
+        maxDepth=settings.max_depth,
+        maxBins=settings.split_candidates,
+        maxMemoryInMB=_STATISTICS_MB,
+        seed=seed,
+    )
+    return learner.fit(examples)

@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from skyheft.functions.categories import cross_code
 from skyheft.functions.sql import case, literal, quoted
 from skyheft.operators.columns import aggregate, lengthen, project
-from skyheft.operators.joins import broadcast_if_small
+from skyheft.operators.joins import Lookups
 from skyheft.operators.ranking import number_rows
 from skyheft.sources.files import Folder
 from skyheft.sources.outputs import read_parquet, write_parquet
-from skyheft.sources.scratch import checkpoint
 
 
 @dataclass(frozen=True)
@@ -30,8 +29,8 @@ class Rarity:
     share: float = 0.0
 
 
-def fit_common_values(table: DataFrame, rarities: Mapping[str, Rarity]) -> DataFrame:
-    """The values of text columns that are not rare, as (column_name, value)."""
+def fit_common_values(table: DataFrame, rarities: Mapping[str, Rarity]) -> Lookups:
+    """For each text column, a lookup of every ``value`` that is not rare."""
     values = lengthen(table, [], {name: quoted(name) for name in rarities}, "column_name", "value")
     counts = aggregate(values, ["column_name", "value"], {"rows": "count(*)"})
     totals = aggregate(counts, ["column_name"], {"total": "sum(rows)"})
@@ -40,10 +39,11 @@ def fit_common_values(table: DataFrame, rarities: Mapping[str, Rarity]) -> DataF
         for name, rarity in rarities.items()
     }
     # The totals have one row per column.
-    return counts.join(F.broadcast(totals), "column_name").where(case(is_common)).select("column_name", "value")
+    common = counts.join(F.broadcast(totals), "column_name").where(case(is_common)).select("column_name", "value")
+    return Lookups.compute(common, "column_name", list(rarities))
 
 
-def collapse_rare(table: DataFrame, common: DataFrame, columns: Iterable[str], label: str = "Other") -> DataFrame:
+def collapse_rare(table: DataFrame, common: Lookups, columns: Iterable[str], label: str = "Other") -> DataFrame:
     """Replace every value that is not among the common ones by the label. Null stays null."""
     joined, collapsed = table, {}
     for name in columns:
@@ -58,11 +58,11 @@ class Levels:
     """The distinct values of some columns, ranked from 1: text by code point and numbers by value.
 
     Attributes:
-        table: One row (column_name, text, number, rank) per level.
+        ranks: For each column, a lookup with one row (text, number, rank) per level.
         counts: The number of levels of each column.
     """
 
-    table: DataFrame
+    ranks: Lookups
     counts: Mapping[str, int]
 
     @classmethod
@@ -77,15 +77,15 @@ class Levels:
         )
         values = table.selectExpr(f"stack({len(names)}, {cells}) AS (column_name, text, number)")
         distinct = values.where("text IS NOT NULL OR number IS NOT NULL").distinct()
-        levels = checkpoint(number_rows(distinct, ["text", "number"], "rank", ["column_name"]))
-        counts = dict(levels.groupBy("column_name").count().collect())
-        return cls(broadcast_if_small(levels), {name: counts.get(name, 0) for name in names})
+        ranks = Lookups.compute(number_rows(distinct, ["text", "number"], "rank", ["column_name"]), "column_name", names)
+        counts = dict(ranks.table.groupBy("column_name").count().collect())
+        return cls(ranks, {name: counts.get(name, 0) for name in names})
 
     def with_codes(self, table: DataFrame) -> DataFrame:
         """Add ``<column>_code``: the value's rank, or 0 if it is null or was not seen."""
         joined, texts = table, _text_columns(table)
         for name in self.counts:
-            joined = _look_up(joined, self.table, name, "text" if name in texts else "number", {f"{name}_code": "rank"})
+            joined = _look_up(joined, self.ranks, name, "text" if name in texts else "number", {f"{name}_code": "rank"})
         codes = {f"{name}_code": f"coalesce({quoted(f'{name}_code')}, 0)" for name in self.counts}
         return project(joined, table.columns, codes)
 
@@ -95,20 +95,20 @@ class Levels:
 
     def save(self, folder: Folder) -> None:
         """Store the levels in a folder."""
-        write_parquet(self.table, folder / "levels")
+        write_parquet(self.ranks.table, folder / "levels")
         folder.write_json("level_counts.json", self.counts)
 
     @classmethod
     def load(cls, folder: Folder) -> Levels:
         """What ``save`` stored."""
-        return cls(broadcast_if_small(read_parquet(folder / "levels")), folder.read_json("level_counts.json"))
+        ranks = Lookups.measure(read_parquet(folder / "levels"), "column_name")
+        return cls(ranks, folder.read_json("level_counts.json"))
 
 
 def _text_columns(table: DataFrame) -> set[str]:
     return {name for name, data_type in table.dtypes if data_type == "string"}
 
 
-def _look_up(table: DataFrame, learned: DataFrame, column: str, value: str, added: Mapping[str, str]) -> DataFrame:
+def _look_up(table: DataFrame, learned: Lookups, column: str, value: str, added: Mapping[str, str]) -> DataFrame:
     """Add what was learned for a column's values; null for a value that is not listed."""
-    own = learned.where(f"column_name = {literal(column)}")
-    return table.join(project(own, [], {column: value, **added}), column, "left")
+    return table.join(project(learned[column], [], {column: value, **added}), column, "left")

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from skyheft.functions.sql import quoted
+from skyheft.functions.sql import literal, quoted
 from skyheft.session import max_broadcast_bytes
-from skyheft.sources.scratch import checkpoint
+from skyheft.sources.scratch import store
 
 _BYTES_PER_FIELD = 8
 
@@ -47,9 +48,47 @@ def broadcast_within_limit(table: DataFrame, measured_bytes: int) -> DataFrame:
     return F.broadcast(table) if measured_bytes <= max_broadcast_bytes(table.sparkSession) else table
 
 
+def _store_and_measure(table: DataFrame, conditions: Sequence[str]) -> tuple[DataFrame, list[int]]:
+    """Store a table, and take the size of the rows that meet each condition from that same pass."""
+    sizes, observation = [f"sum(if({condition}, {row_bytes(table)}, 0))" for condition in conditions], Observation()
+    stored = store(table.observe(observation, F.expr(f"array({', '.join(sizes)}) AS sizes")), "lookup")
+    return stored, [size or 0 for size in observation.get["sizes"]]
+
+
 def as_lookup(table: DataFrame) -> DataFrame:
     """Compute a derived lookup table once, so that every later pass sees the very same values."""
-    return broadcast_if_small(checkpoint(table))
+    stored, [size] = _store_and_measure(table, ["true"])
+    return broadcast_within_limit(stored, size)
+
+
+@dataclass(frozen=True)
+class Lookups:
+    """Several lookup tables that come from one pass, and are told apart by the column ``label``.
+
+    Each has its own measured size, so a large one does not cost the small ones their broadcast.
+    """
+
+    table: DataFrame
+    label: str
+    sizes: Mapping[str, int]
+
+    @classmethod
+    def compute(cls, table: DataFrame, label: str, names: Sequence[str]) -> Lookups:
+        """Compute the table once, and measure the lookups with these names."""
+        stored, sizes = _store_and_measure(table, [f"{quoted(label)} = {literal(name)}" for name in names])
+        return cls(stored, label, dict(zip(names, sizes, strict=True)))
+
+    @classmethod
+    def measure(cls, stored: DataFrame, label: str) -> Lookups:
+        """The lookups of a table that is stored already."""
+        return cls(stored, label, dict(stored.groupBy(label).agg(F.expr(f"sum({row_bytes(stored)})")).collect()))
+
+    def is_small(self, name: str) -> bool:
+        """Whether a lookup may be broadcast."""
+        return self.sizes.get(name, 0) <= max_broadcast_bytes(self.table.sparkSession)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return broadcast_within_limit(self.table.where(F.col(self.label) == name), self.sizes.get(name, 0))
 
 
 def join_groups(

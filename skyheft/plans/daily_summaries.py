@@ -15,7 +15,7 @@ from skyheft.functions.text import parse_date
 from skyheft.operators.columns import aggregate, stack
 from skyheft.sources.files import Folder
 from skyheft.sources.outputs import DailyOutput, Output
-from skyheft.sources.points import distinct_days, list_days, read_points
+from skyheft.sources.points import day_fingerprints, distinct_days, list_days, read_points
 from skyheft.sources.summary_files import SummaryArchive
 from skyheft.trajectories.summary import FLIGHT_PER_FILE, MEASURE_NAMES, MEASURE_TYPES, summarize_trajectories
 
@@ -46,6 +46,15 @@ def summarize_pending_days(
     return pending
 
 
+def summarize_changed_days(points: Folder, output: Folder, days_per_batch: int = DAYS_PER_BATCH) -> dict[date, str]:
+    """Summarise the days whose files are new or have changed. Returns the fingerprint of every day with input."""
+    stored, fingerprints = daily_output(output), day_fingerprints(points)
+    stale = sorted(day for day, _ in fingerprints.items() - stored.origins().items())
+    for days in batched(stale, days_per_batch):
+        stored.replace_days(summarize_trajectories(read_points(points, days), FLIGHT_PER_FILE), days, fingerprints)
+    return fingerprints
+
+
 def listed_days(listing: DataFrame, folder_name: str = "summaries") -> list[date]:
     """The days for which a file listing has exactly the path ``<folder_name>/YYYY-MM-DD.csv``."""
     prefix = f"{folder_name}/"

@@ -27,9 +27,9 @@ _RESIDUAL_COLUMNS = ("flight_id", "flight_date", "flown_distance", "tow", "predi
 
 
 def diagnose_model(model: SavedModel, output: Folder, reports: Iterable[str] = REPORTS) -> dict[str, DataFrame]:
-    """Score the held-out flights; store their residuals and the named reports on them."""
+    """Score the held-out flights; store and return their ``residuals`` and the named reports on them."""
     scored = with_interactions(model.forest.predict(model.holdout()), ["interaction_aircraft_type_cluster_airline"])
     residuals = evaluation.with_residuals(scored).select(*_RESIDUAL_COLUMNS, *evaluation.ALL_SLICES)
     with Output(output).new_revision() as revision:
         stored = write_parquet(residuals, revision / "residuals")
-        return {name: write_parquet(REPORTS[name](stored), revision / name) for name in reports}
+        return {"residuals": stored} | {name: write_parquet(REPORTS[name](stored), revision / name) for name in reports}

@@ -1,4 +1,8 @@
-"""A stored table of whole-flight summaries that follows new deliveries."""
+"""A stored table of whole-flight summaries that follows new deliveries.
+
+Beside it lie the sightings: how many reports each flight has in each daily file. They tell a later
+delivery which earlier files it needs, so that it never searches the whole history.
+"""
 
 from __future__ import annotations
 
@@ -8,22 +12,26 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyheft.operators.joins import broadcast_if_small
+from skyheft.operators.joins import as_lookup
 from skyheft.sources.files import Folder
-from skyheft.sources.keyed_table import KeyedTable
+from skyheft.sources.keyed_table import BY_FLIGHT, KeyedTable
 from skyheft.sources.points import distinct_days
-from skyheft.sources.scratch import checkpoint
-from skyheft.trajectories.summary import MIN_POINTS, WHOLE_FLIGHT, summarize_trajectories
+from skyheft.trajectories.summary import FLIGHT_PER_FILE, MIN_POINTS, WHOLE_FLIGHT, summarize_trajectories
 
 
 def summary_table(folder: Folder) -> KeyedTable:
     """The stored whole-flight summaries in a folder."""
-    return KeyedTable(folder, WHOLE_FLIGHT)
+    return KeyedTable(folder, WHOLE_FLIGHT, BY_FLIGHT)
+
+
+def _sightings(folder: Folder) -> KeyedTable:
+    return KeyedTable(folder / "sightings", FLIGHT_PER_FILE, BY_FLIGHT)
 
 
 def store_flight_summaries(points: DataFrame, output: Folder) -> None:
-    """Summarise every flight across all its daily files."""
-    summary_table(output).upsert(summarize_trajectories(points))
+    """Summarise every flight across all its daily files. Flights stored earlier that have no reports now are gone."""
+    counts = _sightings(output).replace(points.groupBy(*FLIGHT_PER_FILE).count())
+    summary_table(output).replace(summarize_trajectories(points, counts=counts))
 
 
 def refresh_flight_summaries(points: DataFrame, output: Folder, new_days: Collection[date]) -> DataFrame:
@@ -33,17 +41,17 @@ def refresh_flight_summaries(points: DataFrame, output: Folder, new_days: Collec
     recomputed from all of its reports. Returns the changed flights with ``change_kind``: 'updated'
     if the earlier files alone gave the flight a summary, and otherwise 'inserted'.
     """
-    is_new = F.col("source_date").isin(list(new_days))
-    delivery, history = points.where(is_new), points.where(~is_new)
+    is_new, sightings = F.col("source_date").isin(list(new_days)), _sightings(output)
+    delivery = points.where(is_new)
+    delivered = sightings.upsert((delivery if sightings.exists() else points).groupBy(*FLIGHT_PER_FILE).count())
+    delivered = delivered.where(is_new)
 
-    # Few flights of a delivery have earlier reports. Finding them from the keys alone gives a small
-    # lookup, with which their reports are picked out of the history where they lie.
-    sightings = history.groupBy("flight_id", "source_date").count()
-    continued = checkpoint(sightings.join(delivery.select("flight_id").distinct(), "flight_id", "left_semi"))
-    files = history.where(F.col("source_date").isin(distinct_days(continued)))
-    earlier = checkpoint(files.join(broadcast_if_small(continued), ["flight_id", "source_date"], "left_semi"))
+    # Few flights of a delivery have earlier reports, so these are picked out of the history where they lie.
+    continued = as_lookup(sightings.read(delivered.select("flight_id")).where(~is_new))
+    files = points.where(F.col("source_date").isin(distinct_days(continued)))
+    reports = delivery.unionByName(files.join(continued, list(FLIGHT_PER_FILE), "left_semi"))
 
-    changed = summary_table(output).upsert(summarize_trajectories(delivery.unionByName(earlier)))
+    changed = summary_table(output).upsert(summarize_trajectories(reports, counts=delivered.unionByName(continued)))
     before = continued.groupBy("flight_id").agg(F.sum("count").alias("reports"))
     kind = f"if(reports >= {MIN_POINTS}, 'updated', 'inserted') AS change_kind"
     return changed.join(before, "flight_id", "left").selectExpr("flight_id", kind)

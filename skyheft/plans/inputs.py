@@ -9,11 +9,14 @@ from skyheft.features.summaries import stack_summaries
 from skyheft.sources import schemas
 from skyheft.sources.files import Folder
 from skyheft.sources.points import read_points
-from skyheft.sources.scratch import checkpoint
+from skyheft.sources.scratch import store
 from skyheft.sources.summary_files import SummaryArchive, read_summary_lines
 from skyheft.sources.tables import read_table
 from skyheft.trajectories.summary import FLIGHT_PER_FILE, MEASURE_NAMES, summarize_trajectories
 
+LOOKUPS = ("aircraft_specs", "aircraft_clusters", "airports")
+_FORMS = ("", ".parquet", ".csv")
+
 
 class Inputs:
     """A data folder.
@@ -55,8 +58,13 @@ class Inputs:
 
     def lookups(self) -> list[DataFrame]:
         """The aircraft specifications, the aircraft clusters and the airports."""
-        return [self.table(name) for name in ("aircraft_specs", "aircraft_clusters", "airports")]
+        return [self.table(name) for name in LOOKUPS]
+
+    def fingerprint(self, *tables: str) -> str:
+        """A text that changes whenever a file of one of the tables does, in whichever form the folder holds it."""
+        paths = self.folder.find("{" + ",".join(f"{name}{form}" for name in tables for form in _FORMS) + "}")
+        return " ".join(f"{path}:{digest}" for path in paths for digest in (self.folder / path).fingerprints().values())
 
     def side_tables(self, computed: DataFrame | None = None) -> SideTables:
         """What flights are joined with. Pass the stored daily summaries to spare reading the reports."""
-        return SideTables(checkpoint(self.daily_summaries(computed)), *self.lookups())
+        return SideTables(store(self.daily_summaries(computed), "summaries"), *self.lookups())

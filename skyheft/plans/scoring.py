@@ -7,10 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from skyheft.features.derived import AIRPORT_TRAFFIC
 from skyheft.features.preparation import SideTables
 from skyheft.plans.training import SavedModel
 from skyheft.sources.files import Folder
 from skyheft.sources.outputs import CSV_OPTIONS, Output
+from skyheft.sources.scratch import store
 
 logger = logging.getLogger(__name__)
 
@@ -43,18 +45,36 @@ class EstimatesFile:
         return reader.csv(self.output.current().path)
 
 
-def estimate_from_features(model: SavedModel, features: DataFrame) -> DataFrame:
+def estimate_from_features(model: SavedModel, features: DataFrame, spread: bool = True) -> DataFrame:
     """flight_id and estimated tow of the unlabelled rows of a feature table."""
-    return model.forest.predict(features.where("tow IS NULL")).selectExpr("flight_id", "prediction AS tow")
+    return model.forest.predict(features.where("tow IS NULL"), spread).selectExpr("flight_id", "prediction AS tow")
 
 
-def estimate_weights(model: SavedModel, flights: DataFrame, tables: SideTables) -> DataFrame:
-    """The same for a batch or stream of flight records, with the statistics saved in training."""
-    return estimate_from_features(model, model.statistics.apply(flights, tables))
+def estimate_weights(model: SavedModel, flights: DataFrame, tables: SideTables, spread: bool = True) -> DataFrame:
+    """The same for flight records, with the statistics saved in training."""
+    return estimate_from_features(model, model.statistics.apply(flights, tables), spread)
 
 
 def score_flights(
-    flights: DataFrame, tables: SideTables, models: Folder, target: EstimatesFile, single_part: bool = False
+    flights: DataFrame,
+    tables: SideTables,
+    models: Folder,
+    target: EstimatesFile,
+    single_part: bool = False,
+    count_new_traffic: bool = False,
 ) -> DataFrame:
-    """Load the target's model version and write its estimates for all unlabelled flights."""
-    return target.write(estimate_weights(SavedModel(models, target.version), flights, tables), single_part)
+    """Load the target's model version and write its estimates for all unlabelled flights. Nothing is refitted.
+
+    The model knows the airport traffic only of the days that it was trained with. ``count_new_traffic`` counts
+    that of other days over ``flights``, which should then hold all flights of those days. Without it, the
+    flights that lack a count are reported. Returns the estimates with the traffic that the model saw.
+    """
+    model = SavedModel(models, target.version)
+    statistics = model.statistics.with_traffic_of(flights) if count_new_traffic else model.statistics
+    predicted = model.forest.predict(statistics.apply(flights.where("tow IS NULL"), tables))
+    columns = ["flight_id", "flight_date", "adep", "ades", *AIRPORT_TRAFFIC.features, "prediction AS tow"]
+    scored = store(predicted.selectExpr(*columns), "estimates")
+    target.write(scored.select("flight_id", "tow"), single_part)
+    if lacking := scored.where("departure_traffic IS NULL OR arrival_traffic IS NULL").count():
+        logger.warning("%d flights were scored without traffic counts; --count-new-traffic would count them", lacking)
+    return scored

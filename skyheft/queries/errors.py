@@ -14,7 +14,7 @@ from skyheft.features.preparation import FLIGHT_NUMBERS
 from skyheft.features.routes import with_direct_routes
 from skyheft.modelling import baselines, evaluation
 from skyheft.plans.inputs import Inputs
-from skyheft.sources.scratch import checkpoint
+from skyheft.sources.scratch import store
 from skyheft.sources.tables import read_table
 
 
@@ -44,7 +44,7 @@ def error_by_flight_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors by buckets of flown distance, direct route length, duration and velocity."""
     inputs = Inputs(spark, data_dir)
     flights = inputs.table("flights").select("flight_id", "adep", "ades", "aircraft_type", *FLIGHT_NUMBERS, "tow")
-    routes = checkpoint(with_direct_routes(flights, inputs.table("airports"), inputs.points()))
+    routes = store(with_direct_routes(flights, inputs.table("airports"), inputs.points()))
     bucketed = (derived.NUMERIC | derived.LENGTH_BUCKETS | derived.ROUTE).add_to(routes)
     return evaluation.error_by_slice(baselines.line_residuals(bucketed), evaluation.LENGTH_SLICES)
 

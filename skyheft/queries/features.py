@@ -20,7 +20,7 @@ from skyheft.operators.joins import as_lookup
 from skyheft.operators.quantiles import approximate_quantiles
 from skyheft.plans.feature_tables import store_feature_table
 from skyheft.plans.inputs import Inputs
-from skyheft.sources.scratch import checkpoint, scratch_folder
+from skyheft.sources.scratch import scratch_folder, store
 from skyheft.sources.tables import read_table
 
 
@@ -153,7 +153,7 @@ def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_input_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of every numeric model input, as the model sees it after repairing and filling."""
     inputs = Inputs(spark, data_dir)
-    numbers = checkpoint(build_features(inputs.table("flights"), inputs.side_tables()).rows.selectExpr(*NUMERIC_INPUTS))
+    numbers = store(build_features(inputs.table("flights"), inputs.side_tables()).rows.selectExpr(*NUMERIC_INPUTS))
     bins = histograms(numbers, {name: name for name in NUMERIC_INPUTS}, "flight_count")
     return bins.withColumnRenamed("name", "feature_name")
 

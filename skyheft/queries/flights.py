@@ -11,11 +11,10 @@ from skyheft.features.weight_lines import fit_weight_lines_on_complete_flights
 from skyheft.modelling import aircraft_types
 from skyheft.operators.binning import histograms
 from skyheft.operators.categories import collapse_rare, fit_common_values
-from skyheft.operators.joins import as_lookup
 from skyheft.plans.feature_tables import store_prepared_flights
 from skyheft.plans.input_tables import store_flight_list, store_type_clusters
 from skyheft.plans.inputs import Inputs
-from skyheft.sources.scratch import checkpoint, scratch_folder
+from skyheft.sources.scratch import scratch_folder, store
 from skyheft.sources.tables import read_table
 
 
@@ -47,7 +46,7 @@ def route_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     flights = inputs.table("flights").select("flight_id", "adep", "ades", "flown_distance")
     routed = routes.with_direct_routes(flights, inputs.table("airports"), inputs.points()).drop("adep", "ades")
-    return derived.ROUTE.add_to(checkpoint(routed)).drop("flown_distance")
+    return derived.ROUTE.add_to(store(routed)).drop("flown_distance")
 
 
 def top_detours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +71,7 @@ def impute_flight_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def collapse_rare_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight's codes, with rare airlines, types, airports and countries relabelled."""
     flights = read_table(spark, data_dir, "flights").select("flight_id", *preparation.RARITIES)
-    common = as_lookup(fit_common_values(flights, preparation.RARITIES))
+    common = fit_common_values(flights, preparation.RARITIES)
     return derived.CODES.add_to(collapse_rare(flights, common, preparation.RARITIES, preparation.RARE))
 
 

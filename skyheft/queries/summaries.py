@@ -10,7 +10,7 @@ from skyheft.plans import daily_summaries, flight_summaries
 from skyheft.plans.inputs import Inputs
 from skyheft.sources.outputs import Output
 from skyheft.sources.points import list_days, read_points
-from skyheft.sources.scratch import checkpoint, scratch_folder
+from skyheft.sources.scratch import scratch_folder, store
 from skyheft.sources.summary_files import SummaryArchive
 from skyheft.sources.tables import read_raw_table
 from skyheft.trajectories.summary import FLIGHT_PER_FILE, MEASURE_NAMES
@@ -105,7 +105,7 @@ def combine_daily_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_summary_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archived summaries with infinite values and negative altitudes replaced by medians."""
-    summaries = checkpoint(_archive(spark, data_dir).table(FEATURE_MEASURES))
+    summaries = store(_archive(spark, data_dir).table(FEATURE_MEASURES))
     repaired = SummaryRepairs.fit(summaries).apply(summaries)
     stored = Output(scratch_folder(spark, "repaired-summaries")).replace(repaired)
     return stored.select(

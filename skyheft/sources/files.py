@@ -7,6 +7,7 @@ import re
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 DAY_GLOB = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 
@@ -24,6 +25,11 @@ class Folder:
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
     @property
     def glob(self) -> str:
         """A glob pattern that matches just this path."""
@@ -54,6 +60,18 @@ class Folder:
         paths = (status.getPath().toString() for status in system.globStatus(location) or [])
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
+    def fingerprints(self, part: str = "()") -> dict[str, str]:
+        """Digests of the paths, sizes and modification times of all visible files below this path.
+
+        There is one for each value that the group in the regular expression ``part`` takes in their paths.
+        Spark lists the files and reads none of them.
+        """
+        if self.is_empty():
+            return {}
+        files = self.spark.read.load(self.glob, format="binaryFile", recursiveFileLookup=True)
+        digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+        return dict(files.groupBy(F.regexp_extract("path", part, 1)).agg(digest).collect())
+
     def write_text(self, name: str, text: str) -> None:
         """Create a small file. It is an error if the file exists."""
         system, location = self._locate(f"{self.path}/{name}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,58 +11,97 @@ from pyspark.sql.types import StructType
 from skyheft.operators.joins import join_groups
 from skyheft.operators.ranking import top_rows
 from skyheft.sources.files import Folder
-from skyheft.sources.outputs import Output, write_parquet
-from skyheft.sources.scratch import checkpoint
+from skyheft.sources.outputs import Output
+from skyheft.sources.scratch import store
 
-_SNAPSHOT = "_SNAPSHOT"
+# Flight ids are handed out in the order of time, so a delivery touches only a few of these blocks.
+BY_FLIGHT = "int(pmod(flight_id DIV 65536, 1024))"
+
+_BLOCK = "key_block"
+_CONTENTS = "_CONTENTS"
+
+Revisions = Mapping[str, list[str]]
 
 
 class KeyedTable:
-    """A table with one row per key.
+    """A table with one row per key, partitioned into blocks by a formula over its keys.
 
     An upsert stores only the changed rows, as a new revision, and reading takes each key's newest
     row. Repeating an upsert therefore changes nothing, which makes it a safe sink for a stream that
-    replays a batch. Once ``max_revisions`` have piled up, the next upsert stores the whole table,
-    and reading starts from there.
+    replays a batch. Once ``max_revisions`` have piled up in a block, the next upsert that touches
+    the block stores it whole. Blocks that an upsert does not touch are neither read nor written.
     """
 
-    def __init__(self, folder: Folder, keys: Sequence[str], max_revisions: int = 32) -> None:
+    def __init__(self, folder: Folder, keys: Sequence[str], block: str | None = None, max_revisions: int = 32) -> None:
         self.folder = folder
         self.keys = keys
+        self.block = block
         self.max_revisions = max_revisions
 
-    def _live_revisions(self) -> list[Folder]:
-        revisions = Output(self.folder).revisions()
-        snapshots = (index for index in reversed(range(len(revisions))) if revisions[index].holds(_SNAPSHOT))
-        return revisions[next(snapshots, 0) :]
-
     def exists(self) -> bool:
         """Whether anything has been stored."""
         return bool(Output(self.folder).revisions())
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match a row of ``matching`` in its (key) columns."""
-        paths = [revision.path for revision in self._live_revisions()]
-        if not paths:
-            raise FileNotFoundError(f"No table in {self.folder.path}")
-        rows = self.folder.spark.read.option("basePath", self.folder.path).parquet(*paths)
-        if matching is not None:
-            rows = join_groups(rows, matching, matching.columns, "left_semi")
-        if len(paths) > 1:
-            rows = top_rows(rows, [F.desc("revision")], 1, "_age", self.keys)
-        return rows.drop("revision", "_age")
+        """The current rows, or only those that match a row of ``matching`` in its columns.
+
+        These must be keys, and include those that decide the block. Only the matching blocks are read.
+        """
+        contents = Output(self.folder).current().read_json(_CONTENTS)
+        blocks = contents["blocks"] if matching is None else self._touched(contents["blocks"], matching)
+        return self._read_blocks(blocks, StructType.fromJson(contents["schema"]), matching)
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The current rows; none if nothing has been stored yet."""
         return self.read() if self.exists() else self.folder.spark.createDataFrame([], schema)
 
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make rows with distinct keys the whole table. Returns them as stored."""
+        return self._write(rows, kept={})
+
     def upsert(self, changes: DataFrame) -> DataFrame:
-        """Insert rows with distinct keys, replacing stored ones with the same key. Returns them as computed."""
+        """Insert rows with distinct keys, replacing stored ones with the same key. Returns them as stored."""
+        blocks = Output(self.folder).current().read_json(_CONTENTS)["blocks"] if self.exists() else {}
+        full = {block: revisions for block, revisions in blocks.items() if len(revisions) >= self.max_revisions}
+        if not full:
+            return self._write(changes, blocks)
+        changes = store(changes, "changes")
+        due = self._touched(full, changes)
+        unchanged = join_groups(self._read_blocks(due, changes.schema), changes.select(*self.keys), self.keys, "anti")
+        self._write(unchanged.unionByName(changes), {block: blocks[block] for block in blocks.keys() - due.keys()})
+        return changes
+
+    def _touched(self, blocks: Revisions, rows: DataFrame) -> Revisions:
+        names = {f"{_BLOCK}={block}" for (block,) in rows.selectExpr(self.block or "0").distinct().collect()}
+        return {block: revisions for block, revisions in blocks.items() if block in names}
+
+    def _read_blocks(self, blocks: Revisions, schema: StructType, matching: DataFrame | None = None) -> DataFrame:
+        paths = [(self.folder / revision / block).path for block, revisions in blocks.items() for revision in revisions]
+        if not paths:
+            return self.folder.spark.createDataFrame([], schema)
+        rows = self.folder.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
+        if matching is not None:
+            rows = join_groups(rows, matching, matching.columns, "left_semi")
+        if max(map(len, blocks.values())) > 1:
+            rows = top_rows(rows, [F.desc("revision")], 1, "_age", self.keys)
+        return rows.drop("revision", _BLOCK, "_age")
+
+    def _write(self, rows: DataFrame, kept: Revisions) -> DataFrame:
+        """Store a revision, with the list of the revisions that make up each block from now on."""
+        dealt = rows.withColumn(_BLOCK, F.expr(self.block or "0"))
         with Output(self.folder).new_revision() as revision:
-            if len(self._live_revisions()) < self.max_revisions:
-                return write_parquet(changes, revision)
-            changes = checkpoint(changes)
-            untouched = join_groups(self.read(), changes.select(*self.keys), self.keys, "left_anti")
-            write_parquet(untouched.unionByName(changes), revision)
-            revision.write_text(_SNAPSHOT, "")
-            return changes
+            (dealt.hint("rebalance", _BLOCK) if self.block else dealt).write.partitionBy(_BLOCK).parquet(revision.path)
+            written = {block: [revision.name] for block in revision.find(f"{_BLOCK}=*")}
+            blocks = {block: kept.get(block, []) + written.get(block, []) for block in sorted({*kept, *written})}
+            layout = {"keys": self.keys, "block": self.block, "schema": rows.schema.jsonValue()}
+            revision.write_json(_CONTENTS, layout | {"blocks": blocks})
+        return self._read_blocks(written, rows.schema)
+
+
+def open_keyed_table(folder: Folder) -> KeyedTable | None:
+    """The table in a folder, with the keys that it was stored under. None if the folder holds something else."""
+    revisions = Output(folder).revisions()
+    if not revisions or not revisions[-1].holds(_CONTENTS):
+        return None
+    contents = revisions[-1].read_json(_CONTENTS)
+    return KeyedTable(folder, contents["keys"], contents["block"])

@@ -8,6 +8,7 @@ writer at a time. Superseded revisions are left to the storage's retention rules
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from skyheft.sources.files import Folder
 from skyheft.sources.schemas import ddl
 
+logger = logging.getLogger(__name__)
+
 COMPLETE = "_COMPLETE"
 
 # How CSV outputs are written and read: a header line, NA for null, and quotes doubled inside quotes.
@@ -84,6 +87,7 @@ class Output:
         revision = self.folder / f"revision={_next_revision(self.folder.find('revision=*'))}"
         yield revision
         revision.write_text(COMPLETE, "")
+        logger.info("Wrote %s", revision.path)
 
     def replace(self, table: DataFrame) -> DataFrame:
         """Make the table the current output, as Parquet, and return it as stored."""
@@ -115,8 +119,16 @@ class DailyOutput:
         markers = sorted(self.folder.find(f"source_date=*/revision=*/{COMPLETE}"), key=_revision_number)
         return {date.fromisoformat(re.split("[=/]", path)[1]): _revision_number(path) for path in markers}
 
-    def replace_days(self, table: DataFrame, days: Iterable[date]) -> None:
+    def origins(self) -> dict[date, str]:
+        """What each finished day was made from, as far as ``replace_days`` was told."""
+        finished = self.finished_days()
+        with ThreadPoolExecutor(_MARKER_THREADS) as pool:
+            notes = pool.map(lambda day: self._day_folder(day, finished[day]).read_text(COMPLETE), finished)
+            return dict(zip(finished, notes, strict=True))
+
+    def replace_days(self, table: DataFrame, days: Iterable[date], origins: Mapping[date, str] | None = None) -> None:
         """Make the table the current output of these days. A day without rows becomes empty."""
+        notes = {day: origins[day] if origins else "" for day in days}
         # The number is claimed first. Spark may publish what a killed run left behind along with this
         # run's files, and those leftovers must not share its revision.
         revision = _next_revision(self.folder.find("_claimed/revision=*"))
@@ -128,7 +140,8 @@ class DailyOutput:
             .parquet(self.folder.path, mode="append")
         )
         with ThreadPoolExecutor(_MARKER_THREADS) as pool:
-            list(pool.map(lambda day: self._day_folder(day, revision).write_text(COMPLETE, ""), set(days)))
+            list(pool.map(lambda day: self._day_folder(day, revision).write_text(COMPLETE, notes[day]), notes))
+        logger.info("Wrote %d days to %s/source_date=*/revision=%d", len(notes), self.folder.path, revision)
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The current rows of the given finished days, or of all."""

@@ -50,6 +50,14 @@ def list_days(folder: Folder) -> list[date]:
     return _days_in_names(folder) or distinct_days(read_points(folder))
 
 
+def day_fingerprints(folder: Folder) -> dict[date, str]:
+    """For each day that has input, a digest that changes whenever a file with its reports does."""
+    if not is_stored_by_day(folder):
+        return dict.fromkeys(list_days(folder), folder.fingerprints().get("", ""))
+    by_name = folder.fingerprints(rf".*/((?:source_date={DAY_GLOB})|(?:{DAY_GLOB}\.parquet))(?:/|$)")
+    return dict.fromkeys(list_days(folder), "") | {_day_of(name): digest for name, digest in by_name.items() if name}
+
+
 def is_stored_by_day(folder: Folder) -> bool:
     """Whether each day has files of its own."""
     return bool(_days_in_names(folder))

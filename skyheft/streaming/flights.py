@@ -12,11 +12,14 @@ from skyheft.operators.joins import as_lookup
 from skyheft.plans.scoring import ESTIMATES_SCHEMA, estimate_weights
 from skyheft.plans.training import SavedModel
 from skyheft.sources.files import Folder
-from skyheft.sources.keyed_table import KeyedTable
+from skyheft.sources.keyed_table import BY_FLIGHT, KeyedTable
 from skyheft.sources.schemas import FLIGHTS
 from skyheft.sources.tables import stream_table
 from skyheft.streaming.runner import CATCH_UP, Pace, run_stream, upsert_changes
 
+# Up to this many flights are scored where they are, since a shuffle would take longer than the scoring.
+_SMALL_BATCH = 2000
+
 
 def watch_airport_traffic(flights: Folder, output: Folder, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep departures and arrivals per airport and flight date, and return the stored table."""
@@ -35,13 +38,13 @@ def watch_unlabelled_flights(
 
     Nothing is refitted, so a flight gets the same estimate as in a batch.
     """
-    estimates = KeyedTable(output, ["flight_id"])
+    estimates = KeyedTable(output, ["flight_id"], BY_FLIGHT)
 
     def score(batch: DataFrame, _batch_id: int) -> None:
         # Picking the batch's summaries first spares a shuffle of all summaries for every batch.
         arrived = as_lookup(batch.select("flight_id"))
         own = replace(tables, summaries=tables.summaries.join(arrived, "flight_id", "left_semi"))
-        estimates.upsert(estimate_weights(model, batch, own))
+        estimates.upsert(estimate_weights(model, batch, own, spread=arrived.count() > _SMALL_BATCH))
 
     unlabelled = stream_table(flights, FLIGHTS, pace.files_per_batch).where("tow IS NULL")
     run_stream(unlabelled.writeStream.foreachBatch(score), output, pace)

@@ -19,7 +19,7 @@ from skyheft.functions.calendar import MICROS_PER_DAY
 from skyheft.operators.columns import derive
 from skyheft.operators.joins import as_lookup
 from skyheft.sources.files import Folder
-from skyheft.sources.keyed_table import KeyedTable
+from skyheft.sources.keyed_table import BY_FLIGHT, KeyedTable
 from skyheft.sources.points import distinct_days, read_points
 from skyheft.streaming.runner import CATCH_UP, Pace, for_arriving_days
 from skyheft.trajectories.measures import MeasureSet
@@ -45,8 +45,9 @@ _PIECE = MeasureSet(
 
 def watch_stage_times(points: Folder, output: Folder, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep seconds and percentage per flight and climb stage, and return the stored table."""
-    times = KeyedTable(output / "stage_times", ["flight_id", "climb_stage"])
-    for_arriving_days(points, output, pace, partial(_revise, points, KeyedTable(output / "pieces", _PIECE_KEYS), times))
+    times = KeyedTable(output / "stage_times", ["flight_id", "climb_stage"], BY_FLIGHT)
+    pieces = KeyedTable(output / "pieces", _PIECE_KEYS, BY_FLIGHT)
+    for_arriving_days(points, output, pace, partial(_revise, points, pieces, times))
     return times.read_or_empty(_SCHEMA)
 
 
@@ -54,7 +55,7 @@ def _revise(points: Folder, pieces: KeyedTable, times: KeyedTable, days: list[da
     """Recompute the pieces that these days' files touch, reading only the earlier files that share them."""
     reports = _read_with_day(points, days)
     if pieces.exists():
-        extended = pieces.read(reports.select(*_PIECE_KEYS).distinct())
+        extended = pieces.read(as_lookup(reports.select(*_PIECE_KEYS).distinct()))
         extended = as_lookup(extended.select(*_PIECE_KEYS, "first_file", "last_file"))
         files = distinct_days(extended.selectExpr("explode(sequence(first_file, last_file)) AS source_date"))
         if earlier_days := set(files) - set(days):

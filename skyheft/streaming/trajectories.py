@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from skyheft.operators.columns import aggregate, null_non_finite
 from skyheft.plans.daily_summaries import daily_output, summarize_days
 from skyheft.sources.files import Folder
-from skyheft.sources.keyed_table import KeyedTable
+from skyheft.sources.keyed_table import BY_FLIGHT, KeyedTable
 from skyheft.sources.points import stream_points
 from skyheft.streaming.runner import CATCH_UP, Pace, for_arriving_days, upsert_changes
 from skyheft.trajectories import measures
@@ -35,4 +35,4 @@ def watch_flight_totals(points: Folder, output: Folder, pace: Pace = CATCH_UP) -
     """Keep one row of running totals per flight, and return the stored table."""
     arriving = classify_points(stream_points(points, pace.files_per_batch))
     totals = null_non_finite(aggregate(arriving, WHOLE_FLIGHT, RUNNING_TOTALS.aggregates))
-    return upsert_changes(totals, KeyedTable(output, WHOLE_FLIGHT), pace)
+    return upsert_changes(totals, KeyedTable(output, WHOLE_FLIGHT, BY_FLIGHT), pace)
