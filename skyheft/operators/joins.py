@@ -14,12 +14,13 @@ from skyheft.session import max_broadcast_bytes
 from skyheft.sources.scratch import store
 
 _BYTES_PER_FIELD = 8
+_BYTES_PER_ENTRY = 32
 
 
 def row_bytes(table: DataFrame) -> str:
-    """SQL for the size of one of the table's rows in memory."""
+    """SQL for the size of one of the table's rows as an entry of a hash table."""
     fields = [_value_bytes(quoted(field.name), field.dataType) for field in table.schema]
-    return " + ".join([f"{_BYTES_PER_FIELD}L", *fields])
+    return " + ".join([f"{_BYTES_PER_ENTRY}L", *fields])
 
 
 def _value_bytes(value: str, kind: DataType) -> str:
