@@ -35,13 +35,18 @@ def _value_bytes(value: str, kind: DataType) -> str:
     return " + ".join(parts)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a stored table against the limit for broadcasts."""
+    return (table.selectExpr(f"sum({row_bytes(table)})").first()[0] or 0) <= max_broadcast_bytes(table.sparkSession)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Measure a stored table, and mark it for broadcast if it is within the limit.
 
     A larger table is returned unmarked. Spark then joins it by shuffle, and adaptive execution
     splits the partitions of hot keys.
     """
-    return broadcast_within_limit(table, table.selectExpr(f"sum({row_bytes(table)})").first()[0] or 0)
+    return F.broadcast(table) if fits_broadcast(table) else table
 
 
 def broadcast_within_limit(table: DataFrame, measured_bytes: int) -> DataFrame:
