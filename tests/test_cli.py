@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 from skyheft.cli import main
+from skyheft.sources.outputs import Output
 from skyheft.sources.schemas import FLIGHTS
 from skyheft.sources.tables import read_table
 from tests.odd_data import DAYS, csv_line, deliver_days
@@ -48,3 +49,22 @@ def test_loaded_lists_become_the_flight_table_of_a_data_folder(spark, tmp_path,
 def test_a_query_can_be_saved(odd_dir, tmp_path):
     main(["query", "type_weight_lines", odd_dir, "--save", str(tmp_path)])
     assert "slope" in pd.read_parquet(tmp_path / "revision=1").columns
+
+
+def test_commands_name_what_they_wrote_and_an_export_is_a_plain_table(tmp_path, caplog):
+    deliver_days(tmp_path / "points", DAYS[:2])
+    for days in ([], ["--days", str(DAYS[1])]):
+        main(["summarize-flights", f"{tmp_path}/points", f"{tmp_path}/flights", *days])
+    assert f"Wrote {tmp_path}/flights/revision=2" in caplog.text
+
+    main(["export", f"{tmp_path}/flights", f"{tmp_path}/plain"])
+    exported = pd.read_parquet(tmp_path / "plain")
+    assert exported.flight_id.is_unique and len(exported.columns) == 100
+
+
+def test_a_csv_output_is_exported_as_it_is(folder, tmp_path):
+    for name in ("old", 'with "quotes", and\nlines'):
+        Output(folder / "names").replace_with_csv(folder.spark.createDataFrame([(1, name), (2, None)], ["id", "name"]))
+    main(["export", f"{tmp_path}/names", f"{tmp_path}/plain.csv"])
+    exported = pd.concat(map(pd.read_csv, tmp_path.glob("plain.csv/*.csv"))).sort_values("id").fillna("null")
+    assert exported.to_numpy().tolist() == [[1, name], [2, "null"]]

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from skyheft.plans import daily_summaries, flight_summaries
 from skyheft.sources.files import Folder
 from skyheft.sources.outputs import COMPLETE
-from skyheft.sources.points import read_points
+from skyheft.sources.points import list_days, read_points
 from skyheft.streaming.flights import watch_airport_traffic
 from skyheft.streaming.runner import Pace
 from skyheft.streaming.stage_times import watch_stage_times
@@ -76,6 +78,51 @@ def test_applying_a_delivery_twice_changes_nothing(folder, tmp_path, odd_dir):
     assert_matches(stored, "all_measures", odd_dir)
 
 
+def test_only_days_whose_files_changed_are_summarised_again(folder, tmp_path):
+    points, output = folder / "points", folder / "summaries"
+    deliver_days(tmp_path / "points", DAYS[:3])
+    daily_summaries.summarize_changed_days(points, output)
+    corrected = pq.read_table(tmp_path / f"points/{DAYS[1]}.parquet").filter(pc.field("flight_id") == odd_data.HOT_FLIGHT)
+    odd_data.write_tables(tmp_path / "points", {str(DAYS[1]): corrected})
+
+    assert sorted(daily_summaries.summarize_changed_days(points, output)) == DAYS[:3]
+    assert daily_summaries.daily_output(output).finished_days() == {DAYS[0]: 1, DAYS[1]: 2, DAYS[2]: 1}
+    assert daily_summaries.daily_output(output).read(DAYS[1:2]).count() == 1
+
+
+def test_a_full_run_drops_the_flights_that_are_gone(folder, tmp_path):
+    deliver_days(tmp_path / "points", DAYS)
+    points, output = read_points(folder / "points"), folder / "summaries"
+    flight_summaries.store_flight_summaries(points, output)
+    flight_summaries.store_flight_summaries(points.where(points.flight_id == odd_data.HOT_FLIGHT), output)
+    assert [row.flight_id for row in flight_summaries.summary_table(output).read().collect()] == [odd_data.HOT_FLIGHT]
+
+
+def refresh_summaries(points: Folder, output: Folder) -> None:
+    flight_summaries.refresh_flight_summaries(read_points(points), output, list_days(points)[-1:])
+
+
+@pytest.mark.parametrize("job", [refresh_summaries, watch_stage_times])
+def test_a_delivery_neither_reads_nor_rewrites_unrelated_partitions(folder, tmp_path, job):
+    def deliver(day: int, *flight_ids: int) -> None:
+        start = odd_data.START + timedelta(days=day)
+        reports = [
+            {"flight_id": flight_id, "point_time": start + timedelta(seconds=n), "point_seq": 100 * day + n}
+            for n, flight_id in enumerate(flight_ids * 2)
+        ]
+        odd_data.write_tables(tmp_path / "points", {str(DAYS[day]): odd_data.table("trajectory_points", reports)})
+        job(folder / "points", folder / "output")
+
+    deliver(0, 100_000, 100_001)
+    deliver(1, 5, 200_000)
+    # These files are corrupted on purpose, so that any attempt to read them fails.
+    unrelated = {tmp_path / f"points/{DAYS[0]}.parquet", *tmp_path.glob("output/**/key_block=1/*.parquet")}
+    for path in unrelated:
+        path.write_bytes(b"not Parquet")
+    deliver(2, 5, 200_000, 200_001)
+    assert len(unrelated) == 3 and set(tmp_path.glob("output/**/key_block=1/*.parquet")) < unrelated
+
+
 @pytest.mark.parametrize(
     ("job", "name"),
     [

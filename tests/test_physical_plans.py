@@ -7,13 +7,14 @@ from functools import partial
 
 import pytest
 
+from skyheft.features import derived
 from skyheft.plans.inputs import Inputs
 from skyheft.queries import errors, features, trajectories
-from skyheft.session import MAX_GROUP_ROWS
+from skyheft.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from skyheft.sources.points import read_points, write_daily_points
 from skyheft.trajectories import measures
 from skyheft.trajectories.summary import measure_trajectories, summarize_trajectories
-from tests.comparison import counting_reads
+from tests.comparison import assert_same_rows, counting_reads
 from tests.odd_data import DAYS
 
 
@@ -61,6 +62,28 @@ def test_mergeable_statistics_never_gather_a_group(spark, odd_dir, plan_of, quer
     assert {"Window", "CartesianProduct", "BroadcastNestedLoopJoin"}.isdisjoint(steps)
 
 
+def shuffle_keys(plan: str) -> list[set[str]]:
+    return [set(re.findall(r"(\w+)#\d+", keys)) for keys in re.findall(r"Arguments: hashpartitioning(.*)", plan)]
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_one_large_lookup_does_not_cost_the_small_ones_their_broadcast(spark, odd_dir, plan_of, configure):
+    flights, feature_set = Inputs(spark, odd_dir).table("flights"), derived.RELATIVE_DISTANCE | derived.AIRPORT_TRAFFIC
+    all_shuffled = feature_set.add_to(flights).toArrow()
+    configure(MAX_BROADCAST_BYTES, 8000)
+    featured = feature_set.add_to(flights)
+    keys = shuffle_keys(plan_of(featured))
+    assert {"adep", "flight_date"} in keys and {"aircraft_type", "airline"}.isdisjoint(set().union(*keys))
+    assert_same_rows(featured.toArrow(), all_shuffled)
+
+    assert set().union(*shuffle_keys(plan_of(features.encode_categories(spark, odd_dir)))) == {"flown_distance"}
+
+
+def test_narrow_passes_over_a_wide_intermediate_table_read_only_their_columns(spark, odd_dir, plan_of):
+    summaries = Inputs(spark, odd_dir).side_tables().summaries
+    assert "ReadSchema: struct<max_altitude:double>" in plan_of(summaries.select("max_altitude"))
+
+
 def test_top_rows_are_limited_before_the_shuffle(spark, odd_dir, plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(errors.worst_residuals(spark, odd_dir)))
 

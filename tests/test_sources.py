@@ -122,6 +122,15 @@ def test_upserts_keep_the_newest_row_per_key_across_snapshots(spark, folder):
         assert (len(rows), dict(rows)) == (len(expected), expected)
 
 
+def test_only_touched_blocks_are_compacted(spark, folder, tmp_path):
+    table = KeyedTable(folder, ["key"], block="key DIV 10", max_revisions=2)
+    for changes in ({1: 1, 2: 1, 11: 1}, {3: 2, 11: 2}, {1: 3}, {}):
+        table.upsert(spark.createDataFrame(list(changes.items()), "key long, value int"))
+    assert sorted(table.read().collect()) == [(1, 3), (2, 1), (3, 2), (11, 2)]
+    assert [path.name for path in tmp_path.glob("revision=3/key_block=*")] == ["key_block=0"]
+    assert all("revision=3" in path for path in table.read(spark.range(3).toDF("key")).inputFiles())
+
+
 def session_stub(master: str, settings: dict[str, str]) -> SimpleNamespace:
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda path: None)
     return SimpleNamespace(sparkContext=context, conf=settings)
