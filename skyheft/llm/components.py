@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyheft.operators.joins import as_lookup
 from skyheft.sources.scratch import store
 
 
@@ -14,7 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns without nulls. Large-star and small-star steps (Kiveris et al., 2014) alternate
     until every component is a star, which takes a logarithmic number of passes in practice. A node's neighbours
-    are reduced to their minimum before each shuffle, so they never meet in one task.
+    never meet in one task: their minimum is pre-aggregated, and joined back as a table of its own.
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node != root")
@@ -36,13 +37,13 @@ def _are_stars(links: DataFrame) -> bool:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach the larger neighbours of each node to its smallest neighbour, if that is below the node."""
-    least = links.groupBy("node").agg(F.min("root")).toDF("root", "least")
+    least = as_lookup(links.groupBy("node").agg(F.min("root")).toDF("root", "least"))
     return links.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
-    least = links.groupBy("node").agg(F.min("root").alias("least"))
+    least = as_lookup(links.groupBy("node").agg(F.min("root").alias("least")))
     return links.join(least, "node").selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
 
 
