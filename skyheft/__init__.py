@@ -1,3 +1,3 @@
 """Flight trajectory analytics and take-off weight estimation on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

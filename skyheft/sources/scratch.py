@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -15,7 +17,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a session that runs on one machine may leave it unset; it then gets a temporary folder.
+    Only a session that runs on one machine may leave it unset; it then gets a temporary folder,
+    which is removed when the program ends.
     """
     context = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -23,6 +26,7 @@ def shared_folder(spark: SparkSession) -> Folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
         path = tempfile.mkdtemp(prefix="skyheft-")
+        atexit.register(shutil.rmtree, path, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(path)
     return Folder(spark, path)
