@@ -64,8 +64,9 @@ class _Scan:
         least = _range_minima(padded, np.where(opens, 0, order[ranks - 1] + 1), rows + 1)
         least[opens] = np.minimum(least[opens], self.least_since[present])
 
-        owners = np.full(len(ranks), -1)
-        owners[moves[ranks]] = strings[np.searchsorted(np.flatnonzero(is_new), rows[moves[ranks]])]
+        string_at = np.empty(len(bwt), np.int32)
+        string_at[is_new] = strings
+        owners = np.where(moves[ranks], string_at[rows], -1)
         self.found.append(np.array([symbols, self.seen[symbols] + ranks - first[symbols], least + 1, owners]))
         self.seen += np.diff(first)
         self.least_since[present] = self.longest
@@ -95,7 +96,7 @@ def _tail_minima(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
 class Collection:
     """Pieces of UTF-8 text, held as one array of bytes, whose common prefixes are measured up to ``longest``."""
 
-    def __init__(self, strings: list[bytes], longest: int, chunk_rows: int = 1 << 17) -> None:
+    def __init__(self, strings: list[bytes], longest: int, chunk_rows: int = 1 << 18) -> None:
         self.text = np.frombuffer(b"".join(strings) + bytes([_NONE]), np.uint8)
         self.lengths = np.array([len(string) for string in strings], np.int64)
         self.ends = np.cumsum(self.lengths)

@@ -4,15 +4,19 @@ One suffix array of a whole corpus fits no task, so the corpus is dealt into sma
 Every window of ``min_bytes`` has an anchor, its substring with the smallest hash, and consecutive windows
 with the same anchor form a fragment. Equal windows have equal anchors, so they meet in one collection.
 Only fragments whose anchor occurs twice are ever moved, and identical ones as a single string with a count.
+In a collection, a short tag stands for each anchor, since the construction's work grows with a string's square.
 """
 
 from __future__ import annotations
 
+import heapq
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +27,11 @@ from pyspark.sql import functions as F
 from skyheft.llm.collection_bwt import Collection
 from skyheft.llm.expressions import content_key, let, unused_name, whole_text, with_lookup
 from skyheft.llm.tasks import limit_batch_bytes
-from skyheft.operators.joins import broadcast_if_small
+from skyheft.operators.joins import as_lookup, fits_broadcast
 from skyheft.session import shuffle_partitions
 from skyheft.sources.scratch import scratch_folder, store
 
-_FRAGMENTS = "key binary, start long, length long, anchor long, variant long"
+_FRAGMENTS = "key binary, start long, length long, lead long, anchor long, variant long"
 _RANGES = "anchor long, variant long, first long, last long"
 _VARIANT = ["anchor", "variant"]
 _BLOCK_WINDOWS = 1 << 16
@@ -44,7 +48,7 @@ class RepeatSettings:
     """
 
     min_bytes: int = 200
-    collection_bytes: int = 2 * 1024 * 1024
+    collection_bytes: int = 1024 * 1024
     max_variants: int = 5_000
     work_dir: str | None = None
 
@@ -55,9 +59,9 @@ def repeated_spans(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     limit_batch_bytes(spark)
     settings = replace(settings, work_dir=settings.work_dir or scratch_folder(spark, "suffixes").path)
     texts = docs.select(whole_text().cast("binary").alias("content")).withColumn("key", content_key(F.col("content")))
-    ranges = _repeated_ranges(texts, max(settings.min_bytes // 3, 1), settings)
+    ranges = _repeated_ranges(texts, max(settings.min_bytes // 2, 1), settings)
     ordered = ranges.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges"))
-    return store(ordered.select("key", let(F.col("ranges"), _merged).alias("spans")), "spans")
+    return as_lookup(ordered.select("key", let(F.col("ranges"), _merged).alias("spans")))
 
 
 def _merged(ranges: Column) -> Column:
@@ -71,10 +75,10 @@ def _repeated_ranges(strings: DataFrame, anchor_bytes: int, settings: RepeatSett
     """``key``, ``start`` and ``end`` of runs of repeated windows in a table of ``key`` and ``content``."""
     cut = partial(_cut_fragments, window=settings.min_bytes, anchor_bytes=anchor_bytes)
     fragments = store(strings.select("key", "content").mapInArrow(cut, _FRAGMENTS), "fragments")
-    recurring = store(fragments.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors")
-    places = store(fragments.join(broadcast_if_small(recurring), "anchor", "left_semi"), "places")
+    recurring = as_lookup(fragments.groupBy("anchor").count().where("count > 1").select("anchor"))
+    places = store(fragments.join(recurring, "anchor", "left_semi"), "places")
 
-    example = F.min(F.struct("key", "start", "length")).alias("example")
+    example = F.min(F.struct("key", "start", "length", "lead")).alias("example")
     variants = store(places.groupBy(*_VARIANT).agg(F.count("*").alias("copies"), example), "variants")
     rivals = store(_with_content(variants, strings), "rivals")
     # A fragment that occurs twice is repeated as a whole. Of the others, the suffix arrays find the repeated parts.
@@ -82,7 +86,7 @@ def _repeated_ranges(strings: DataFrame, anchor_bytes: int, settings: RepeatSett
 
     is_crowded = (F.col("n_variants") > settings.max_variants) & F.lit(anchor_bytes < settings.min_bytes)
     dealt = rivals.where(~is_crowded).repartition(shuffle_partitions(strings.sparkSession), "anchor")
-    search = partial(_search_collections, settings=settings)
+    search = partial(_search_collections, anchor_bytes=anchor_bytes, settings=settings)
     found = found.union(dealt.sortWithinPartitions("anchor").mapInArrow(search, _RANGES))
 
     crowded = rivals.where(is_crowded).withColumn("key", content_key(F.col("content")))
@@ -91,17 +95,20 @@ def _repeated_ranges(strings: DataFrame, anchor_bytes: int, settings: RepeatSett
         finer = _repeated_ranges(crowded, settings.min_bytes, settings)
         found = found.union(crowded.where("copies = 1").join(finer, "key").select(*_VARIANT, "start", "end"))
 
-    located = places.join(broadcast_if_small(store(found, "repeats")), _VARIANT)
+    located = places.join(as_lookup(found), _VARIANT)
     return located.selectExpr("key", "start + first AS start", "start + last AS end")
 
 
 def _with_content(variants: DataFrame, strings: DataFrame) -> DataFrame:
     """The variants that share their anchor with another, each with its bytes and the anchor's ``n_variants``."""
     sizes = variants.groupBy("anchor").agg(F.count("*").alias("n_variants")).where("n_variants > 1")
-    wanted = variants.join(broadcast_if_small(store(sizes, "anchors")), "anchor")
-    request = F.struct(*_VARIANT, "copies", "n_variants", "example.start", "example.length")
+    wanted = variants.join(as_lookup(sizes), "anchor")
+    request = F.struct(*_VARIANT, "copies", "n_variants", "example.lead", "example.start", "example.length")
     requests = store(wanted.groupBy("example.key").agg(F.collect_list(request).alias("requests")), "requests")
-    texts = strings.select("key", "content").join(broadcast_if_small(requests.select("key")), "key", "left_semi")
+    texts, keys = strings.select("key", "content"), requests.select("key")
+    if fits_broadcast(keys):
+        # Otherwise all texts are shuffled, but only after each task has reduced its copies of a text to one.
+        texts = texts.join(F.broadcast(keys), "key", "left_semi")
 
     @F.arrow_udf("array<binary>")
     def slices(contents: pa.Array, starts: pa.Array, lengths: pa.Array) -> pa.Array:
@@ -116,7 +123,7 @@ def _with_content(variants: DataFrame, strings: DataFrame) -> DataFrame:
 
 
 def _cut_fragments(batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Each fragment's place, the hash of its anchor, and ``variant``, the hash of its bytes."""
+    """Each fragment's place, the ``lead`` of bytes before its anchor, and hashes of the anchor and of all bytes."""
     powers, inverse_powers = (
         np.cumprod(np.full(_BLOCK_WINDOWS + window, base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 1 << 64))
     )
@@ -135,10 +142,11 @@ def _cut_fragments(batches: Iterator[pa.RecordBatch], window: int, anchor_bytes:
                 pieces = map(block.__getitem__, map(slice, starts.tolist(), ends.tolist()))
                 variants = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64, len(starts))
                 keys = hashes[anchors[starts]].view(np.int64), variants.view(np.int64)
-                found.append(np.array([np.full(len(starts), row), offset + starts, ends - starts, *keys]))
+                leads = anchors[starts] - starts
+                found.append(np.array([np.full(len(starts), row), offset + starts, ends - starts, leads, *keys]))
         if found:
             rows, *columns = np.hstack(found)
-            yield pa.record_batch([batch["key"].take(rows), *columns], ["key", "start", "length", *_VARIANT])
+            yield pa.record_batch([batch["key"].take(rows), *columns], ["key", "start", "length", "lead", *_VARIANT])
 
 
 def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -151,30 +159,65 @@ def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     return (least & index_bits).view(np.int64)
 
 
-def _search_collections(batches: Iterator[pa.RecordBatch], settings: RepeatSettings) -> Iterator[pa.RecordBatch]:
+class _Member(NamedTuple):
+    """A variant as a string of a collection, which leaves out its first ``skipped`` bytes."""
+
+    anchor: int
+    variant: int
+    copies: int
+    skipped: int
+    string: bytes
+
+
+def _search_collections(
+    batches: Iterator[pa.RecordBatch], anchor_bytes: int, settings: RepeatSettings
+) -> Iterator[pa.RecordBatch]:
     """The repeated ranges within the variants that occur only once."""
-    for rows in _collections(batches, settings.collection_bytes):
-        table = pa.RecordBatch.from_pylist(rows)
-        collection = Collection([row["content"] for row in rows], settings.min_bytes)
+    saved = anchor_bytes - len(_tag(0))
+    for members in _collections(batches, anchor_bytes, settings):
+        collection = Collection([member.string for member in members], settings.min_bytes - saved)
         strings, firsts, lasts = collection.repeated_ranges(settings.work_dir)
-        ranges = table.select(_VARIANT).take(strings).append_column("first", pa.array(firsts))
-        yield ranges.append_column("last", pa.array(lasts)).filter(table["copies"].to_numpy()[strings] == 1)
+        anchors, variants, copies, skipped = np.array([member[:-1] for member in members])[strings].T
+        ranges = {"anchor": anchors, "variant": variants, "first": skipped + firsts, "last": skipped + lasts + saved}
+        yield pa.record_batch(ranges).filter(copies == 1)
+
 
+def _tag(number: int) -> bytes:
+    """A stand-in for an anchor. Its first byte never occurs in UTF-8, so it matches nothing but itself."""
+    return bytes([0xFE, *(number >> shift & 0x7F for shift in (21, 14, 7, 0))])
 
-def _collections(batches: Iterator[pa.RecordBatch], collection_bytes: int) -> Iterator[list[dict]]:
-    """Rows sorted by anchor, in lots of about that many bytes that keep each anchor's rows together."""
+
+def _collections(
+    batches: Iterator[pa.RecordBatch], anchor_bytes: int, settings: RepeatSettings
+) -> Iterator[list[_Member]]:
+    """Rows sorted by anchor as lots of strings that keep each anchor's variants together."""
     lot, size = [], 0
-    for _, group in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("anchor")):
-        for row in group:
-            lot.append(row)
-            size += len(row["content"])
-        if size >= collection_bytes:
+    for _, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("anchor")):
+        by_bytes = defaultdict(list)
+        for row in rows:
+            by_bytes[row["content"][row["lead"] :][:anchor_bytes]].append(row)
+        for rivals in by_bytes.values():
+            for member in _members(rivals, _tag(len(lot)), anchor_bytes, settings.min_bytes):
+                lot.append(member)
+                size += len(member.string)
+        if size >= settings.collection_bytes:
             yield lot
             lot, size = [], 0
     if lot:
         yield lot
 
 
+def _members(rivals: list[dict], tag: bytes, anchor_bytes: int, min_bytes: int) -> Iterator[_Member]:
+    """The variants of one anchor, each cut to the bytes around the anchor that another variant also covers."""
+    sides = [(row["content"][: row["lead"]], row["content"][row["lead"] + anchor_bytes :]) for row in rivals]
+    most_before, most_after = (heapq.nlargest(2, map(len, side))[-1] for side in zip(*sides, strict=True))
+    for row, (before, after) in zip(rivals, sides, strict=True):
+        skipped = max(len(before) - most_before, 0)
+        string = before[skipped:] + tag + after[:most_after]
+        if len(string) - len(tag) + anchor_bytes >= min_bytes:
+            yield _Member(row["anchor"], row["variant"], row["copies"], skipped, string)
+
+
 def _without_spans(spans: Column, whole_characters: bool) -> Column:
     """The bytes of ``text`` outside the spans. A text whose spans are null is not sent to Python."""
 
@@ -193,7 +236,7 @@ def _without_spans(spans: Column, whole_characters: bool) -> Column:
 
 
 def _with_spans(docs: DataFrame, name: str, settings: RepeatSettings) -> DataFrame:
-    spans = broadcast_if_small(repeated_spans(docs, settings)).withColumnRenamed("spans", name)
+    spans = repeated_spans(docs, settings).withColumnRenamed("spans", name)
     return with_lookup(docs, content_key(whole_text()), spans, "key", [name])
 
 
