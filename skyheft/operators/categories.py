@@ -77,7 +77,8 @@ class Levels:
         )
         values = table.selectExpr(f"stack({len(names)}, {cells}) AS (column_name, text, number)")
         distinct = values.where("text IS NOT NULL OR number IS NOT NULL").distinct()
-        ranks = Lookups.compute(number_rows(distinct, ["text", "number"], "rank", ["column_name"]), "column_name", names)
+        ranked = number_rows(distinct, ["text", "number"], "rank", ["column_name"])
+        ranks = Lookups.compute(ranked, "column_name", names)
         counts = dict(ranks.table.groupBy("column_name").count().collect())
         return cls(ranks, {name: counts.get(name, 0) for name in names})
 

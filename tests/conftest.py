@@ -59,15 +59,18 @@ def folder(spark, tmp_path) -> Folder:
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    changed = []
+    earlier = {}
 
     def change(key: str, value: object) -> None:
+        earlier.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, str(value))
-        changed.append(key)
 
     yield change
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in earlier.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture

@@ -82,7 +82,8 @@ def test_only_days_whose_files_changed_are_summarised_again(folder, tmp_path):
     points, output = folder / "points", folder / "summaries"
     deliver_days(tmp_path / "points", DAYS[:3])
     daily_summaries.summarize_changed_days(points, output)
-    corrected = pq.read_table(tmp_path / f"points/{DAYS[1]}.parquet").filter(pc.field("flight_id") == odd_data.HOT_FLIGHT)
+    delivered = pq.read_table(tmp_path / f"points/{DAYS[1]}.parquet")
+    corrected = delivered.filter(pc.field("flight_id") == odd_data.HOT_FLIGHT)
     odd_data.write_tables(tmp_path / "points", {str(DAYS[1]): corrected})
 
     assert sorted(daily_summaries.summarize_changed_days(points, output)) == DAYS[:3]

@@ -10,7 +10,7 @@ import pytest
 from pytest import approx
 
 from skyheft.features.interactions import INTERACTIONS
-from skyheft.queries import features, models
+from skyheft.queries import features, models, streams
 
 
 def read_flights(folder) -> pd.DataFrame:
@@ -63,7 +63,8 @@ def test_new_days_get_their_own_traffic_and_sound_estimates(spark, sample_dir):
         low, high = counts[~is_new].min(), counts[~is_new].max()
         assert list(scored[code].fillna("(none)")) == list(codes[scored.index])
         assert list(scored[traffic]) == list(counts[scored.index])
-        assert list(scored[f"{traffic}_bucket"]) == list(np.ceil(10 * (scored[traffic] - low) / (high - low)).clip(1, 10))
+        buckets = np.ceil(10 * (scored[traffic] - low) / (high - low)).clip(1, 10)
+        assert list(scored[f"{traffic}_bucket"]) == list(buckets)
     lines = line_estimates(flights[~is_new], flights.loc[scored.index], 30)
     assert (scored.tow / lines - 1).abs().mean() <= 0.1
 
@@ -107,6 +108,27 @@ def test_all_six_residual_reports_follow_from_the_held_out_flights(spark, sample
         assert box[-6:] == approx((low, middle, high, inside.min(), inside.max(), len(own) - len(inside)))
 
 
+@pytest.mark.parametrize(
+    ("query", "key", "n_keys"),
+    [
+        (models.feature_importance, "feature_name", 294),
+        (models.diagnose_weight_model, "slice_name", 16),
+        (models.estimate_weights_end_to_end, "stage_name", 6),
+    ],
+)
+def test_reports_are_complete_even_for_a_hundred_flights(spark, samples, query, key, n_keys):
+    assert query(spark, str(samples / "sf0.001")).select(key).distinct().count() == n_keys
+
+
+def test_separately_trained_batch_and_stream_give_the_same_estimates(spark, samples):
+    batch, stream = (
+        dict(query(spark, str(samples / "sf0.001")).collect())
+        for query in (models.score_unlabelled_flights, streams.stream_score_flights)
+    )
+    assert sorted(batch) == sorted(read_flights(samples / "sf0.001").query("tow.isna()").index)
+    assert stream == approx(batch, rel=1e-9)
+
+
 def test_every_flight_gets_all_interactions(spark, sample_dir):
     interactions = features.build_interaction_features(spark, sample_dir).toPandas().set_index("flight_id")
     assert list(interactions.columns) == list(INTERACTIONS) and interactions.notna().any().all()

@@ -64,7 +64,8 @@ def test_skewness_and_kurtosis_ignore_a_constant(run):
 
 
 def test_wind_components(run):
-    reports = points("u_component_of_wind v_component_of_wind track", (1, 0, 3, 4, 90), (1, 1, 0, -2, 90), (1, 2, 0, 0, None))
+    winds = (1, 0, 3, 4, 90), (1, 1, 0, -2, 90), (1, 2, 0, 0, None)
+    reports = points("u_component_of_wind v_component_of_wind track", *winds)
     diagonal, southward, calm = run("point_wind", trajectory_points=reports)
     assert diagonal[2:] == approx((5, 53.130102, 233.130102, 36.869898, 4, 3))
     assert southward[2:] == approx((2, 270, 90, -180, -2, 0))
@@ -72,7 +73,8 @@ def test_wind_components(run):
 
 
 def test_descent_includes_level_flight_and_weights_the_last_rate_by_the_first_gap(run):
-    [flight] = run("descent_profile", trajectory_points=points("vertical_rate", (1, 0, 0), (1, 30, -1000), (1, 40, -400)))
+    reports = points("vertical_rate", (1, 0, 0), (1, 30, -1000), (1, 40, -400))
+    [flight] = run("descent_profile", trajectory_points=reports)
     assert flight[1:] == (-400, -700, 40, -22_000)
 
 
