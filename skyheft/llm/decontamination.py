@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyheft.llm.expressions import content_key, filter_by_key, let, whole_text, with_lookup
-from skyheft.llm.positional_index import build_index, find_phrases, text_lengths, words
-from skyheft.operators.joins import broadcast_if_small
+from skyheft.llm.positional_index import build_index, find_phrases, terms_of, text_lengths
+from skyheft.operators.joins import as_lookup, broadcast_if_small
 from skyheft.sources.scratch import store
 
 
@@ -29,7 +29,7 @@ class OverlapRule:
 def item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """Each ``item_id``, as a string, with the ``terms`` of its distinct windows and their key, ``phrase``."""
     windows = let(
-        words(whole_text()),
+        terms_of(whole_text()),
         lambda terms: F.transform(
             F.sequence(F.lit(1), F.greatest(F.size(terms) - window_words + 1, F.lit(1))),
             lambda first: F.slice(terms, first, window_words),
@@ -47,7 +47,8 @@ def _overlap_by_text(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -
     earlier = Window.partitionBy("text_key").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     newly_hit = F.greatest(F.col("end") - F.greatest("start", F.max("end").over(earlier)), F.lit(0))
     hits = matches.withColumn("n_hit", newly_hit).groupBy("text_key").agg(F.sum("n_hit").alias("n_hit"))
-    occurring = matches.select("text_key", "phrase").distinct().join(windows.select("phrase", "item_id"), "phrase")
+    owners = broadcast_if_small(windows.select("phrase", "item_id"))
+    occurring = matches.select("text_key", "phrase").distinct().join(owners, "phrase")
     items = occurring.groupBy("text_key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     overlap = text_lengths(index).join(hits, "text_key", "left").join(items, "text_key", "left")
     return overlap.withColumn("contaminated", 100 * F.col("n_hit") >= rule.min_percent * F.col("n_words").cast("long"))
@@ -66,12 +67,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
         "item_ids": F.array().cast("array<string>"),
         "contaminated": F.lit(False),
     }
-    overlap = broadcast_if_small(store(_overlap_by_text(docs, benchmark, rule), "overlap"))
+    overlap = as_lookup(_overlap_by_text(docs, benchmark, rule))
     joined = with_lookup(docs, content_key(whole_text()), overlap, "text_key", list(nothing))
     return joined.withColumns({name: F.coalesce(name, default) for name, default in nothing.items()})
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """The rows that are not contaminated, unchanged."""
-    keys = store(_overlap_by_text(docs, benchmark, rule).where("contaminated").select("text_key"), "contaminated")
-    return filter_by_key(docs, content_key(whole_text()), broadcast_if_small(keys), "left_anti")
+    keys = as_lookup(_overlap_by_text(docs, benchmark, rule).where("contaminated").select("text_key"))
+    return filter_by_key(docs, content_key(whole_text()), keys, "left_anti")

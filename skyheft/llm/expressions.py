@@ -18,7 +18,10 @@ def whole_text(name: str = "text") -> Column:
 
 def ascii_lower(text: Column) -> Column:
     """The text with A to Z in lower case and every other character unchanged."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # Translating is slow, so it is left to the texts that mix such capitals with characters beyond ASCII.
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).when(text.rlike("[A-Z]"), translated).otherwise(text)
 
 
 def content_key(content: Column) -> Column:

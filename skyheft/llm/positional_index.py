@@ -6,16 +6,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyheft.llm.expressions import ascii_lower, content_key, whole_text
-from skyheft.operators.joins import broadcast_if_small
+from skyheft.operators.joins import as_lookup, fits_broadcast
 from skyheft.sources.scratch import store
 
-# Once A to Z are in lower case, a word is a run of ASCII letters, digits and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and characters beyond ASCII. Its term has A to Z in lower case.
+WORD = r"[\p{Alnum}\P{ASCII}]+"
 
 
-def words(text: Column) -> Column:
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(WORD), 0)
+
+
+def terms_of(text: Column) -> Column:
     """The terms of a text, in order."""
-    return F.regexp_extract_all(ascii_lower(text), F.lit(WORD), 0)
+    return F.transform(_words(text), ascii_lower)
 
 
 def build_index(docs: DataFrame) -> DataFrame:
@@ -25,7 +29,8 @@ def build_index(docs: DataFrame) -> DataFrame:
     same key, ``content_key(text)``, and searches report them once. A null or empty text has no postings.
     """
     keyed = docs.select(whole_text().alias("text")).withColumn("text_key", content_key(F.col("text")))
-    return store(keyed.select("text_key", F.posexplode(words(F.col("text"))).alias("position", "term")), "postings")
+    words = keyed.select("text_key", F.posexplode(_words(F.col("text"))).alias("position", "word"))
+    return store(words.select("text_key", "position", ascii_lower(F.col("word")).alias("term")), "postings")
 
 
 def text_lengths(index: DataFrame) -> DataFrame:
@@ -41,10 +46,15 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
     phrase's rarest term. The shifted posting lists of the two rarest terms are intersected first. The long
     lists of the other terms are then consulted only within the few texts that are left.
     """
-    plan = broadcast_if_small(store(_by_rarity(index, phrases), "phrase-terms"))
+    terms = phrases.select("phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
+    vocabulary = as_lookup(terms.select("term").distinct())
+    # Where the vocabulary cannot be broadcast, counting comes first, so that a frequent term's postings never meet.
+    counted = index.join(vocabulary, "term", "left_semi") if fits_broadcast(vocabulary) else index
+    frequencies = as_lookup(counted.groupBy("term").count())
+    plan = as_lookup(_by_rarity(terms, frequencies))
     seeds = store(_intersect_rarest(index, plan, slop), "seeds")
-    texts = broadcast_if_small(store(seeds.select("text_key").distinct(), "seed-texts"))
-    postings = index.join(texts, "text_key", "left_semi").join(plan.select("term"), "term", "left_semi").distinct()
+    texts = as_lookup(seeds.select("text_key").distinct())
+    postings = index.join(texts, "text_key", "left_semi").join(vocabulary, "term", "left_semi").distinct()
 
     expected = _with_gaps(seeds.join(plan, "seed"), slop).withColumn("position", F.col("anchor") + F.col("shift"))
     present = expected.join(postings, ["text_key", "position", "term"], "left_semi")
@@ -56,14 +66,11 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
     )
 
 
-def _by_rarity(index: DataFrame, phrases: DataFrame) -> DataFrame:
+def _by_rarity(terms: DataFrame, frequencies: DataFrame) -> DataFrame:
     """The terms of the phrases that can occur: ``rarity`` rank, and ``distance`` from the rarest, the anchor.
 
     Overlapping phrases mostly have the same two rarest terms. They then share a ``seed``, which is searched once.
     """
-    terms = phrases.select("phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
-    vocabulary = broadcast_if_small(store(terms.select("term").distinct(), "vocabulary"))
-    frequencies = index.join(vocabulary, "term", "left_semi").groupBy("term").count()
     rarest_first = Window.partitionBy("phrase").orderBy(F.asc_nulls_first("count"), "offset")
     anchor = F.first("offset").over(rarest_first)
     ranked = terms.join(frequencies, "term", "left").select(
@@ -90,7 +97,7 @@ def _intersect_rarest(index: DataFrame, plan: DataFrame, slop: int) -> DataFrame
     """The places (``text_key``, ``seed``, ``anchor``) on which the shifted lists of a seed's terms agree."""
     lists = plan.where("rarity <= 2").selectExpr("seed", "term", "distance", "before + after = 0 AS alone").distinct()
     sides = lists.withColumn("sides", F.expr("CASE WHEN alone THEN 3 WHEN distance = 0 THEN 1 ELSE 2 END"))
-    shifted = index.join(broadcast_if_small(store(_with_gaps(sides, slop), "seed-terms")), "term")
+    shifted = index.join(as_lookup(_with_gaps(sides, slop)), "term")
     places = shifted.groupBy("text_key", "seed", (F.col("position") - F.col("shift")).alias("anchor"))
     return places.agg(F.bit_or("sides").alias("sides")).where("sides = 3").drop("sides")
 

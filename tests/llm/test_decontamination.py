@@ -75,7 +75,7 @@ def test_phrases_are_found_exactly_where_their_words_follow_closely(spark, slop)
     texts = {"".join(chance.choices("abcd", [6, 4, 2, 1], k=chance.randint(1, 25))) for _ in range(60)}
     phrases = {"".join(chance.choices("abcd", k=chance.randint(1, 5))) for _ in range(40)}
     docs = corpus.documents(spark, [(0, " ".join(text)) for text in texts])
-    queries = spark.createDataFrame([(phrase, list(phrase)) for phrase in phrases], "phrase string, terms array<string>")
+    queries = spark.createDataFrame([(phrase, list(phrase)) for phrase in phrases], ["phrase", "terms"])
     keyed = docs.withColumn("text_key", content_key(F.col("text")))
     found = find_phrases(build_index(docs), queries, slop).join(keyed, "text_key").collect()
 
