@@ -11,7 +11,9 @@ from __future__ import annotations
 import heapq
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import chain, islice, tee
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,7 @@ from skyheft.operators.joins import broadcast_if_small
 from skyheft.sources.scratch import store
 
 _WORD = re.compile(r"\w+")
+_STRETCH = re.compile(r".{1,262144}\w*", re.DOTALL)
 _DISTANCE_OFFSET = 0.1
 _SKETCH_SIZE = 9
 _EVIDENCE = pa.list_(pa.struct({"doc_id": pa.int64(), "label": pa.int32(), "similarity": pa.float64()}))
@@ -88,8 +91,13 @@ def _logistic(log_odds: np.ndarray | float) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
+def _words(text: str) -> Iterator[str]:
+    """The runs of letters and digits in lower case. A long text is split a stretch at a time."""
+    return chain.from_iterable(_WORD.findall(stretch[0]) for stretch in _STRETCH.finditer(text.lower()))
+
+
 def _term_counts(text: str, vocabulary: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    counts = Counter(filter(vocabulary.__contains__, _WORD.findall(text.lower())))
+    counts = Counter(filter(vocabulary.__contains__, _words(text)))
     return np.array([vocabulary[word] for word in counts], np.int32), np.array(list(counts.values()), np.int32)
 
 
@@ -142,9 +150,9 @@ def _sketch(column: str) -> Column:
     """The few smallest hashes of a text's word triples. Its copies and near copies share most of them."""
 
     def smallest_hashes(text: str) -> list[int]:
-        words = text.encode().split()
-        triples = set(map(b" ".join, zip(words, words[1:], words[2:]))) or {b" ".join(words)}
-        return [value >> 1 for value in heapq.nsmallest(_SKETCH_SIZE, map(xxhash.xxh3_64_intdigest, triples))]
+        shifted = (islice(words, shift, None) for shift, words in enumerate(tee(chain("^^", _words(text), "$"), 3)))
+        hashes = map(xxhash.xxh3_64_intdigest, map(str.encode, map(" ".join, zip(*shifted))))
+        return list({value >> 1 for value in heapq.nsmallest(_SKETCH_SIZE, hashes)})
 
     @F.arrow_udf("array<long>")
     def sketch(texts: pa.Array) -> pa.Array:
@@ -169,7 +177,7 @@ def _telling_words(examples: DataFrame, settings: NeighbourSettings) -> dict[str
 
     @F.arrow_udf("array<string>")
     def distinct_words(texts: pa.Array) -> pa.Array:
-        return pa.array([list(set(_WORD.findall(text.lower()))) for text in texts.to_pylist()], pa.list_(pa.string()))
+        return pa.array([list(set(_words(text))) for text in texts.to_pylist()], pa.list_(pa.string()))
 
     def log_likelihood(toxic: Column, total: Column) -> Column:
         def x_log_x(count: Column) -> Column:

@@ -40,7 +40,8 @@ def remainders(rows: pd.DataFrame, folds: int) -> pd.Series:
 def test_byte_pair_round_trip(run):
     tokenizer = byte_pairs.Tokenizer(tables.rank_file())
     for row in run(queries.byte_pair_round_trip).itertuples():
-        assert row.ids_sha256 == hashlib.sha256(struct.pack(f"<{row.n_tokens}I", *tokenizer.encode(row.text))).hexdigest()
+        packed = struct.pack(f"<{row.n_tokens}I", *tokenizer.encode(row.text))
+        assert row.ids_sha256 == hashlib.sha256(packed).hexdigest()
         assert row.decoded_sha256 == hashlib.sha256(row.text.encode()).hexdigest()
 
 
@@ -60,7 +61,8 @@ def test_quality_verdicts(run):
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "folds", "fold"), [(queries.quality_scores, "quality", 5, 0), (queries.toxicity_scores, "toxic", 3, 1)]
+    ("query", "label", "folds", "fold"),
+    [(queries.quality_scores, "quality", 5, 0), (queries.toxicity_scores, "toxic", 3, 1)],
 )
 def test_classifiers_are_accurate_on_held_out_documents(run, query, label, folds, fold):
     rows = run(query)
@@ -73,7 +75,7 @@ def test_repeated_text_removal(run):
     rows = run(queries.repeated_text_removal)
     for row, spans in zip(rows.itertuples(), brute_force.repeated_spans(list(rows.text), 200)):
         kept = brute_force.without(row.text, spans)
-        assert (row.n_bytes, row.n_bytes - row.n_removed, row.n_spans) == (len(row.text.encode()), len(kept), len(spans))
+        assert row.n_bytes == len(row.text.encode()) == len(kept) + row.n_removed and row.n_spans == len(spans)
         assert row.kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
