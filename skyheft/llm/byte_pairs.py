@@ -84,7 +84,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def token_ids(texts: pa.Array) -> pa.Array:
         return list_array([shared.value.encode(text) for text in texts.to_pylist()], np.int32)
 
-    encoded = docs.withColumn("token_ids", token_ids(whole_text()))
+    # The mark keeps Spark from encoding a text again for every Python function that reads its ids.
+    encoded = docs.withColumn("token_ids", token_ids.asNondeterministic()(whole_text()))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
