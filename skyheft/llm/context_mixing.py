@@ -17,9 +17,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyheft.llm.expressions import whole_text
 from skyheft.llm.tasks import concatenated_ranges, limit_batch_bytes, utf8_texts
+from skyheft.session import shuffle_partitions
 
 ORDERS = (1, 2, 4)
 
@@ -28,30 +30,36 @@ _END = b"\xff"
 _HISTORY_BYTES = 8
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _CELLS_PER_SLOT = 16
-_BLOCK_CELLS = 1 << 17
+_BLOCK_CELLS = 1 << 14
+_COUNTS = "block long, cells binary, counts binary"
 _COUNT_BYTES = 1 << 14
 _LOG_ODDS_UNIT = 0.1
 _PSEUDO_COUNT = 0.4
 _START_WEIGHTS = (0.05, 0.15, 0.45, 0.4)
-_MAP_BUCKETS = 16
-_LANES = 64
-_FLAG_ROWS = np.array([[0] * 8, [1] * 8], np.float32)
+# The gate picks weights by the bit's place in its byte, and by the bits per byte that the last step cost.
+_GATE_COSTS = (3.5, 6.0)
+_MAP_KNOTS = (1.0, 3.0)
+_LANES = 384
 # How far to shift the history to keep the word so far and the space before it, by which of its bytes are spaces.
 _WORD_SHIFTS = np.array([8 * max(spaces.bit_length() - 1, 0) for spaces in range(256)], np.uint64)
+_ORDER_SHIFTS = np.array([64 - 8 * order for order in ORDERS], np.uint64)
+_SALTS = np.arange(1, len(ORDERS) + 2, dtype=np.uint64) << np.uint64(40)
+_BOTH_HALVES = np.uint64(1 << 32 | 1)
+_CELL_OFFSETS = np.array([value >> 4 | _CELLS_PER_SLOT + value << 32 for value in range(256)], np.uint64)
 
 
 @dataclass(frozen=True)
 class MixingSettings:
-    """The model has ``2 ** slot_bits`` slots of 64 bytes, whatever the corpus; at least 13 bits are needed.
+    """The model has ``2 ** slot_bits`` slots of 64 bytes, whatever the corpus; 10 to 27 bits will do.
 
     Weights and map are updated after every ``step_bytes``. They start afresh every ``segment_bytes``, so that
     the segments of a long text can be scored side by side. Contexts carry on across segments.
     """
 
     slot_bits: int = 19
-    step_bytes: int = 64
+    step_bytes: int = 32
     segment_bytes: int = 4096
-    mixer_rate: float = 0.003
+    mixer_rate: float = 0.005
     map_rate: float = 0.01
 
 
@@ -79,18 +87,19 @@ class TextBuffer:
 
         A context's slot has a cell for each value of the upper half, and the sixteen slots after it for the lower.
         """
-        histories, values = self.histories[places], self.values[places].astype(np.int64)
+        histories = self.histories[places]
         spaces = np.packbits(histories.view(np.uint8) <= ord(" "), bitorder="little").reshape(places.shape)
-        contexts = [histories >> np.uint64(64 - 8 * order) for order in ORDERS] + [histories >> _WORD_SHIFTS[spaces]]
-        halves = values >> 4, values + _CELLS_PER_SLOT
-        cells = np.empty((len(contexts), *places.shape, 2), np.int64)
-        for predictor, context in enumerate(contexts):
-            hashes = (context ^ np.uint64(predictor + 1 << 40)) * _MULTIPLIER
-            first_cell = (hashes >> np.uint64(64 - slot_bits)).view(np.int64) * _CELLS_PER_SLOT
-            for half, offset in enumerate(halves):
-                np.add(first_cell, offset, out=cells[predictor, ..., half])
-        cells &= (_CELLS_PER_SLOT << slot_bits) - 1
-        return cells
+        cells = np.empty((len(_SALTS), *places.shape), np.uint64)
+        for contexts, salt, shift in zip(cells, _SALTS, [*_ORDER_SHIFTS, _WORD_SHIFTS.take(spaces)], strict=True):
+            np.right_shift(histories, shift, out=contexts)
+            contexts ^= salt
+        # Both cells are worked out at once, in the two halves of a 64-bit number.
+        cells *= _MULTIPLIER
+        cells >>= np.uint64(64 - slot_bits)
+        cells *= _CELLS_PER_SLOT * _BOTH_HALVES
+        cells += _CELL_OFFSETS.take(self.values.take(places))
+        cells &= ((_CELLS_PER_SLOT << slot_bits) - 1) * _BOTH_HALVES
+        return cells.view(np.uint32).reshape(*cells.shape, 2)
 
 
 @dataclass(frozen=True)
@@ -116,51 +125,58 @@ class MixingModel:
         All log-odds are in favour of the bit that actually follows. Mixer and map are odd functions of them,
         so the other bit gets exactly the remaining probability, and nothing is known ahead.
         """
-        settings, n_predictors = self.settings, len(_START_WEIGHTS)
-        # The gate is the bit's place in its byte, and whether the byte starts a word and so adds the second set.
-        weights = np.zeros((2, n_predictors, 8 * len(starts)), np.float32)
-        weights[0] = _LOG_ODDS_UNIT * np.array(_START_WEIGHTS)[:, None]
-        mixer_rate = _LOG_ODDS_UNIT**2 * settings.mixer_rate
-        corrections = np.zeros(_MAP_BUCKETS * len(starts), np.float32)
-        first_bucket = _MAP_BUCKETS * np.repeat(np.arange(len(starts)), 8)
-        bits = np.zeros(8 * len(starts))
+        settings, n_lanes, n_predictors = self.settings, len(starts), len(_START_WEIGHTS)
+        weight_sets = np.empty((n_lanes, len(_GATE_COSTS) + 1, n_predictors, 8), np.float32)
+        weight_sets[:] = _LOG_ODDS_UNIT * np.array(_START_WEIGHTS)[:, None]
+        slopes = np.zeros((len(_MAP_KNOTS), 8 * n_lanes), np.float32)
+        gates, bits = np.zeros(n_lanes, np.intp), np.zeros(n_lanes)
 
         for done in range(0, lengths[0], settings.step_bytes):
-            lanes = np.count_nonzero(lengths > done)
-            columns, offsets = 8 * lanes, done + np.arange(settings.step_bytes)[:, None]
-            places = starts[:lanes] + np.minimum(offsets, lengths[:lanes] - 1)
-            packed = self.table.take(buffer.cells(places, settings.slot_bits))
-            inputs = packed.view(np.int8).reshape(n_predictors, -1, columns).astype(np.float32)
-            starts_word = _per_bit(buffer.values[places - 1] <= ord(" "))
-
-            always, at_word_start = weights[:, :, :columns]
-            mixed = np.einsum("psc,pc->sc", inputs, always)
-            mixed += starts_word * np.einsum("psc,pc->sc", inputs, at_word_start)
-            buckets = np.abs(mixed).clip(0, _MAP_BUCKETS - 1).astype(np.int32) + first_bucket[:columns]
-            sides = np.clip(mixed, -1, 1)
-            surprise = 1 + np.exp(-np.clip(mixed + sides * corrections.take(buckets), -20, 20))
-            bits[:columns] += np.einsum("sc,sc->c", np.log2(surprise), _per_bit(offsets < lengths[:lanes]))
-
-            errors = 1 - 1 / surprise
-            always += mixer_rate * np.einsum("psc,sc->pc", inputs, errors)
-            at_word_start += mixer_rate * np.einsum("psc,sc->pc", inputs, errors * starts_word)
-            np.add.at(corrections, buckets.ravel(), (settings.map_rate * errors * sides).ravel())
-        return bits.reshape(-1, 8).sum(axis=1)
-
-
-def _per_bit(flags: np.ndarray) -> np.ndarray:
-    """Each byte's flag as eight numbers in a row."""
-    return _FLAG_ROWS.take(flags.view(np.uint8), axis=0).reshape(len(flags), -1)
+            lanes = np.flatnonzero(lengths > done)
+            inputs, n_padding = self._log_odds(buffer, starts[lanes] + done, lengths[lanes] - done)
+            weights = weight_sets[lanes, gates[lanes]].transpose(1, 0, 2).reshape(n_predictors, -1)
+            mixed = np.einsum("psc,pc->sc", inputs, weights)
+
+            # The map is piecewise linear: it adds a ramp up to each knot, whose slope it learns.
+            ramps = [(mixed.clip(-knot, knot), slope[: mixed.shape[1]]) for knot, slope in zip(_MAP_KNOTS, slopes)]
+            for ramp, slope in ramps:
+                mixed += ramp * slope
+            odds = np.exp(mixed.clip(-20, 20, out=mixed), out=mixed)
+            errors = np.reciprocal(odds + 1)
+            chances = np.multiply(odds, errors, out=odds)
+            cost = -np.log2(chances, out=chances).sum(axis=0).reshape(-1, 8).sum(axis=1, dtype=float) - 8 * n_padding
+            bits[lanes] += cost
+
+            gradient = np.einsum("psc,sc->pc", inputs, errors).reshape(n_predictors, -1, 8).transpose(1, 0, 2)
+            weight_sets[lanes, gates[lanes]] += _LOG_ODDS_UNIT**2 * settings.mixer_rate * gradient
+            for ramp, slope in ramps:
+                slope += settings.map_rate * np.einsum("sc,sc->c", ramp, errors)
+            gates[lanes] = np.searchsorted(_GATE_COSTS, cost / settings.step_bytes)
+        return bits
+
+    def _log_odds(self, buffer: TextBuffer, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One step's inputs by predictor, byte and column, and how many bytes of even odds pad each lane."""
+        offsets = np.arange(self.settings.step_bytes)[:, None]
+        packed = self.table.take(buffer.cells(starts + np.minimum(offsets, lengths - 1), self.settings.slot_bits))
+        first_short = np.count_nonzero(lengths >= len(offsets))
+        packed[:, :, first_short:] *= (offsets < lengths[first_short:])[..., None]
+        inputs = packed.view(np.int8).reshape(*packed.shape[:2], -1).astype(np.float32)
+        return inputs, np.maximum(len(offsets) - lengths, 0)
 
 
 def fit_mixing_model(docs: DataFrame, settings: MixingSettings = MixingSettings()) -> MixingModel:
     """Count every byte of every text in its contexts. Without texts, each bit keeps the probability one half.
 
-    Tasks count into tables of their own, whose blocks are summed across the cluster.
+    Tasks count into tables of their own, whose blocks are summed across the cluster. Where there are more
+    shuffle partitions than blocks, that happens in two steps, so that no task receives a block from all others.
     """
     limit_batch_bytes(docs.sparkSession)
     count = partial(_count_cells, slot_bits=settings.slot_bits)
-    counts = docs.select(whole_text().alias("text")).mapInArrow(count, "block long, cells binary, counts binary")
+    counts = docs.select(whole_text().alias("text")).mapInArrow(count, _COUNTS)
+    n_shares = shuffle_partitions(docs.sparkSession) * _BLOCK_CELLS // (_CELLS_PER_SLOT << settings.slot_bits)
+    if n_shares > 1:
+        shares = counts.withColumn("share", F.spark_partition_id() % n_shares)
+        counts = shares.groupBy("block", "share").applyInArrow(_summed_block, _COUNTS)
     blocks = counts.groupBy("block").applyInArrow(_log_odds_block, "block long, log_odds binary")
     table = np.zeros(_CELLS_PER_SLOT << settings.slot_bits, np.uint32)
     for block, log_odds in blocks.collect():
@@ -177,15 +193,28 @@ def _count_cells(batches: Iterator[pa.RecordBatch], slot_bits: int) -> Iterator[
         for lot in zip(np.split(starts, cuts), np.split(lengths, cuts), strict=True):
             np.add.at(counts, buffer.cells(concatenated_ranges(*lot), slot_bits).ravel(), 1)
     for block, values in enumerate(counts.reshape(-1, _BLOCK_CELLS)):
-        if len(cells := np.flatnonzero(values).astype(np.int32)):
-            yield pa.record_batch({"block": [block], "cells": [cells.tobytes()], "counts": [values[cells].tobytes()]})
+        yield _sparse_block(block, values)
 
 
-def _log_odds_block(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum one block's counts as they stream in, and derive the log-odds of each bit on the path to each cell."""
-    counts = np.zeros(_BLOCK_CELLS)
+def _sparse_block(block: int, counts: np.ndarray) -> pa.RecordBatch:
+    cells = np.flatnonzero(counts).astype(np.int32)
+    return pa.record_batch({"block": [block], "cells": [cells.tobytes()], "counts": [counts[cells].tobytes()]})
+
+
+def _sum_counts(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    counts = np.zeros(_BLOCK_CELLS, np.int64)
     for row in (row for batch in batches for row in batch.to_pylist()):
         counts[np.frombuffer(row["cells"], np.int32)] += np.frombuffer(row["counts"], np.int64)
+    return counts
+
+
+def _summed_block(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield _sparse_block(key[0].as_py(), _sum_counts(batches))
+
+
+def _log_odds_block(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum one block's counts as they stream in, and derive the log-odds of each bit on the path to each cell."""
+    counts = _sum_counts(batches)
     log_odds = np.empty((_BLOCK_CELLS, 4), np.int8)
     for bit in range(4):
         cells_below = 8 >> bit

@@ -75,7 +75,8 @@ def test_mixer_and_map_each_learn_within_a_text(mixing):
     assert bits() < bits(map_rate=0) < 0.8 * frozen
 
 
-def test_scores_depend_neither_on_partitions_nor_on_other_texts(training, mixing):
+def test_scores_depend_neither_on_partitions_nor_on_other_texts(training, mixing, configure):
+    configure("spark.sql.shuffle.partitions", 100)
     assert np.array_equal(fit_mixing_model(training.repartition(5), SETTINGS).table, mixing.table)
     texts = [corpus.prose(seed, seed**2 % 1500).encode() for seed in range(300)]
     alone = [mixing.code_lengths([text.upper()])[0] for text in texts[::30]]
