@@ -8,6 +8,7 @@ every string into the collection's Burrows-Wheeler transform (BWT) and its array
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -96,7 +97,7 @@ def _tail_minima(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
 class Collection:
     """Pieces of UTF-8 text, held as one array of bytes, whose common prefixes are measured up to ``longest``."""
 
-    def __init__(self, strings: list[bytes], longest: int, chunk_rows: int = 1 << 18) -> None:
+    def __init__(self, strings: Sequence[bytes], longest: int, chunk_rows: int = 1 << 18) -> None:
         self.text = np.frombuffer(b"".join(strings) + bytes([_NONE]), np.uint8)
         self.lengths = np.array([len(string) for string in strings], np.int64)
         self.ends = np.cumsum(self.lengths)

@@ -32,7 +32,7 @@ from skyheft.session import shuffle_partitions
 from skyheft.sources.scratch import scratch_folder, store
 
 _FRAGMENTS = "key binary, start long, length long, lead long, anchor long, variant long"
-_RANGES = "anchor long, variant long, first long, last long"
+_RANGES = "key binary, start long, end long"
 _VARIANT = ["anchor", "variant"]
 _BLOCK_WINDOWS = 1 << 16
 _BASE = 0x9E3779B97F4A7C15
@@ -49,7 +49,7 @@ class RepeatSettings:
 
     min_bytes: int = 200
     collection_bytes: int = 1024 * 1024
-    max_variants: int = 5_000
+    max_variants: int = 300
     work_dir: str | None = None
 
 
@@ -59,54 +59,67 @@ def repeated_spans(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     limit_batch_bytes(spark)
     settings = replace(settings, work_dir=settings.work_dir or scratch_folder(spark, "suffixes").path)
     texts = docs.select(whole_text().cast("binary").alias("content")).withColumn("key", content_key(F.col("content")))
-    ranges = _repeated_ranges(texts, max(settings.min_bytes // 2, 1), settings)
-    ordered = ranges.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges"))
-    return as_lookup(ordered.select("key", let(F.col("ranges"), _merged).alias("spans")))
+    # A long run of one pattern has a range per byte, so the ranges are first merged stretch by stretch.
+    stretches = _merged(_repeated_ranges(texts, settings), F.expr(f"start DIV {_BLOCK_WINDOWS}"))
+    return as_lookup(_merged(stretches.select("key", F.inline("spans"))))
 
 
-def _merged(ranges: Column) -> Column:
-    """Join the ranges that touch. None lies inside another, so their ends ascend as their starts do."""
-    opening = F.filter(ranges, lambda one, at: (at == 0) | (one["start"] > F.get(ranges, at - 1)["end"]))
-    closing = F.filter(ranges, lambda one, at: F.coalesce(F.get(ranges, at + 1)["start"] > one["end"], F.lit(True)))
-    return F.zip_with(opening, closing, lambda a, b: F.struct(a["start"].alias("start"), b["end"].alias("end")))
+def _merged(ranges: DataFrame, *within: Column) -> DataFrame:
+    """Join the ranges that touch. With starts and ends sorted apart, a gap is where a start exceeds the end before."""
 
+    def spans(edges: Column) -> Column:
+        starts, ends = edges["starts"], edges["ends"]
+        opening = F.filter(starts, lambda start, at: F.coalesce(start > F.get(ends, at - 1), F.lit(True)))
+        closing = F.filter(ends, lambda end, at: F.coalesce(F.get(starts, at + 1) > end, F.lit(True)))
+        return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
 
-def _repeated_ranges(strings: DataFrame, anchor_bytes: int, settings: RepeatSettings) -> DataFrame:
+    grouped = ranges.groupBy("key", *within).agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
+    edges = F.struct(F.sort_array("ranges.start").alias("starts"), F.sort_array("ranges.end").alias("ends"))
+    return grouped.select("key", let(edges, spans).alias("spans"))
+
+
+def _repeated_ranges(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
     """``key``, ``start`` and ``end`` of runs of repeated windows in a table of ``key`` and ``content``."""
-    cut = partial(_cut_fragments, window=settings.min_bytes, anchor_bytes=anchor_bytes)
-    fragments = store(strings.select("key", "content").mapInArrow(cut, _FRAGMENTS), "fragments")
+    anchor_bytes = max(settings.min_bytes // 2, 1)
+    fragments = _fragments(texts.withColumn("start", F.lit(0)), settings.min_bytes, anchor_bytes)
     recurring = as_lookup(fragments.groupBy("anchor").count().where("count > 1").select("anchor"))
     places = store(fragments.join(recurring, "anchor", "left_semi"), "places")
 
     example = F.min(F.struct("key", "start", "length", "lead")).alias("example")
     variants = store(places.groupBy(*_VARIANT).agg(F.count("*").alias("copies"), example), "variants")
-    rivals = store(_with_content(variants, strings), "rivals")
-    # A fragment that occurs twice is repeated as a whole. Of the others, the suffix arrays find the repeated parts.
-    found = variants.where("copies > 1").selectExpr(*_VARIANT, "0L AS first", "example.length AS last")
+    rivals = store(_with_content(variants, texts), "rivals")
 
-    is_crowded = (F.col("n_variants") > settings.max_variants) & F.lit(anchor_bytes < settings.min_bytes)
-    dealt = rivals.where(~is_crowded).repartition(shuffle_partitions(strings.sparkSession), "anchor")
+    is_crowded = F.col("n_variants") > settings.max_variants
+    dealt = rivals.where(~is_crowded).repartition(shuffle_partitions(texts.sparkSession), "anchor")
     search = partial(_search_collections, anchor_bytes=anchor_bytes, settings=settings)
-    found = found.union(dealt.sortWithinPartitions("anchor").mapInArrow(search, _RANGES))
+    found = dealt.sortWithinPartitions("anchor").mapInArrow(search, _RANGES).union(_copied(places, variants))
+    if rivals.where(is_crowded).isEmpty():
+        return found
+
+    # Boilerplate has one anchor in countless surroundings. With whole windows as anchors, only copies still meet.
+    windows = _fragments(rivals.where(is_crowded), settings.min_bytes, settings.min_bytes)
+    return found.union(_copied(windows, store(windows.groupBy(*_VARIANT).agg(F.count("*").alias("copies")))))
+
+
+def _fragments(strings: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+    """Store the fragments of each ``content``, which lies at ``start`` in the text with that ``key``."""
+    cut = partial(_cut_fragments, window=window, anchor_bytes=anchor_bytes)
+    return store(strings.select("key", "start", "content").mapInArrow(cut, _FRAGMENTS), "fragments")
 
-    crowded = rivals.where(is_crowded).withColumn("key", content_key(F.col("content")))
-    if not crowded.isEmpty():
-        # Boilerplate has one anchor in countless surroundings. With whole windows as anchors, these fall apart.
-        finer = _repeated_ranges(crowded, settings.min_bytes, settings)
-        found = found.union(crowded.where("copies = 1").join(finer, "key").select(*_VARIANT, "start", "end"))
 
-    located = places.join(as_lookup(found), _VARIANT)
-    return located.selectExpr("key", "start + first AS start", "start + last AS end")
+def _copied(fragments: DataFrame, variants: DataFrame) -> DataFrame:
+    """The ranges of the fragments that occur twice or more, and so are repeated as a whole."""
+    copies = fragments.join(variants.where("copies > 1"), _VARIANT, "left_semi")
+    return copies.selectExpr("key", "start", "start + length AS end")
 
 
-def _with_content(variants: DataFrame, strings: DataFrame) -> DataFrame:
+def _with_content(variants: DataFrame, texts: DataFrame) -> DataFrame:
     """The variants that share their anchor with another, each with its bytes and the anchor's ``n_variants``."""
     sizes = variants.groupBy("anchor").agg(F.count("*").alias("n_variants")).where("n_variants > 1")
     wanted = variants.join(as_lookup(sizes), "anchor")
-    request = F.struct(*_VARIANT, "copies", "n_variants", "example.lead", "example.start", "example.length")
+    request = F.struct("anchor", "copies", "n_variants", "example.lead", "example.start", "example.length")
     requests = store(wanted.groupBy("example.key").agg(F.collect_list(request).alias("requests")), "requests")
-    texts, keys = strings.select("key", "content"), requests.select("key")
-    if fits_broadcast(keys):
+    if fits_broadcast(keys := requests.select("key")):
         # Otherwise all texts are shuffled, but only after each task has reduced its copies of a text to one.
         texts = texts.join(F.broadcast(keys), "key", "left_semi")
 
@@ -117,9 +130,8 @@ def _with_content(variants: DataFrame, strings: DataFrame) -> DataFrame:
         return pa.array(cuts, pa.list_(pa.binary()))
 
     joined = texts.dropDuplicates(["key"]).join(requests, "key")
-    sliced = joined.select("requests", slices("content", "requests.start", "requests.length").alias("content"))
-    pieces = sliced.select(F.inline(F.arrays_zip("requests", "content")))
-    return pieces.select("requests.*", "content").drop("start", "length")
+    sliced = joined.withColumn("content", slices("content", "requests.start", "requests.length"))
+    return sliced.select("key", F.inline(F.arrays_zip("requests", "content"))).select("key", "requests.*", "content")
 
 
 def _cut_fragments(batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -145,8 +157,9 @@ def _cut_fragments(batches: Iterator[pa.RecordBatch], window: int, anchor_bytes:
                 leads = anchors[starts] - starts
                 found.append(np.array([np.full(len(starts), row), offset + starts, ends - starts, leads, *keys]))
         if found:
-            rows, *columns = np.hstack(found)
-            yield pa.record_batch([batch["key"].take(rows), *columns], ["key", "start", "length", "lead", *_VARIANT])
+            rows, starts, *others = np.hstack(found)
+            place = batch["key"].take(rows), batch["start"].to_numpy()[rows] + starts
+            yield pa.record_batch([*place, *others], ["key", "start", "length", "lead", *_VARIANT])
 
 
 def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -160,12 +173,11 @@ def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 class _Member(NamedTuple):
-    """A variant as a string of a collection, which leaves out its first ``skipped`` bytes."""
+    """A variant as a string of a collection, and the place where that string begins."""
 
-    anchor: int
-    variant: int
+    key: bytes
+    start: int
     copies: int
-    skipped: int
     string: bytes
 
 
@@ -175,11 +187,11 @@ def _search_collections(
     """The repeated ranges within the variants that occur only once."""
     saved = anchor_bytes - len(_tag(0))
     for members in _collections(batches, anchor_bytes, settings):
-        collection = Collection([member.string for member in members], settings.min_bytes - saved)
-        strings, firsts, lasts = collection.repeated_ranges(settings.work_dir)
-        anchors, variants, copies, skipped = np.array([member[:-1] for member in members])[strings].T
-        ranges = {"anchor": anchors, "variant": variants, "first": skipped + firsts, "last": skipped + lasts + saved}
-        yield pa.record_batch(ranges).filter(copies == 1)
+        keys, starts, copies, strings = zip(*members, strict=True)
+        found, firsts, lasts = Collection(strings, settings.min_bytes - saved).repeated_ranges(settings.work_dir)
+        starts = np.take(starts, found)
+        ranges = {"key": pa.array(keys).take(found), "start": starts + firsts, "end": starts + lasts + saved}
+        yield pa.record_batch(ranges).filter(np.take(copies, found) == 1)
 
 
 def _tag(number: int) -> bytes:
@@ -215,7 +227,7 @@ def _members(rivals: list[dict], tag: bytes, anchor_bytes: int, min_bytes: int)
         skipped = max(len(before) - most_before, 0)
         string = before[skipped:] + tag + after[:most_after]
         if len(string) - len(tag) + anchor_bytes >= min_bytes:
-            yield _Member(row["anchor"], row["variant"], row["copies"], skipped, string)
+            yield _Member(row["key"], row["start"] + skipped, row["copies"], string)
 
 
 def _without_spans(spans: Column, whole_characters: bool) -> Column:
@@ -252,13 +264,19 @@ def mark_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -
     return _with_spans(docs, "removed_spans", settings).withColumns(results)
 
 
-def strip_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
+def strip_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings(), length: str = "n_chars") -> DataFrame:
     """Cut the repeated bytes out of ``text``, along with the remains of any character that a cut splits.
 
-    A row of which nothing is left is dropped. Rows without repeats, null and empty ones too, stay as they are.
+    If there is an integer column named ``length``, it is recounted. A row of which nothing is left is dropped.
+    Rows without repeats, null and empty ones too, stay as they are.
     """
     name = unused_name(docs, "_spans")
     spans = F.col(name)
-    remainder = F.when(spans.isNull(), F.col("text")).otherwise(_without_spans(spans, True).cast("string"))
     is_gone = F.get(spans, 0)["end"] - F.get(spans, 0)["start"] == F.octet_length(whole_text())
-    return _with_spans(docs, name, settings).where(spans.isNull() | ~is_gone).withColumn("text", remainder).drop(name)
+    changes = {"text": _without_spans(spans, whole_characters=True).cast("string")}
+    if dict(docs.dtypes).get(length) in ("int", "bigint"):
+        changes[length] = F.length("text")
+    kept = _with_spans(docs, name, settings).where(spans.isNull() | ~is_gone)
+    for column, changed in changes.items():
+        kept = kept.withColumn(column, F.when(spans.isNull(), F.col(column)).otherwise(changed))
+    return kept.drop(name)

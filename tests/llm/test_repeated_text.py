@@ -44,7 +44,8 @@ def test_passages_overlaps_and_odd_rows(spark):
     exact, too_short = (random.Random(size).randbytes(size).hex()[:size] for size in (200, 199))
     texts = [f"{corpus.prose(n, 50)} {passage} {corpus.prose(-n - 99, 50)}" for n in range(2, 8)]
     texts += [f"<{exact}>", f"[{exact}]", f"<{too_short}>", f"[{too_short}]", exact[:100], exact[100:]]
-    texts += ["x" * 200, "y" * 201, "ab" * 400, f"{corpus.prose(9, 60)}|{corpus.prose(9, 60)}", long_text[60_000:66_000]]
+    texts += ["x" * 200, "y" * 201, "ab" * 400, f"{corpus.prose(9, 60)}|{corpus.prose(9, 60)}"]
+    texts += [long_text[60_000:66_000], "z" * 150_000]
     docs = corpus.with_clashing_columns(corpus.documents(spark, list(enumerate(texts)) + corpus.odd_documents()))
     corpus.assert_columns_pass_through(assert_like_brute_force(docs, RepeatSettings()))
 
