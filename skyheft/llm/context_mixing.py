@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ _CELLS_PER_SLOT = 16
 _BLOCK_CELLS = 1 << 14
 _COUNTS = "block long, cells binary, counts binary"
 _COUNT_BYTES = 1 << 14
+_COUNTER_LIMIT = 1 << 31
 _LOG_ODDS_UNIT = 0.1
 _PSEUDO_COUNT = 0.4
 _START_WEIGHTS = (0.05, 0.15, 0.45, 0.4)
@@ -157,7 +159,8 @@ class MixingModel:
     def _log_odds(self, buffer: TextBuffer, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One step's inputs by predictor, byte and column, and how many bytes of even odds pad each lane."""
         offsets = np.arange(self.settings.step_bytes)[:, None]
-        packed = self.table.take(buffer.cells(starts + np.minimum(offsets, lengths - 1), self.settings.slot_bits))
+        cells = buffer.cells(starts + np.minimum(offsets, lengths - 1), self.settings.slot_bits)
+        packed = self.table.take(cells, mode="wrap")
         first_short = np.count_nonzero(lengths >= len(offsets))
         packed[:, :, first_short:] *= (offsets < lengths[first_short:])[..., None]
         inputs = packed.view(np.int8).reshape(*packed.shape[:2], -1).astype(np.float32)
@@ -185,26 +188,38 @@ def fit_mixing_model(docs: DataFrame, settings: MixingSettings = MixingSettings(
 
 
 def _count_cells(batches: Iterator[pa.RecordBatch], slot_bits: int) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(_CELLS_PER_SLOT << slot_bits, np.int64)
+    """Narrow counters stay in the processor's cache. They are handed over before any can overflow."""
+    lots = _lots_of_cells(batches, slot_bits)
+    for first in lots:
+        counts, n_counted = np.zeros(_CELLS_PER_SLOT << slot_bits, np.uint32), 0
+        for cells in chain([first], lots):
+            np.add.at(counts, cells, np.uint32(1))
+            n_counted += len(cells)
+            if n_counted >= _COUNTER_LIMIT:
+                break
+        for block, values in enumerate(counts.reshape(-1, _BLOCK_CELLS)):
+            yield _sparse_block(block, values)
+
+
+def _lots_of_cells(batches: Iterator[pa.RecordBatch], slot_bits: int) -> Iterator[np.ndarray]:
     for batch in batches:
         buffer = TextBuffer([text.lower() for text in utf8_texts(batch["text"])])
         _, starts, lengths = buffer.segments(_COUNT_BYTES)
         cuts = np.flatnonzero(np.diff(starts // _COUNT_BYTES)) + 1
         for lot in zip(np.split(starts, cuts), np.split(lengths, cuts), strict=True):
-            np.add.at(counts, buffer.cells(concatenated_ranges(*lot), slot_bits).ravel(), 1)
-    for block, values in enumerate(counts.reshape(-1, _BLOCK_CELLS)):
-        yield _sparse_block(block, values)
+            yield buffer.cells(concatenated_ranges(*lot), slot_bits).ravel()
 
 
 def _sparse_block(block: int, counts: np.ndarray) -> pa.RecordBatch:
-    cells = np.flatnonzero(counts).astype(np.int32)
-    return pa.record_batch({"block": [block], "cells": [cells.tobytes()], "counts": [counts[cells].tobytes()]})
+    cells = np.flatnonzero(counts > 0)
+    packed = {"cells": [cells.astype(np.uint16).tobytes()], "counts": [counts[cells].astype(np.int64).tobytes()]}
+    return pa.record_batch({"block": [block], **packed})
 
 
 def _sum_counts(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     counts = np.zeros(_BLOCK_CELLS, np.int64)
     for row in (row for batch in batches for row in batch.to_pylist()):
-        counts[np.frombuffer(row["cells"], np.int32)] += np.frombuffer(row["counts"], np.int64)
+        counts[np.frombuffer(row["cells"], np.uint16)] += np.frombuffer(row["counts"], np.int64)
     return counts
 
 

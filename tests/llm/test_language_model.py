@@ -10,7 +10,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from skyheft.llm import language_model
+from skyheft.llm import context_mixing, language_model
 from skyheft.llm.context_mixing import MixingSettings, TextBuffer, fit_mixing_model
 from tests.llm import brute_force, corpus
 
@@ -75,7 +75,8 @@ def test_mixer_and_map_each_learn_within_a_text(mixing):
     assert bits() < bits(map_rate=0) < 0.8 * frozen
 
 
-def test_scores_depend_neither_on_partitions_nor_on_other_texts(training, mixing, configure):
+def test_scores_depend_neither_on_partitions_nor_on_other_texts(training, mixing, configure, monkeypatch):
+    monkeypatch.setattr(context_mixing, "_COUNTER_LIMIT", 1000)
     configure("spark.sql.shuffle.partitions", 100)
     assert np.array_equal(fit_mixing_model(training.repartition(5), SETTINGS).table, mixing.table)
     texts = [corpus.prose(seed, seed**2 % 1500).encode() for seed in range(300)]
