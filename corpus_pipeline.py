@@ -12,10 +12,8 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyheft.llm import byte_pairs, decontamination, repeated_text, simhash, subword_classifier, tables
-from skyheft.llm.expressions import whole_text
 from skyheft.llm.queries import QUALITY_HOLDOUT, QUALITY_THRESHOLD
 from skyheft.session import create_session
 from skyheft.sources.scratch import store
@@ -44,9 +42,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens``, and ``round_trips``: whether the ids decode to the text, null as empty."""
-    tokenizer = byte_pairs.Tokenizer(tables.rank_file())
-    decoded = byte_pairs.decode(byte_pairs.encode(docs, tokenizer), tokenizer)
-    return decoded.withColumn("round_trips", F.col("decoded") == whole_text().cast("binary")).drop("decoded")
+    return byte_pairs.encode_and_verify(docs, byte_pairs.Tokenizer(tables.rank_file()))
 
 
 STAGES = [

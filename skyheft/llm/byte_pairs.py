@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyheft.llm.expressions import whole_text
+from skyheft.llm.expressions import whole_text, with_fields
 from skyheft.llm.tasks import limit_batch_bytes, list_array, share
 
 # The pieces that are encoded separately: English endings, then runs of letters, digits, other signs or spaces.
@@ -104,3 +104,24 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         return pa.array(raw, pa.binary())
 
     return encoded.withColumn("decoded", decoded("token_ids"))
+
+
+def encode_and_verify(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Like ``encode``, and add ``round_trips``: whether the ids decode to the bytes of the text.
+
+    One function does both, so a task needs one Python worker where ``encode`` and ``decode`` need two.
+    """
+    limit_batch_bytes(docs.sparkSession)
+    shared = share(docs.sparkSession, tokenizer)
+
+    @F.arrow_udf("token_ids array<int>, n_tokens long, round_trips boolean")
+    def verified_ids(texts: pa.Array) -> pa.Array:
+        rows = [(shared.value.encode(text), text.encode()) for text in texts.to_pylist()]
+        fields = {
+            "token_ids": list_array([ids for ids, _ in rows], np.int32),
+            "n_tokens": pa.array([len(ids) for ids, _ in rows], pa.int64()),
+            "round_trips": pa.array([shared.value.decode(ids) == content for ids, content in rows], pa.bool_()),
+        }
+        return pa.record_batch(fields).to_struct_array()
+
+    return with_fields(docs, verified_ids(whole_text()))

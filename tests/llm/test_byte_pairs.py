@@ -36,6 +36,11 @@ def test_odd_rows_get_the_library_ids_and_decode_exactly(spark, tokenizer, libra
         assert (row.n_tokens, row.decoded) == (len(row.token_ids), (row.text or "").encode())
 
 
+def test_verifying_gives_the_same_ids_in_one_step(spark, tokenizer, library):
+    for row in byte_pairs.encode_and_verify(corpus.documents(spark, corpus.odd_documents()), tokenizer).collect():
+        assert row.round_trips and row.token_ids == library.encode_ordinary(row.text or "")
+
+
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.text(" \n\t\r\x1c\x85\u00a0\u3000'slrev1٣.,-_漢か。😀é\u0301", max_size=40))
 def test_cuts_at_safe_boundaries_change_no_id(eager_cutter, library, text):
