@@ -22,6 +22,7 @@ from skyheft.llm.tasks import limit_batch_bytes, share, utf8_texts, word_blocks
 from skyheft.sources.scratch import store
 
 _CLASSES = 2
+_BLOCKS = 64
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -133,27 +134,35 @@ def train(docs: DataFrame, labels: DataFrame, settings: SubwordSettings = Subwor
     model = SubwordModel.untrained(settings)
     schedule = np.linspace(settings.learning_rate, 0, settings.passes * settings.epochs_per_pass, endpoint=False)
     for learning_rates in np.split(schedule, settings.passes):
-        model = _averaged_pass(examples, model, learning_rates)
+        _averaged_pass(examples, model, learning_rates)
     return model
 
 
-def _averaged_pass(examples: DataFrame, model: SubwordModel, learning_rates: np.ndarray) -> SubwordModel:
+def _averaged_pass(examples: DataFrame, model: SubwordModel, learning_rates: np.ndarray) -> None:
+    """Train a copy of the model on each shard, average the copies block by block, and make that the model."""
     shared = share(examples.sparkSession, model)
 
     def descend(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("doc_id")
         copy = SubwordModel(shared.value.settings, shared.value.parameters.copy())
         copy.descend(utf8_texts(shard["text"]), shard["label"].to_pylist(), learning_rates)
-        return pa.table({"examples": [shard.num_rows], "parameters": [copy.parameters.tobytes()]})
+        blocks = enumerate(np.array_split(copy.parameters, _BLOCKS))
+        origin = {"shard": shard["shard"][0].as_py(), "examples": shard.num_rows}
+        return pa.Table.from_pylist([origin | {"block": block, "values": values.tobytes()} for block, values in blocks])
+
+    def average(copies: pa.Table) -> pa.Table:
+        copies = copies.sort_by("shard")
+        values = [np.frombuffer(copy, np.float32) for copy in copies["values"].to_pylist()]
+        mean = np.average(values, axis=0, weights=copies["examples"].to_numpy()).astype(np.float32)
+        return pa.table({"block": copies["block"][:1], "values": [mean.tobytes()]})
 
     shards = examples.repartitionByRange(model.settings.shards, "shard").groupBy("shard")
-    copies = shards.applyInArrow(descend, "examples long, parameters binary").collect()
+    copies = shards.applyInArrow(descend, "shard long, examples long, block long, values binary")
+    means = copies.groupBy("block").applyInArrow(average, "block long, values binary").collect()
     shared.destroy()
-    if not copies:
-        return model
-    n_examples = sum(copy.examples for copy in copies)
-    mean = sum(np.frombuffer(copy.parameters, np.float32) * (copy.examples / n_examples) for copy in copies)
-    return SubwordModel(model.settings, mean.reshape(model.parameters.shape))
+    blocks = np.array_split(model.parameters, _BLOCKS)
+    for block, values in means:
+        blocks[block].flat = np.frombuffer(values, np.float32)
 
 
 def probability(spark: SparkSession, model: SubwordModel) -> Column:
