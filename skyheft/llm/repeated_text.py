@@ -48,7 +48,7 @@ class RepeatSettings:
     """
 
     min_bytes: int = 200
-    collection_bytes: int = 1024 * 1024
+    collection_bytes: int = 512 * 1024
     max_variants: int = 300
     work_dir: str | None = None
 
@@ -92,7 +92,9 @@ def _repeated_ranges(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
     is_crowded = F.col("n_variants") > settings.max_variants
     dealt = rivals.where(~is_crowded).repartition(shuffle_partitions(texts.sparkSession), "anchor")
     search = partial(_search_collections, anchor_bytes=anchor_bytes, settings=settings)
-    found = dealt.sortWithinPartitions("anchor").mapInArrow(search, _RANGES).union(_copied(places, variants))
+    # A collection takes as many steps as its longest string has bytes, so anchors of a similar reach go together.
+    parts = store(dealt.sortWithinPartitions("reach", "anchor").mapInArrow(search, _RANGES), "repeats")
+    found = parts.union(_copied(places, variants))
     if rivals.where(is_crowded).isEmpty():
         return found
 
@@ -115,9 +117,9 @@ def _copied(fragments: DataFrame, variants: DataFrame) -> DataFrame:
 
 def _with_content(variants: DataFrame, texts: DataFrame) -> DataFrame:
     """The variants that share their anchor with another, each with its bytes and the anchor's ``n_variants``."""
-    sizes = variants.groupBy("anchor").agg(F.count("*").alias("n_variants")).where("n_variants > 1")
-    wanted = variants.join(as_lookup(sizes), "anchor")
-    request = F.struct("anchor", "copies", "n_variants", "example.lead", "example.start", "example.length")
+    sizes = variants.groupBy("anchor").agg(F.count("*").alias("n_variants"), F.max("example.length").alias("reach"))
+    wanted = variants.join(as_lookup(sizes.where("n_variants > 1")), "anchor")
+    request = F.struct("anchor", "copies", "n_variants", "reach", "example.lead", "example.start", "example.length")
     requests = store(wanted.groupBy("example.key").agg(F.collect_list(request).alias("requests")), "requests")
     if fits_broadcast(keys := requests.select("key")):
         # Otherwise all texts are shuffled, but only after each task has reduced its copies of a text to one.
