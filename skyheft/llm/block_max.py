@@ -2,12 +2,31 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+from typing import NamedTuple
+
 import numpy as np
 
 from skyheft.llm.tasks import concatenated_ranges
 
 _DIGITS = 9
-_FIRST_BLOCKS = 4
+_MARGIN = 2 * 10.0**-_DIGITS
+# These change the work, never the result.
+_FIRST_SEGMENTS_PER_RESULT = (20, 200)
+_LIGHT_SHARE = 0.3
+_STEP_POSTINGS = 1 << 19
+
+
+class Entries(NamedTuple):
+    """A sparse matrix with a row for each query, and terms or vectors as columns."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> Entries:
+        """The entries at those places."""
+        return Entries(*(field[chosen] for field in self))
 
 
 class BlockMaxIndex:
@@ -17,44 +36,145 @@ class BlockMaxIndex:
         self, vectors: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int, block_size: int = 64
     ) -> None:
         """Index the entries ``(vectors[i], terms[i], weights[i])``."""
+        self.norms = np.sqrt(np.bincount(vectors, np.square(weights, dtype=float), 1))
+        order = np.argsort(vectors, kind="stable")
+        self.entry_terms, self.entry_weights = _narrow(terms[order]), weights[order]
+        self.first_entry = np.append(0, np.cumsum(np.bincount(vectors)))
+
         order = np.lexsort((vectors, terms))
-        self.vectors, self.weights = vectors[order].astype(np.int32), weights[order]
-        terms, blocks = terms[order], self.vectors // block_size
+        self.vectors, self.weights = _narrow(vectors[order]), weights[order]
+        terms, blocks = terms[order], vectors[order] // block_size
         # A segment is the part of one term's postings that lies in one block.
-        self.starts = np.flatnonzero(np.diff(terms, prepend=-1) | np.diff(blocks, prepend=-1))
-        self.lengths = np.diff(self.starts, append=len(terms))
-        self.blocks = blocks[self.starts]
-        self.maxima = np.maximum.reduceat(self.weights, self.starts)
-        self.first_segment = np.searchsorted(terms[self.starts], np.arange(n_terms + 1))
+        starts = np.flatnonzero(np.diff(terms, prepend=np.int32(-1)) | np.diff(blocks, prepend=np.int32(-1)))
+        self.starts = _narrow(np.append(starts, len(terms)))
+        self.blocks = _narrow(blocks[starts])
+        self.maxima = np.maximum.reduceat(self.weights, starts)
+        self.first_segment = _narrow(np.searchsorted(terms[starts], np.arange(n_terms + 1)))
+
+    @classmethod
+    def from_arrays(cls, arrays: dict[str, np.ndarray]) -> BlockMaxIndex:
+        """The index whose ``vars`` these are. They are not copied."""
+        index = cls.__new__(cls)
+        vars(index).update(arrays)
+        return index
 
     def search(
         self, terms: np.ndarray, weights: np.ndarray, k: int, skip: int = -1
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The k vectors with the largest positive inner products, and those products. Ties go to the lower number.
-
-        Blocks are scored in the order of their upper bounds, until no other can reach the k-th best product.
-        The vector ``skip`` is left out.
-        """
-        n_segments = self.first_segment[terms + 1] - self.first_segment[terms]
-        segments, weights = concatenated_ranges(self.first_segment[terms], n_segments), np.repeat(weights, n_segments)
-        blocks = self.blocks[segments]
-        bounds = np.bincount(blocks, weights * self.maxima[segments])
-        waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
-
-        best, products, n_blocks = np.empty(0, np.int32), np.empty(0), _FIRST_BLOCKS
-        while len(waiting):
-            chosen = np.zeros(len(bounds), bool)
-            chosen[waiting[:n_blocks]] = True
-            found, scores = self._products(segments[chosen[blocks]], weights[chosen[blocks]])
-            best, products = np.append(best, found[found != skip]), np.append(products, scores[found != skip])
-            top = np.lexsort((best, -products))[:k]
-            best, products, waiting, n_blocks = best[top], products[top], waiting[n_blocks:], 4 * n_blocks
-            if len(best) == k:
-                waiting = waiting[bounds[waiting] >= products[-1] - 10.0**-_DIGITS]
-        return best, products
-
-    def _products(self, segments: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        postings = concatenated_ranges(self.starts[segments], self.lengths[segments])
-        found, places = np.unique(self.vectors[postings], return_inverse=True)
-        terms = np.repeat(weights, self.lengths[segments]) * self.weights[postings]
-        return found, np.bincount(places, terms).round(_DIGITS)
+        """What ``search_shards`` finds for one query in this index alone."""
+        return search_shards([(0, self)], [(terms, weights)], k, np.array([skip]))[0]
+
+    def segment_ranges(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each term's first segment, and how many it has."""
+        return _ranges(self.first_segment, terms)
+
+    def products_above(self, queries: Entries, floors: np.ndarray) -> Entries:
+        """The products that reach their query's floor. Blocks whose upper bounds fall short of it are not read."""
+        firsts, sizes = self.segment_ranges(queries.columns)
+        met = Entries(queries.rows.repeat(sizes), concatenated_ranges(firsts, sizes), queries.values.repeat(sizes))
+        blocks = self.blocks[met.columns].astype(np.intp) * len(floors) + met.rows
+        bounds = np.bincount(blocks, met.values * self.maxima[met.columns])
+        met = met.take(np.flatnonzero(bounds[blocks] >= floors[met.rows]))
+
+        (starts, lengths), found = _ranges(self.starts, met.columns), []
+        for step in _steps(met.rows, lengths):
+            postings = concatenated_ranges(starts[step], lengths[step])
+            pairs = (met.rows[step] << 32).repeat(lengths[step]) | self.vectors[postings]
+            pairs, places = np.unique(pairs, return_inverse=True)
+            sums = np.bincount(places, met.values[step].repeat(lengths[step]) * self.weights[postings])
+            found.append(Entries(pairs >> 32, pairs & 0xFFFFFFFF, sums).take(sums >= floors[pairs >> 32]))
+        return _stacked(found)
+
+    def products_of(self, pairs: Entries, dense_queries: np.ndarray, term_columns: np.ndarray) -> np.ndarray:
+        """The product of each pair of a query and a vector, over all terms."""
+        (starts, lengths), products = _ranges(self.first_entry, pairs.columns), np.empty(len(pairs.rows))
+        for step in _steps(pairs.rows, lengths):
+            entries, sizes = concatenated_ranges(starts[step], lengths[step]), lengths[step]
+            cells = (pairs.rows[step] * dense_queries.shape[1]).repeat(sizes)
+            cells += term_columns.take(self.entry_terms[entries])
+            parts = dense_queries.take(cells) * self.entry_weights[entries]
+            products[step] = np.add.reduceat(parts, sizes.cumsum() - sizes)
+        return products.round(_DIGITS)
+
+
+def search_shards(
+    shards: list[tuple[int, BlockMaxIndex]], queries: list[tuple[np.ndarray, np.ndarray]], k: int, skips: np.ndarray
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each query of terms and weights: the k vectors with the largest positive products, and those products.
+
+    Each shard comes with the number of its first vector. Ties go to the lower number, and a query's vector in
+    ``skips`` is left out.
+
+    A query's heaviest terms give a product that k vectors reach. Its lightest, which together cannot lift a vector
+    that far, bring no candidates (Turtle and Flood, 1995), nor do the blocks whose upper bounds are too low.
+    The candidates that remain are scored on all terms.
+    """
+    if not shards:
+        return [(np.empty(0, np.intp), np.empty(0))] * len(queries)
+    n, largest_norm = len(queries), max(index.norms.max() for _, index in shards)
+    ordered, reaches = [], []
+    for row, (terms, weights) in enumerate(queries):
+        ordered.append(Entries(np.full(len(terms), row), terms, weights).take((-weights).argsort()))
+        # By the Cauchy-Schwarz inequality, a term and all lighter ones add at most this much to a product.
+        reaches.append(largest_norm * np.sqrt((ordered[-1].values[::-1] ** 2).cumsum())[::-1])
+    whole = _stacked(ordered)
+
+    def candidates(used: np.ndarray, floors: np.ndarray) -> tuple[list[Entries], np.ndarray]:
+        part, found = whole.take(used), []
+        for first, index in shards:
+            pairs = index.products_above(part, floors)
+            found.append(pairs.take(first + pairs.columns != skips[pairs.rows]))
+        return found, _kth_largest(_stacked(found), k, n)
+
+    _, sizes = shards[0][1].segment_ranges(whole.columns)
+    before = sizes.cumsum() - sizes
+    before -= before[whole.rows.searchsorted(np.arange(n))[whole.rows]]
+    least = np.zeros(n)
+    for budget in _FIRST_SEGMENTS_PER_RESULT:
+        if not least.all():
+            least += candidates((before < budget * k) & (least == 0)[whole.rows], np.zeros(n))[1]
+    is_light = np.concatenate(reaches) < _LIGHT_SHARE * (least - _MARGIN)[whole.rows]
+    slack = _MARGIN + largest_norm * np.sqrt(np.bincount(whole.rows, is_light * whole.values**2, n))
+    found, least = candidates(~is_light, least - slack)
+
+    term_columns = np.zeros(len(shards[0][1].first_segment), np.min_scalar_type(len(whole.rows)))
+    term_columns[whole.columns] = np.arange(1, len(whole.rows) + 1)
+    dense, scored = np.zeros((n, len(whole.rows) + 1)), []
+    dense[whole.rows, term_columns[whole.columns]] = whole.values
+    for (first, index), pairs in zip(shards, found, strict=True):
+        close = pairs.take(pairs.values >= (least - slack)[pairs.rows])
+        scored.append(Entries(close.rows, first + close.columns, index.products_of(close, dense, term_columns)))
+    best = _stacked(scored)
+    best = best.take(np.lexsort((best.columns, -best.values, best.rows)))
+    edges = pairwise(best.rows.searchsorted(np.arange(n + 1)).tolist())
+    return [(best.columns[start:end][:k], best.values[start:end][:k]) for start, end in edges]
+
+
+def _narrow(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+
+
+def _ranges(offsets: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    starts = offsets[items].astype(np.intp)
+    return starts, offsets[items + 1].astype(np.intp) - starts
+
+
+def _stacked(parts: list[Entries]) -> Entries:
+    nothing = np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0)
+    return Entries(*map(np.concatenate, zip(nothing, *parts, strict=True)))
+
+
+def _steps(rows: np.ndarray, lengths: np.ndarray) -> list[slice]:
+    """All queries at once or, if they meet too many postings for that, one after the other."""
+    if lengths.sum() <= _STEP_POSTINGS:
+        return [slice(None)]
+    return [slice(*edges) for edges in pairwise([0, *np.flatnonzero(np.diff(rows)) + 1, len(rows)])]
+
+
+def _kth_largest(entries: Entries, k: int, n_rows: int) -> np.ndarray:
+    """Each row's k-th largest value, or zero if it has fewer."""
+    offsets = np.arange(n_rows) * 2 * entries.values.max(initial=0)
+    ranked, counts = np.sort(offsets[entries.rows] + entries.values), np.bincount(entries.rows, minlength=n_rows)
+    values, is_full = np.zeros(n_rows), counts >= k
+    values[is_full] = ranked[counts.cumsum()[is_full] - k] - offsets[is_full]
+    return values

@@ -47,6 +47,20 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@="))
 
 
+def file_bytes(path: str) -> pa.Buffer:
+    """A shared file's content. On a mounted path it is mapped, so that a machine's workers hold one copy."""
+    system, inner = file_system(path)
+    with pa.memory_map(inner) if isinstance(system, fs.LocalFileSystem) else system.open_input_file(inner) as file:
+        return file.read_buffer()
+
+
+def new_file(path: str) -> pa.NativeFile:
+    """Open a shared file for writing, along with its folder."""
+    system, inner = file_system(path)
+    system.create_dir(inner.rpartition("/")[0])
+    return system.open_output_stream(inner)
+
+
 def concatenated_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The indexes ``start, ..., start + length - 1`` of every range, one range after the other."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())

@@ -1,19 +1,21 @@
 """Toxicity scores from the votes of the nearest labelled examples, with those examples as evidence.
 
 Texts are compared by the exact cosine of their TF-IDF vectors. A few abusive words make a long text toxic,
-so over all words its nearest neighbours would merely share its language and topic. The vectors therefore
-span the words that the labels show to matter, as is usual in nearest-neighbour text categorisation
-(Yang and Pedersen, 1997).
+so by TF-IDF alone its nearest neighbours would merely share its language and topic. Each word is therefore
+also weighted by how much more often than chance its examples are toxic (supervised term weighting; Debole and
+Sebastiani, 2003). That weight is never zero, so every word of every example takes part in the search.
 """
 
 from __future__ import annotations
 
 import heapq
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import chain, islice, tee
+from functools import cached_property, partial
+from itertools import chain, islice, pairwise, tee
 
 import numpy as np
 import pyarrow as pa
@@ -22,66 +24,76 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyheft.llm.block_max import BlockMaxIndex
+from skyheft.llm.block_max import BlockMaxIndex, search_shards
 from skyheft.llm.expressions import whole_text, with_fields
 from skyheft.llm.labels import labelled_sample
-from skyheft.llm.tasks import limit_batch_bytes, list_array, share
+from skyheft.llm.tasks import file_bytes, limit_batch_bytes, list_array, new_file, share
 from skyheft.operators.joins import broadcast_if_small
-from skyheft.sources.scratch import store
+from skyheft.sources.scratch import scratch_folder, store
 
 _WORD = re.compile(r"\w+")
 _STRETCH = re.compile(r".{1,262144}\w*", re.DOTALL)
 _DISTANCE_OFFSET = 0.1
 _SKETCH_SIZE = 9
+_PRIOR_EXAMPLES = 4.0
+_RARITY_WEIGHT = 0.1
+_TEXTS_PER_SEARCH = 24
 _EVIDENCE = pa.list_(pa.struct({"doc_id": pa.int64(), "label": pa.int32(), "similarity": pa.float64()}))
 
 
 @dataclass(frozen=True)
 class NeighbourSettings:
-    """How examples and words are chosen, and how many ``neighbours`` vote.
+    """How many labelled documents the model is fitted on at most, and how many ``neighbours`` vote.
 
-    The model is fitted on a sample of at most ``max_examples`` labelled documents, of which it indexes as many
-    as fit in ``max_postings``. That bounds what is broadcast. A word is used if at least ``min_toxic_share`` of
-    its examples are toxic and its likelihood-ratio statistic reaches ``min_evidence``; with both at zero, all
-    words are. At most ``max_terms`` are kept, the strongest first.
+    All words of all those examples are indexed, in shards of about ``shard_postings`` that one task each builds.
+    That size changes the plan, never the result.
     """
 
     neighbours: int = 15
     max_examples: int = 100_000
-    max_postings: int = 2_000_000
-    max_terms: int = 50_000
-    min_toxic_share: float = 0.6
-    min_evidence: float = 20.0
+    shard_postings: int = 6_000_000
 
 
 @dataclass(frozen=True)
 class NeighbourModel:
-    """The vocabulary with its inverse document frequencies, the indexed examples, and the calibration curve."""
+    """The vocabulary with its weights, the examples in the order of their ids, and the calibration curve.
 
-    vocabulary: dict[str, int]
-    idf: np.ndarray
-    index: BlockMaxIndex
+    The index lies in the shared folder. ``shards`` has the number of each file's first example, and its path.
+    """
+
+    vocabulary: pa.Array
+    term_weights: np.ndarray
+    shards: list[tuple[int, str]]
     doc_ids: np.ndarray
     labels: np.ndarray
     neighbours: int
     slope: float = 0.0
     intercept: float = 0.0
 
-    def nearest(self, terms: np.ndarray, counts: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The most similar examples, and their cosines. A text without a vocabulary word has none."""
-        if not len(terms):
-            return terms, np.empty(0)
-        weights = (1 + np.log(counts)) * self.idf[terms]
-        return self.index.search(terms, weights / np.linalg.norm(weights), self.neighbours, skip)
+    @cached_property
+    def indexes(self) -> list[tuple[int, BlockMaxIndex]]:
+        """The shards, opened once in each process."""
+        return [(first, _read_shard(path)) for first, path in self.shards]
+
+    def nearest(
+        self, texts: list[tuple[np.ndarray, np.ndarray]], skips: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text's terms and counts: the most similar examples but the one to skip, and their cosines."""
+        for first in range(0, len(texts), _TEXTS_PER_SEARCH):
+            lot, queries = slice(first, first + _TEXTS_PER_SEARCH), []
+            for terms, counts in texts[lot]:
+                weights = (1 + np.log(counts)) * self.term_weights[terms]
+                queries.append((terms, weights / np.linalg.norm(weights)))
+            for examples, cosines in search_shards(self.indexes, queries, self.neighbours, skips[lot]):
+                yield examples, np.minimum(cosines, 1)
 
     def vote(self, examples: np.ndarray, cosines: np.ndarray) -> float:
         """The toxic share of the votes, which weigh more at a shorter distance. One standing vote says not toxic."""
         weights = cosines / (1 - cosines + _DISTANCE_OFFSET)
         return float(weights @ self.labels[examples] / (weights.sum() + 1))
 
-    def judge(self, text: str) -> dict:
-        """The calibrated score of one text, and the examples behind it."""
-        examples, cosines = self.nearest(*_term_counts(text, self.vocabulary))
+    def judge(self, examples: np.ndarray, cosines: np.ndarray) -> dict:
+        """The calibrated score of a text with those neighbours, and the evidence for it."""
         evidence = zip(self.doc_ids[examples].tolist(), self.labels[examples].tolist(), cosines.tolist(), strict=True)
         log_odds = self.slope * self.vote(examples, cosines) + self.intercept
         return {"score": _logistic(log_odds), "evidence": list(evidence)}
@@ -96,9 +108,23 @@ def _words(text: str) -> Iterator[str]:
     return chain.from_iterable(_WORD.findall(stretch[0]) for stretch in _STRETCH.finditer(text.lower()))
 
 
-def _term_counts(text: str, vocabulary: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    counts = Counter(filter(vocabulary.__contains__, _words(text)))
-    return np.array([vocabulary[word] for word in counts], np.int32), np.array(list(counts.values()), np.int32)
+def _term_counts(texts: pa.Array, vocabulary: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each text, the numbers of its words in the vocabulary, and how often each occurs."""
+    words, counts, ends = [], [], [0]
+    for text in texts.to_pylist():
+        bag = Counter(_words(text))
+        words += bag
+        counts += bag.values()
+        ends.append(len(words))
+    coded = pa.array(words, vocabulary.type).dictionary_encode()
+    # A batch has far fewer words than the vocabulary, so the hash table is built of the batch's.
+    places = pc.index_in(vocabulary, coded.dictionary)
+    numbers = np.full(len(coded.dictionary), -1, np.int32)
+    numbers[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+    terms = numbers[coded.indices.to_numpy()]
+    known = np.flatnonzero(terms >= 0)
+    terms, counts = terms[known], np.array(counts, np.int32)[known]
+    return [(terms[start:end], counts[start:end]) for start, end in pairwise(known.searchsorted(ends).tolist())]
 
 
 def fit(docs: DataFrame, labels: DataFrame, settings: NeighbourSettings = NeighbourSettings()) -> NeighbourModel:
@@ -111,18 +137,19 @@ def fit(docs: DataFrame, labels: DataFrame, settings: NeighbourSettings = Neighb
     limit_batch_bytes(spark)
     sample = labelled_sample(docs, labels, settings.max_examples)
     examples = _with_copy_weights(store(sample.withColumn("sketch", _sketch("text")), "examples"))
-    vocabulary = _telling_words(examples, settings)
+    vocabulary, label_weights = _weighted_words(examples)
 
     vector = _vector_column(spark, vocabulary)
-    idf = _inverse_document_frequencies(docs.select(vector["terms"].alias("terms")), len(vocabulary))
+    idf = _inverse_document_frequencies(docs, vocabulary)
     vectors = store(with_fields(examples, vector).select("doc_id", "label", "weight", "terms", "counts"), "vectors")
-    indexed = _indexed_examples(vectors, settings.max_postings)
+    listed = vectors.select("doc_id", "label", F.size("terms").alias("size")).toArrow().sort_by("doc_id")
+    term_weights = idf * label_weights
     model = NeighbourModel(
         vocabulary,
-        idf,
-        _unit_vector_index(indexed, idf),
-        indexed["doc_id"].to_numpy(),
-        indexed["label"].to_numpy(),
+        term_weights,
+        _write_shards(vectors, listed, term_weights, settings.shard_postings),
+        listed["doc_id"].to_numpy(),
+        listed["label"].to_numpy(),
         settings.neighbours,
     )
     slope, intercept = _platt_scaling(_leave_one_out_votes(vectors, model))
@@ -132,7 +159,7 @@ def fit(docs: DataFrame, labels: DataFrame, settings: NeighbourSettings = Neighb
 def score(docs: DataFrame, model: NeighbourModel) -> DataFrame:
     """Add ``score``, the probability that the whole text is toxic, and ``evidence``, its nearest examples.
 
-    Equally near examples are taken in a fixed order. A text that shares no vocabulary word with an example,
+    Equally near examples are taken in the order of their ids. A text that shares no word with any example,
     as a null or empty one, has no evidence and gets the score of such texts among the examples.
     """
     limit_batch_bytes(docs.sparkSession)
@@ -140,8 +167,10 @@ def score(docs: DataFrame, model: NeighbourModel) -> DataFrame:
 
     @F.arrow_udf("score double, evidence array<struct<doc_id: long, label: int, similarity: double>>")
     def neighbour_votes(texts: pa.Array) -> pa.Array:
-        judged = [shared.value.judge(text) for text in texts.to_pylist()]
-        return pa.array(judged, pa.struct({"score": pa.float64(), "evidence": _EVIDENCE}))
+        model, distinct = shared.value, texts.dictionary_encode()
+        rows = _term_counts(distinct.dictionary, model.vocabulary)
+        judged = [model.judge(*found) for found in model.nearest(rows, np.full(len(rows), -1))]
+        return pa.array(judged, pa.struct({"score": pa.float64(), "evidence": _EVIDENCE})).take(distinct.indices)
 
     return with_fields(docs, neighbour_votes(whole_text()))
 
@@ -172,66 +201,96 @@ def _with_copy_weights(examples: DataFrame) -> DataFrame:
     return examples.join(broadcast_if_small(weights), "doc_id")
 
 
-def _telling_words(examples: DataFrame, settings: NeighbourSettings) -> dict[str, int]:
-    """Number the words whose presence goes with toxicity, by a G-test (Dunning, 1993)."""
+def _weighted_words(examples: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """All words of the examples, each weighted by the smoothed share of its examples that are toxic beyond chance.
+
+    The share is cubed, or the chance excesses of a text's many harmless words would drown its few abusive ones.
+    A small weight that falls with a word's frequency is added, so that harmless texts find their like.
+    """
 
     @F.arrow_udf("array<string>")
     def distinct_words(texts: pa.Array) -> pa.Array:
         return pa.array([list(set(_words(text))) for text in texts.to_pylist()], pa.list_(pa.string()))
 
-    def log_likelihood(toxic: Column, total: Column) -> Column:
-        def x_log_x(count: Column) -> Column:
-            return F.when(count > 0, count * F.log(count)).otherwise(0.0)
-
-        return x_log_x(toxic) + x_log_x(total - toxic) - x_log_x(total)
-
     sums = [F.expr("round(sum(weight * label), 6) AS toxic"), F.expr("round(sum(weight), 6) AS total")]
-    all_toxic, all_total = map(F.lit, examples.agg(*sums).fillna(0).first())
+    all_toxic, all_total = examples.agg(*sums).fillna(0).first()
     words = examples.select("label", "weight", F.explode(distinct_words("text")).alias("word"))
-    toxic, total = F.col("toxic"), F.col("total")
-    apart = log_likelihood(toxic, total) + log_likelihood(all_toxic - toxic, all_total - total)
-    evidence = F.round(2 * (apart - log_likelihood(all_toxic, all_total)), 6)
-    telling = (toxic >= settings.min_toxic_share * total) & (evidence >= settings.min_evidence)
-    chosen = words.groupBy("word").agg(*sums).where(telling).orderBy(evidence.desc(), "word").limit(settings.max_terms)
-    return {row.word: term for term, row in enumerate(chosen.collect())}
+    excess = F.greatest(F.col("toxic") - F.col("total") * (all_toxic / (all_total or 1)), F.lit(0.0))
+    total = F.col("total") + _PRIOR_EXAMPLES
+    weight = (excess / total) ** 3 + _RARITY_WEIGHT / total
+    weighted = words.groupBy("word").agg(*sums).select("word", weight.alias("weight")).toArrow().sort_by("word")
+    return weighted["word"].cast(pa.large_string()).combine_chunks(), weighted["weight"].to_numpy()
 
 
-def _vector_column(spark: SparkSession, vocabulary: dict[str, int]) -> Column:
+def _vector_column(spark: SparkSession, vocabulary: pa.Array) -> Column:
     shared = share(spark, vocabulary)
 
     @F.arrow_udf("terms array<int>, counts array<int>")
     def term_counts(texts: pa.Array) -> pa.Array:
-        rows = [_term_counts(text, shared.value) for text in texts.to_pylist()]
+        rows = _term_counts(texts, shared.value)
         fields = [list_array([row[field] for row in rows], np.int32) for field in range(2)]
         return pa.StructArray.from_arrays(fields, ["terms", "counts"])
 
     return term_counts(whole_text())
 
 
-def _inverse_document_frequencies(vectors: DataFrame, n_terms: int) -> np.ndarray:
-    # One more term, given to every document, counts the documents in the same pass.
-    counted = vectors.select(F.explode(F.array_append("terms", n_terms)).alias("term")).groupBy("term").count()
+def _inverse_document_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
+    shared, n_terms = share(docs.sparkSession, vocabulary), len(vocabulary)
+
+    def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # One more term, given to every document, counts the documents in the same pass.
+        counts = np.zeros(n_terms + 1, np.int64)
+        for batch in batches:
+            counts[-1] += batch.num_rows
+            for terms, _ in _term_counts(batch["text"], shared.value):
+                counts[terms] += 1
+        yield pa.record_batch({"term": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+    partial_counts = docs.select(whole_text().alias("text")).mapInArrow(count_documents, "term long, count long")
+    counted = partial_counts.groupBy("term").agg(F.sum("count").alias("count")).toArrow()
     frequencies = np.zeros(n_terms + 1)
-    for term, count in counted.collect():
-        frequencies[term] = count
+    frequencies[counted["term"].to_numpy()] = counted["count"].to_numpy()
     return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))
 
 
-def _indexed_examples(vectors: DataFrame, max_postings: int) -> pa.Table:
-    """The examples that fit the index, ordered by their terms so that a block's members resemble each other."""
-    drawn = vectors.where(F.size("terms") > 0).withColumn("draw", F.xxhash64("doc_id"))
-    sizes = drawn.select("draw", F.size("terms").alias("size")).toArrow().sort_by("draw")
-    n_fitting = np.searchsorted(np.cumsum(sizes["size"].to_numpy()), max_postings, side="right")
-    if n_fitting < sizes.num_rows:
-        drawn = drawn.where(F.col("draw") < sizes["draw"][n_fitting].as_py())
-    return drawn.orderBy(F.size("terms"), F.sort_array("terms"), "draw").toArrow()
+def _write_shards(
+    vectors: DataFrame, listed: pa.Table, term_weights: np.ndarray, shard_postings: int
+) -> list[tuple[int, str]]:
+    """Cut the ``listed`` examples into runs with about equally many postings, and index each run in a task."""
+    spark, sizes = vectors.sparkSession, listed["size"].to_numpy().astype(np.int64)
+    if not sizes.any():
+        return []
+    n_shards = -(-int(sizes.sum()) // shard_postings)
+    shards = (np.cumsum(sizes) - sizes) * n_shards // (sizes.sum() + 1)
+    shared, folder = share(spark, term_weights), scratch_folder(spark, "neighbours").path
+
+    def write_shard(batches: Iterator[pa.RecordBatch], first: int) -> Iterator[pa.RecordBatch]:
+        index = _unit_vector_index(pa.Table.from_batches(batches).sort_by("doc_id"), shared.value)
+        arrays = pa.record_batch({name: list_array([array], array.dtype) for name, array in vars(index).items()})
+        # Each attempt has a name of its own, so a retried task cannot spoil a finished file.
+        path = f"{folder}/{uuid.uuid4().hex}.arrow"
+        with new_file(path) as file, pa.ipc.new_file(file, arrays.schema) as writer:
+            writer.write(arrays)
+        yield pa.record_batch({"first": [first], "path": [path]})
+
+    doc_ids, tasks = listed["doc_id"].to_pylist(), []
+    for first, end in pairwise([*np.unique(shards, return_index=True)[1].tolist(), len(shards)]):
+        run = vectors.where(F.col("doc_id").between(doc_ids[first], doc_ids[end - 1])).coalesce(1)
+        tasks.append(run.mapInArrow(partial(write_shard, first=first), "first long, path string"))
+    return sorted(map(tuple, spark.sparkContext.union([task.rdd for task in tasks]).collect()))
+
+
+def _read_shard(path: str) -> BlockMaxIndex:
+    arrays = pa.ipc.open_file(file_bytes(path)).get_batch(0)
+    return BlockMaxIndex.from_arrays({name: arrays[name].values.to_numpy() for name in arrays.column_names})
 
 
-def _unit_vector_index(examples: pa.Table, idf: np.ndarray) -> BlockMaxIndex:
+def _unit_vector_index(examples: pa.Table, term_weights: np.ndarray) -> BlockMaxIndex:
     lists = examples["terms"].combine_chunks()
-    rows, terms = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
-    weights = (1 + np.log(examples["counts"].combine_chunks().flatten().to_numpy())) * idf[terms]
-    return BlockMaxIndex(rows, terms, weights / np.sqrt(np.bincount(rows, weights**2))[rows], len(idf))
+    rows, terms = pc.list_parent_indices(lists).to_numpy().astype(np.int32), lists.flatten().to_numpy()
+    weights = (1 + np.log(examples["counts"].combine_chunks().flatten().to_numpy())) * term_weights[terms]
+    weights = (weights / np.sqrt(np.bincount(rows, weights**2))[rows]).astype(np.float32)
+    return BlockMaxIndex(rows, terms, weights, len(term_weights))
 
 
 def _leave_one_out_votes(vectors: DataFrame, model: NeighbourModel) -> pa.Table:
@@ -241,9 +300,9 @@ def _leave_one_out_votes(vectors: DataFrame, model: NeighbourModel) -> pa.Table:
     @F.arrow_udf("double")
     def vote_of_others(doc_ids: pa.Array, terms: pa.Array, counts: pa.Array) -> pa.Array:
         model = shared.value
-        places = pc.index_in(doc_ids, pa.array(model.doc_ids)).fill_null(-1).to_pylist()
-        rows = zip(terms.to_numpy(zero_copy_only=False), counts.to_numpy(zero_copy_only=False), places, strict=True)
-        return pa.array([model.vote(*model.nearest(*row)) for row in rows], pa.float64())
+        places = pc.index_in(doc_ids, pa.array(model.doc_ids)).fill_null(-1).to_numpy()
+        rows = list(zip(terms.to_numpy(zero_copy_only=False), counts.to_numpy(zero_copy_only=False), strict=True))
+        return pa.array([model.vote(*found) for found in model.nearest(rows, places)], pa.float64())
 
     votes = vectors.withColumn("vote", F.round(vote_of_others("doc_id", "terms", "counts"), 3))
     weights = votes.groupBy("vote", "label").agg(F.round(F.sum("weight"), 6).alias("weight"))

@@ -44,15 +44,28 @@ def test_held_out_texts_are_scored_despite_a_much_copied_toxic_text(spark):
     copies = [(1000 + number, f"{example(6)[1]} {number}", 1) for number in range(300)]
     docs = spark.createDataFrame([*map(example, range(600)), *copies], "doc_id long, text string, label int")
     model = toxicity.fit(docs, Holdout(3, 1).remove_from(docs))
-    assert set(model.vocabulary) == set(INSULTS)
+    heaviest = np.argsort(-model.term_weights)
+    assert set(model.vocabulary.take(heaviest[:5]).to_pylist()) == set(INSULTS)
     rows = toxicity.score(docs.where(Holdout(3, 1).contains_row()), model).collect()
     held_out = {row.doc_id for row in rows}
     for row in rows:
         assert abs(row.score - row.label) < 0.1
-        assert bool(row.evidence) == row.label and not held_out & {found.doc_id for found in row.evidence}
+        assert row.evidence and not held_out & {found.doc_id for found in row.evidence}
+        assert any(found.label and found.similarity > 0.5 for found in row.evidence) == row.label
 
-    small = toxicity.fit(docs, docs, NeighbourSettings(max_postings=50))
-    assert 47 < len(small.index.weights) <= 50
+
+def test_toxic_texts_are_recalled_in_a_language_with_few_examples(spark):
+    # A second language and its three abusive words, made up for the test. Each has only four toxic examples.
+    def foreign(number: int, toxic: bool) -> tuple[int, str, int]:
+        words = [f"{word}ix" for word in corpus.prose(number, 60).split()]
+        return number, " ".join(words + ["vraxt", "plonth", "skeev"] * toxic), int(toxic)
+
+    schema = "doc_id long, text string, label int"
+    training = [*map(example, range(300)), *(foreign(number, number < 1004) for number in range(1000, 1030))]
+    unseen = [*map(example, range(300, 330)), *(foreign(number, number < 2004) for number in range(2000, 2012))]
+    docs = spark.createDataFrame(training, schema)
+    for row in toxicity.score(spark.createDataFrame(unseen, schema), toxicity.fit(docs, docs)).collect():
+        assert (row.score > 0.7) == row.label and len(row.evidence) == 15
 
 
 def test_over_all_words_the_evidence_is_the_exact_tf_idf_neighbourhood(spark):
@@ -60,7 +73,7 @@ def test_over_all_words_the_evidence_is_the_exact_tf_idf_neighbourhood(spark):
     rows = [row[:2] for row in examples] + corpus.odd_documents()
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
     marks = [(number, label) for number, _, label in examples] + [(3, 0), (9001, 0), (9009, None), (None, 1)]
-    settings = NeighbourSettings(neighbours=3, min_toxic_share=0, min_evidence=0)
+    settings = NeighbourSettings(neighbours=3)
     scored = toxicity.score(docs, toxicity.fit(docs, spark.createDataFrame(marks, LABELS), settings)).collect()
     assert len(scored) == len(rows)
     corpus.assert_columns_pass_through(scored)
@@ -68,9 +81,14 @@ def test_over_all_words_the_evidence_is_the_exact_tf_idf_neighbourhood(spark):
     bags = {text: Counter(re.findall(r"\w+", (text or "").lower())) for _, text in rows}
     words = sorted({word for _, text, _ in examples for word in bags[text]})
     idf = np.array([1 + np.log((1 + len(rows)) / (1 + sum(word in bags[text] for _, text in rows))) for word in words])
+    holders = [[label for _, text, label in examples if word in bags[text]] for word in words]
+    toxic, total = np.array([(sum(labels), len(labels)) for labels in holders]).T
+    # The null text 9001 is one more harmless example.
+    excess = np.maximum(toxic - total * np.mean([label for *_, label in examples] + [0]), 0)
+    emphasis = (excess / (total + 4)) ** 3 + 0.1 / (total + 4)
 
     def vector(text):
-        weights = idf * [1 + np.log(bags[text][word]) if word in bags[text] else 0 for word in words]
+        weights = emphasis * idf * [1 + np.log(bags[text][word]) if word in bags[text] else 0 for word in words]
         return weights / (np.linalg.norm(weights) or 1)
 
     indexed = np.array([vector(text) for _, text, _ in examples])
