@@ -6,14 +6,16 @@ the sum. Weights and map learn online as they move through a text, always predic
 
 Counts can be added up, so Spark gathers them from the whole corpus. What is learned online stays within one
 text, so a score depends neither on the partitioning nor on the other texts that are scored.
+
+The model has a row for every byte that was seen after a context, under a 56-bit hash of that context. So it
+grows with the corpus, and unrelated contexts do not share counts. It lies in the shared folder.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import chain
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyheft.llm.expressions import whole_text
-from skyheft.llm.tasks import concatenated_ranges, limit_batch_bytes, utf8_texts
+from skyheft.llm.tasks import concatenated_ranges, file_bytes, limit_batch_bytes, new_file, utf8_texts
 from skyheft.session import shuffle_partitions
+from skyheft.sources.scratch import scratch_folder, store
 
 ORDERS = (1, 2, 4)
 
@@ -30,11 +33,12 @@ ORDERS = (1, 2, 4)
 _END = b"\xff"
 _HISTORY_BYTES = 8
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_CELLS_PER_SLOT = 16
-_BLOCK_CELLS = 1 << 14
-_COUNTS = "block long, cells binary, counts binary"
+_BLOCK_BITS = 8
+_COUNTS = "block long, keys binary, counts binary"
+_ROWS = "block long, n_rows long, rows binary, magnitudes binary"
 _COUNT_BYTES = 1 << 14
-_COUNTER_LIMIT = 1 << 31
+_SORT_KEYS = 1 << 22
+_COUNTER_LIMIT = 1 << 22
 _LOG_ODDS_UNIT = 0.1
 _PSEUDO_COUNT = 0.4
 _START_WEIGHTS = (0.05, 0.15, 0.45, 0.4)
@@ -46,13 +50,19 @@ _LANES = 384
 _WORD_SHIFTS = np.array([8 * max(spaces.bit_length() - 1, 0) for spaces in range(256)], np.uint64)
 _ORDER_SHIFTS = np.array([64 - 8 * order for order in ORDERS], np.uint64)
 _SALTS = np.arange(1, len(ORDERS) + 2, dtype=np.uint64) << np.uint64(40)
-_BOTH_HALVES = np.uint64(1 << 32 | 1)
-_CELL_OFFSETS = np.array([value >> 4 | _CELLS_PER_SLOT + value << 32 for value in range(256)], np.uint64)
+_CONTEXT_BITS = ~np.uint64(0xFF)
+# Spreads the bytes of one context over the slots of its block.
+_SCATTER = np.arange(256, dtype=np.uint64) * _MULTIPLIER >> np.uint64(_BLOCK_BITS)
+# What a seen byte's log-odds say of an unseen one, by the bits that differ: the same up to the first of those,
+# the opposite there, and nothing after it. The last row is for keys of different contexts.
+_SIGNS = np.array(
+    [[{0: 1, 1: -1}.get(differing >> 7 - bit, 0) for bit in range(8)] for differing in range(257)], np.int8
+)
 
 
 @dataclass(frozen=True)
 class MixingSettings:
-    """The model has ``2 ** slot_bits`` slots of 64 bytes, whatever the corpus; 10 to 27 bits will do.
+    """Rows are found through two slots or more each, and ``2 ** slot_bits`` at least. That never changes a score.
 
     Weights and map are updated after every ``step_bytes``. They start afresh every ``segment_bytes``, so that
     the segments of a long text can be scored side by side. Contexts carry on across segments.
@@ -84,32 +94,56 @@ class TextBuffer:
         offsets = size * concatenated_ranges(np.zeros_like(counts), counts)
         return texts, self.starts[texts] + offsets, np.minimum(self.lengths[texts] - offsets, size)
 
-    def cells(self, places: np.ndarray, slot_bits: int) -> np.ndarray:
-        """For each predictor and place, the table cells of the byte's two halves.
-
-        A context's slot has a cell for each value of the upper half, and the sixteen slots after it for the lower.
-        """
+    def keys(self, places: np.ndarray) -> np.ndarray:
+        """For each predictor and place, the hash of the context in the upper 56 bits and the byte in the lower 8."""
         histories = self.histories[places]
         spaces = np.packbits(histories.view(np.uint8) <= ord(" "), bitorder="little").reshape(places.shape)
-        cells = np.empty((len(_SALTS), *places.shape), np.uint64)
-        for contexts, salt, shift in zip(cells, _SALTS, [*_ORDER_SHIFTS, _WORD_SHIFTS.take(spaces)], strict=True):
+        keys = np.empty((len(_SALTS), *places.shape), np.uint64)
+        for contexts, salt, shift in zip(keys, _SALTS, [*_ORDER_SHIFTS, _WORD_SHIFTS.take(spaces)], strict=True):
             np.right_shift(histories, shift, out=contexts)
             contexts ^= salt
-        # Both cells are worked out at once, in the two halves of a 64-bit number.
-        cells *= _MULTIPLIER
-        cells >>= np.uint64(64 - slot_bits)
-        cells *= _CELLS_PER_SLOT * _BOTH_HALVES
-        cells += _CELL_OFFSETS.take(self.values.take(places))
-        cells &= ((_CELLS_PER_SLOT << slot_bits) - 1) * _BOTH_HALVES
-        return cells.view(np.uint32).reshape(*cells.shape, 2)
+        keys *= _MULTIPLIER
+        keys &= _CONTEXT_BITS
+        keys |= self.values.take(places).astype(np.uint64)
+        return keys
 
 
 @dataclass(frozen=True)
 class MixingModel:
-    """Each cell of ``table`` packs the log-odds in favour of the four bits of its half byte, a signed byte each."""
+    """The settings, and the shared ``folder`` that holds the table and its slots."""
 
     settings: MixingSettings
-    table: np.ndarray
+    folder: str
+
+    @cached_property
+    def table(self) -> np.ndarray:
+        """Rows of a key and the log-odds in favour of its byte's eight bits, a signed byte each, sorted by key."""
+        return np.frombuffer(file_bytes(f"{self.folder}/table"), np.uint64).reshape(-1, 2)
+
+    @cached_property
+    def slots(self) -> np.ndarray:
+        """The row of the most frequent key that falls into each slot."""
+        return np.frombuffer(file_bytes(f"{self.folder}/slots"), np.min_scalar_type(len(self.table)))
+
+    def __getstate__(self) -> dict:
+        return {"settings": self.settings, "folder": self.folder}
+
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's packed log-odds. A key that is not in its slot is searched for. Unseen contexts give even odds."""
+        table = self.table
+        if not len(table):
+            return np.zeros_like(keys)
+        rows = table.take(self.slots.take(_slots_of(keys, len(self.slots).bit_length() - 1)), axis=0)
+        packed, missed = rows[:, 1].copy(), np.flatnonzero(rows[:, 0] != keys)
+        missed = missed[keys[missed].argsort()]
+        wanted = keys[missed]
+        # Of all keys, one of the two neighbours shares the most leading bits with the wanted one.
+        after = table[:, 0].searchsorted(wanted)
+        lower, upper = (table.take(places, axis=0, mode="clip") for places in (after - 1, after))
+        below, above = lower[:, 0] ^ wanted, upper[:, 0] ^ wanted
+        signs = _SIGNS.take(np.minimum(np.minimum(below, above), 256).view(np.int64), axis=0).ravel()
+        packed[missed] = (np.where(below < above, lower[:, 1], upper[:, 1]).view(np.int8) * signs).view(np.uint64)
+        return packed
 
     def code_lengths(self, texts: list[bytes]) -> np.ndarray:
         """The bits that each text costs, with A to Z in lower case and its end marker included."""
@@ -159,10 +193,10 @@ class MixingModel:
     def _log_odds(self, buffer: TextBuffer, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One step's inputs by predictor, byte and column, and how many bytes of even odds pad each lane."""
         offsets = np.arange(self.settings.step_bytes)[:, None]
-        cells = buffer.cells(starts + np.minimum(offsets, lengths - 1), self.settings.slot_bits)
-        packed = self.table.take(cells, mode="wrap")
+        keys = buffer.keys(starts + np.minimum(offsets, lengths - 1))
+        packed = self.look_up(keys.ravel()).reshape(keys.shape)
         first_short = np.count_nonzero(lengths >= len(offsets))
-        packed[:, :, first_short:] *= (offsets < lengths[first_short:])[..., None]
+        packed[:, :, first_short:] *= offsets < lengths[first_short:]
         inputs = packed.view(np.int8).reshape(*packed.shape[:2], -1).astype(np.float32)
         return inputs, np.maximum(len(offsets) - lengths, 0)
 
@@ -173,67 +207,115 @@ def fit_mixing_model(docs: DataFrame, settings: MixingSettings = MixingSettings(
     Tasks count into tables of their own, whose blocks are summed across the cluster. Where there are more
     shuffle partitions than blocks, that happens in two steps, so that no task receives a block from all others.
     """
-    limit_batch_bytes(docs.sparkSession)
-    count = partial(_count_cells, slot_bits=settings.slot_bits)
-    counts = docs.select(whole_text().alias("text")).mapInArrow(count, _COUNTS)
-    n_shares = shuffle_partitions(docs.sparkSession) * _BLOCK_CELLS // (_CELLS_PER_SLOT << settings.slot_bits)
+    spark = docs.sparkSession
+    limit_batch_bytes(spark)
+    counts = docs.select(whole_text().alias("text")).mapInArrow(_count_keys, _COUNTS)
+    n_shares = shuffle_partitions(spark) >> _BLOCK_BITS
     if n_shares > 1:
         shares = counts.withColumn("share", F.spark_partition_id() % n_shares)
         counts = shares.groupBy("block", "share").applyInArrow(_summed_block, _COUNTS)
-    blocks = counts.groupBy("block").applyInArrow(_log_odds_block, "block long, log_odds binary")
-    table = np.zeros(_CELLS_PER_SLOT << settings.slot_bits, np.uint32)
-    for block, log_odds in blocks.collect():
-        table.reshape(-1, _BLOCK_CELLS)[block] = np.frombuffer(log_odds, np.uint32)
-    return MixingModel(settings, table)
-
-
-def _count_cells(batches: Iterator[pa.RecordBatch], slot_bits: int) -> Iterator[pa.RecordBatch]:
-    """Narrow counters stay in the processor's cache. They are handed over before any can overflow."""
-    lots = _lots_of_cells(batches, slot_bits)
-    for first in lots:
-        counts, n_counted = np.zeros(_CELLS_PER_SLOT << slot_bits, np.uint32), 0
-        for cells in chain([first], lots):
-            np.add.at(counts, cells, np.uint32(1))
-            n_counted += len(cells)
-            if n_counted >= _COUNTER_LIMIT:
-                break
-        for block, values in enumerate(counts.reshape(-1, _BLOCK_CELLS)):
-            yield _sparse_block(block, values)
-
-
-def _lots_of_cells(batches: Iterator[pa.RecordBatch], slot_bits: int) -> Iterator[np.ndarray]:
+    blocks = store(counts.groupBy("block").applyInArrow(_log_odds_block, _ROWS), "context-blocks")
+    model = MixingModel(settings, scratch_folder(spark, "contexts").path)
+    _write_model(blocks, model)
+    return model
+
+
+def _write_model(blocks: DataFrame, model: MixingModel) -> None:
+    """Stream the blocks into the model's files, a few at a time, with as many slots as their rows need."""
+    n_rows = blocks.agg(F.sum("n_rows")).first()[0] or 0
+    slot_bits = max((2 * n_rows).bit_length(), model.settings.slot_bits, _BLOCK_BITS)
+    n_slots = 1 << slot_bits - _BLOCK_BITS
+    ordered = blocks.repartitionByRange(1 + (n_rows >> 20), "block").sortWithinPartitions("block").toLocalIterator()
+    found, first = next(ordered, None), 0
+    with new_file(f"{model.folder}/table") as table_file, new_file(f"{model.folder}/slots") as slots_file:
+        for block in range(1 << _BLOCK_BITS):
+            slots = np.zeros(n_slots, np.min_scalar_type(n_rows))
+            if found and found.block == block:
+                rarest_first = np.frombuffer(found.magnitudes, np.uint8).argsort(kind="stable")
+                keys = np.frombuffer(found.rows, np.uint64)[::2][rarest_first]
+                slots[_slots_of(keys, slot_bits) - block * n_slots] = first + rarest_first
+                table_file.write(found.rows)
+                found, first = next(ordered, None), first + found.n_rows
+            slots_file.write(slots.tobytes())
+
+
+def _slots_of(keys: np.ndarray, slot_bits: int) -> np.ndarray:
+    slots = _SCATTER.take(keys.view(np.int64) & 0xFF)
+    slots ^= keys
+    slots >>= np.uint64(64 - slot_bits)
+    return slots.view(np.int64)
+
+
+def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task hands its counters over whenever it has too many, so that its memory stays bounded."""
+    counted, waiting, n_waiting = [], [], 0
+    for keys in _lots_of_keys(batches):
+        waiting.append(keys)
+        n_waiting += len(keys)
+        if n_waiting >= min(_SORT_KEYS, _COUNTER_LIMIT):
+            counted = [_merged([*counted, np.unique(np.concatenate(waiting), return_counts=True)])]
+            waiting, n_waiting = [], 0
+            if len(counted[0][0]) >= _COUNTER_LIMIT:
+                yield from _blocks(*counted.pop())
+    if waiting:
+        counted.append(np.unique(np.concatenate(waiting), return_counts=True))
+    if counted:
+        yield from _blocks(*_merged(counted))
+
+
+def _lots_of_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for batch in batches:
         buffer = TextBuffer([text.lower() for text in utf8_texts(batch["text"])])
         _, starts, lengths = buffer.segments(_COUNT_BYTES)
         cuts = np.flatnonzero(np.diff(starts // _COUNT_BYTES)) + 1
         for lot in zip(np.split(starts, cuts), np.split(lengths, cuts), strict=True):
-            yield buffer.cells(concatenated_ranges(*lot), slot_bits).ravel()
+            yield buffer.keys(concatenated_ranges(*lot)).ravel()
+
 
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1]))
 
-def _sparse_block(block: int, counts: np.ndarray) -> pa.RecordBatch:
-    cells = np.flatnonzero(counts > 0)
-    packed = {"cells": [cells.astype(np.uint16).tobytes()], "counts": [counts[cells].astype(np.int64).tobytes()]}
-    return pa.record_batch({"block": [block], **packed})
 
+def _merged(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = map(np.concatenate, zip(*counted, strict=True))
+    order = keys.argsort(kind="stable")
+    starts = _run_starts(keys := keys[order])
+    return keys[starts], np.add.reduceat(counts[order], starts)
 
-def _sum_counts(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    counts = np.zeros(_BLOCK_CELLS, np.int64)
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        counts[np.frombuffer(row["cells"], np.uint16)] += np.frombuffer(row["counts"], np.int64)
-    return counts
+
+def _blocks(keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    blocks = (keys >> np.uint64(64 - _BLOCK_BITS)).view(np.int64)
+    starts = _run_starts(blocks)
+    packed = ([part.tobytes() for part in np.split(values, starts[1:])] for values in (keys, counts))
+    yield pa.record_batch([blocks[starts], *packed], ["block", "keys", "counts"])
+
+
+def _sum_counts(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    total = np.empty(0, np.uint64), np.empty(0, np.int64)
+    for batch in batches:
+        rows = batch.to_pylist()
+        parts = [(np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["counts"], np.int64)) for row in rows]
+        total = _merged([total, *parts])
+    return total
 
 
-def _summed_block(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield _sparse_block(key[0].as_py(), _sum_counts(batches))
+def _summed_block(_: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield from _blocks(*_sum_counts(batches))
 
 
 def _log_odds_block(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum one block's counts as they stream in, and derive the log-odds of each bit on the path to each cell."""
-    counts = _sum_counts(batches)
-    log_odds = np.empty((_BLOCK_CELLS, 4), np.int8)
-    for bit in range(4):
-        cells_below = 8 >> bit
-        branches = np.log(counts.reshape(-1, 2, cells_below).sum(axis=2) + _PSEUDO_COUNT)
-        steps = np.rint((branches - branches[:, ::-1]) / _LOG_ODDS_UNIT)
-        log_odds[:, bit] = np.repeat(np.clip(steps, -127, 127).ravel(), cells_below)
-    yield pa.record_batch({"block": [key[0].as_py()], "log_odds": [log_odds.tobytes()]})
+    """Sum one block's counts as they stream in, and derive the log-odds of each bit on the path to each byte."""
+    keys, counts = _sum_counts(batches)
+
+    def counts_below(n_bits: int) -> np.ndarray:
+        starts = _run_starts(keys >> np.uint64(8 - n_bits))
+        return np.add.reduceat(counts, starts).repeat(np.diff(starts, append=len(keys)))
+
+    log_odds, both = np.empty((len(keys), 8), np.int8), counts_below(0)
+    for bit in range(8):
+        taken = counts_below(bit + 1)
+        steps = np.rint(np.log((taken + _PSEUDO_COUNT) / (both - taken + _PSEUDO_COUNT)) / _LOG_ODDS_UNIT)
+        log_odds[:, bit], both = np.clip(steps, -127, 127), taken
+    rows, magnitudes = np.column_stack([keys, log_odds.view(np.uint64)]), np.log2(counts).astype(np.uint8)
+    packed = {"rows": [rows.tobytes()], "magnitudes": [magnitudes.tobytes()]}
+    yield pa.record_batch({"block": [key[0].as_py()], "n_rows": [len(keys)], **packed})

@@ -64,6 +64,27 @@ def test_the_probabilities_of_all_next_bytes_add_up_to_one(mixing, n_bytes):
     assert np.sum(2.0 ** (without - with_next)) == pytest.approx(1, abs=1e-3)
 
 
+def test_every_context_keeps_its_own_counts_however_many_there_are(spark):
+    # Random letters, made up for the test, have far more contexts than the least number of slots.
+    *texts, unseen = ("".join(random.Random(seed).choices("abcdefghijklmnop ", k=400)) for seed in range(21))
+    model = fit_mixing_model(corpus.documents(spark, list(enumerate(texts))), MixingSettings(slot_bits=10))
+
+    def branches(text):
+        padded = b"\xff" * 8 + text.encode() + b"\xff"
+        for place, byte in enumerate(padded[8:]):
+            history = padded[place : place + 8]
+            contexts = history[-1:], history[-2:], history[-4:], history[max(history.rfind(b" "), 0) :]
+            yield from ((context, bit, byte >> 7 - bit) for context in enumerate(contexts) for bit in range(8))
+
+    counts = Counter(branch for text in texts for branch in branches(text))
+    for text in (texts[0], unseen, "wholly new: xyz"):
+        odds = [(counts[*at, path] + 0.4) / (counts[*at, path ^ 1] + 0.4) for *at, path in branches(text)]
+        buffer = TextBuffer([text.encode()])
+        at_once = replace(model, settings=replace(model.settings, step_bytes=len(text) + 1))
+        inputs, _ = at_once._log_odds(buffer, buffer.starts, buffer.lengths)
+        np.testing.assert_array_equal(inputs.transpose(1, 0, 2).ravel(), np.rint(np.log(odds) / 0.1))
+
+
 def test_mixer_and_map_each_learn_within_a_text(mixing):
     text = [b"quite unlike the training words " * 100]
 
@@ -77,8 +98,9 @@ def test_mixer_and_map_each_learn_within_a_text(mixing):
 
 def test_scores_depend_neither_on_partitions_nor_on_other_texts(training, mixing, configure, monkeypatch):
     monkeypatch.setattr(context_mixing, "_COUNTER_LIMIT", 1000)
-    configure("spark.sql.shuffle.partitions", 100)
-    assert np.array_equal(fit_mixing_model(training.repartition(5), SETTINGS).table, mixing.table)
+    for n_partitions in (100, 800):
+        configure("spark.sql.shuffle.partitions", n_partitions)
+        assert np.array_equal(fit_mixing_model(training.repartition(5), SETTINGS).table, mixing.table)
     texts = [corpus.prose(seed, seed**2 % 1500).encode() for seed in range(300)]
     alone = [mixing.code_lengths([text.upper()])[0] for text in texts[::30]]
     np.testing.assert_allclose(mixing.code_lengths(texts)[::30], alone, rtol=1e-5)
