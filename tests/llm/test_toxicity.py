@@ -99,6 +99,21 @@ def test_over_all_words_the_evidence_is_the_exact_tf_idf_neighbourhood(spark):
         assert [found.similarity for found in row.evidence] == pytest.approx(cosines[nearest])
 
 
+def test_every_word_and_example_is_indexed_however_many_shards_that_takes(spark):
+    def with_own_words(number: int, text: str, label: int) -> tuple[int, str, int]:
+        return number, text + "".join(f" w{number}x{word}" for word in range(1000)), label
+
+    rows = [with_own_words(*example(number)) for number in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    whole, sharded = toxicity.fit(docs, docs), toxicity.fit(docs, docs, NeighbourSettings(shard_postings=20_000))
+    bags = [set(re.findall(r"\w+", text.lower())) for _, text, _ in rows]
+    assert len(sharded.vocabulary) == len(set().union(*bags)) > 60_000 and len(sharded.shards) == 4
+    assert sum(len(index.weights) for _, index in sharded.indexes) == sum(map(len, bags))
+    scored = toxicity.score(docs, sharded).collect()
+    assert all(row.evidence[0].doc_id == row.doc_id for row in scored)
+    assert scored == toxicity.score(docs, whole).collect()
+
+
 def test_without_examples_every_score_is_a_half(spark):
     nothing = corpus.documents(spark, [])
     model = toxicity.fit(nothing, spark.createDataFrame([], LABELS))
