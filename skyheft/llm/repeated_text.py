@@ -4,12 +4,12 @@ One suffix array of a whole corpus fits no task, so the corpus is dealt into sma
 Every window of ``min_bytes`` has an anchor, its substring with the smallest hash, and consecutive windows
 with the same anchor form a fragment. Equal windows have equal anchors, so they meet in one collection.
 Only fragments whose anchor occurs twice are ever moved, and identical ones as a single string with a count.
-In a collection, a short tag stands for each anchor, since the construction's work grows with a string's square.
+The construction's work grows with a string's square. So a fragment enters its collection in bands of a few
+windows, and a short tag stands for a band's core: the bytes that all its windows contain.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -35,6 +35,7 @@ _FRAGMENTS = "key binary, start long, length long, lead long, anchor long, varia
 _RANGES = "key binary, start long, end long"
 _VARIANT = ["anchor", "variant"]
 _BLOCK_WINDOWS = 1 << 16
+_BAND_WINDOWS = 13
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -91,9 +92,8 @@ def _repeated_ranges(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
 
     is_crowded = F.col("n_variants") > settings.max_variants
     dealt = rivals.where(~is_crowded).repartition(shuffle_partitions(texts.sparkSession), "anchor")
-    search = partial(_search_collections, anchor_bytes=anchor_bytes, settings=settings)
-    # A collection takes as many steps as its longest string has bytes, so anchors of a similar reach go together.
-    parts = store(dealt.sortWithinPartitions("reach", "anchor").mapInArrow(search, _RANGES), "repeats")
+    search = partial(_search_collections, settings=settings)
+    parts = store(dealt.sortWithinPartitions("anchor").mapInArrow(search, _RANGES), "repeats")
     found = parts.union(_copied(places, variants))
     if rivals.where(is_crowded).isEmpty():
         return found
@@ -117,9 +117,9 @@ def _copied(fragments: DataFrame, variants: DataFrame) -> DataFrame:
 
 def _with_content(variants: DataFrame, texts: DataFrame) -> DataFrame:
     """The variants that share their anchor with another, each with its bytes and the anchor's ``n_variants``."""
-    sizes = variants.groupBy("anchor").agg(F.count("*").alias("n_variants"), F.max("example.length").alias("reach"))
+    sizes = variants.groupBy("anchor").agg(F.count("*").alias("n_variants"))
     wanted = variants.join(as_lookup(sizes.where("n_variants > 1")), "anchor")
-    request = F.struct("anchor", "copies", "n_variants", "reach", "example.lead", "example.start", "example.length")
+    request = F.struct("anchor", "copies", "n_variants", "example.lead", "example.start", "example.length")
     requests = store(wanted.groupBy("example.key").agg(F.collect_list(request).alias("requests")), "requests")
     if fits_broadcast(keys := requests.select("key")):
         # Otherwise all texts are shuffled, but only after each task has reduced its copies of a text to one.
@@ -175,7 +175,7 @@ def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 class _Member(NamedTuple):
-    """A variant as a string of a collection, and the place where that string begins."""
+    """A band of a variant as a string of a collection, and the place where that string begins."""
 
     key: bytes
     start: int
@@ -183,12 +183,11 @@ class _Member(NamedTuple):
     string: bytes
 
 
-def _search_collections(
-    batches: Iterator[pa.RecordBatch], anchor_bytes: int, settings: RepeatSettings
-) -> Iterator[pa.RecordBatch]:
+def _search_collections(batches: Iterator[pa.RecordBatch], settings: RepeatSettings) -> Iterator[pa.RecordBatch]:
     """The repeated ranges within the variants that occur only once."""
-    saved = anchor_bytes - len(_tag(0))
-    for members in _collections(batches, anchor_bytes, settings):
+    band = min(_BAND_WINDOWS, settings.min_bytes // 2 + 1)
+    saved = settings.min_bytes - band + 1 - len(_tag(0))
+    for members in _collections(batches, band, settings):
         keys, starts, copies, strings = zip(*members, strict=True)
         found, firsts, lasts = Collection(strings, settings.min_bytes - saved).repeated_ranges(settings.work_dir)
         starts = np.take(starts, found)
@@ -197,23 +196,23 @@ def _search_collections(
 
 
 def _tag(number: int) -> bytes:
-    """A stand-in for an anchor. Its first byte never occurs in UTF-8, so it matches nothing but itself."""
+    """A stand-in for a core. Its first byte never occurs in UTF-8, so it matches nothing but itself."""
     return bytes([0xFE, *(number >> shift & 0x7F for shift in (21, 14, 7, 0))])
 
 
-def _collections(
-    batches: Iterator[pa.RecordBatch], anchor_bytes: int, settings: RepeatSettings
-) -> Iterator[list[_Member]]:
-    """Rows sorted by anchor as lots of strings that keep each anchor's variants together."""
+def _collections(batches: Iterator[pa.RecordBatch], band: int, settings: RepeatSettings) -> Iterator[list[_Member]]:
+    """Rows sorted by anchor as lots of strings that keep each core's bands together. A lone band repeats nothing."""
     lot, size = [], 0
     for _, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("anchor")):
-        by_bytes = defaultdict(list)
+        by_core = defaultdict(list)
         for row in rows:
-            by_bytes[row["content"][row["lead"] :][:anchor_bytes]].append(row)
-        for rivals in by_bytes.values():
-            for member in _members(rivals, _tag(len(lot)), anchor_bytes, settings.min_bytes):
-                lot.append(member)
-                size += len(member.string)
+            for offset, before, core, after in _bands(row["content"], row["lead"], band, settings.min_bytes):
+                by_core[core].append((row, offset, before, after))
+        for rivals in (bands for bands in by_core.values() if len(bands) > 1):
+            tag = _tag(len(lot))
+            for row, offset, before, after in rivals:
+                lot.append(_Member(row["key"], row["start"] + offset, row["copies"], before + tag + after))
+                size += len(lot[-1].string)
         if size >= settings.collection_bytes:
             yield lot
             lot, size = [], 0
@@ -221,15 +220,16 @@ def _collections(
         yield lot
 
 
-def _members(rivals: list[dict], tag: bytes, anchor_bytes: int, min_bytes: int) -> Iterator[_Member]:
-    """The variants of one anchor, each cut to the bytes around the anchor that another variant also covers."""
-    sides = [(row["content"][: row["lead"]], row["content"][row["lead"] + anchor_bytes :]) for row in rivals]
-    most_before, most_after = (heapq.nlargest(2, map(len, side))[-1] for side in zip(*sides, strict=True))
-    for row, (before, after) in zip(rivals, sides, strict=True):
-        skipped = max(len(before) - most_before, 0)
-        string = before[skipped:] + tag + after[:most_after]
-        if len(string) - len(tag) + anchor_bytes >= min_bytes:
-            yield _Member(row["key"], row["start"] + skipped, row["copies"], string)
+def _bands(content: bytes, lead: int, band: int, window: int) -> Iterator[tuple[int, bytes, bytes, bytes]]:
+    """Where each band of a variant begins, and its bytes before, in and after the core.
+
+    Bands are counted back from the anchor, so equal windows have their cores at the same place.
+    """
+    last_window = len(content) - window
+    for core_start in range(lead % band, last_window + band, band):
+        first, core_end = max(core_start - band + 1, 0), core_start - band + 1 + window
+        end = min(core_start, last_window) + window
+        yield first, content[first:core_start], content[core_start:core_end], content[core_end:end]
 
 
 def _without_spans(spans: Column, whole_characters: bool) -> Column:

@@ -6,10 +6,11 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from skyheft.llm.collection_bwt import Collection
-from skyheft.llm.repeated_text import RepeatSettings, mark_repeats, strip_repeats
+from skyheft.llm.repeated_text import RepeatSettings, _search_collections, mark_repeats, strip_repeats
 from tests.llm import brute_force, corpus
 
 
@@ -70,3 +71,32 @@ def test_stripping_keeps_valid_text_and_drops_emptied_rows(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert mark_repeats(corpus.documents(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("window", [1, 2, 7, 200])
+def test_long_fragments_take_few_columns_and_lose_no_window(tmp_path, monkeypatch, window):
+    chance, reach, rows, columns = random.Random(window), window // 2, [], []
+    passage = bytes(chance.sample(range(48, 123), 75) + chance.choices(range(48, 123), k=225))[: window + reach]
+    for number in range(12):
+        content, lead = bytearray(passage), chance.randint(reach // 2, reach)
+        if reach:
+            content[chance.choice([*range(reach), *range(-reach, 0)])] = number
+        row = {"key": bytes([number]), "start": 0, "anchor": 1, "copies": 1, "lead": lead}
+        rows.append(row | {"content": bytes(content[reach - lead :])})
+
+    def counted(collection, work_dir, transform=Collection.transform):
+        columns.append(collection.lengths.max())
+        return transform(collection, work_dir)
+
+    monkeypatch.setattr(Collection, "transform", counted)
+    found = _search_collections([pa.RecordBatch.from_pylist(rows)], RepeatSettings(window, work_dir=str(tmp_path)))
+    ranges = pa.Table.from_batches(found).to_pylist()
+    windows = {
+        (row["key"], at): row["content"][at : at + window]
+        for row in rows
+        for at in range(len(row["content"]) - window + 1)
+    }
+    counts = Counter(windows.values())
+    repeated = {(run["key"], at) for run in ranges for at in range(run["start"], run["end"] - window + 1)}
+    assert repeated == {place for place, content in windows.items() if counts[content] > 1}
+    assert max(columns) < 32
