@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from math import inf
+from time import perf_counter
 
 import numpy as np
 import pytest
@@ -58,3 +59,15 @@ def test_medians_count_infinite_values(spark):
     schema = ", ".join(f"{name} double" for name in columns)
     medians = column_medians(spark.createDataFrame(list(zip(*columns.values(), strict=True)), schema), columns)
     assert medians == {"beside_infinity": 50.0, "both_ends": 39.5, "infinite": None, "undefined": None, "empty": None}
+
+
+def test_thousands_of_quantiles_are_exact_and_cost_about_as_much_as_one(spark):
+    table, formulas = spark.range(30_000), {f"root{shift}": f"sqrt(id + {shift})" for shift in range(3)}
+    seconds = []
+    for shares in ([0.5], [step / 2000 for step in range(2000, -1, -1)]):
+        began = perf_counter()
+        found = table_quantiles(table, formulas, shares)
+        seconds.append(perf_counter() - began)
+        for shift, quantiles in enumerate(found.values()):
+            np.testing.assert_allclose(quantiles, np.quantile(np.sqrt(np.arange(30_000) + shift), shares), rtol=1e-11)
+    assert seconds[1] < 5 * seconds[0] + 10
