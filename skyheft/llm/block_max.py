@@ -6,6 +6,7 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from skyheft.llm.tasks import concatenated_ranges
 
@@ -47,8 +48,10 @@ class BlockMaxIndex:
         # A segment is the part of one term's postings that lies in one block.
         starts = np.flatnonzero(np.diff(terms, prepend=np.int32(-1)) | np.diff(blocks, prepend=np.int32(-1)))
         self.starts = _narrow(np.append(starts, len(terms)))
-        self.blocks = _narrow(blocks[starts])
-        self.maxima = np.maximum.reduceat(self.weights, starts)
+        self.blocks, self.n_blocks = _narrow(blocks[starts]), np.array([blocks.max(initial=0) + 1])
+        # Rounded up to whole units, the maxima take two bytes and are still upper bounds.
+        self.unit = np.array([float(weights.max(initial=0) or 1) / 65_000])
+        self.maxima = (np.maximum.reduceat(self.weights, starts) / self.unit + 1).astype(np.uint16)
         self.first_segment = _narrow(np.searchsorted(terms[starts], np.arange(n_terms + 1)))
 
     @classmethod
@@ -71,28 +74,39 @@ class BlockMaxIndex:
     def products_above(self, queries: Entries, floors: np.ndarray) -> Entries:
         """The products that reach their query's floor. Blocks whose upper bounds fall short of it are not read."""
         firsts, sizes = self.segment_ranges(queries.columns)
-        met = Entries(queries.rows.repeat(sizes), concatenated_ranges(firsts, sizes), queries.values.repeat(sizes))
-        blocks = self.blocks[met.columns].astype(np.intp) * len(floors) + met.rows
-        bounds = np.bincount(blocks, met.values * self.maxima[met.columns])
-        met = met.take(np.flatnonzero(bounds[blocks] >= floors[met.rows]))
+        n_blocks, ends = int(self.n_blocks[0]), sizes.cumsum()
+        segments = concatenated_ranges(firsts, sizes)
+        blocks, shares = (queries.rows * n_blocks).repeat(sizes), (queries.values * self.unit).repeat(sizes)
+        blocks += self.blocks.take(segments)
+        shares *= self.maxima.take(segments)
+        bounds = np.bincount(blocks, shares, len(floors) * n_blocks).reshape(len(floors), n_blocks)
+        kept = np.flatnonzero((bounds >= floors[:, None]).take(blocks))
+        terms = np.arange(len(ends)).repeat(np.diff(kept.searchsorted(ends), prepend=0))
+        met = Entries(queries.rows[terms], segments[kept], queries.values[terms])
 
         (starts, lengths), found = _ranges(self.starts, met.columns), []
+        leaders = np.empty(len(floors) * len(self.norms), np.int32)
         for step in _steps(met.rows, lengths):
             postings = concatenated_ranges(starts[step], lengths[step])
-            pairs = (met.rows[step] << 32).repeat(lengths[step]) | self.vectors[postings]
-            pairs, places = np.unique(pairs, return_inverse=True)
-            sums = np.bincount(places, met.values[step].repeat(lengths[step]) * self.weights[postings])
-            found.append(Entries(pairs >> 32, pairs & 0xFFFFFFFF, sums).take(sums >= floors[pairs >> 32]))
+            rows, vectors = met.rows[step].repeat(lengths[step]), self.vectors.take(postings)
+            # The postings of a pair are summed at the place of one of them, which needs no sorting.
+            pairs, places = rows * len(self.norms) + vectors, np.arange(len(rows), dtype=np.int32)
+            leaders[pairs] = places
+            leader = leaders.take(pairs)
+            sums = np.bincount(leader, met.values[step].repeat(lengths[step]) * self.weights.take(postings), len(rows))
+            kept = np.flatnonzero((leader == places) & (sums >= floors.take(rows)))
+            found.append(Entries(rows, vectors, sums).take(kept))
         return _stacked(found)
 
     def products_of(self, pairs: Entries, dense_queries: np.ndarray, term_columns: np.ndarray) -> np.ndarray:
         """The product of each pair of a query and a vector, over all terms."""
         (starts, lengths), products = _ranges(self.first_entry, pairs.columns), np.empty(len(pairs.rows))
         for step in _steps(pairs.rows, lengths):
-            entries, sizes = concatenated_ranges(starts[step], lengths[step]), lengths[step]
+            firsts, sizes = starts[step], lengths[step]
             cells = (pairs.rows[step] * dense_queries.shape[1]).repeat(sizes)
-            cells += term_columns.take(self.entry_terms[entries])
-            parts = dense_queries.take(cells) * self.entry_weights[entries]
+            cells += term_columns.take(_slices(self.entry_terms, firsts, sizes))
+            parts = dense_queries.take(cells)
+            parts *= _slices(self.entry_weights, firsts, sizes)
             products[step] = np.add.reduceat(parts, sizes.cumsum() - sizes)
         return products.round(_DIGITS)
 
@@ -107,14 +121,15 @@ def search_shards(
 
     A query's heaviest terms give a product that k vectors reach. Its lightest, which together cannot lift a vector
     that far, bring no candidates (Turtle and Flood, 1995), nor do the blocks whose upper bounds are too low.
-    The candidates that remain are scored on all terms.
+    The candidates that remain are scored on all terms. A term counts as lighter the more segments it has.
     """
     if not shards:
         return [(np.empty(0, np.intp), np.empty(0))] * len(queries)
     n, largest_norm = len(queries), max(index.norms.max() for _, index in shards)
     ordered, reaches = [], []
     for row, (terms, weights) in enumerate(queries):
-        ordered.append(Entries(np.full(len(terms), row), terms, weights).take((-weights).argsort()))
+        worth = weights**2 / (shards[0][1].segment_ranges(terms)[1] + 1)
+        ordered.append(Entries(np.full(len(terms), row), terms.astype(np.intp), weights).take((-worth).argsort()))
         # By the Cauchy-Schwarz inequality, a term and all lighter ones add at most this much to a product.
         reaches.append(largest_norm * np.sqrt((ordered[-1].values[::-1] ** 2).cumsum())[::-1])
     whole = _stacked(ordered)
@@ -155,8 +170,13 @@ def _narrow(numbers: np.ndarray) -> np.ndarray:
 
 
 def _ranges(offsets: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    starts = offsets[items].astype(np.intp)
-    return starts, offsets[items + 1].astype(np.intp) - starts
+    starts = offsets.take(items).astype(np.intp)
+    return starts, offsets[1:].take(items).astype(np.intp) - starts
+
+
+def _slices(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The values of those ranges, one after the other. They are copied range by range, not item by item."""
+    return pa.LargeListViewArray.from_arrays(starts, lengths, pa.array(values)).flatten().to_numpy()
 
 
 def _stacked(parts: list[Entries]) -> Entries:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyheft.llm.expressions import whole_text
+from skyheft.sources.scratch import store
 
 
 @dataclass(frozen=True)
@@ -39,10 +40,12 @@ def agreed_labels(labels: DataFrame, key: str = "doc_id") -> DataFrame:
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """``doc_id``, ``label`` and ``text`` of at most ``max_examples`` labelled documents.
 
-    They are chosen by a hash of the id, so the same ones at any partitioning, and only their texts
-    are moved. Of several rows with one id, the text that sorts first is taken.
+    They are chosen by a hash of the id, so the same ones at any partitioning. Of several rows with one id,
+    the text that sorts first is taken, and only such texts are moved.
     """
-    present = agreed_labels(labels).join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    return texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    present = agreed_labels(labels).join(docs.groupBy("doc_id").count(), "doc_id")
+    chosen = store(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples), "sample")
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    single, repeated = (texts.join(F.broadcast(chosen.where(rows)), "doc_id") for rows in ("count = 1", "count > 1"))
+    firsts = repeated.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    return single.select("doc_id", "label", "text").union(firsts)

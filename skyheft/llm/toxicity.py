@@ -27,17 +27,18 @@ from pyspark.sql import functions as F
 from skyheft.llm.block_max import BlockMaxIndex, search_shards
 from skyheft.llm.expressions import whole_text, with_fields
 from skyheft.llm.labels import labelled_sample
-from skyheft.llm.tasks import file_bytes, limit_batch_bytes, list_array, new_file, share
+from skyheft.llm.tasks import coded_words, file_bytes, limit_batch_bytes, list_array, new_file, share, word_blocks
 from skyheft.operators.joins import broadcast_if_small
 from skyheft.sources.scratch import scratch_folder, store
 
-_WORD = re.compile(r"\w+")
-_STRETCH = re.compile(r".{1,262144}\w*", re.DOTALL)
+_ASCII_GAPS = re.sub(rb"[^\w\x80-\xff]", b" ", bytes(range(256)))
+_OTHER_GAPS = re.compile(r"[^\x00-\x7f\w]")
 _DISTANCE_OFFSET = 0.1
 _SKETCH_SIZE = 9
 _PRIOR_EXAMPLES = 4.0
 _RARITY_WEIGHT = 0.1
 _TEXTS_PER_SEARCH = 24
+_TERMS_PER_RUN = 4096
 _EVIDENCE = pa.list_(pa.struct({"doc_id": pa.int64(), "label": pa.int32(), "similarity": pa.float64()}))
 
 
@@ -54,14 +55,25 @@ class NeighbourSettings:
     shard_postings: int = 6_000_000
 
 
+@dataclass(frozen=True)
+class _WordFile:
+    """A vocabulary in the shared folder, where one copy serves all passes and executors."""
+
+    path: str
+
+    @cached_property
+    def vocabulary(self) -> pa.Array:
+        return _read_arrays(self.path)["word"]
+
+
 @dataclass(frozen=True)
 class NeighbourModel:
     """The vocabulary with its weights, the examples in the order of their ids, and the calibration curve.
 
-    The index lies in the shared folder. ``shards`` has the number of each file's first example, and its path.
+    Words and index lie in the shared folder. ``shards`` has the number of each file's first example, and its path.
     """
 
-    vocabulary: pa.Array
+    words: _WordFile
     term_weights: np.ndarray
     shards: list[tuple[int, str]]
     doc_ids: np.ndarray
@@ -70,6 +82,11 @@ class NeighbourModel:
     slope: float = 0.0
     intercept: float = 0.0
 
+    @property
+    def vocabulary(self) -> pa.Array:
+        """The words, in the order of their numbers."""
+        return self.words.vocabulary
+
     @cached_property
     def indexes(self) -> list[tuple[int, BlockMaxIndex]]:
         """The shards, opened once in each process."""
@@ -103,28 +120,29 @@ def _logistic(log_odds: np.ndarray | float) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-def _words(text: str) -> Iterator[str]:
+def _spaced(text: str) -> bytes:
+    """The text in lower case, with a space for every character that is no letter, digit or underscore."""
+    lowered = text.lower()
+    return (lowered if lowered.isascii() else _OTHER_GAPS.sub(" ", lowered)).encode().translate(_ASCII_GAPS)
+
+
+def _words(text: str) -> Iterator[bytes]:
     """The runs of letters and digits in lower case. A long text is split a stretch at a time."""
-    return chain.from_iterable(_WORD.findall(stretch[0]) for stretch in _STRETCH.finditer(text.lower()))
+    return chain.from_iterable(word_blocks(_spaced(text)))
 
 
 def _term_counts(texts: pa.Array, vocabulary: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each text, the numbers of its words in the vocabulary, and how often each occurs."""
-    words, counts, ends = [], [], [0]
-    for text in texts.to_pylist():
-        bag = Counter(_words(text))
-        words += bag
-        counts += bag.values()
-        ends.append(len(words))
-    coded = pa.array(words, vocabulary.type).dictionary_encode()
+    """For each text, the numbers of its words in the vocabulary, ascending, and how often each occurs."""
+    rows, codes, words = coded_words(pa.array(map(_spaced, texts.to_pylist()), vocabulary.type))
     # A batch has far fewer words than the vocabulary, so the hash table is built of the batch's.
-    places = pc.index_in(vocabulary, coded.dictionary)
-    numbers = np.full(len(coded.dictionary), -1, np.int32)
+    places = pc.index_in(vocabulary, words)
+    numbers = np.full(len(words), -1, np.int32)
     numbers[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
-    terms = numbers[coded.indices.to_numpy()]
-    known = np.flatnonzero(terms >= 0)
-    terms, counts = terms[known], np.array(counts, np.int32)[known]
-    return [(terms[start:end], counts[start:end]) for start, end in pairwise(known.searchsorted(ends).tolist())]
+    terms = numbers.take(codes)
+    pairs, counts = np.unique((rows << 32 | terms)[terms >= 0], return_counts=True)
+    terms, counts = pairs.astype(np.int32), counts.astype(np.int32)
+    edges = pairwise(pairs.searchsorted(np.arange(len(texts) + 1) << 32).tolist())
+    return [(terms[start:end], counts[start:end]) for start, end in edges]
 
 
 def fit(docs: DataFrame, labels: DataFrame, settings: NeighbourSettings = NeighbourSettings()) -> NeighbourModel:
@@ -139,13 +157,14 @@ def fit(docs: DataFrame, labels: DataFrame, settings: NeighbourSettings = Neighb
     examples = _with_copy_weights(store(sample.withColumn("sketch", _sketch("text")), "examples"))
     vocabulary, label_weights = _weighted_words(examples)
 
-    vector = _vector_column(spark, vocabulary)
-    idf = _inverse_document_frequencies(docs, vocabulary)
+    words = _WordFile(_write_arrays(pa.record_batch({"word": vocabulary}), scratch_folder(spark, "words").path))
+    vector = _vector_column(spark, words)
+    idf = _inverse_document_frequencies(docs, words, len(vocabulary))
     vectors = store(with_fields(examples, vector).select("doc_id", "label", "weight", "terms", "counts"), "vectors")
     listed = vectors.select("doc_id", "label", F.size("terms").alias("size")).toArrow().sort_by("doc_id")
     term_weights = idf * label_weights
     model = NeighbourModel(
-        vocabulary,
+        words,
         term_weights,
         _write_shards(vectors, listed, term_weights, settings.shard_postings),
         listed["doc_id"].to_numpy(),
@@ -179,8 +198,9 @@ def _sketch(column: str) -> Column:
     """The few smallest hashes of a text's word triples. Its copies and near copies share most of them."""
 
     def smallest_hashes(text: str) -> list[int]:
-        shifted = (islice(words, shift, None) for shift, words in enumerate(tee(chain("^^", _words(text), "$"), 3)))
-        hashes = map(xxhash.xxh3_64_intdigest, map(str.encode, map(" ".join, zip(*shifted))))
+        padded = chain([b"^", b"^"], _words(text), [b"$"])
+        shifted = (islice(words, shift, None) for shift, words in enumerate(tee(padded, 3)))
+        hashes = map(xxhash.xxh3_64_intdigest, map(b" ".join, zip(*shifted)))
         return list({value >> 1 for value in heapq.nsmallest(_SKETCH_SIZE, hashes)})
 
     @F.arrow_udf("array<long>")
@@ -222,34 +242,38 @@ def _weighted_words(examples: DataFrame) -> tuple[pa.Array, np.ndarray]:
     return weighted["word"].cast(pa.large_string()).combine_chunks(), weighted["weight"].to_numpy()
 
 
-def _vector_column(spark: SparkSession, vocabulary: pa.Array) -> Column:
-    shared = share(spark, vocabulary)
+def _vector_column(spark: SparkSession, words: _WordFile) -> Column:
+    shared = share(spark, words)
 
     @F.arrow_udf("terms array<int>, counts array<int>")
     def term_counts(texts: pa.Array) -> pa.Array:
-        rows = _term_counts(texts, shared.value)
+        rows = _term_counts(texts, shared.value.vocabulary)
         fields = [list_array([row[field] for row in rows], np.int32) for field in range(2)]
         return pa.StructArray.from_arrays(fields, ["terms", "counts"])
 
     return term_counts(whole_text())
 
 
-def _inverse_document_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
-    shared, n_terms = share(docs.sparkSession, vocabulary), len(vocabulary)
+def _inverse_document_frequencies(docs: DataFrame, words: _WordFile, n_terms: int) -> np.ndarray:
+    shared = share(docs.sparkSession, words)
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # One more term, given to every document, counts the documents in the same pass.
         counts = np.zeros(n_terms + 1, np.int64)
         for batch in batches:
             counts[-1] += batch.num_rows
-            for terms, _ in _term_counts(batch["text"], shared.value):
+            for terms, _ in _term_counts(batch["text"], shared.value.vocabulary):
                 counts[terms] += 1
-        yield pa.record_batch({"term": np.flatnonzero(counts), "count": counts[counts > 0]})
+        runs = np.split(counts, range(_TERMS_PER_RUN, len(counts), _TERMS_PER_RUN))
+        yield pa.record_batch({"run": range(len(runs)), "counts": list_array(runs, np.int32)})
 
-    partial_counts = docs.select(whole_text().alias("text")).mapInArrow(count_documents, "term long, count long")
-    counted = partial_counts.groupBy("term").agg(F.sum("count").alias("count")).toArrow()
-    frequencies = np.zeros(n_terms + 1)
-    frequencies[counted["term"].to_numpy()] = counted["count"].to_numpy()
+    def add_up(run: pa.Table) -> pa.Table:
+        counts = run["counts"].combine_chunks().flatten().to_numpy().reshape(len(run), -1)
+        return pa.table({"run": run["run"][:1], "counts": [counts.sum(axis=0, dtype=np.int64)]})
+
+    by_task = docs.select(whole_text().alias("text")).mapInArrow(count_documents, "run long, counts array<int>")
+    counted = by_task.groupBy("run").applyInArrow(add_up, "run long, counts array<long>").toArrow().sort_by("run")
+    frequencies = counted["counts"].combine_chunks().flatten().to_numpy() if len(counted) else np.zeros(n_terms + 1)
     return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))
 
 
@@ -267,11 +291,7 @@ def _write_shards(
     def write_shard(batches: Iterator[pa.RecordBatch], first: int) -> Iterator[pa.RecordBatch]:
         index = _unit_vector_index(pa.Table.from_batches(batches).sort_by("doc_id"), shared.value)
         arrays = pa.record_batch({name: list_array([array], array.dtype) for name, array in vars(index).items()})
-        # Each attempt has a name of its own, so a retried task cannot spoil a finished file.
-        path = f"{folder}/{uuid.uuid4().hex}.arrow"
-        with new_file(path) as file, pa.ipc.new_file(file, arrays.schema) as writer:
-            writer.write(arrays)
-        yield pa.record_batch({"first": [first], "path": [path]})
+        yield pa.record_batch({"first": [first], "path": [_write_arrays(arrays, folder)]})
 
     doc_ids, tasks = listed["doc_id"].to_pylist(), []
     for first, end in pairwise([*np.unique(shards, return_index=True)[1].tolist(), len(shards)]):
@@ -280,8 +300,20 @@ def _write_shards(
     return sorted(map(tuple, spark.sparkContext.union([task.rdd for task in tasks]).collect()))
 
 
+def _write_arrays(arrays: pa.RecordBatch, folder: str) -> str:
+    # Each attempt has a name of its own, so a retried task cannot spoil a finished file.
+    path = f"{folder}/{uuid.uuid4().hex}.arrow"
+    with new_file(path) as file, pa.ipc.new_file(file, arrays.schema) as writer:
+        writer.write(arrays)
+    return path
+
+
+def _read_arrays(path: str) -> pa.RecordBatch:
+    return pa.ipc.open_file(file_bytes(path)).get_batch(0)
+
+
 def _read_shard(path: str) -> BlockMaxIndex:
-    arrays = pa.ipc.open_file(file_bytes(path)).get_batch(0)
+    arrays = _read_arrays(path)
     return BlockMaxIndex.from_arrays({name: arrays[name].values.to_numpy() for name in arrays.column_names})
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import random
 import re
 from collections import Counter
@@ -119,3 +120,17 @@ def test_without_examples_every_score_is_a_half(spark):
     model = toxicity.fit(nothing, spark.createDataFrame([], LABELS))
     assert toxicity.score(corpus.documents(spark, [(1, "blorp")]), model).first()[2:] == (0.5, [])
     assert toxicity.score(nothing, model).collect() == []
+
+
+def test_block_maxima_take_two_bytes_and_bound_every_weight():
+    weights = np.float32(10) ** np.linspace(-12, 3, 500, dtype=np.float32)
+    index = BlockMaxIndex(np.arange(500), np.zeros(500, np.int32), weights, 1, block_size=1)
+    assert index.maxima.itemsize == 2 and (index.maxima * index.unit >= weights).all()
+
+
+def test_words_of_any_script_are_indexed_but_not_sent_with_the_model(spark):
+    text = " ".join(f"Before{chr(point)}after{point}" for point in [*range(0x2100), 0x3000, 0x4E2D, 0x1F600])
+    docs = spark.createDataFrame([(1, text, 1), (2, "before", 0)], "doc_id long, text string, label int")
+    model = toxicity.fit(docs, docs)
+    assert len(pickle.dumps(model)) < model.term_weights.nbytes + 2000
+    assert model.vocabulary.to_pylist() == sorted(set(re.findall(r"\w+", text.lower())))
