@@ -79,6 +79,19 @@ def test_one_large_lookup_does_not_cost_the_small_ones_their_broadcast(spark, od
     assert set().union(*shuffle_keys(plan_of(features.encode_categories(spark, odd_dir)))) == {"flown_distance"}
 
 
+def test_group_statistics_reach_wide_rows_in_whole_stage_code(spark, odd_dir, plan_of, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    flights = Inputs(spark, odd_dir).table("flights")
+    fitted = (derived.RELATIVE_DISTANCE | derived.AIRPORT_TRAFFIC).fit(flights)
+    extras = [f"taxiout_time + {number} AS extra_{number}" for number in range(120)]
+    wide = flights.selectExpr("*", *extras)
+    featured = fitted.add_to(wide)
+    assert re.findall(r"(\* )?BroadcastHashJoin LeftOuter", plan_of(featured)) == ["* "] * 5
+    assert featured.dtypes[: len(wide.columns)] == wide.dtypes
+    expected = fitted.add_to(flights).selectExpr("*", *extras).select(featured.columns)
+    assert_same_rows(featured.toArrow(), expected.toArrow())
+
+
 def test_narrow_passes_over_a_wide_intermediate_table_read_only_their_columns(spark, odd_dir, plan_of):
     summaries = Inputs(spark, odd_dir).side_tables().summaries
     assert "ReadSchema: struct<max_altitude:double>" in plan_of(summaries.select("max_altitude"))
