@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from skyheft.modelling import trees
 from skyheft.modelling.trees import grow, walk
 
 
@@ -40,3 +41,21 @@ def test_equal_labels_give_a_single_leaf():
     bins = np.arange(200, dtype=np.uint8).reshape(2, 100)
     tree, reductions = grow(bins, np.full(100, 0.1), [1], sample_share=0.7, min_node_size=5, max_depth=30)
     assert tree.depth == 0 and not reductions.any() and walk(tree, bins) == pytest.approx(0.1)
+
+
+@pytest.mark.parametrize(("large_node", "run_size"), [(1, 6000), (50, 200), (10**6, 1), (10**6, 10**6)])
+def test_how_nodes_are_batched_does_not_change_a_tree(monkeypatch, large_node, run_size):
+    chance = np.random.default_rng(5)
+    bins = chance.integers(0, 256, (30, 2000), np.uint8)
+    labels = 50.0 * bins[0] + bins[1] + chance.normal(size=2000)
+    expected, expected_reductions = grow(bins, labels, [1], sample_share=0.7, min_node_size=5, max_depth=30)
+    monkeypatch.setattr(trees, "_LARGE_NODE", large_node)
+    monkeypatch.setattr(trees, "_RUN_SIZE", run_size)
+    tree, reductions = grow(bins, labels, [1], 0.7, 5, 30, by_flight=bins.T.ravel())
+    np.testing.assert_equal([*tree, reductions], [*expected, expected_reductions])
+
+
+@pytest.mark.parametrize(("inputs", "tried"), [(1, 1), (2, 2), (30, 2), (294, 18)])
+def test_the_tried_inputs_are_those_that_a_full_sort_would_pick(inputs, tried):
+    draws = np.random.default_rng(3).random((5000, inputs))
+    np.testing.assert_array_equal(trees._smallest(draws, tried), draws.argsort()[:, :tried])
