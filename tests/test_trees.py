@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
@@ -59,3 +61,21 @@ def test_how_nodes_are_batched_does_not_change_a_tree(monkeypatch, large_node, r
 def test_the_tried_inputs_are_those_that_a_full_sort_would_pick(inputs, tried):
     draws = np.random.default_rng(3).random((5000, inputs))
     np.testing.assert_array_equal(trees._smallest(draws, tried), draws.argsort()[:, :tried])
+
+
+@pytest.mark.parametrize(("n_flights", "n_descents"), [(1, 1), (100, 1), (3000, 3), (20_000, 12)])
+def test_few_flights_descend_many_trees_at_once_and_reach_the_same_leaves(monkeypatch, n_flights, n_descents):
+    chance = np.random.default_rng(2)
+    bins, flights = (chance.integers(0, 64, (9, count), np.uint8) for count in (400, n_flights))
+    labels = 50.0 * bins[0] + chance.normal(size=400)
+    forest = [grow(bins, labels, [depth], 0.7, 5, max_depth=depth)[0] for depth in range(12)]
+    expected, descend = [walk(tree, flights) for tree in forest], Mock(wraps=trees._descend)
+    monkeypatch.setattr(trees, "_descend", descend)
+    np.testing.assert_array_equal(list(trees.walk_each(*trees.chained(forest), flights)), expected)
+    assert descend.call_count == n_descents
+
+
+def test_a_small_node_may_hold_more_draws_than_two_bytes_can_count():
+    bins, labels = np.array([[0, 1]], np.uint8), np.array([10.0, 20.0])
+    tree, _ = grow(bins, labels, [1], sample_share=40_000, min_node_size=5, max_depth=30)
+    assert walk(tree, bins).tolist() == [10, 20]
