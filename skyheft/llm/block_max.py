@@ -13,8 +13,9 @@ from skyheft.llm.tasks import concatenated_ranges
 _DIGITS = 9
 _MARGIN = 2 * 10.0**-_DIGITS
 # These change the work, never the result.
-_FIRST_SEGMENTS_PER_RESULT = (20, 200)
-_LIGHT_SHARE = 0.3
+_FIRST_SEGMENTS_PER_RESULT = (10, 200)
+_LIGHT_SHARE = 0.02
+_GRADES = 16
 _STEP_POSTINGS = 1 << 19
 
 
@@ -26,8 +27,9 @@ class Entries(NamedTuple):
     values: np.ndarray
 
     def take(self, chosen: np.ndarray) -> Entries:
-        """The entries at those places."""
-        return Entries(*(field[chosen] for field in self))
+        """The entries at those places, or where that mask is true."""
+        places = np.flatnonzero(chosen) if chosen.dtype == bool else chosen
+        return Entries(*(field.take(places) for field in self))
 
 
 class BlockMaxIndex:
@@ -38,6 +40,7 @@ class BlockMaxIndex:
     ) -> None:
         """Index the entries ``(vectors[i], terms[i], weights[i])``."""
         self.norms = np.sqrt(np.bincount(vectors, np.square(weights, dtype=float), 1))
+        self._grade_terms(vectors, terms, weights, n_terms, block_size)
         order = np.argsort(vectors, kind="stable")
         self.entry_terms, self.entry_weights = _narrow(terms[order]), weights[order]
         self.first_entry = np.append(0, np.cumsum(np.bincount(vectors)))
@@ -48,12 +51,27 @@ class BlockMaxIndex:
         # A segment is the part of one term's postings that lies in one block.
         starts = np.flatnonzero(np.diff(terms, prepend=np.int32(-1)) | np.diff(blocks, prepend=np.int32(-1)))
         self.starts = _narrow(np.append(starts, len(terms)))
-        self.blocks, self.n_blocks = _narrow(blocks[starts]), np.array([blocks.max(initial=0) + 1])
+        self.blocks = _narrow(blocks[starts])
         # Rounded up to whole units, the maxima take two bytes and are still upper bounds.
         self.unit = np.array([float(weights.max(initial=0) or 1) / 65_000])
         self.maxima = (np.maximum.reduceat(self.weights, starts) / self.unit + 1).astype(np.uint16)
         self.first_segment = _narrow(np.searchsorted(terms[starts], np.arange(n_terms + 1)))
 
+    def _grade_terms(
+        self, vectors: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int, block_size: int
+    ) -> None:
+        """Grade the terms by their mean weight, in powers of two, and take each vector's norm within each grade."""
+        means = np.bincount(terms, weights, n_terms) / np.maximum(np.bincount(terms, minlength=n_terms), 1)
+        steps = means.max(initial=0) / 2.0 ** np.arange(_GRADES - 1, 0, -1)
+        self.grades = steps.searchsorted(means).astype(np.uint8)
+        n_cells = -(-len(self.norms) // block_size) * block_size * _GRADES
+        cells = np.multiply(vectors, _GRADES, dtype=np.intp)
+        cells += self.grades[terms]
+        norms = np.sqrt(np.bincount(cells, np.square(weights, dtype=float), n_cells))
+        # The factor makes up for rounding to single precision, so that the norms stay upper bounds.
+        self.grade_norms = (norms * (1 + 1e-6)).astype(np.float32)
+        self.block_grade_norms = self.grade_norms.reshape(-1, block_size, _GRADES).max(axis=1).ravel()
+
     @classmethod
     def from_arrays(cls, arrays: dict[str, np.ndarray]) -> BlockMaxIndex:
         """The index whose ``vars`` these are. They are not copied."""
@@ -71,31 +89,53 @@ class BlockMaxIndex:
         """Each term's first segment, and how many it has."""
         return _ranges(self.first_segment, terms)
 
-    def products_above(self, queries: Entries, floors: np.ndarray) -> Entries:
-        """The products that reach their query's floor. Blocks whose upper bounds fall short of it are not read."""
+    def norms_by_grade(self, queries: Entries, n_queries: int) -> np.ndarray:
+        """For each query and grade, the norm of the query's weights for the terms of that grade."""
+        cells = queries.rows * _GRADES + self.grades.take(queries.columns)
+        return np.sqrt(np.bincount(cells, queries.values**2, n_queries * _GRADES)).reshape(-1, _GRADES)
+
+    def most_added(self, pairs: Entries, by_grade: np.ndarray) -> np.ndarray:
+        """An upper bound on what terms with those norms add to the product of each pair of a query and a vector."""
+        own = self.grade_norms.reshape(-1, _GRADES).take(pairs.columns, axis=0)
+        return np.einsum("pg,pg->p", by_grade.take(pairs.rows, axis=0), own)
+
+    def most_added_in_blocks(self, by_grade: np.ndarray) -> np.ndarray:
+        """The same for each query and all vectors of each block."""
+        return by_grade @ self.block_grade_norms.reshape(-1, _GRADES).T
+
+    def products_above(self, queries: Entries, floors: np.ndarray | None = None) -> Entries:
+        """The products that reach the floor for their query and block. Blocks that cannot reach it are not read."""
         firsts, sizes = self.segment_ranges(queries.columns)
-        n_blocks, ends = int(self.n_blocks[0]), sizes.cumsum()
         segments = concatenated_ranges(firsts, sizes)
-        blocks, shares = (queries.rows * n_blocks).repeat(sizes), (queries.values * self.unit).repeat(sizes)
+        if floors is None:
+            return self._products_in(Entries(queries.rows.repeat(sizes), segments, queries.values.repeat(sizes)))
+        blocks, shares = (queries.rows * floors.shape[1]).repeat(sizes), (queries.values * self.unit).repeat(sizes)
         blocks += self.blocks.take(segments)
         shares *= self.maxima.take(segments)
-        bounds = np.bincount(blocks, shares, len(floors) * n_blocks).reshape(len(floors), n_blocks)
-        kept = np.flatnonzero((bounds >= floors[:, None]).take(blocks))
-        terms = np.arange(len(ends)).repeat(np.diff(kept.searchsorted(ends), prepend=0))
-        met = Entries(queries.rows[terms], segments[kept], queries.values[terms])
+        kept = np.flatnonzero((np.bincount(blocks, shares, floors.size) >= floors.ravel()).take(blocks))
+        n_kept = np.diff(kept.searchsorted(sizes.cumsum()), prepend=0)
+        met = Entries(queries.rows.repeat(n_kept), segments.take(kept), queries.values.repeat(n_kept))
+        return self._products_in(met, floors.take(blocks.take(kept)))
 
+    def _products_in(self, met: Entries, floors: np.ndarray | None = None) -> Entries:
+        """The products over the segments that the queries have met, if they reach their segment's floor."""
         (starts, lengths), found = _ranges(self.starts, met.columns), []
-        leaders = np.empty(len(floors) * len(self.norms), np.int32)
+        leaders = np.empty((met.rows.max(initial=0) + 1) * len(self.norms), np.int32)
         for step in _steps(met.rows, lengths):
-            postings = concatenated_ranges(starts[step], lengths[step])
-            rows, vectors = met.rows[step].repeat(lengths[step]), self.vectors.take(postings)
+            sizes = lengths[step]
+            owners = np.arange(len(sizes)).repeat(sizes)
+            places = np.arange(len(owners), dtype=np.int32)
+            postings = (starts[step] + sizes - sizes.cumsum()).take(owners) + places
+            rows, vectors = met.rows[step].take(owners), self.vectors.take(postings)
             # The postings of a pair are summed at the place of one of them, which needs no sorting.
-            pairs, places = rows * len(self.norms) + vectors, np.arange(len(rows), dtype=np.int32)
+            pairs = rows * len(self.norms) + vectors
             leaders[pairs] = places
             leader = leaders.take(pairs)
-            sums = np.bincount(leader, met.values[step].repeat(lengths[step]) * self.weights.take(postings), len(rows))
-            kept = np.flatnonzero((leader == places) & (sums >= floors.take(rows)))
-            found.append(Entries(rows, vectors, sums).take(kept))
+            sums = np.bincount(leader, met.values[step].take(owners) * self.weights.take(postings), len(rows))
+            is_kept = leader == places
+            if floors is not None:
+                is_kept &= sums >= floors[step].take(owners)
+            found.append(Entries(rows, vectors, sums).take(is_kept))
         return _stacked(found)
 
     def products_of(self, pairs: Entries, dense_queries: np.ndarray, term_columns: np.ndarray) -> np.ndarray:
@@ -122,6 +162,9 @@ def search_shards(
     A query's heaviest terms give a product that k vectors reach. Its lightest, which together cannot lift a vector
     that far, bring no candidates (Turtle and Flood, 1995), nor do the blocks whose upper bounds are too low.
     The candidates that remain are scored on all terms. A term counts as lighter the more segments it has.
+
+    What the light terms add is bounded grade by grade. That is far tighter than by the whole norms, since a term
+    that is light in the query is light in most vectors too.
     """
     if not shards:
         return [(np.empty(0, np.intp), np.empty(0))] * len(queries)
@@ -134,11 +177,11 @@ def search_shards(
         reaches.append(largest_norm * np.sqrt((ordered[-1].values[::-1] ** 2).cumsum())[::-1])
     whole = _stacked(ordered)
 
-    def candidates(used: np.ndarray, floors: np.ndarray) -> tuple[list[Entries], np.ndarray]:
+    def candidates(used: np.ndarray, floors: list[np.ndarray | None]) -> tuple[list[Entries], np.ndarray]:
         part, found = whole.take(used), []
-        for first, index in shards:
-            pairs = index.products_above(part, floors)
-            found.append(pairs.take(first + pairs.columns != skips[pairs.rows]))
+        for (first, index), own_floors in zip(shards, floors, strict=True):
+            pairs = index.products_above(part, own_floors)
+            found.append(pairs.take(first + pairs.columns != skips[pairs.rows]) if (skips >= first).any() else pairs)
         return found, _kth_largest(_stacked(found), k, n)
 
     _, sizes = shards[0][1].segment_ranges(whole.columns)
@@ -147,17 +190,24 @@ def search_shards(
     least = np.zeros(n)
     for budget in _FIRST_SEGMENTS_PER_RESULT:
         if not least.all():
-            least += candidates((before < budget * k) & (least == 0)[whole.rows], np.zeros(n))[1]
-    is_light = np.concatenate(reaches) < _LIGHT_SHARE * (least - _MARGIN)[whole.rows]
-    slack = _MARGIN + largest_norm * np.sqrt(np.bincount(whole.rows, is_light * whole.values**2, n))
-    found, least = candidates(~is_light, least - slack)
+            least += candidates((before < budget * k) & (least == 0)[whole.rows], [None] * len(shards))[1]
+    # In a vector like the query, the light terms should add only a small share, or too many candidates would remain.
+    highest = largest_norm * np.sqrt(np.bincount(whole.rows, whole.values**2, n))
+    limits = np.minimum(least, np.sqrt(_LIGHT_SHARE * least * highest)) - _MARGIN
+    is_light = np.concatenate(reaches) < limits[whole.rows]
+    light = whole.take(is_light)
+    by_grade = [index.norms_by_grade(light, n) for _, index in shards]
+    slack = largest_norm * np.sqrt(np.bincount(light.rows, light.values**2, n))[:, None]
+    added = (index.most_added_in_blocks(norms) for (_, index), norms in zip(shards, by_grade, strict=True))
+    found, reached = candidates(~is_light, [(least - _MARGIN)[:, None] - np.minimum(most, slack) for most in added])
+    floors = np.maximum(least, reached) - _MARGIN
 
     term_columns = np.zeros(len(shards[0][1].first_segment), np.min_scalar_type(len(whole.rows)))
     term_columns[whole.columns] = np.arange(1, len(whole.rows) + 1)
     dense, scored = np.zeros((n, len(whole.rows) + 1)), []
     dense[whole.rows, term_columns[whole.columns]] = whole.values
-    for (first, index), pairs in zip(shards, found, strict=True):
-        close = pairs.take(pairs.values >= (least - slack)[pairs.rows])
+    for (first, index), pairs, norms in zip(shards, found, by_grade, strict=True):
+        close = pairs.take(pairs.values + index.most_added(pairs, norms) >= floors[pairs.rows])
         scored.append(Entries(close.rows, first + close.columns, index.products_of(close, dense, term_columns)))
     best = _stacked(scored)
     best = best.take(np.lexsort((best.columns, -best.values, best.rows)))

@@ -27,7 +27,16 @@ from pyspark.sql import functions as F
 from skyheft.llm.block_max import BlockMaxIndex, search_shards
 from skyheft.llm.expressions import whole_text, with_fields
 from skyheft.llm.labels import labelled_sample
-from skyheft.llm.tasks import coded_words, file_bytes, limit_batch_bytes, list_array, new_file, share, word_blocks
+from skyheft.llm.tasks import (
+    coded_words,
+    concatenated_ranges,
+    file_bytes,
+    limit_batch_bytes,
+    list_array,
+    new_file,
+    share,
+    word_blocks,
+)
 from skyheft.operators.joins import broadcast_if_small
 from skyheft.sources.scratch import scratch_folder, store
 
@@ -65,6 +74,28 @@ class _WordFile:
     def vocabulary(self) -> pa.Array:
         return _read_arrays(self.path)["word"]
 
+    @cached_property
+    def keys(self) -> np.ndarray:
+        """Each word's hash in the upper half and its number in the lower, sorted."""
+        return _read_arrays(self.path)["key"].to_numpy()
+
+    @classmethod
+    def write(cls, vocabulary: pa.Array, folder: str) -> _WordFile:
+        keys = np.sort(_word_hashes(vocabulary) | np.arange(len(vocabulary), dtype=np.uint64))
+        return cls(_write_arrays(pa.record_batch({"word": vocabulary, "key": keys}), folder))
+
+    def numbers_of(self, words: pa.Array) -> np.ndarray:
+        """Each word's number, or -1. It is compared with all words of the vocabulary that have its hash."""
+        hashes = _word_hashes(words)
+        order = hashes.argsort()
+        firsts = self.keys.searchsorted(hashes[order])
+        n_alike = self.keys.searchsorted(hashes[order] | np.uint64(0xFFFFFFFF), "right") - firsts
+        own, alike = order.repeat(n_alike), self.keys[concatenated_ranges(firsts, n_alike)].astype(np.uint32)
+        is_equal = pc.equal(words.take(own), self.vocabulary.take(alike)).to_numpy(zero_copy_only=False)
+        numbers = np.full(len(words), -1, np.int32)
+        numbers[own[is_equal]] = alike[is_equal]
+        return numbers
+
 
 @dataclass(frozen=True)
 class NeighbourModel:
@@ -131,14 +162,15 @@ def _words(text: str) -> Iterator[bytes]:
     return chain.from_iterable(word_blocks(_spaced(text)))
 
 
-def _term_counts(texts: pa.Array, vocabulary: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    encoded = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh32_intdigest, encoded), np.uint64, len(words)) << np.uint64(32)
+
+
+def _term_counts(texts: pa.Array, known: _WordFile) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each text, the numbers of its words in the vocabulary, ascending, and how often each occurs."""
-    rows, codes, words = coded_words(pa.array(map(_spaced, texts.to_pylist()), vocabulary.type))
-    # A batch has far fewer words than the vocabulary, so the hash table is built of the batch's.
-    places = pc.index_in(vocabulary, words)
-    numbers = np.full(len(words), -1, np.int32)
-    numbers[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
-    terms = numbers.take(codes)
+    rows, codes, words = coded_words(pa.array(map(_spaced, texts.to_pylist()), known.vocabulary.type))
+    terms = known.numbers_of(words).take(codes)
     pairs, counts = np.unique((rows << 32 | terms)[terms >= 0], return_counts=True)
     terms, counts = pairs.astype(np.int32), counts.astype(np.int32)
     edges = pairwise(pairs.searchsorted(np.arange(len(texts) + 1) << 32).tolist())
@@ -157,7 +189,7 @@ def fit(docs: DataFrame, labels: DataFrame, settings: NeighbourSettings = Neighb
     examples = _with_copy_weights(store(sample.withColumn("sketch", _sketch("text")), "examples"))
     vocabulary, label_weights = _weighted_words(examples)
 
-    words = _WordFile(_write_arrays(pa.record_batch({"word": vocabulary}), scratch_folder(spark, "words").path))
+    words = _WordFile.write(vocabulary, scratch_folder(spark, "words").path)
     vector = _vector_column(spark, words)
     idf = _inverse_document_frequencies(docs, words, len(vocabulary))
     vectors = store(with_fields(examples, vector).select("doc_id", "label", "weight", "terms", "counts"), "vectors")
@@ -187,7 +219,7 @@ def score(docs: DataFrame, model: NeighbourModel) -> DataFrame:
     @F.arrow_udf("score double, evidence array<struct<doc_id: long, label: int, similarity: double>>")
     def neighbour_votes(texts: pa.Array) -> pa.Array:
         model, distinct = shared.value, texts.dictionary_encode()
-        rows = _term_counts(distinct.dictionary, model.vocabulary)
+        rows = _term_counts(distinct.dictionary, model.words)
         judged = [model.judge(*found) for found in model.nearest(rows, np.full(len(rows), -1))]
         return pa.array(judged, pa.struct({"score": pa.float64(), "evidence": _EVIDENCE})).take(distinct.indices)
 
@@ -247,7 +279,7 @@ def _vector_column(spark: SparkSession, words: _WordFile) -> Column:
 
     @F.arrow_udf("terms array<int>, counts array<int>")
     def term_counts(texts: pa.Array) -> pa.Array:
-        rows = _term_counts(texts, shared.value.vocabulary)
+        rows = _term_counts(texts, shared.value)
         fields = [list_array([row[field] for row in rows], np.int32) for field in range(2)]
         return pa.StructArray.from_arrays(fields, ["terms", "counts"])
 
@@ -262,7 +294,7 @@ def _inverse_document_frequencies(docs: DataFrame, words: _WordFile, n_terms: in
         counts = np.zeros(n_terms + 1, np.int64)
         for batch in batches:
             counts[-1] += batch.num_rows
-            for terms, _ in _term_counts(batch["text"], shared.value.vocabulary):
+            for terms, _ in _term_counts(batch["text"], shared.value):
                 counts[terms] += 1
         runs = np.split(counts, range(_TERMS_PER_RUN, len(counts), _TERMS_PER_RUN))
         yield pa.record_batch({"run": range(len(runs)), "counts": list_array(runs, np.int32)})

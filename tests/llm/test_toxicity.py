@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from skyheft.llm import toxicity
@@ -34,6 +35,42 @@ def test_block_max_search_equals_scoring_every_vector(seed):
         assert found.tolist() == expected and scores.tolist() == products[expected].tolist()
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_the_search_is_exact_when_frequent_terms_weigh_far_less_than_rare_ones(seed):
+    chance, shares = np.random.default_rng(seed), np.geomspace(0.001, 0.6, 300)
+    dense = chance.integers(1, 4, (1500, 300)) * (chance.random((1500, 300)) < shares * chance.random((1500, 1)))
+    dense = dense / shares
+    dense /= np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1)
+    rows, terms = np.nonzero(dense)
+    index = BlockMaxIndex(rows, terms, dense[rows, terms], 300, block_size=8)
+    for skip, query in enumerate(dense[:100]):
+        products = (dense @ query).round(9)
+        expected = [row for row in np.argsort(-products, kind="stable") if products[row] > 0 and row != skip][:15]
+        assert index.search(np.flatnonzero(query), query[query > 0], 15, skip)[0].tolist() == expected
+
+
+def test_a_term_that_is_light_in_every_vector_keeps_no_hopeless_candidate(monkeypatch):
+    dense = np.eye(500, 502, 2)
+    dense[:, 0], dense[:20, 1] = 0.001, 0.02 - 0.0003 * np.arange(20)
+    rows, terms = np.nonzero(dense)
+    index, scored = BlockMaxIndex(rows, terms, dense[rows, terms], 502), []
+
+    def products_of(pairs, *query):
+        scored.extend(pairs.columns.tolist())
+        return BlockMaxIndex.products_of(index, pairs, *query)
+
+    monkeypatch.setattr(index, "products_of", products_of)
+    found, _ = index.search(np.array([0, 1]), np.array([0.005, 1]), 3)
+    assert found.tolist() == sorted(scored) == [0, 1, 2]
+
+
+def test_words_with_one_hash_keep_their_own_numbers(tmp_path, monkeypatch):
+    monkeypatch.setattr(toxicity.xxhash, "xxh32_intdigest", len)
+    known = toxicity._WordFile.write(pa.array(["a", "cat", "dog", "eel"], pa.large_string()), str(tmp_path))
+    words = pa.array(["eel", "cow", "a", "cat", "horse"], pa.large_string())
+    assert known.numbers_of(words).tolist() == [3, -1, 0, 1, -1]
+
+
 def example(number: int) -> tuple[int, str, int]:
     chance, words = random.Random(number), corpus.prose(number, 40 + number % 200).split()
     for insult in chance.sample(INSULTS, chance.randint(1, 3)) if number % 6 == 0 else []:
