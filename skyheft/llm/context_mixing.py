@@ -28,6 +28,8 @@ from skyheft.session import shuffle_partitions
 from skyheft.sources.scratch import scratch_folder, store
 
 ORDERS = (1, 2, 4)
+# The predictors are numbered by their place in ``ORDERS``, and that of the word comes last.
+_LONGEST, _WORD = len(ORDERS) - 1, len(ORDERS)
 
 # This byte never occurs in UTF-8. It ends every text, and eight of them are the history of its first byte.
 _END = b"\xff"
@@ -94,18 +96,13 @@ class TextBuffer:
         offsets = size * concatenated_ranges(np.zeros_like(counts), counts)
         return texts, self.starts[texts] + offsets, np.minimum(self.lengths[texts] - offsets, size)
 
-    def keys(self, places: np.ndarray) -> np.ndarray:
-        """For each predictor and place, the hash of the context in the upper 56 bits and the byte in the lower 8."""
-        histories = self.histories[places]
-        spaces = np.packbits(histories.view(np.uint8) <= ord(" "), bitorder="little").reshape(places.shape)
-        keys = np.empty((len(_SALTS), *places.shape), np.uint64)
-        for contexts, salt, shift in zip(keys, _SALTS, [*_ORDER_SHIFTS, _WORD_SHIFTS.take(spaces)], strict=True):
-            np.right_shift(histories, shift, out=contexts)
-            contexts ^= salt
-        keys *= _MULTIPLIER
-        keys &= _CONTEXT_BITS
-        keys |= self.values.take(places).astype(np.uint64)
-        return keys
+    def stretches(self, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """History and value of every byte and end marker, at most ``size`` of them at a time."""
+        is_text = np.ones(len(self.values), bool)
+        is_text[(self.starts + self.lengths)[:, None] + np.arange(_HISTORY_BYTES - 1)] = False
+        for first in range(0, len(is_text), size):
+            own = slice(first, first + size)
+            yield self.histories[own][is_text[own]], self.values[own][is_text[own]].astype(np.uint64)
 
 
 @dataclass(frozen=True)
@@ -125,6 +122,21 @@ class MixingModel:
         """The row of the most frequent key that falls into each slot."""
         return np.frombuffer(file_bytes(f"{self.folder}/slots"), np.min_scalar_type(len(self.table)))
 
+    @cached_property
+    def short_contexts(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each short order: where each context's run starts, and runs with the log-odds of all 256 bytes.
+
+        Such contexts are few, so they need no hashing while texts are scored. The unseen ones share a run of even odds.
+        """
+        found, stored, values = [], self.table[:, 0], np.arange(256, dtype=np.uint64)
+        for predictor, order in enumerate(ORDERS[:_LONGEST]):
+            lowest = _keys(predictor, np.arange(256**order, dtype=np.uint64), 0)
+            is_seen = stored.searchsorted(lowest) < stored.searchsorted(lowest | values[-1], "right")
+            lots = np.split(lowest[is_seen], range(256, is_seen.sum(), 256))
+            runs = [np.zeros_like(values), *(self.look_up((lot[:, None] | values).ravel()) for lot in lots)]
+            found.append((256 * is_seen * is_seen.cumsum(), np.concatenate(runs)))
+        return found
+
     def __getstate__(self) -> dict:
         return {"settings": self.settings, "folder": self.folder}
 
@@ -193,8 +205,16 @@ class MixingModel:
     def _log_odds(self, buffer: TextBuffer, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One step's inputs by predictor, byte and column, and how many bytes of even odds pad each lane."""
         offsets = np.arange(self.settings.step_bytes)[:, None]
-        keys = buffer.keys(starts + np.minimum(offsets, lengths - 1))
-        packed = self.look_up(keys.ravel()).reshape(keys.shape)
+        places = starts + np.minimum(offsets, lengths - 1)
+        histories, values = buffer.histories[places], buffer.values.take(places).astype(np.uint64)
+        packed = np.empty((len(_SALTS), *places.shape), np.uint64)
+        for predictor, (firsts, runs) in enumerate(self.short_contexts):
+            cells = firsts.take(_contexts(predictor, histories).view(np.int64))
+            cells += values.view(np.int64)
+            runs.take(cells, out=packed[predictor], mode="clip")
+        for predictor in (_LONGEST, _WORD):
+            packed[predictor] = _keys(predictor, _contexts(predictor, histories), values)
+        packed[_LONGEST:] = self.look_up(packed[_LONGEST:].ravel()).reshape(-1, *places.shape)
         first_short = np.count_nonzero(lengths >= len(offsets))
         packed[:, :, first_short:] *= offsets < lengths[first_short:]
         inputs = packed.view(np.int8).reshape(*packed.shape[:2], -1).astype(np.float32)
@@ -239,6 +259,23 @@ def _write_model(blocks: DataFrame, model: MixingModel) -> None:
             slots_file.write(slots.tobytes())
 
 
+def _contexts(predictor: int, histories: np.ndarray) -> np.ndarray:
+    """The part of each history that the predictor looks at."""
+    if predictor != _WORD:
+        return histories >> _ORDER_SHIFTS[predictor]
+    spaces = np.packbits(histories.view(np.uint8) <= ord(" "), bitorder="little")
+    return histories >> _WORD_SHIFTS.take(spaces).reshape(histories.shape)
+
+
+def _keys(predictor: int, contexts: np.ndarray, values: np.ndarray | int) -> np.ndarray:
+    """The hash of each context in the upper 56 bits, and the byte that follows it in the lower 8."""
+    keys = contexts ^ _SALTS[predictor]
+    keys *= _MULTIPLIER
+    keys &= _CONTEXT_BITS
+    keys |= values
+    return keys
+
+
 def _slots_of(keys: np.ndarray, slot_bits: int) -> np.ndarray:
     slots = _SCATTER.take(keys.view(np.int64) & 0xFF)
     slots ^= keys
@@ -248,37 +285,53 @@ def _slots_of(keys: np.ndarray, slot_bits: int) -> np.ndarray:
 
 def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task hands its counters over whenever it has too many, so that its memory stays bounded."""
-    counted, waiting, n_waiting = [], [], 0
-    for keys in _lots_of_keys(batches):
-        waiting.append(keys)
-        n_waiting += len(keys)
-        if n_waiting >= min(_SORT_KEYS, _COUNTER_LIMIT):
-            counted = [_merged([*counted, np.unique(np.concatenate(waiting), return_counts=True)])]
-            waiting, n_waiting = [], 0
-            if len(counted[0][0]) >= _COUNTER_LIMIT:
-                yield from _blocks(*counted.pop())
-    if waiting:
-        counted.append(np.unique(np.concatenate(waiting), return_counts=True))
-    if counted:
-        yield from _blocks(*_merged(counted))
-
-
-def _lots_of_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    grams, words = [], []
+    for new_grams, new_words in _lots_to_count(batches):
+        grams, words = [_merged([*grams, _counted(new_grams)])], [_merged([*words, _counted(new_words)])]
+        if len(grams[0][0]) + len(words[0][0]) >= _COUNTER_LIMIT:
+            yield from _blocks(*_merged([*_counts_by_order(*grams.pop()), words.pop()]))
+    if grams:
+        yield from _blocks(*_merged([*_counts_by_order(*grams.pop()), words.pop()]))
+
+
+def _lots_to_count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], list[np.ndarray]]]:
+    """Every byte as a gram, which is its longest context at the top and itself at the bottom, and as a word key."""
+    grams, words, n_waiting = [], [], 0
     for batch in batches:
         buffer = TextBuffer([text.lower() for text in utf8_texts(batch["text"])])
-        _, starts, lengths = buffer.segments(_COUNT_BYTES)
-        cuts = np.flatnonzero(np.diff(starts // _COUNT_BYTES)) + 1
-        for lot in zip(np.split(starts, cuts), np.split(lengths, cuts), strict=True):
-            yield buffer.keys(concatenated_ranges(*lot)).ravel()
+        for histories, values in buffer.stretches(_COUNT_BYTES):
+            grams.append(_contexts(_LONGEST, histories) << _ORDER_SHIFTS[_LONGEST] | values)
+            words.append(_keys(_WORD, _contexts(_WORD, histories), values))
+            n_waiting += 2 * len(values)
+            if n_waiting >= min(_SORT_KEYS, _COUNTER_LIMIT):
+                yield grams, words
+                grams, words, n_waiting = [], [], 0
+    if n_waiting:
+        yield grams, words
+
+
+def _counts_by_order(grams: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys and counts for each order. A short context is the end of longer ones, so its counts are sums of theirs."""
+    for predictor in range(len(ORDERS)):
+        keys = _keys(predictor, _contexts(predictor, grams), grams & ~_CONTEXT_BITS)
+        yield _merged([(keys, counts)], "quicksort")
+
+
+def _counted(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    keys = np.concatenate(parts)
+    keys.sort()
+    starts = _run_starts(keys)
+    return keys[starts], np.diff(starts, append=len(keys))
 
 
 def _run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, values[1:] != values[:-1]))
 
 
-def _merged(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+def _merged(counted: list[tuple[np.ndarray, np.ndarray]], kind: str = "stable") -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, with their summed counts. A stable sort is fastest on parts that are sorted."""
     keys, counts = map(np.concatenate, zip(*counted, strict=True))
-    order = keys.argsort(kind="stable")
+    order = keys.argsort(kind=kind)
     starts = _run_starts(keys := keys[order])
     return keys[starts], np.add.reduceat(counts[order], starts)
 

@@ -111,3 +111,15 @@ def test_a_model_of_an_empty_table_spends_eight_bits_per_byte(spark):
     (row,) = language_model.score(corpus.documents(spark, [(1, "two words" * 1000)]), model).collect()
     assert (row.n_known, row.base_score, row.bits_per_byte) == (0, 0, pytest.approx(8))
     assert language_model.score(corpus.documents(spark, []), model).collect() == []
+
+
+def test_short_contexts_are_scored_without_a_search_of_the_table(mixing, monkeypatch):
+    text, look_up, searched = corpus.prose(5, 400).encode()[:639], context_mixing.MixingModel.look_up, []
+    expected = mixing.code_lengths([text])
+
+    def counting_look_up(model, keys):
+        searched.append(len(keys))
+        return look_up(model, keys)
+
+    monkeypatch.setattr(context_mixing.MixingModel, "look_up", counting_look_up)
+    assert mixing.code_lengths([text]) == expected and sum(searched) == 2 * 640
