@@ -13,6 +13,7 @@ import re
 import uuid
 from collections import Counter
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from itertools import chain, islice, pairwise, tee
@@ -38,7 +39,7 @@ from skyheft.llm.tasks import (
     word_blocks,
 )
 from skyheft.operators.joins import broadcast_if_small
-from skyheft.sources.scratch import scratch_folder, store
+from skyheft.sources.scratch import scratch_folder, store, store_temporarily
 
 _ASCII_GAPS = re.sub(rb"[^\w\x80-\xff]", b" ", bytes(range(256)))
 _OTHER_GAPS = re.compile(r"[^\x00-\x7f\w]")
@@ -97,15 +98,31 @@ class _WordFile:
         return numbers
 
 
+@dataclass(frozen=True)
+class _WeightFile:
+    """The words' weights in the shared folder. Broadcast, they would lie on every executor's disk once per pass."""
+
+    path: str
+
+    @cached_property
+    def values(self) -> np.ndarray:
+        return _read_arrays(self.path)["weight"].to_numpy()
+
+    @classmethod
+    def write(cls, weights: np.ndarray, folder: str) -> _WeightFile:
+        return cls(_write_arrays(pa.record_batch({"weight": weights}), folder))
+
+
 @dataclass(frozen=True)
 class NeighbourModel:
     """The vocabulary with its weights, the examples in the order of their ids, and the calibration curve.
 
-    Words and index lie in the shared folder. ``shards`` has the number of each file's first example, and its path.
+    Words, weights and index lie in the shared folder. ``shards`` has the number of each file's first example,
+    and its path.
     """
 
     words: _WordFile
-    term_weights: np.ndarray
+    weights: _WeightFile
     shards: list[tuple[int, str]]
     doc_ids: np.ndarray
     labels: np.ndarray
@@ -118,6 +135,11 @@ class NeighbourModel:
         """The words, in the order of their numbers."""
         return self.words.vocabulary
 
+    @property
+    def term_weights(self) -> np.ndarray:
+        """The words' weights, in the same order."""
+        return self.weights.values
+
     @cached_property
     def indexes(self) -> list[tuple[int, BlockMaxIndex]]:
         """The shards, opened once in each process."""
@@ -186,24 +208,29 @@ def fit(docs: DataFrame, labels: DataFrame, settings: NeighbourSettings = Neighb
     spark = docs.sparkSession
     limit_batch_bytes(spark)
     sample = labelled_sample(docs, labels, settings.max_examples)
-    examples = _with_copy_weights(store(sample.withColumn("sketch", _sketch("text")), "examples"))
-    vocabulary, label_weights = _weighted_words(examples)
-
-    words = _WordFile.write(vocabulary, scratch_folder(spark, "words").path)
-    vector = _vector_column(spark, words)
-    idf = _inverse_document_frequencies(docs, words, len(vocabulary))
-    vectors = store(with_fields(examples, vector).select("doc_id", "label", "weight", "terms", "counts"), "vectors")
-    listed = vectors.select("doc_id", "label", F.size("terms").alias("size")).toArrow().sort_by("doc_id")
-    term_weights = idf * label_weights
-    model = NeighbourModel(
-        words,
-        term_weights,
-        _write_shards(vectors, listed, term_weights, settings.shard_postings),
-        listed["doc_id"].to_numpy(),
-        listed["label"].to_numpy(),
-        settings.neighbours,
-    )
-    slope, intercept = _platt_scaling(_leave_one_out_votes(vectors, model))
+    folder = scratch_folder(spark, "words").path
+    with ExitStack() as until_fitted:
+        # The texts give up their disk space before the index needs it, and the vectors after the calibration.
+        with store_temporarily(sample.withColumn("sketch", _sketch("text")), "examples") as texts:
+            examples = _with_copy_weights(texts)
+            vocabulary, label_weights = _weighted_words(examples)
+            words = _WordFile.write(vocabulary, folder)
+            vector = _vector_column(spark, words)
+            counted = with_fields(examples, vector).select("doc_id", "label", "weight", "terms", "counts")
+            vectors = until_fitted.enter_context(store_temporarily(counted, "vectors"))
+
+        idf = _inverse_document_frequencies(docs, words, len(vocabulary))
+        weights = _WeightFile.write(idf * label_weights, folder)
+        listed = vectors.select("doc_id", "label", F.size("terms").alias("size")).toArrow().sort_by("doc_id")
+        model = NeighbourModel(
+            words,
+            weights,
+            _write_shards(vectors, listed, weights, settings.shard_postings),
+            listed["doc_id"].to_numpy(),
+            listed["label"].to_numpy(),
+            settings.neighbours,
+        )
+        slope, intercept = _platt_scaling(_leave_one_out_votes(vectors, model))
     return replace(model, slope=slope, intercept=intercept)
 
 
@@ -310,7 +337,7 @@ def _inverse_document_frequencies(docs: DataFrame, words: _WordFile, n_terms: in
 
 
 def _write_shards(
-    vectors: DataFrame, listed: pa.Table, term_weights: np.ndarray, shard_postings: int
+    vectors: DataFrame, listed: pa.Table, weights: _WeightFile, shard_postings: int
 ) -> list[tuple[int, str]]:
     """Cut the ``listed`` examples into runs with about equally many postings, and index each run in a task."""
     spark, sizes = vectors.sparkSession, listed["size"].to_numpy().astype(np.int64)
@@ -318,10 +345,10 @@ def _write_shards(
         return []
     n_shards = -(-int(sizes.sum()) // shard_postings)
     shards = (np.cumsum(sizes) - sizes) * n_shards // (sizes.sum() + 1)
-    shared, folder = share(spark, term_weights), scratch_folder(spark, "neighbours").path
+    folder = scratch_folder(spark, "neighbours").path
 
     def write_shard(batches: Iterator[pa.RecordBatch], first: int) -> Iterator[pa.RecordBatch]:
-        index = _unit_vector_index(pa.Table.from_batches(batches).sort_by("doc_id"), shared.value)
+        index = _unit_vector_index(pa.Table.from_batches(batches).sort_by("doc_id"), weights.values)
         arrays = pa.record_batch({name: list_array([array], array.dtype) for name, array in vars(index).items()})
         yield pa.record_batch({"first": [first], "path": [_write_arrays(arrays, folder)]})
 

@@ -56,6 +56,13 @@ def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path))
 
 
+@pytest.fixture
+def shared(folder, monkeypatch) -> Folder:
+    """An empty folder for the intermediate results of one test."""
+    monkeypatch.setattr("skyheft.sources.scratch.shared_folder", lambda _: folder)
+    return folder
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -171,3 +171,29 @@ def test_words_of_any_script_are_indexed_but_not_sent_with_the_model(spark):
     model = toxicity.fit(docs, docs)
     assert len(pickle.dumps(model)) < model.term_weights.nbytes + 2000
     assert model.vocabulary.to_pylist() == sorted(set(re.findall(r"\w+", text.lower())))
+
+
+def test_stored_texts_go_before_the_index_is_written_and_vectors_before_scoring(spark, shared, monkeypatch):
+    write_shards, beside_index = toxicity._write_shards, set()
+
+    def purposes() -> set[str]:
+        return {name.split("-")[1] for name in shared.find("skyheft-*")}
+
+    def watched_write_shards(*arguments):
+        beside_index.update(purposes())
+        return write_shards(*arguments)
+
+    monkeypatch.setattr(toxicity, "_write_shards", watched_write_shards)
+    docs = spark.createDataFrame(map(example, range(12)), "doc_id long, text string, label int")
+    model = toxicity.fit(docs, docs)
+    assert "vectors" in beside_index and "examples" not in beside_index
+    assert not purposes() & {"examples", "vectors"}
+    assert [row.evidence[0].doc_id for row in toxicity.score(docs, model).collect()] == list(range(12))
+
+
+def test_what_is_sent_with_the_model_does_not_grow_with_its_vocabulary(spark):
+    text = " ".join(f"word{number}" for number in range(5000))
+    docs = spark.createDataFrame([(1, text, 1), (2, "word0", 0)], "doc_id long, text string, label int")
+    model = toxicity.fit(docs, docs)
+    assert len(pickle.dumps(model)) < 2000
+    assert len(model.term_weights) == 5000 and (model.term_weights > 0).all()
